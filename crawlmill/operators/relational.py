@@ -1,0 +1,76 @@
+"""Joins, top-k lists and running totals that stay parallel when one key holds most of the rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def splittable_join(
+    rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An equi-join in which adaptive execution can spread a hot key of ``rows`` over many tasks.
+
+    Spark splits an oversized partition only if both sides come straight from the join's own
+    shuffles and nothing downstream relies on their partitioning. A side that was just aggregated
+    on the join key, as most lookups are, silently rules that out. Joining on a copy of the key as
+    well gives the join a partitioning that it shares with nothing else. A side that Spark finds
+    small enough is still broadcast.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    left, right = (side.selectExpr("*", f"{keys[0]} AS key_copy") for side in (rows, other))
+    return left.join(right, [*keys, "key_copy"], how).drop("key_copy")
+
+
+def latest_per_key(
+    rows: DataFrame, key: str, order: Sequence[Column | str], columns: Sequence[Column | str]
+) -> DataFrame:
+    """``key`` and ``columns`` of each key's row that sorts last by ``order``, with null lowest.
+
+    As an aggregate it shrinks a hot key to one row per task before the shuffle.
+    """
+    latest = F.max_by(F.struct(*columns), F.struct(*order))
+    return rows.groupBy(key).agg(latest.alias("latest")).select(key, "latest.*")
+
+
+def top_per_group(
+    rows: DataFrame, group: str, order: Sequence[Column | str], limit: int
+) -> DataFrame:
+    """The first ``limit`` rows of each group, numbered from 1 as ``rank_no``.
+
+    Spark applies the limit within each task before the shuffle, so no task sees a whole group.
+    """
+    rank_no = F.row_number().over(Window.partitionBy(group).orderBy(*order))
+    return rows.withColumn("rank_no", rank_no).where(F.col("rank_no") <= limit)
+
+
+def running_totals(
+    rows: DataFrame, group: Sequence[str], band: Column, order: Sequence[Column | str], **sums: str
+) -> DataFrame:
+    """Add, for each ``name=column``, the column's sum over the group's rows up to this one.
+
+    Rows are taken by ``band`` and then by ``order``. Each band is summed in its own window and
+    shifted by the totals of the earlier bands, so a task holds either one band or one row per
+    band, never a whole group.
+    """
+    banded = rows.withColumn("band", band)
+    earlier = Window.partitionBy(*group).orderBy("band").rowsBetween(Window.unboundedPreceding, -1)
+    within = (
+        Window.partitionBy(*group, "band").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    )
+    totals = banded.groupBy(*group, "band").agg(
+        *[F.sum(column).alias(name) for name, column in sums.items()]
+    )
+    shift = F.struct(*[F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(name) for name in sums])
+    return (
+        banded.join(totals.select(*group, "band", shift.alias("shift")), [*group, "band"])
+        .withColumns(
+            {name: F.col("shift")[name] + F.sum(col).over(within) for name, col in sums.items()}
+        )
+        .drop("band", "shift")
+    )
+
+
+def with_group_size(rows: DataFrame, group: str, name: str) -> DataFrame:
+    """Add the number of rows in each row's group, without gathering the group in a window."""
+    return splittable_join(rows, rows.groupBy(group).agg(F.count("*").alias(name)), group)
