@@ -18,17 +18,14 @@ MINUTES_PER_DAY = 24 * 60
 
 
 def delay_ms() -> Column:
-    """The mean of a fetch's two delays, truncated toward zero; their sum may pass 32 bits."""
-    return truncated_ratio(F.col("delay_a").cast("bigint") + F.col("delay_b"), F.lit(2))
+    """The mean of a fetch's two delays, truncated toward zero. A missing delay fails the job."""
+    mean = F.expr("(bigint(delay_a) + delay_b) div 2")
+    return F.coalesce(mean, F.raise_error("a fetch record lacks a delay"))
 
 
 def latency_bucket(delay: Column) -> Column:
-    """`SLOW`, `MEDIUM` or `FAST`. An unknown delay has no bucket."""
-    return (
-        F.when(delay >= SLOW_FROM_MS, SLOW)
-        .when(delay > FAST_UP_TO_MS, MEDIUM)
-        .when(delay.isNotNull(), FAST)
-    )
+    """`SLOW`, `MEDIUM` or `FAST`."""
+    return F.when(delay >= SLOW_FROM_MS, SLOW).when(delay > FAST_UP_TO_MS, MEDIUM).otherwise(FAST)
 
 
 def is_failed() -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlmill.functions.numbers import every_bucket, hash_bucket
-from crawlmill.operators.relational import splittable_join
+from crawlmill.relational import splittable_join
 from crawlmill.workspace import checkpoint, measured, partitions_for
 
 
@@ -60,6 +60,14 @@ def reverse(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
 
 
+def in_and_out_degrees(edges: DataFrame) -> DataFrame:
+    """``(node, n_in, n_out)`` for every node with an edge, in one pass over the edges."""
+    ends = edges.select(F.posexplode(F.array("dst", "src")).alias("outgoing", "node"))
+    return ends.groupBy("node").agg(
+        F.sum(1 - F.col("outgoing")).alias("n_in"), F.sum("outgoing").alias("n_out")
+    )
+
+
 def with_end_values(edges: DataFrame, values: DataFrame, how: str = "inner") -> DataFrame:
     """Add ``src_value`` and ``dst_value`` from a two-column table with one row per node."""
     for end in ("src", "dst"):

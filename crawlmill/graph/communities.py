@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlmill.graph.adjacency import Adjacency, name_groups, with_end_values
-from crawlmill.operators.relational import splittable_join
+from crawlmill.relational import splittable_join
 from crawlmill.workspace import checkpoint, materialize, measured
 
 

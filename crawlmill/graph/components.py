@@ -6,9 +6,9 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crawlmill.graph.adjacency import name_groups, reverse, with_end_values
+from crawlmill.graph.adjacency import in_and_out_degrees, name_groups, reverse, with_end_values
 from crawlmill.graph.paths import follow_pointers, lowest_values, reachable
-from crawlmill.operators.relational import splittable_join
+from crawlmill.relational import splittable_join
 from crawlmill.workspace import checkpoint, materialize, measured, run_together
 
 CORE, IN, OUT, OTHER = "core", "in", "out", "other"
@@ -51,10 +51,8 @@ def bow_tie(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     from it settles that component and the zones. No other component crosses a zone's border,
     which leaves few edges for the general method.
     """
-    ends = edges.select(F.posexplode(F.array("dst", "src")).alias("outgoing", "node"))
-    two_way_degree = F.least(F.sum("outgoing"), F.sum(1 - F.col("outgoing")))
-    degrees = ends.groupBy("node").agg(two_way_degree.alias("degree"))
-    pivot = degrees.agg(F.max_by("node", F.struct("degree", "node"))).first()[0]
+    best_connected = F.max_by("node", F.struct(F.least("n_in", "n_out"), "node"))
+    pivot = in_and_out_degrees(edges).agg(best_connected).first()[0]
     zones = _zones_around(pivot, nodes, edges)
 
     outside = zones.where(F.col("zone") != CORE)
@@ -113,7 +111,8 @@ def _nodes_on_cycles(edges: DataFrame) -> DataFrame:
         lowest = checkpoint(above.toDF("node", "above").join(below.toDF("node", "below"), "node"))
         agree = F.col("above") == F.col("below")
         found.append(name_groups(lowest.where(agree).select("node", "above")).drop("group_size"))
-        edges = _within_groups(edges, lowest.where(~agree).select("node", F.struct("above", "below")))
+        unsettled = lowest.where(~agree).select("node", F.struct("above", "below"))
+        edges = _within_groups(edges, unsettled)
 
 
 def _within_groups(edges: DataFrame, groups: DataFrame) -> DataFrame:

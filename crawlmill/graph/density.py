@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crawlmill.graph.adjacency import Adjacency, with_end_values
-from crawlmill.operators.relational import splittable_join
+from crawlmill.relational import splittable_join
 from crawlmill.workspace import checkpoint, measured, partitions_for
 
 

@@ -6,15 +6,15 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crawlmill.graph.adjacency import Adjacency
-from crawlmill.operators.relational import splittable_join
+from crawlmill.graph.adjacency import Adjacency, in_and_out_degrees
+from crawlmill.relational import splittable_join
 from crawlmill.workspace import checkpoint, materialize, measured
 
 # After this many steps the finished part of the graph is set aside.
 STEPS_PER_PHASE = 8
 
-# Shortcuts may cost as many rows as the graph has edges, or this many if that is more.
-MIN_SHORTCUT_BUDGET = 1_000_000
+# A node lies on a chain if at most this many two-edge paths lead through it.
+MAX_CHAIN_PATHS = 64
 
 
 def hop_counts(sources: DataFrame, edges: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ def lowest_values(seeds: DataFrame, edges: DataFrame, edge_length: int = 0) -> D
     edges = edges.select("src", "dst", F.lit(edge_length).cast("bigint").alias("length"))
     state = seeds.select("node", F.col("value").cast("bigint"), F.lit(True).alias("improved"))
     lowest_in_flight = F.min(F.when(F.col("improved"), F.col("value")))
-    finished, budget = [], MIN_SHORTCUT_BUDGET
+    finished = []
     for phase in count():
         with Adjacency(edges) as graph:
             for _ in range(STEPS_PER_PHASE):
@@ -52,9 +52,8 @@ def lowest_values(seeds: DataFrame, edges: DataFrame, edge_length: int = 0) -> D
         edges = checkpoint(edges.select("src", "dst", "length"))
         finished.append(state.where(has_sent))
         state = state.where(~has_sent)
-        budget = max(budget, graph.n_edges)
         if phase == 1:
-            edges = with_shortcuts(edges, budget)
+            edges = _with_shortcuts(edges)
 
 
 def _relax(graph: Adjacency, state: DataFrame) -> DataFrame:
@@ -70,34 +69,30 @@ def _relax(graph: Adjacency, state: DataFrame) -> DataFrame:
     )
 
 
-def with_shortcuts(edges: DataFrame, budget: int) -> DataFrame:
-    """Add edges that span 2, 4, 8, ... others, for as long as ``budget`` rows pay for them.
+def _with_shortcuts(edges: DataFrame) -> DataFrame:
+    """Add edges that span 2, 4, 8, ... others along chains.
 
-    A shortcut is as long as the path it stands for, so distances stay what they were, whichever
-    shortcuts exist.
+    A shortcut is as long as the path it stands for and the original edges stay, so shortcuts
+    change how fast a value arrives but never what arrives.
     """
-    newest = edges
+    levels = [edges]
     for _ in range(edges.count().bit_length()):
-        cost = _n_two_step_paths(newest)
-        if not 0 < cost <= budget:
-            break
-        budget -= cost
+        newest = levels[-1]
+        n_paths = F.col("n_in").cast("double") * F.col("n_out")
+        on_chain = in_and_out_degrees(newest).where(n_paths <= MAX_CHAIN_PATHS)
+        first_legs = splittable_join(newest.toDF("src", "node", "a"), on_chain, "node", "left_semi")
         spans = (
-            splittable_join(newest.toDF("src", "via", "a"), newest.toDF("via", "dst", "b"), "via")
+            splittable_join(newest.toDF("node", "dst", "b"), first_legs, "node")
             .where(F.col("src") != F.col("dst"))
             .groupBy("src", "dst")
             .agg(F.min(F.col("a") + F.col("b")).alias("length"))
+            .join(newest, ["src", "dst"], "left_anti")
         )
-        newest = materialize(spans.join(edges, ["src", "dst"], "left_anti"))
-        edges = edges.union(newest)
-    return edges
-
-
-def _n_two_step_paths(edges: DataFrame) -> float:
-    ends = edges.select(F.posexplode(F.array("dst", "src")).alias("outgoing", "node"))
-    outgoing = F.col("outgoing").cast("double")
-    through = ends.groupBy("node").agg((F.sum(outgoing) * F.sum(1 - outgoing)).alias("n_paths"))
-    return through.agg(F.sum("n_paths")).first()[0] or 0
+        spans, found = measured(materialize, spans, n_spans=F.count("*"))
+        if not found["n_spans"]:
+            break
+        levels.append(spans)
+    return reduce(DataFrame.union, levels)
 
 
 def follow_pointers(pointers: DataFrame) -> DataFrame:

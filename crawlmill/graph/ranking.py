@@ -26,10 +26,11 @@ def page_rank(
         blank = scores.select("node", "degree", F.lit(0.0).alias("share"))
         for _ in range(iterations):
             base = (1 - damping + damping * totals["dangling"]) / n_nodes
+            score = (base + damping * F.sum("share")).alias("score")
             updated = (
                 blank.union(graph.send(scores).select("dst", F.lit(0), share))
                 .groupBy("node")
-                .agg(F.max("degree").alias("degree"), (base + damping * F.sum("share")).alias("score"))
+                .agg(F.max("degree").alias("degree"), score)
             )
             scores, totals = measured(checkpoint, updated, dangling=dangling)
     return scores.select("node", "score")

@@ -4,7 +4,7 @@ The two supervised models hold out every page whose id is divisible by five and
 result, so that each run can be scored on pages that it did not learn from.
 """
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -21,7 +21,7 @@ from crawlmill.functions.urls import (
     query_string,
 )
 from crawlmill.operators.pages import last_fetches, newest_refetches, pages, with_link_counts
-from crawlmill.workspace import checkpoint, measured
+from crawlmill.workspace import checkpoint, measured, new_folder
 
 HOLD_OUT_EVERY = 5
 
@@ -47,8 +47,8 @@ def page_delay_model(urlids: DataFrame, urlinfos: DataFrame) -> DataFrame:
     )
     examples, training, labels = _split(examples)
     if labels["varies"]:
-        learner = LinearRegression(solver="l-bfgs", **_ridge(labels["n"]))
-        scored = learner.fit(training).transform(examples)
+        model = LinearRegression(solver="l-bfgs", **_ridge(labels["n"])).fit(training)
+        scored = model.transform(examples)
     else:
         scored = examples.withColumn("prediction", F.lit(labels["mean"] or 0.0))
     return scored.select(
@@ -59,7 +59,9 @@ def page_delay_model(urlids: DataFrame, urlinfos: DataFrame) -> DataFrame:
     )
 
 
-def page_failure_risk(urlids: DataFrame, urlinfos: DataFrame, refetches: DataFrame) -> DataFrame:
+def page_failure_risk(
+    urlids: DataFrame, urlinfos: DataFrame, refetches: DataFrame, model_dir: str | None = None
+) -> DataFrame:
     """For each working page, a logistic regression's probability that its newest refetch fails.
 
     The features come from the crawl alone; refetches only supply the outcome to learn from.
@@ -76,7 +78,11 @@ def page_failure_risk(urlids: DataFrame, urlinfos: DataFrame, refetches: DataFra
     )
     examples, training, labels = _split(examples)
     if labels["varies"]:
-        scored = LogisticRegression(**_ridge(labels["n"])).fit(training).transform(examples)
+        # Score with the saved model. A fresh one would ship its training summary to the tasks,
+        # and with it the session, which cannot be serialized once it has observed a query.
+        path = model_dir or new_folder(examples.sparkSession, "model")
+        LogisticRegression(**_ridge(labels["n"])).fit(training).save(path)
+        scored = LogisticRegressionModel.load(path).transform(examples)
         risk = vector_to_array(F.col("probability"))[1]
     else:
         scored, risk = examples, F.lit(labels["mean"] or 0.0)
@@ -138,9 +144,8 @@ def _examples(fetched_pages: DataFrame, label: Column, **more_features: Column)
 def _split(examples: DataFrame) -> tuple[DataFrame, DataFrame, dict]:
     """The stored examples, those to learn from, and a summary of the labels of the latter."""
     label = F.when(~F.col("held_out"), F.col("label"))
-    examples, labels = measured(
-        checkpoint, examples, n=F.count(label), mean=F.avg(label), varies=F.min(label) < F.max(label)
-    )
+    summary = {"n": F.count(label), "mean": F.avg(label), "varies": F.min(label) < F.max(label)}
+    examples, labels = measured(checkpoint, examples, **summary)
     return examples, examples.where(label.isNotNull()), labels
 
 

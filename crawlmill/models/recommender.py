@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from crawlmill.functions.numbers import hash_bucket
 from crawlmill.operators.projection import both_directions, holdings, shared_key_counts
 from crawlmill.operators.recommendations import best_new_items, neighbor_votes, strongest_neighbors
-from crawlmill.operators.relational import running_totals, splittable_join
 from crawlmill.operators.similarity import with_item_counts
+from crawlmill.relational import running_totals, splittable_join
 from crawlmill.workspace import checkpoint
 
 # The vote of the most popular item: enough to break ties and fill lists, not to outvote neighbours.
@@ -60,7 +60,10 @@ def _popularity_votes(held: DataFrame, limit: int) -> DataFrame:
 def recommendation_hits(
     recommendations: DataFrame, incidence: DataFrame, later: DataFrame
 ) -> DataFrame:
-    """One row: how many known items known keys newly took up ``later``, and how many were foreseen."""
+    """One row: the test pairs, and how many of them were recommended.
+
+    A test pair is a known key and a known item that it first takes up in ``later``.
+    """
     pair = ["group_key", "item"]
     test_pairs = later.select(*pair).distinct().join(holdings(incidence), pair, "left_anti")
     for column in pair:

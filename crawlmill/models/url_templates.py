@@ -8,11 +8,14 @@ from crawlmill.functions.numbers import truncated_mean
 from crawlmill.functions.tags import DESCRIPTION, H1, H2, TITLE
 from crawlmill.functions.urls import bare_path, file_extension, lower_case
 from crawlmill.operators.pages import last_fetches, pages
-from crawlmill.operators.relational import splittable_join
+from crawlmill.relational import splittable_join
 from crawlmill.workspace import checkpoint
 
 TAG_FLAGS = {"has_title": TITLE, "has_h1": H1, "has_h2": H2, "has_description": DESCRIPTION}
 
+# Decimal or hexadecimal, with at least one digit so that "de" and "feed" remain words.
+NUMBER_PATTERN = r"\A[a-f]*[0-9][0-9a-f]*\z"
+
 # A word is fixed text if it fills this share of its slot.
 MIN_SLOT_SHARE = 0.8
 
@@ -23,29 +26,29 @@ MIN_TAG_CONTRAST = 0.6
 def page_templates(urlids: DataFrame, page_tags: DataFrame, min_pages: int = 10) -> DataFrame:
     """``(url_id, path, template)`` and the `TAG_FLAGS` of every page.
 
-    A *slot* is one position in the paths of one length within one first directory. A word that
-    ``min_pages`` pages have in a slot stays in the template if it dominates the slot, or if its
-    pages carry other tags than the rest, which marks another kind of page. Any other word becomes
-    ``{name}`` and a number ``{n}``. File extensions stay and queries are left out.
+    A path's *shape* has ``{n}`` for each number and ``{name}`` for each other word; extensions
+    stay and the query is left out. A *slot* is one position in one shape, across all directories.
+    A word that ``min_pages`` pages have in a slot is put back as fixed text if it dominates the
+    slot, or if its pages carry other tags than the rest, which marks another kind of page.
     """
     flags = page_tags.groupBy("url_id").agg(
         *[F.max((F.col("tag_type") == tag).cast("int")).alias(f) for f, tag in TAG_FLAGS.items()]
     )
-    tagged = checkpoint(pages(urlids, "path").join(flags, "url_id", "left").fillna(0, list(TAG_FLAGS)))
-    words = tagged.withColumn("words", F.split(lower_case(bare_path()), "/")).select(
-        "url_id",
-        *TAG_FLAGS,
-        F.when(F.size("words") > 2, F.col("words")[1]).otherwise("").alias("section"),
-        F.size("words").alias("length"),
-        F.posexplode(F.slice("words", 2, F.size("words"))).alias("position", "word"),
+    tagged = checkpoint(
+        pages(urlids, "path").join(flags, "url_id", "left").fillna(0, list(TAG_FLAGS))
+    )
+    path_words = F.split(lower_case(bare_path()), "/")
+    words = tagged.withColumn("shape", F.xxhash64(F.transform(path_words, _placeholder))).select(
+        "url_id", *TAG_FLAGS, "shape", F.posexplode(path_words).alias("position", "word")
     )
-    slot = ["section", "length", "position"]
+    slot = ["shape", "position"]
     fixed = _fixed_words(words, slot, min_pages).withColumn("is_fixed", F.lit(True))
-    parts = F.sort_array(F.collect_list(F.struct("position", _template_part().alias("part"))))
+    part = F.when(F.col("is_fixed"), F.col("word")).otherwise(_placeholder(F.col("word")))
+    parts = F.sort_array(F.collect_list(F.struct("position", part.alias("part"))))
     templates = (
         splittable_join(words, fixed, [*slot, "word"], "left")
         .groupBy("url_id")
-        .agg(F.concat(F.lit("/"), F.array_join(parts["part"], "/")).alias("template"))
+        .agg(F.array_join(parts["part"], "/").alias("template"))
     )
     return tagged.join(templates, "url_id")
 
@@ -64,21 +67,19 @@ def _fixed_words(words: DataFrame, slot: list[str], min_pages: int) -> DataFrame
             for flag in TAG_FLAGS
         ]
     )
+    common = per_word.where((n >= min_pages) & ~F.col("word").rlike(NUMBER_PATTERN))
     return (
-        splittable_join(per_word.where(n >= min_pages), per_slot, slot)
+        splittable_join(common, per_slot, slot)
         .where((n >= MIN_SLOT_SHARE * F.col("slot_n")) | (contrast >= MIN_TAG_CONTRAST))
         .select(*slot, "word")
     )
 
 
-def _template_part() -> Column:
-    word, extension = F.col("word"), file_extension("word")
+def _placeholder(word: Column) -> Column:
+    extension = file_extension(word)
     stem = F.left(word, F.length(word) - F.length(extension))
-    return (
-        F.when(stem.rlike(r"\A[0-9]+\z"), F.concat(F.lit("{n}"), extension))
-        .when(F.col("is_fixed") | (word == ""), word)
-        .otherwise(F.concat(F.lit("{name}"), extension))
-    )
+    kind = F.when(word == "", "").when(stem.rlike(NUMBER_PATTERN), "{n}").otherwise("{name}")
+    return F.concat(kind, extension)
 
 
 def url_template_discovery(

@@ -7,7 +7,7 @@ from crawlmill.functions.fetches import OK_STATUS
 from crawlmill.functions.tags import DESCRIPTION, H1, TITLE, normalized_text
 from crawlmill.functions.urls import page_address, query_string, text_after
 from crawlmill.operators.pages import last_fetches, pages
-from crawlmill.operators.relational import splittable_join
+from crawlmill.relational import splittable_join
 
 
 def tag_audit(urlinfos: DataFrame, page_tags: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from crawlmill.functions.fetches import MINUTES_PER_DAY
 from crawlmill.functions.numbers import round_down
 from crawlmill.operators.pages import last_fetches, newest_refetches, pages
-from crawlmill.operators.relational import latest_per_key
+from crawlmill.relational import latest_per_key
 
 # Where a fetch record comes from. Within one minute, a refetch is newer than the crawl.
 CRAWL, REFETCH = "urlinfos", "refetches"

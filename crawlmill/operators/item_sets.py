@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlmill.operators.projection import BLOCK_SIZE, pair_up, shared_key_counts
-from crawlmill.operators.relational import splittable_join, with_group_size
 from crawlmill.operators.similarity import with_item_counts
+from crawlmill.relational import splittable_join, with_group_size
 from crawlmill.workspace import checkpoint
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from crawlmill.functions.fetches import delay_ms, mark_day
 from crawlmill.functions.numbers import truncated_ratio
 from crawlmill.operators.pages import last_fetches, page_delays, page_hosts, pages
-from crawlmill.operators.relational import running_totals, splittable_join, top_per_group
+from crawlmill.relational import running_totals, splittable_join, top_per_group
 from crawlmill.sources.layouts import URLINFOS
 from crawlmill.workspace import checkpoint
 

@@ -9,7 +9,7 @@ from crawlmill.functions.fetches import is_failed
 from crawlmill.operators.link_matrix import with_dir
 from crawlmill.operators.pages import last_fetches, links_to_others, page_edges, page_ids, pages
 from crawlmill.operators.projection import shared_key_counts
-from crawlmill.operators.relational import splittable_join, top_per_group
+from crawlmill.relational import splittable_join, top_per_group
 
 # The last stage of a sketch merge receives at most this many sketches.
 SKETCH_FAN_IN = 256
@@ -92,7 +92,8 @@ def approx_heavy_link_targets(
             F.count("*").alias("n"),
         )
     )
-    merged = partial_sketches.agg(
+    # Spark cannot combine zero sketches, so merge in a group, which empty input does not form.
+    merged = partial_sketches.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {n_counters})").alias("sketch"),
         F.sum("n").alias("total_links"),
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from crawlmill.functions.urls import EXTERNAL, UNKNOWN, url_host
 from crawlmill.operators.pages import links_to_others, pages
-from crawlmill.operators.relational import latest_per_key, splittable_join
+from crawlmill.relational import latest_per_key, splittable_join
 
 # 2^13 HyperLogLog registers give a standard error of about 1.2%.
 SKETCH_BITS = 13

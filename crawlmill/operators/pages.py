@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from crawlmill.functions.fetches import delay_ms
 from crawlmill.functions.tags import H1
 from crawlmill.functions.urls import NO_ID, UNKNOWN, first_dir, host_name, is_good_url
-from crawlmill.operators.relational import latest_per_key, splittable_join
+from crawlmill.graph.adjacency import in_and_out_degrees
+from crawlmill.relational import latest_per_key, splittable_join
 
 
 def first_dirs(urlids: DataFrame) -> DataFrame:
@@ -69,10 +70,8 @@ def with_h1(page_rows: DataFrame, page_tags: DataFrame) -> DataFrame:
 
 def with_link_counts(page_rows: DataFrame, links: DataFrame) -> DataFrame:
     """Add ``n_inlinks`` and ``n_outlinks`` to a table with one row per page, in one links scan."""
-    ends = links.select(F.posexplode(F.array("dst_id", "src_id")).alias("outgoing", "url_id"))
-    counts = ends.groupBy("url_id").agg(
-        F.sum(1 - F.col("outgoing")).alias("n_inlinks"), F.sum("outgoing").alias("n_outlinks")
-    )
+    degrees = in_and_out_degrees(links.select("src_id", "dst_id").toDF("src", "dst"))
+    counts = degrees.toDF("url_id", "n_inlinks", "n_outlinks")
     return page_rows.join(counts, "url_id", "left").fillna({"n_inlinks": 0, "n_outlinks": 0})
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlmill.functions.numbers import every_bucket, hash_bucket
-from crawlmill.operators.relational import splittable_join, top_per_group
+from crawlmill.relational import splittable_join, top_per_group
 from crawlmill.workspace import checkpoint, measured, partitions_for
 
 # A key with more items is *large*. A tile pairs two blocks of about this many items.
@@ -126,7 +126,9 @@ def pair_up(entries: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     if totals["n_large"]:
         entries = _copy_to_tiles(entries, sizes.where(is_large), block_size)
         tile += ["low_block", "high_block"]
-        belongs_here = F.col("a.other_block") == F.col("b.block")
+        # Worded alike for both sides, so that they read the same columns from a single shuffle.
+        block_sum = F.col("low_block") + F.col("high_block")
+        belongs_here = F.col("a.block") + F.col("b.block") == block_sum
     n_tasks = partitions_for(entries.sparkSession, totals["n_pairs"] or 0)
     tiles = entries.repartition(n_tasks, *tile)
     return (
@@ -154,13 +156,9 @@ def _copy_to_tiles(entries: DataFrame, large_keys: DataFrame, block_size: int) -
     return (
         splittable_join(entries, blocks, "group_key", "left")
         .where(n_meetings > 0)
-        .select(*entries.columns, block.alias("block"), every_bucket(n_meetings).alias("other_block"))
-        .withColumns(
-            {
-                "low_block": F.least("block", "other_block"),
-                "high_block": F.greatest("block", "other_block"),
-            }
-        )
+        .select(*entries.columns, block.alias("block"), every_bucket(n_meetings).alias("other"))
+        .withColumn("low_block", F.least("block", "other"))
+        .withColumn("high_block", F.greatest("block", "other"))
     )
 
 

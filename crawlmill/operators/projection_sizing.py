@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlmill.functions.numbers import WIDE_INTEGER, hash_bucket, truncated_ratio
 from crawlmill.operators.projection import both_directions, holdings, project
-from crawlmill.operators.relational import running_totals, splittable_join
-from crawlmill.workspace import checkpoint, measured
+from crawlmill.relational import running_totals, splittable_join
+from crawlmill.workspace import checkpoint
 
 
 def key_profile(rows: DataFrame, key: str = "group_key", value: str = "item") -> DataFrame:
@@ -46,12 +47,8 @@ def support_sweep(incidence: DataFrame) -> DataFrame:
     weight of all heavier pairs.
     """
     held = checkpoint(holdings(incidence))
-    pairing_keys, everything = measured(
-        checkpoint, key_costs(held).where(F.col("n_row_pairs") > 0), weight=F.sum("n_row_pairs")
-    )
-    pairs, heavier = measured(checkpoint, project(held, 2), weight=F.sum("weight"))
-    n_lightest = (everything["weight"] or 0) - (heavier["weight"] or 0)
-
+    pairing_keys = checkpoint(key_costs(held).where(F.col("n_row_pairs") > 0))
+    pairs = checkpoint(project(held, 2))
     paired_items = splittable_join(held, pairing_keys, "group_key", "left_semi")
     strongest = (
         both_directions(pairs)
@@ -60,17 +57,16 @@ def support_sweep(incidence: DataFrame) -> DataFrame:
         .groupBy("item")
         .agg(F.max("weight").alias("weight"))
     )
-    support, is_pair = F.col("support"), F.col("is_pair")
     histogram = (
-        pairs.select(F.col("weight").alias("support"), F.lit(True).alias("is_pair"))
-        .union(strongest.select("weight", F.lit(False)))
+        strongest.selectExpr("weight AS support", "0 AS n_pairs", "1 AS n_items")
+        .union(pairs.selectExpr("weight", "1", "0"))
+        .union(pairing_keys.selectExpr("1", "n_row_pairs", "0"))
+        .union(pairs.selectExpr("1", "-weight", "0"))
         .groupBy("support")
-        .agg(
-            F.when(support == 1, n_lightest).otherwise(F.count_if(is_pair)).alias("n_pairs_at"),
-            F.count_if(~is_pair).alias("n_items_at"),
-        )
+        .agg(F.sum("n_pairs").alias("n_pairs_at"), F.sum("n_items").alias("n_items_at"))
         .where(F.col("n_pairs_at") > 0)
     )
+    support = F.col("support")
     return running_totals(
         checkpoint(histogram),
         group=[],
@@ -106,19 +102,8 @@ def approx_item_pair_count(
         pending = [support for support in pending if support not in estimates]
         if pending:
             n_colours = int(n_colours * (counts[-len(pending)] + 1) / (2 * n_needed))
-    return incidence.sparkSession.range(0, 1, 1, 1).select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(support).alias("support"),
-                        F.lit(estimate).cast("bigint").alias("approx_pairs"),
-                    )
-                    for support, estimate in estimates.items()
-                ]
-            )
-        )
-    )
+    result = pa.table([list(estimates), list(estimates.values())], ["support", "approx_pairs"])
+    return incidence.sparkSession.createDataFrame(result, "support int, approx_pairs bigint")
 
 
 def _count_within_colours(held: DataFrame, supports: list[int], n_colours: int) -> Sequence[int]:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlmill.operators.projection import both_directions, holdings, item_pairs, project
-from crawlmill.operators.relational import splittable_join, top_per_group
+from crawlmill.relational import splittable_join, top_per_group
 from crawlmill.workspace import checkpoint
 
 

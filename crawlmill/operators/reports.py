@@ -12,7 +12,7 @@ from crawlmill.functions.numbers import WIDE_INTEGER, truncated_ratio
 from crawlmill.functions.tags import H1
 from crawlmill.functions.urls import UNKNOWN
 from crawlmill.operators.pages import h1_pages, page_delays
-from crawlmill.operators.relational import splittable_join
+from crawlmill.relational import splittable_join
 
 
 def status_counts(urlinfos: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from crawlmill.functions.numbers import truncated_mean, truncated_ratio
 from crawlmill.functions.urls import host_name, parent_folder
 from crawlmill.operators.link_matrix import link_matrix
 from crawlmill.operators.pages import last_fetches, pages, with_h1
-from crawlmill.operators.relational import running_totals
+from crawlmill.relational import running_totals
 from crawlmill.workspace import checkpoint, measured
 
 ALL = "*"

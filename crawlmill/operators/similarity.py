@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from crawlmill.functions.numbers import hash_bucket, truncated_ratio
 from crawlmill.operators.projection import holdings, pair_up, shared_key_counts
-from crawlmill.operators.relational import running_totals, splittable_join, with_group_size
+from crawlmill.relational import running_totals, splittable_join, with_group_size
 from crawlmill.workspace import checkpoint
 
 

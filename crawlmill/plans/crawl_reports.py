@@ -24,7 +24,7 @@ from crawlmill.sources.text import (
 )
 from crawlmill.workspace import checkpoint, run_together
 
-ALL_REPORTS = 0
+ALL_REPORTS = (0, "all")
 QUARANTINE = "quarantine"
 
 
@@ -106,9 +106,11 @@ def find_report(operation: int | str) -> Report:
     raise ValueError(f"unknown operation: {operation!r}")
 
 
-def run_operation(spark: SparkSession, in_dir: str, out_dir: str, operation: int | str) -> DataFrame:
+def run_operation(
+    spark: SparkSession, in_dir: str, out_dir: str, operation: int | str
+) -> DataFrame:
     """Make all reports (operation 0) or one, and return what was written."""
-    if operation in (ALL_REPORTS, "all"):
+    if operation in ALL_REPORTS:
         return run_all_reports(spark, in_dir, out_dir)
     return run_report(spark, operation, in_dir, out_dir)
 
@@ -157,7 +159,9 @@ def left_out_lines(spark: SparkSession, in_dir: str) -> DataFrame:
 
     def of_file(layout: Layout) -> DataFrame:
         faults = [
-            F.struct(F.lit(report.name).alias("report"), fault(layout, report.fields).alias("reason"))
+            F.struct(
+                F.lit(report.name).alias("report"), fault(layout, report.fields).alias("reason")
+            )
             for report in REPORTS
             if report.source is layout
         ]

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from crawlmill.operators import history, latency
-from crawlmill.operators.history import CRAWL, REFETCH, fetch_records, newest_records
+from crawlmill.operators.history import fetch_records, newest_records
 from crawlmill.plans.sql_terms import DELAY, FETCHES, SITE_PAGES
 from crawlmill.sources.store import Store, Table
 from crawlmill.sources.tables import read_tables
@@ -22,22 +22,14 @@ STATUS_HISTORY = Table(
 )
 
 
-def start_fetch_state(urlinfos: DataFrame, folder: str) -> bool:
-    """Start the table of every URL's newest fetch from the crawl; False if that was done before."""
-    return _merge_records(fetch_records(urlinfos, CRAWL), folder, CRAWL)
-
-
-def merge_refetches(refetches: DataFrame, folder: str, delivery: str) -> bool:
+def merge_fetches(rows: DataFrame, origin: str, folder: str, delivery: str) -> bool:
     """Update known URLs and insert new ones; False if this ``delivery`` was merged before.
 
+    ``origin`` is ``"urlinfos"`` for the crawl, which starts the table, or ``"refetches"``.
     Deliveries may come in any order and may overlap: an older record never replaces a newer one.
     """
-    return _merge_records(fetch_records(refetches, REFETCH), folder, f"{REFETCH}/{delivery}")
-
-
-def _merge_records(records: DataFrame, folder: str, delivery: str) -> bool:
-    store = Store(records.sparkSession, folder)
-    return store.merge({FETCH_STATE: newest_records(records)}, delivery)
+    changes = {FETCH_STATE: newest_records(fetch_records(rows, origin))}
+    return Store(rows.sparkSession, folder).merge(changes, f"{origin}/{delivery}")
 
 
 def fetch_state(spark: SparkSession, folder: str) -> DataFrame:

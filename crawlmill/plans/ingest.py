@@ -102,8 +102,8 @@ needs AS (
                 WHEN 'content.txt' THEN 2 WHEN 'links.txt' THEN 4 WHEN 'incidence.txt' THEN 2
            END AS n_needed,
            CASE file_name
-                WHEN 'urlinfos.txt' THEN
-                    [{_integer_sql(0, "BIGINT")}, {_integer_sql(5, "INT")}, {_integer_sql(6, "INT")}]
+                WHEN 'urlinfos.txt' THEN [{_integer_sql(0, "BIGINT")},
+                                          {_integer_sql(5, "INT")}, {_integer_sql(6, "INT")}]
                 WHEN 'urlids.txt' THEN [{_integer_sql(0, "BIGINT")}]
                 WHEN 'content.txt' THEN [{_integer_sql(0, "BIGINT")}, {_integer_sql(1, "INT")}]
                 WHEN 'links.txt' THEN [{_integer_sql(2, "BIGINT")}, {_integer_sql(3, "BIGINT")}]

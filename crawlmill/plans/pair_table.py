@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from crawlmill.operators.projection import added_weights, holdings
 from crawlmill.sources.store import Store, Table
 from crawlmill.sources.tables import read_tables
-from crawlmill.workspace import checkpoint, new_folder
+from crawlmill.workspace import checkpoint, materialize, new_folder
 
 HOLDINGS = Table(
     "holdings",
@@ -31,27 +31,27 @@ def pair_changes(incidence: DataFrame, store: Store) -> dict[Table, DataFrame]:
     return {HOLDINGS: added, PAIRS: added_weights(store.read_parts(HOLDINGS), added)}
 
 
-def merge_incidence(incidence: DataFrame, folder: str, delivery: str) -> DataFrame:
+def merge_incidence(incidence: DataFrame, folder: str, delivery: str) -> bool:
+    """Raise known pairs and insert new ones; False if this ``delivery`` was merged before."""
+    store = Store(incidence.sparkSession, folder)
+    return not store.has_applied(delivery) and store.merge(pair_changes(incidence, store), delivery)
+
+
+def merge_and_compare(incidence: DataFrame, folder: str, delivery: str) -> DataFrame:
     """Merge a delivery, and return ``(item_a, item_b, old_weight, new_weight)`` of what it raised.
 
-    A ``delivery`` that was merged before changes nothing and returns no rows.
+    A ``delivery`` that was merged before changes nothing and gives no rows.
     """
     store = Store(incidence.sparkSession, folder)
     before = store.read(PAIRS)
-    if store.has_applied(delivery):
-        growth = before.limit(0)
-    else:
+    growth = before.limit(0)
+    if not store.has_applied(delivery):
         changes = pair_changes(incidence, store)
-        store.merge(changes, delivery)
-        growth = changes[PAIRS]
-    old_weight = F.coalesce("old_weight", F.lit(0))
-    return growth.join(
-        before.withColumnRenamed("weight", "old_weight"), ["item_a", "item_b"], "left"
-    ).select(
-        "item_a",
-        "item_b",
-        old_weight.alias("old_weight"),
-        (old_weight + F.col("weight")).alias("new_weight"),
+        growth = materialize(changes[PAIRS])
+        store.merge({**changes, PAIRS: growth}, delivery)
+    pair, old_weight = ["item_a", "item_b"], F.coalesce("old_weight", F.lit(0))
+    return growth.join(before.withColumnRenamed("weight", "old_weight"), pair, "left").select(
+        *pair, old_weight.alias("old_weight"), (old_weight + F.col("weight")).alias("new_weight")
     )
 
 
@@ -67,7 +67,7 @@ def item_pairs_merge(
     folder = out_dir or new_folder(spark, "pair_table")
     incidence, delta = read_tables(spark, tables_dir, "incidence", "incidence_delta")
     merge_incidence(incidence, folder, "incidence")
-    grown = merge_incidence(delta, folder, "incidence_delta")
+    grown = merge_and_compare(delta, folder, "incidence_delta")
     return grown.where(F.col("new_weight") >= min_support)
 
 

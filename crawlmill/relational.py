@@ -18,7 +18,9 @@ def splittable_join(
     small enough is still broadcast.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    left, right = (side.selectExpr("*", f"{keys[0]} AS key_copy") for side in (rows, other))
+    # A plain alias would not do: the optimizer resolves it in semi-joins and anti-joins.
+    key_copy = f"greatest({keys[0]}, {keys[0]}) AS key_copy"
+    left, right = rows.selectExpr("*", key_copy), other.selectExpr("*", key_copy)
     return left.join(right, [*keys, "key_copy"], how).drop("key_copy")
 
 
@@ -61,7 +63,9 @@ def running_totals(
     totals = banded.groupBy(*group, "band").agg(
         *[F.sum(column).alias(name) for name, column in sums.items()]
     )
-    shift = F.struct(*[F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(name) for name in sums])
+    shift = F.struct(
+        *[F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(name) for name in sums]
+    )
     return (
         banded.join(totals.select(*group, "band", shift.alias("shift")), [*group, "band"])
         .withColumns(

@@ -8,7 +8,7 @@ A store has one writer at a time.
 
 import json
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 from functools import partial
 
@@ -30,23 +30,27 @@ class Table:
 
 @dataclass(frozen=True)
 class _Manifest:
+    """The current folders with the number of merges in each, and each delivery's last batch."""
+
     version: int = 0
-    folders: list[str] = field(default_factory=list)
+    folders: dict[str, int] = field(default_factory=dict)
     applied: dict[str, int] = field(default_factory=dict)
 
 
 class Store:
     """A folder of tables that are committed together.
 
-    By default every merge rewrites the tables. With ``max_pending``, that many merges only add
-    their own changes, which readers fold in, before one rewrites; this suits small, frequent
-    deliveries.
+    By default every merge rewrites the tables. With a ``fan_in``, a merge writes only its own
+    changes, which readers fold in, and every ``fan_in`` folders of one size are folded into one.
+    A row is then rewritten only a logarithmic number of times, which suits frequent deliveries.
     """
 
-    def __init__(self, spark: SparkSession, path: str, max_pending: int = 0):
+    def __init__(self, spark: SparkSession, path: str, fan_in: int | None = None):
+        if fan_in is not None and fan_in < 2:
+            raise ValueError("fan_in must be at least 2")
         self.spark = spark
         self.path = str(path)
-        self.max_pending = max_pending
+        self.fan_in = fan_in
 
     def read(self, table: Table) -> DataFrame:
         """The table as it is now. Later commits do not change the returned DataFrame."""
@@ -64,31 +68,41 @@ class Store:
     def merge(self, changes: Mapping[Table, DataFrame], delivery: str, batch_no: int = 0) -> bool:
         """Fold changes into every table of the store; return False if they were applied before.
 
-        A delivery that comes in several batches numbers them in ascending order.
+        The changes must be combined among themselves. A delivery that comes in several batches
+        numbers them in ascending order.
         """
         if self.has_applied(delivery, batch_no):
             return False
         current = self._manifest()
-        kept = current.folders
-        if len(kept) > self.max_pending:
+        folded = self._due_for_folding(current.folders)
+        if folded:
             changes = {
-                table: table.combine(self._scan(table, kept).unionByName(rows))
+                table: table.combine(self._scan(table, folded).unionByName(rows))
                 for table, rows in changes.items()
             }
-            kept = []
+        folders = {name: size for name, size in current.folders.items() if name not in folded}
+        folders[self._write(changes)] = sum(folded.values()) + 1
         applied = {**current.applied, delivery: batch_no}
-        self._commit(_Manifest(current.version + 1, [*kept, self._write(changes)], applied))
+        self._commit(_Manifest(current.version + 1, folders, applied))
         return True
 
     def replace(self, contents: Mapping[Table, DataFrame]) -> None:
         """Make ``contents`` the whole store."""
-        self._commit(_Manifest(self._manifest().version + 1, [self._write(contents)]))
+        self._commit(_Manifest(self._manifest().version + 1, {self._write(contents): 1}))
+
+    def _due_for_folding(self, folders: dict[str, int]) -> dict[str, int]:
+        if self.fan_in is None:
+            return folders
+        merge_no, new_size = sum(folders.values()) + 1, 1
+        while merge_no % (new_size * self.fan_in) == 0:
+            new_size *= self.fan_in
+        return {name: size for name, size in folders.items() if size < new_size}
 
     def _manifest(self) -> _Manifest:
         path = files.last_match(self.spark, join_path(self.path, "versions", "*.json"))
         return _Manifest(**json.loads(files.read_note(self.spark, path))) if path else _Manifest()
 
-    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
+    def _scan(self, table: Table, folders: Iterable[str]) -> DataFrame:
         paths = [join_path(self.path, "data", folder, table.name) for folder in folders]
         rows = self.spark.read.schema(table.schema).parquet(*paths)
         return rows if paths else rows.limit(0)

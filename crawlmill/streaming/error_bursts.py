@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from crawlmill.functions.fetches import is_server_error
 from crawlmill.functions.numbers import round_down
 from crawlmill.operators.pages import page_hosts
-from crawlmill.operators.relational import splittable_join
+from crawlmill.relational import splittable_join
 from crawlmill.sources.store import Store, Table
 from crawlmill.streaming.runner import keep_current
 from crawlmill.workspace import checkpoint
@@ -47,9 +47,8 @@ def start_host_error_bursts(
 
     def changes_of(batch: DataFrame, store: Store) -> dict[Table, DataFrame]:
         failures = batch.where(is_server_error() & F.col("crawl_mark").isNotNull())
-        errors = checkpoint(
-            splittable_join(failures, hosts, "url_id").select("host", "url_id", "crawl_mark")
-        )
+        located = splittable_join(failures, hosts, "url_id")
+        errors = checkpoint(located.select("host", "url_id", "crawl_mark").distinct())
         all_errors = store.read_parts(ERRORS).union(errors)
         return {ERRORS: errors, BURSTS: _burst_changes(errors, all_errors, store.read(BURSTS))}
 

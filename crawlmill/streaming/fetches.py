@@ -8,7 +8,7 @@ from crawlmill.functions.fetches import FAST, MEDIUM, SLOW, delay_ms, latency_bu
 from crawlmill.functions.numbers import round_down, truncated_ratio
 from crawlmill.functions.urls import UNKNOWN
 from crawlmill.operators.pages import page_delays, pages
-from crawlmill.operators.relational import splittable_join
+from crawlmill.relational import splittable_join
 from crawlmill.sources.layouts import URLINFOS
 from crawlmill.sources.store import Store, Table
 from crawlmill.streaming.runner import append_rows, appended_rows, keep_current

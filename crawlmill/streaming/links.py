@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crawlmill.functions.fetches import is_failed
-from crawlmill.functions.numbers import every_bucket, hash_bucket
 from crawlmill.operators.link_matrix import link_matrix, sum_links
 from crawlmill.operators.pages import links_to_others, pages
+from crawlmill.relational import splittable_join
 from crawlmill.sources.store import Store, Table
-from crawlmill.streaming.runner import append_rows, appended_rows, keep_current
-from crawlmill.workspace import checkpoint
+from crawlmill.streaming.runner import keep_current
+from crawlmill.workspace import checkpoint, measured
 
 LINK_MATRIX = Table("link_matrix", "src_dir string, dst_dir string, n_links bigint", sum_links)
 
@@ -30,30 +30,43 @@ def dir_outbound_links(spark: SparkSession, folder: str) -> DataFrame:
     return Store(spark, folder).read(LINK_MATRIX)
 
 
+SEEN_LINKS = Table("links", "src_id bigint, dst_id bigint")
+FAILURES = Table("failures", "dst_id bigint, http_code string")
+ALERTS = Table("alerts", "src_id bigint, dst_id bigint, http_code string")
+
+
 def start_broken_links(
-    links: DataFrame,
-    urlinfos: DataFrame,
-    folder: str,
-    interval: str | None = None,
-    n_salts: int = 32,
+    links: DataFrame, urlinfos: DataFrame, folder: str, interval: str | None = None
 ) -> StreamingQuery:
     """Append one alert per link and failing status of its target, whichever arrives first.
 
-    Links wait in the join state under their target and one of ``n_salts`` salts, so that those to
-    a site-wide target spread over that many tasks; the far rarer failures are copied to each salt.
-    The number of salts must not change once a folder is in use.
+    Any link may yet turn out broken, so a stream-stream join would hold the whole crawl's links in
+    its state, those to one target in one task. Here they wait in a Parquet table, which is read
+    only when a batch brings a failure that was not known before.
     """
-    waiting = links_to_others(links).withColumn("salt", hash_bucket("src_id", n_salts))
-    failures = (
-        urlinfos.where(is_failed())
-        .select(F.col("url_id").alias("dst_id"), "http_code")
-        .dropDuplicates()
-        .withColumn("salt", every_bucket(n_salts))
+    failures = urlinfos.where(is_failed()).select(F.col("url_id").alias("dst_id"), "http_code")
+    both = links_to_others(links).unionByName(failures, allowMissingColumns=True)
+    return keep_current(both, _alert_changes, folder, interval)
+
+
+def _alert_changes(batch: DataFrame, store: Store) -> dict[Table, DataFrame]:
+    is_link = F.col("http_code").isNull()
+    new_links = batch.where(is_link).drop("http_code")
+    known_failures = store.read(FAILURES)
+    new_failures, found = measured(
+        checkpoint,
+        batch.where(~is_link).drop("src_id").distinct().subtract(known_failures),
+        n_failures=F.count("*"),
     )
-    alerts = waiting.join(failures, ["dst_id", "salt"]).select("src_id", "dst_id", "http_code")
-    return append_rows(alerts.dropDuplicates(), folder, interval)
+    matches = splittable_join(new_links, known_failures.union(new_failures), "dst_id")
+    if found["n_failures"]:
+        matches = matches.union(splittable_join(store.read(SEEN_LINKS), new_failures, "dst_id"))
+    raised = store.read(ALERTS)
+    alerts = matches.select(*raised.columns).distinct()
+    new_alerts = alerts.join(raised, raised.columns, "left_anti")
+    return {SEEN_LINKS: new_links, FAILURES: new_failures, ALERTS: new_alerts}
 
 
 def broken_links(spark: SparkSession, folder: str) -> DataFrame:
     """The alerts that `start_broken_links` has raised."""
-    return appended_rows(spark, folder, "src_id bigint, dst_id bigint, http_code string")
+    return Store(spark, folder).read(ALERTS)

@@ -14,8 +14,8 @@ from crawlmill.sources.files import join_path
 from crawlmill.sources.store import Store, Table
 from crawlmill.sources.tables import SCHEMAS
 
-# This many batches only add their own changes to a result table before one rewrites it.
-MAX_PENDING_BATCHES = 16
+# The changes of this many batches are folded into one folder, and so on upward.
+FAN_IN = 8
 
 # State without a watermark outgrows any heap, so it is kept on disk unless the session objects.
 STATE_SETTINGS = {
@@ -50,7 +50,7 @@ def keep_current(
     """
 
     def merge_batch(batch: DataFrame, batch_no: int) -> None:
-        store = Store(batch.sparkSession, folder, MAX_PENDING_BATCHES)
+        store = Store(batch.sparkSession, folder, FAN_IN)
         if not store.has_applied("stream", batch_no):
             store.merge(changes_of(batch, store), "stream", batch_no)
 

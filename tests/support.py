@@ -8,6 +8,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -30,13 +31,17 @@ def run_sql(tables_dir, sql):
         return [column[0] for column in result.description], result.fetchall()
 
 
-def rows_of(frame):
-    return [tuple(row) for row in frame.collect()]
+def sql_rows(tables_dir, sql):
+    return run_sql(tables_dir, sql)[1]
 
 
-def assert_rows(frame, expected):
+def rows_of(result):
+    return [tuple(row) for row in result.collect()]
+
+
+def assert_rows(result, expected):
     """The same bag of rows, with floats equal to nine significant digits."""
-    actual, expected = Counter(rows_of(frame)), Counter(map(tuple, expected))
+    actual, expected = Counter(rows_of(result)), Counter(map(tuple, expected))
     extra, missing = (
         sorted((one - other).elements(), key=_without_floats)
         for one, other in ((actual, expected), (expected, actual))
@@ -45,10 +50,10 @@ def assert_rows(frame, expected):
     assert matches, f"{len(extra)} unexpected: {extra[:5]}; {len(missing)} missing: {missing[:5]}"
 
 
-def assert_matches_sql(frame, tables_dir, sql):
+def assert_matches_sql(result, tables_dir, sql):
     columns, expected = run_sql(tables_dir, sql)
-    assert frame.columns == columns
-    assert_rows(frame, expected)
+    assert result.columns == columns
+    assert_rows(result, expected)
 
 
 def _without_floats(row):
@@ -69,14 +74,36 @@ def table(spark, name, columns, rows):
         {"line_no": line_no, **dict(zip(columns.split(), row, strict=True))}
         for line_no, row in enumerate(rows, 1)
     ]
-    return frame(spark, SCHEMAS[name], [[record.get(c) for c in schema.names] for record in records])
+    filled = [[record.get(column) for column in schema.names] for record in records]
+    return frame(spark, SCHEMAS[name], filled)
 
 
 def frame(spark, schema, rows):
     """A DataFrame that is handed to the JVM whole, so that no task needs a Python worker."""
+    return spark.createDataFrame(_arrow_table(schema, rows), schema)
+
+
+def write_parquet(path, schema, rows):
+    Path(path).parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(_arrow_table(schema, rows), path)
+
+
+def _arrow_table(schema, rows):
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return pa.Table.from_pylist(records, to_arrow_schema(struct))
+
+
+def write_lines(path, lines):
+    Path(path).parent.mkdir(parents=True, exist_ok=True)
+    Path(path).write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+    return str(path)
+
+
+def lines_in(folder):
+    """The sorted lines of a folder of text part files."""
+    text = "".join(part.read_text(encoding="utf-8") for part in Path(folder).glob("part-*"))
+    return sorted(text.split("\n")[:-1])
 
 
 @contextmanager
