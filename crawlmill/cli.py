@@ -28,6 +28,19 @@ STREAMS = {
     "item_pairs": (item_pairs.start_item_pairs, ["incidence"], []),
 }
 
+# What `merge` and `stream` keep current, and how to read it from their folders.
+RESULTS = {
+    "fetch_state": history.fetch_state,
+    "pair_table": pair_table.stored_pairs,
+    "fetch_dedup": fetches.distinct_fetches,
+    "hourly_fetch_counts": fetches.hourly_fetch_counts,
+    "dir_latency": fetches.dir_latency,
+    "host_error_bursts": error_bursts.host_error_bursts,
+    "dir_outbound_links": links.dir_outbound_links,
+    "broken_links": links.broken_links,
+    "item_pairs": item_pairs.item_pairs,
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
@@ -93,7 +106,13 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         for name in followed
     ]
     tables = read_tables(spark, args.tables_dir, *static)
-    start(*feeds, *tables, args.out_dir, args.every).awaitTermination()
+    start(*feeds, *tables, args.store, args.every).awaitTermination()
+
+
+def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """write the current result of a merge or stream job as a plain folder"""
+    write = write_tsv if args.tsv else publish
+    write(RESULTS[args.result](spark, args.store), args.out_dir)
 
 
 def _operation(text: str) -> int | str:
@@ -168,7 +187,13 @@ def _parser() -> argparse.ArgumentParser:
     stream = command("stream", _stream)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("tables_dir")
-    stream.add_argument("out_dir")
+    stream.add_argument("store")
     stream.add_argument("--every", help="such as '5 minutes'; by default catch up and end")
     stream.add_argument("--files-per-batch", type=int)
+
+    export = command("export", _export)
+    export.add_argument("result", choices=RESULTS)
+    export.add_argument("store")
+    export.add_argument("out_dir")
+    export.add_argument("--tsv", action="store_true", help="write text lines instead of Parquet")
     return parser

@@ -11,10 +11,12 @@ SEPARATOR = "\t"
 INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
 
 
-def split_fields(line: Column | str) -> Column:
+def split_fields(line: Column) -> Column:
     """The fields of a line. Trailing empty fields are dropped, so a blank line has none."""
     content = F.rtrim(line, F.lit(SEPARATOR))
-    return F.when(content == "", F.array()).otherwise(F.split(content, SEPARATOR))
+    # Looking at the start first spares nearly every line a second trim.
+    is_blank = (line == "") | (line.startswith(SEPARATOR) & (content == ""))
+    return F.when(is_blank, F.array()).otherwise(F.split(content, SEPARATOR))
 
 
 def strict_integer(text: Column, sql_type: str) -> Column:

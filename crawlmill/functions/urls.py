@@ -8,6 +8,9 @@ NO_ID = -1
 UNKNOWN = "unknown"
 EXTERNAL = "external"
 
+# The crawler's names for link types.
+ANCHOR, REDIRECT, CANONICAL = "a", "redirect", "canonical"
+
 # A leading slash, then everything up to and including the next slash.
 FIRST_DIR_PATTERN = "^(/[^/]*/?)"
 AUTHORITY_PATTERN = "(?i)^https?://([^/?#]*)"

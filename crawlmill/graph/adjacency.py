@@ -5,55 +5,64 @@ from pyspark.sql import functions as F
 
 from crawlmill.functions.numbers import every_bucket, hash_bucket
 from crawlmill.relational import splittable_join
-from crawlmill.workspace import checkpoint, measured, partitions_for
+from crawlmill.workspace import checkpoint, partitions_for
+
+# The state of this many nodes, a few numbers each, makes a broadcast of some tens of megabytes.
+MAX_BROADCAST_NODES = 1_000_000
 
 
 class Adjacency:
-    """Stored ``(src, dst, ...)`` edges, cached by source so that a step shuffles only node state.
+    """Stored, distinct ``(src, dst, ...)`` edges, cached so that a step moves only node state.
+
+    ``n_nodes`` bounds the rows of any state that will be sent, and decides the layout:
 
-    The edges of a *hub*, a source that would fill more than half a partition, are salted into
-    shards, and its state is copied to each of them. An executor that is lost takes only cached
-    copies with it. Use as a context manager, which releases the cache.
+    * Up to `MAX_BROADCAST_NODES`, state is broadcast and edges lie with their target, so messages
+      are combined where they arise. No target can then have more edges than that bound.
+    * Beyond it, state is shuffled to edges that lie with their source. The edges of a *hub*, a
+      source that would fill over half a partition, are salted into shards that each get its state.
+
+    A lost executor takes only cached copies with it. Use as a context manager, which releases them.
     """
 
-    def __init__(self, edges: DataFrame, edges_per_task: int = 50_000):
-        self.degrees, totals = measured(
-            checkpoint,
-            edges.groupBy(F.col("src").alias("node")).agg(F.count("*").alias("degree")),
-            n_edges=F.sum("degree"),
-            max_degree=F.max("degree"),
-        )
-        self.n_edges = totals["n_edges"] or 0
-        self._n_partitions = partitions_for(edges.sparkSession, self.n_edges, edges_per_task)
-        shard_size = max(self.n_edges / self._n_partitions, edges_per_task) / 2
-        self._hubs = None
-        if (totals["max_degree"] or 0) > shard_size:
-            # Fewer than two hubs per partition can exist, which bounds this broadcast.
-            self._hubs = F.broadcast(
-                self.degrees.where(F.col("degree") > shard_size).select(
-                    F.col("node").alias("src"), F.ceil(F.col("degree") / shard_size).alias("shards")
-                )
-            )
-        self._key = ["src"] if self._hubs is None else ["src", "shard"]
-        self.edges = self._place(edges, hash_bucket("dst", F.coalesce("shards", F.lit(1))))
+    def __init__(self, edges: DataFrame, n_nodes: int, edges_per_task: int = 50_000):
+        spark, n_edges = edges.sparkSession, edges.count()
+        may_broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
+        self._broadcasts = may_broadcast and n_nodes <= MAX_BROADCAST_NODES
+        self._n_partitions = partitions_for(spark, n_edges, edges_per_task)
+        if self._broadcasts:
+            self._edges = edges.repartition(self._n_partitions, "dst")
+        else:
+            shard_size = max(n_edges / self._n_partitions, edges_per_task) / 2
+            shards = edges.groupBy("src").agg(F.ceil(F.count("*") / shard_size).alias("shards"))
+            self._hubs = checkpoint(shards.where(F.col("shards") > 1))
+            self._edges = self._place(edges, hash_bucket("dst", F.col("shards")))
 
     def __enter__(self) -> "Adjacency":
-        self.edges.persist()
+        self._edges.persist()
         return self
 
     def __exit__(self, *_) -> None:
-        self.edges.unpersist()
+        self._edges.unpersist()
 
     def send(self, state: DataFrame) -> DataFrame:
         """The edges that leave a ``node`` of ``state``, each with that node's other columns."""
         sources = state.withColumnRenamed("node", "src")
-        placed = self._place(sources, every_bucket(F.coalesce("shards", F.lit(1))))
-        return self.edges.join(placed.hint("shuffle_hash"), self._key)
+        if self._broadcasts:
+            return self._edges.join(F.broadcast(sources), "src")
+        placed = self._place(sources, every_bucket(F.col("shards")))
+        return self._edges.join(placed.hint("shuffle_hash"), ["src", "shard"])
 
     def _place(self, rows: DataFrame, shard: Column) -> DataFrame:
-        if self._hubs is not None:
-            rows = rows.join(self._hubs, "src", "left").withColumn("shard", shard).drop("shards")
-        return rows.repartition(self._n_partitions, *self._key)
+        # There are fewer than two hubs per partition, which bounds this broadcast.
+        sharded = rows.join(F.broadcast(self._hubs), "src", "left").fillna({"shards": 1})
+        return sharded.select(*rows.columns, shard.alias("shard")).repartition(
+            self._n_partitions, "src", "shard"
+        )
+
+
+def out_degrees(edges: DataFrame) -> DataFrame:
+    """``(node, degree)`` for every node that an edge leaves."""
+    return edges.groupBy("src").count().toDF("node", "degree")
 
 
 def reverse(edges: DataFrame) -> DataFrame:

@@ -44,13 +44,14 @@ def _move_nodes(edges: DataFrame, resolution: float, min_gain: float) -> tuple[D
         edges.groupBy(F.col("src").alias("node"))
         .agg(F.sum("weight").alias("strength"))
         .withColumn("community", F.col("node")),
+        n_nodes=F.count("*"),
         weight=F.sum("strength"),
     )
     best = state.select("node", "community")
     if not totals["weight"]:
         return best, 0.0
     history = []
-    with Adjacency(edges.where(F.col("src") != F.col("dst"))) as graph:
+    with Adjacency(edges.where(F.col("src") != F.col("dst")), totals["n_nodes"]) as graph:
         while len(history) < 3 or max(history) - max(history[:-2]) >= min_gain:
             choices, step = measured(
                 materialize,

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crawlmill.graph.adjacency import Adjacency, with_end_values
+from crawlmill.graph.adjacency import Adjacency, out_degrees, with_end_values
 from crawlmill.relational import splittable_join
 from crawlmill.workspace import checkpoint, measured, partitions_for
 
@@ -15,10 +15,8 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
     nothing, no list exceeds the square root of the table's row count, and each triangle is found
     once, by intersecting the lists at the two ends of its lowest edge.
     """
-    degrees = checkpoint(edges.groupBy("src").count().toDF("node", "degree"))
-    upward = F.struct("src_value", "src") < F.struct(
-        F.col("dst_value").alias("src_value"), F.col("dst").alias("src")
-    )
+    degrees = checkpoint(out_degrees(edges))
+    upward = F.array("src_value", "src") < F.array("dst_value", "dst")
     lists, work = measured(
         checkpoint,
         with_end_values(edges, degrees)
@@ -49,8 +47,11 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     """
     from_the_top = Window.partitionBy("dst").orderBy(F.desc("bound"))
     supported = F.least("bound", F.sum("count").over(from_the_top)).alias("bound")
-    with Adjacency(edges) as graph:
-        bounds, total = graph.degrees.toDF("node", "bound"), graph.n_edges
+    degrees, size = measured(
+        checkpoint, out_degrees(edges), n_nodes=F.count("*"), total=F.sum("degree")
+    )
+    bounds, total = degrees.toDF("node", "bound"), size["total"]
+    with Adjacency(edges, size["n_nodes"]) as graph:
         while total:
             lowered = (
                 graph.send(bounds)
@@ -66,4 +67,4 @@ def core_numbers(edges: DataFrame) -> DataFrame:
                 break
             total = step["total"]
     cores = bounds.select("node", F.col("bound").cast("int").alias("core_number"))
-    return graph.degrees.join(cores, "node")
+    return degrees.join(cores, "node")

@@ -39,7 +39,8 @@ def lowest_values(seeds: DataFrame, edges: DataFrame, edge_length: int = 0) -> D
     lowest_in_flight = F.min(F.when(F.col("improved"), F.col("value")))
     finished = []
     for phase in count():
-        with Adjacency(edges) as graph:
+        n_nodes = state.select("node").union(edges.select("dst")).distinct().count()
+        with Adjacency(edges, n_nodes) as graph:
             for _ in range(STEPS_PER_PHASE):
                 state, step = measured(checkpoint, _relax(graph, state), floor=lowest_in_flight)
                 if step["floor"] is None:

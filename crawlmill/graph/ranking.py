@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crawlmill.graph.adjacency import Adjacency
+from crawlmill.graph.adjacency import Adjacency, out_degrees
 from crawlmill.workspace import checkpoint, measured
 
 
@@ -17,20 +17,20 @@ def page_rank(
     """
     n_nodes = max(nodes.count(), 1)
     dangling = F.coalesce(F.sum(F.when(F.col("degree") == 0, F.col("score"))), F.lit(0.0))
-    share = (F.col("score") / F.col("degree")).alias("share")
-    with Adjacency(edges) as graph:
-        start = nodes.join(graph.degrees, "node", "left").fillna({"degree": 0})
-        scores, totals = measured(
-            checkpoint, start.withColumn("score", F.lit(1 / n_nodes)), dangling=dangling
-        )
-        blank = scores.select("node", "degree", F.lit(0.0).alias("share"))
+    start = nodes.join(out_degrees(edges), "node", "left").fillna({"degree": 0})
+    scores, totals = measured(
+        checkpoint, start.withColumn("score", F.lit(1 / n_nodes)), dangling=dangling
+    )
+    blank = scores.select("node", "degree", F.lit(0.0).alias("share"))
+    with Adjacency(edges, n_nodes) as graph:
         for _ in range(iterations):
             base = (1 - damping + damping * totals["dangling"]) / n_nodes
-            score = (base + damping * F.sum("share")).alias("score")
+            shares = scores.where("degree > 0").selectExpr("node", "score / degree AS share")
             updated = (
-                blank.union(graph.send(scores).select("dst", F.lit(0), share))
+                blank.union(graph.send(shares).selectExpr("dst", "0", "share"))
                 .groupBy("node")
-                .agg(F.max("degree").alias("degree"), score)
+                .agg(F.max("degree").alias("degree"), F.sum("share").alias("inflow"))
+                .select("node", "degree", (base + damping * F.col("inflow")).alias("score"))
             )
             scores, totals = measured(checkpoint, updated, dangling=dangling)
     return scores.select("node", "score")

@@ -17,9 +17,13 @@ SKETCH_BITS = 13
 
 
 def dir_lookup(dirs: DataFrame, keep_unknown: bool = False) -> DataFrame:
-    """One ``(url_id, first_dir)`` per id of `first_dirs`; the last row of a repeated id wins."""
+    """One ``(url_id, first_dir)`` per id of `first_dirs`.
+
+    A repeated id takes its last row or, if the rows have no order, its greatest directory.
+    """
     rows = dirs if keep_unknown else dirs.where(F.col("first_dir") != UNKNOWN)
-    return latest_per_key(rows, "url_id", ["line_no"], ["first_dir"])
+    order = "line_no" if "line_no" in dirs.columns else "first_dir"
+    return latest_per_key(rows, "url_id", [order], ["first_dir"])
 
 
 def with_dir(rows: DataFrame, lookup: DataFrame, end: str, default: str | None = None) -> DataFrame:

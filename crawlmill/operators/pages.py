@@ -15,10 +15,13 @@ from crawlmill.relational import latest_per_key, splittable_join
 
 
 def first_dirs(urlids: DataFrame) -> DataFrame:
-    """Label every URL row with its first directory. A bad row becomes id -1 in ``unknown``."""
+    """Label every URL row with its first directory. A bad row becomes id -1 in ``unknown``.
+
+    ``line_no`` is passed on if the rows have one.
+    """
     good = is_good_url()
     return urlids.select(
-        "line_no",
+        *[name for name in urlids.columns if name == "line_no"],
         F.when(good, F.col("url_id")).otherwise(NO_ID).alias("url_id"),
         F.when(good, first_dir()).otherwise(UNKNOWN).alias("first_dir"),
     )

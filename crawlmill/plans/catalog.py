@@ -38,12 +38,14 @@ ANALYSES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         links.approx_dir_linking_pages,
         links.approx_heavy_link_targets,
         links.broken_link_targets,
+        links.canonical_audit,
         links.orphan_pages,
         links.top_linked_pages,
         links.cocited_pages,
         links.page_rank,
         links.click_depth,
         links.redirect_chains,
+        links.redirected_links,
         links.link_components,
         links.link_strong_components,
         history.status_history,

@@ -1,8 +1,10 @@
 """The five standard crawl reports, from a folder of crawl files to folders of text lines."""
 
+from collections import defaultdict
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from crawlmill.operators.pages import first_dirs
 from crawlmill.sources import files
 from crawlmill.sources.files import join_path
 from crawlmill.sources.layouts import LINKS, PAGE_TAGS, URLIDS, URLINFOS, Layout
+from crawlmill.sources.tables import quarantine_path
 from crawlmill.sources.text import (
     fault,
     parse_lines,
@@ -22,10 +25,9 @@ from crawlmill.sources.text import (
     sound_rows,
     write_tsv,
 )
-from crawlmill.workspace import checkpoint, run_together
+from crawlmill.workspace import materialize, once, run_together
 
 ALL_REPORTS = (0, "all")
-QUARANTINE = "quarantine"
 
 
 @dataclass(frozen=True)
@@ -119,57 +121,36 @@ def run_report(spark: SparkSession, operation: int | str, in_dir: str, out_dir:
     """Make one report, opening only the files and checking only the fields that it needs."""
     report = find_report(operation)
     folder = join_path(out_dir, report.solo_folder)
-    _write_reports(spark, in_dir, {report: folder}, strict=True)
+    _write_reports(spark, in_dir, {report: folder})
     return read_tsv(spark, folder, report.schema)
 
 
 def run_all_reports(spark: SparkSession, in_dir: str, out_dir: str) -> DataFrame:
     """Make all reports. An unreadable line fails those that need it; the others are kept."""
     folders = {report: join_path(out_dir, report.name) for report in REPORTS}
-    _write_reports(spark, in_dir, folders, strict=True)
+    _write_reports(spark, in_dir, folders)
     return read_reports(spark, out_dir)
 
 
 def salvage_reports(spark: SparkSession, in_dir: str, out_dir: str) -> DataFrame:
     """Make all reports unattended from a damaged delivery.
 
-    A line is left out of just those reports that cannot read it, and is kept unchanged in the
-    Parquet table ``quarantine``. A run after a stop makes only what is not finished yet.
+    A line is left out of just those reports that cannot read it, and is kept unchanged in its
+    file's Parquet table under ``quarantine``. A run after a stop makes only what is not finished.
     """
     folders = {report: join_path(out_dir, report.name) for report in REPORTS}
-    missing = {report: folder for report, folder in folders.items() if _to_do(spark, folder)}
-    tasks = [partial(_write_reports, spark, in_dir, missing, strict=False)]
-    if _to_do(spark, quarantine := join_path(out_dir, QUARANTINE)):
-        tasks.append(lambda: files.publish(left_out_lines(spark, in_dir), quarantine))
-    run_together(spark, *tasks)
+    quarantines = {layout: quarantine_path(out_dir, layout.table) for layout in (URLINFOS, LINKS)}
+    _write_reports(spark, in_dir, _unfinished(spark, folders), _unfinished(spark, quarantines))
     return read_reports(spark, out_dir)
 
 
-def _to_do(spark: SparkSession, folder: str) -> bool:
-    """Whether ``folder`` has yet to be made; if so, the remains of any attempt are set aside."""
-    if files.is_finished(spark, folder):
-        return False
-    if files.exists(spark, folder):
-        files.move(spark, folder, files.hidden_sibling(folder))
-    return True
-
-
-def left_out_lines(spark: SparkSession, in_dir: str) -> DataFrame:
-    """``(file_name, report, reason, line)`` for each line and each report that cannot read it."""
-
-    def of_file(layout: Layout) -> DataFrame:
-        faults = [
-            F.struct(
-                F.lit(report.name).alias("report"), fault(layout, report.fields).alias("reason")
-            )
-            for report in REPORTS
-            if report.source is layout
-        ]
-        return _parsed(spark, in_dir, layout).select(
-            F.lit(layout.file_name).alias("file_name"), F.inline(F.array(*faults)), "line"
-        )
-
-    return of_file(URLINFOS).union(of_file(LINKS)).where(F.col("reason").isNotNull())
+def _unfinished(spark: SparkSession, folders: Mapping[Any, str]) -> dict[Any, str]:
+    """The entries whose folder has yet to be made. What an earlier attempt left is set aside."""
+    missing = {key: path for key, path in folders.items() if not files.is_finished(spark, path)}
+    for path in missing.values():
+        if files.exists(spark, path):
+            files.move(spark, path, files.hidden_sibling(path))
+    return missing
 
 
 def read_reports(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -191,26 +172,58 @@ def read_reports(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def _write_reports(
-    spark: SparkSession, in_dir: str, folders: Mapping[Report, str], strict: bool
+    spark: SparkSession,
+    in_dir: str,
+    folders: Mapping[Report, str],
+    quarantines: Mapping[Layout, str] | None = None,
 ) -> None:
-    """Write reports side by side, each on its own, sharing one pass over the URLs."""
-    by_dir = [report for report in folders if report.by_dir]
+    """Write each output on its own and side by side, parsing every file at most once.
 
-    def write(report: Report, *dirs: DataFrame) -> None:
-        source, fields = report.source, report.fields
-        parsed = _parsed(spark, in_dir, source)
-        rows = sound_rows(parsed, source, fields, fields, strict and not source.tolerant)
-        write_tsv(report.build(rows, *dirs), folders[report])
+    Without ``quarantines``, a line that a report cannot read fails that report.
+    """
 
-    def write_by_dir() -> None:
+    @once
+    def shared_dirs() -> DataFrame:
         dirs = first_dirs(read_urlids(spark, join_path(in_dir, URLIDS.file_name)))
-        if len(by_dir) > 1:
-            dirs = checkpoint(dirs)
-        run_together(spark, *[partial(write, report, dirs) for report in by_dir])
+        return materialize(dirs) if sum(report.by_dir for report in folders) > 1 else dirs
 
-    tasks = [partial(write, report) for report in folders if not report.by_dir]
-    run_together(spark, *tasks, *([write_by_dir] if by_dir else []))
+    def write_report(report: Report, parsed: DataFrame) -> None:
+        strict = quarantines is None and not report.source.tolerant
+        rows = sound_rows(parsed, report.source, report.fields, report.fields, strict)
+        result = report.build(rows, shared_dirs()) if report.by_dir else report.build(rows)
+        write_tsv(result, folders[report])
 
+    def write_quarantine(layout: Layout, parsed: DataFrame) -> None:
+        files.publish(_left_out_lines(parsed, layout), quarantines[layout])
 
-def _parsed(spark: SparkSession, in_dir: str, layout: Layout) -> DataFrame:
-    return parse_lines(read_lines(spark, join_path(in_dir, layout.file_name)), layout)
+    def serve(layout: Layout, writers: list[Callable[[DataFrame], None]]) -> None:
+        parsed = parse_lines(read_lines(spark, join_path(in_dir, layout.file_name)), layout)
+        if len(writers) > 1:
+            parsed = materialize(_what_reports_need(parsed, layout))
+        run_together(spark, *[partial(write, parsed) for write in writers])
+
+    writers_of = defaultdict(list)
+    for report in folders:
+        writers_of[report.source].append(partial(write_report, report))
+    for layout in quarantines or {}:
+        writers_of[layout].append(partial(write_quarantine, layout))
+    run_together(spark, *[partial(serve, *entry) for entry in writers_of.items()])
+
+
+def _what_reports_need(parsed: DataFrame, layout: Layout) -> DataFrame:
+    """The fields that some report reads, and the text of only those lines that lack one."""
+    fields = sorted({f for report in REPORTS if report.source is layout for f in report.fields})
+    damaged_line = F.when(fault(layout, fields).isNotNull(), F.col("line"))
+    return parsed.select("n_fields", *fields, damaged_line.alias("line"))
+
+
+def _left_out_lines(parsed: DataFrame, layout: Layout) -> DataFrame:
+    """``(file_name, report, reason, line)`` for each line and each report that cannot read it."""
+    faults = [
+        F.struct(F.lit(report.name).alias("report"), fault(layout, report.fields).alias("reason"))
+        for report in REPORTS
+        if report.source is layout
+    ]
+    return parsed.select(
+        F.lit(layout.file_name).alias("file_name"), F.inline(F.array(*faults)), "line"
+    ).where(F.col("reason").isNotNull())

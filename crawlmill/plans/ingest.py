@@ -9,7 +9,7 @@ from crawlmill.operators.integrity import OK, line_verdicts, verdict_counts
 from crawlmill.sources import files
 from crawlmill.sources.files import join_path
 from crawlmill.sources.layouts import INCIDENCE, LAYOUTS, LINKS, PAGE_TAGS, URLIDS, URLINFOS, Layout
-from crawlmill.sources.tables import read_table, table_path
+from crawlmill.sources.tables import quarantine_path, read_table, table_path
 from crawlmill.sources.text import fault, parse_lines, read_numbered_lines, sound_rows
 from crawlmill.workspace import checkpoint, new_folder, run_together
 
@@ -32,15 +32,11 @@ def load_lines(lines: DataFrame, layout: Layout, out_dir: str, strict: bool = Fa
         rejected = F.when(
             reason.isNotNull(), F.array(F.struct("line_no", reason.alias("reason"), "line"))
         )
-        outputs[quarantine_path(out_dir, layout)] = parsed.select(F.inline(rejected))
+        outputs[quarantine_path(out_dir, layout.table)] = parsed.select(F.inline(rejected))
     run_together(spark, *[partial(files.publish, rows, to) for to, rows in outputs.items()])
     return spark.read.schema(f"line_no bigint, {layout.schema}").parquet(path)
 
 
-def quarantine_path(out_dir: str, layout: Layout) -> str:
-    return table_path(join_path(out_dir, "quarantine"), layout.table)
-
-
 def load_file(
     spark: SparkSession, path: str, layout: Layout, out_dir: str, strict: bool = False
 ) -> DataFrame:

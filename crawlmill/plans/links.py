@@ -102,6 +102,25 @@ FROM links JOIN fetches ON url_id = dst_id WHERE failed AND src_id <> dst_id GRO
 """
 
 
+def canonical_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """List pages whose canonical link is ambiguous, chained or points to no working page."""
+    return link_audit.canonical_audit(*read_tables(spark, tables_dir, "urlinfos", "links"))
+
+
+CANONICAL_AUDIT_SQL = f"""
+WITH {FETCHES},
+canonicals AS (SELECT DISTINCT src_id, dst_id FROM links WHERE link_type = 'canonical'),
+declared AS (SELECT src_id, min(dst_id) AS canonical_id, count(*) AS n FROM canonicals GROUP BY 1)
+SELECT src_id AS url_id, canonical_id, http_code,
+       CASE WHEN n > 1 THEN 'several' WHEN canonical_id = src_id THEN NULL
+            WHEN canonical_id IN (SELECT src_id FROM canonicals WHERE dst_id <> src_id)
+                THEN 'chained'
+            WHEN http_code IS NULL THEN 'unfetched' WHEN http_code <> '200' THEN 'not_ok'
+       END AS issue
+FROM declared LEFT JOIN fetches f ON f.url_id = canonical_id WHERE issue IS NOT NULL
+"""
+
+
 def orphan_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """List the pages that no other page links to."""
     return link_audit.orphan_pages(*read_tables(spark, tables_dir, "urlids", "urlinfos", "links"))
@@ -174,6 +193,18 @@ FROM redirects LEFT JOIN arrivals USING (src_id) LEFT JOIN fetches f ON f.url_id
 """
 
 
+def redirected_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """List redirecting URLs that pages still link to, and where those links should point."""
+    return site_graph.redirected_links(*read_tables(spark, tables_dir, "links", "urlinfos"))
+
+
+REDIRECTED_LINKS_SQL = f"""
+SELECT dst_id, final_id, n_hops, final_code, is_loop, count(*) AS n_links,
+       count(DISTINCT src_id) AS n_sources
+FROM links JOIN ({REDIRECT_CHAINS_SQL}) ON url_id = dst_id WHERE link_type = 'a' GROUP BY ALL
+"""
+
+
 def link_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find groups of pages that are cut off from the rest of the site."""
     return site_graph.link_components(*read_tables(spark, tables_dir, "urlids", "links"))

@@ -13,15 +13,16 @@ def splittable_join(
 
     Spark splits an oversized partition only if both sides come straight from the join's own
     shuffles and nothing downstream relies on their partitioning. A side that was just aggregated
-    on the join key, as most lookups are, silently rules that out. Joining on a copy of the key as
-    well gives the join a partitioning that it shares with nothing else. A side that Spark finds
+    on the join key, as most lookups are, silently rules that out. Comparing ``greatest(key, key)``
+    matches the same rows under a partitioning that no aggregate shares. A side that Spark finds
     small enough is still broadcast.
+
+    The result has the columns of ``rows``, then those that ``other`` adds.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    # A plain alias would not do: the optimizer resolves it in semi-joins and anti-joins.
-    key_copy = f"greatest({keys[0]}, {keys[0]}) AS key_copy"
-    left, right = rows.selectExpr("*", key_copy), other.selectExpr("*", key_copy)
-    return left.join(right, [*keys, "key_copy"], how).drop("key_copy")
+    twins = {key: f"other_{key}" for key in ([on] if isinstance(on, str) else on)}
+    equal = [f"greatest({key}, {key}) = greatest({twin}, {twin})" for key, twin in twins.items()]
+    joined = rows.join(other.withColumnsRenamed(twins), F.expr(" AND ".join(equal)), how)
+    return joined.drop(*twins.values())
 
 
 def latest_per_key(

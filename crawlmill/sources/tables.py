@@ -21,6 +21,11 @@ def table_path(tables_dir: str, name: str) -> str:
     return join_path(tables_dir, f"{name}.parquet")
 
 
+def quarantine_path(out_dir: str, name: str) -> str:
+    """Where a job that writes to ``out_dir`` keeps the lines of a table that it could not read."""
+    return table_path(join_path(out_dir, "quarantine"), name)
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One table under its declared schema, which spares Spark a pass over the file footers."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))

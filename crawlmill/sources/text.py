@@ -1,6 +1,7 @@
 """Tab-separated text as a source and a sink. A path may name a file or a folder of part files."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import reduce
 from operator import or_
 
@@ -51,16 +52,15 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     """Add ``n_fields`` and the layout's typed fields, null where missing or unreadable."""
     fields = F.col("fields")
-    typed = {name: typed_field(fields, layout, name) for name in layout.fields}
+    typed = {name: _typed_field(fields, layout, name) for name in layout.fields}
     return (
-        lines.withColumn("fields", split_fields("line"))
+        lines.withColumn("fields", split_fields(F.col("line")))
         .withColumns({"n_fields": F.size(fields), **typed})
         .drop("fields")
     )
 
 
-def typed_field(fields: Column, layout: Layout, name: str) -> Column:
-    """One named field of a split line."""
+def _typed_field(fields: Column, layout: Layout, name: str) -> Column:
     text, sql_type = F.get(fields, layout.position(name)), layout.fields[name]
     return text if sql_type == "string" else strict_integer(text, sql_type)
 
@@ -131,9 +131,13 @@ def read_links(spark: SparkSession, path: str) -> DataFrame:
     return read_file(spark, path, LINKS)
 
 
-def read_incidence(spark: SparkSession, path: str) -> DataFrame:
-    """Key/item rows, ignoring further fields. A missing or non-integer item fails the job."""
-    return read_file(spark, path, INCIDENCE)
+def read_incidence(spark: SparkSession, path: str, item_as_text: bool = False) -> DataFrame:
+    """Key/item rows, ignoring further fields.
+
+    A missing item fails the job, and so does a non-integer one unless ``item_as_text``.
+    """
+    as_text = replace(INCIDENCE, fields={**INCIDENCE.fields, "item": "string"})
+    return read_file(spark, path, as_text if item_as_text else INCIDENCE)
 
 
 def write_tsv(rows: DataFrame, path: str) -> None:

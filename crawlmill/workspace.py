@@ -9,7 +9,10 @@ import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+from threading import Lock
 from typing import Any
+from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -24,14 +27,16 @@ def shared_folder(spark: SparkSession) -> str:
     lasts as long as the process.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder:
-            if not context.master.startswith("local"):
-                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-            folder = tempfile.mkdtemp(prefix="crawlmill-")
-            atexit.register(shutil.rmtree, folder, ignore_errors=True)
-        context.setCheckpointDir(folder)
+    configured, in_use = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if configured:
+        if in_use is None or urlparse(configured).path not in in_use:
+            context.setCheckpointDir(configured)
+    elif in_use is None:
+        if not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        temporary = tempfile.mkdtemp(prefix="crawlmill-")
+        atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+        context.setCheckpointDir(temporary)
     return context.getCheckpointDir()
 
 
@@ -77,6 +82,17 @@ def run_together(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
     return [future.result() for future in futures]
 
 
+def once(make: Callable[[], Any]) -> Callable[[], Any]:
+    """Share a result among the tasks of `run_together`: the first to ask for it makes it."""
+    lock, cached = Lock(), cache(make)
+
+    def get() -> Any:
+        with lock:
+            return cached()
+
+    return get
+
+
 def partitions_for(spark: SparkSession, n_rows: float, rows_per_task: int = 50_000) -> int:
     """How many tasks ``n_rows`` can keep busy, at most the session's shuffle width."""
     width = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -5,6 +5,9 @@ from crawlmill.sources.tables import SCHEMAS
 from tests.odd_crawl import odd_crawl
 from tests.support import sample_tables, write_parquet
 
+# Thousands of tiny queries never repay the JVM's optimizing compiler.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -14,6 +17,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.codegen.cache.maxEntries": "2000",
             # No result may depend on the time zone; this one shifts its clocks during the crawl.

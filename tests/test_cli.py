@@ -4,7 +4,6 @@ import pytest
 
 from crawlmill.cli import main
 from crawlmill.plans.pair_table import stored_pairs
-from crawlmill.streaming.item_pairs import item_pairs
 from tests.support import assert_rows, lines_in, write_lines
 from tests.test_crawl_reports import EXPECTED, deliver
 
@@ -55,4 +54,5 @@ def test_from_a_raw_file_to_analyses_merges_and_streams(spark, tmp_path, capsys)
     assert_rows(stored_pairs(spark, tmp_path / "merged"), [(1, 2, 2), (1, 3, 1), (2, 3, 1)])
 
     run("stream", "item_pairs", tables, tmp_path / "streamed")
-    assert_rows(item_pairs(spark, tmp_path / "streamed"), [(1, 2, 2)])
+    run("export", "item_pairs", tmp_path / "streamed", tmp_path / "pairs")
+    assert_rows(spark.read.parquet(str(tmp_path / "pairs")), [(1, 2, 2)])

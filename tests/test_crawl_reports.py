@@ -3,6 +3,7 @@
 import pytest
 
 from crawlmill.plans.crawl_reports import run_operation, salvage_reports
+from crawlmill.sources.tables import quarantine_path
 from tests.support import assert_rows, lines_in, rows_of, write_lines
 
 CRAWL = {
@@ -103,7 +104,7 @@ def test_salvage_leaves_a_line_out_of_just_the_reports_that_need_it(spark, tmp_p
         "response_time": ["1\t1", "2\t1", "3\t2"],
     }
     assert_rows(
-        spark.read.parquet(str(tmp_path / "out" / "quarantine")),
+        spark.read.parquet(*[quarantine_path(tmp_path / "out", t) for t in ("urlinfos", "links")]),
         [
             ("urlinfos.txt", "fd_time", "bad_integer", bad_id),
             ("links.txt", "fd_outbound", "short", short_link),

@@ -8,14 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from crawlmill.graph import paths
-from crawlmill.graph.adjacency import Adjacency
+from crawlmill.graph.adjacency import MAX_BROADCAST_NODES, Adjacency
 from crawlmill.graph.communities import louvain
 from crawlmill.graph.components import bow_tie, connected_components
 from crawlmill.plans import items, links
 from crawlmill.plans.pair_files import ITEM_PAIRS_SQL
 from crawlmill.plans.sql_terms import EDGES
 from tests import brute_force
-from tests.support import assert_rows, frame, rows_of, sql_rows
+from tests.support import assert_rows, frame, rows_of, settings, sql_rows
 
 
 def site(tables_dir):
@@ -115,13 +115,17 @@ def test_core_is_the_largest_component_even_if_the_hub_lies_elsewhere(spark):
     assert_rows(bow_tie(*graph(spark, nodes, edges)), brute_force.bow_tie(nodes, edges))
 
 
-@pytest.mark.parametrize("hub_end", ["src", "dst"])
-def test_a_hub_is_spread_over_tasks_and_still_reaches_every_edge(spark, hub_end):
-    other_end = {"src": "dst", "dst": "src"}[hub_end]
+@pytest.mark.parametrize("hub_end, other_end", [("src", "dst"), ("dst", "src")])
+def test_a_hub_of_a_huge_graph_is_spread_over_tasks(spark, hub_end, other_end):
     edges = spark.range(1, 9001).selectExpr(f"id * (id % 2) AS {hub_end}", f"id AS {other_end}")
     state = spark.range(9001).selectExpr("id AS node", "-id AS value")
-    with Adjacency(edges, edges_per_task=100) as adjacency:
+    with Adjacency(edges, MAX_BROADCAST_NODES + 1, edges_per_task=100) as adjacency:
         sent = rows_of(adjacency.send(state).select("src", "dst", "value", F.spark_partition_id()))
     assert sorted(row[:2] for row in sent) == sorted(rows_of(edges.select("src", "dst")))
     assert all(value == -src for src, _, value, _ in sent)
     assert max(Counter(task for *_, task in sent).values()) < len(sent) / 3
+
+
+def test_page_rank_is_the_same_without_broadcasts(spark, odd):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_rows(links.page_rank(spark, odd), brute_force.page_rank(*site(odd)))

@@ -140,6 +140,8 @@ def test_repeated_id_multiplies_in_joins_but_resolves_to_its_last_row(spark):
     both = ["/a/", "/b/"]
     assert_rows(reports.dir_latency(fetch, twice), [("/a/", 100), ("/b/", 100)])
     assert_rows(link_matrix.dir_outbound_links(self_link, twice), [("/a/", "/a/", 1)])
+    unordered = twice.drop("line_no")
+    assert_rows(link_matrix.dir_outbound_links(self_link, unordered), [("/b/", "/b/", 1)])
     assert_rows(
         link_matrix.dir_internal_links(self_link, twice), [(a, b, 1) for a in both for b in both]
     )

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from crawlmill.functions.fields import split_fields, strict_integer
 from crawlmill.operators.pages import pages
+from crawlmill.operators.projection_sizing import key_profile
 from crawlmill.plans import ingest
 from crawlmill.sources import text
 from crawlmill.sources.layouts import LINKS
-from crawlmill.sources.tables import read_table, table_path
+from crawlmill.sources.tables import quarantine_path, read_table, table_path
 from tests.support import assert_rows, frame, lines_in, rows_of, settings, write_lines
 
 TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.openCostInBytes": "0"}
@@ -30,7 +31,7 @@ def test_splitting_and_integers_follow_their_plain_definitions(spark, lines):
         return int(line) if fits else None
 
     parsed = frame(spark, "line string", zip(lines)).select(
-        split_fields("line"), strict_integer(F.col("line"), "int")
+        split_fields(F.col("line")), strict_integer(F.col("line"), "int")
     )
     assert rows_of(parsed) == [(fields(line), integer(line)) for line in lines]
 
@@ -86,13 +87,21 @@ def test_strict_readers_fail_even_if_only_rows_are_counted(spark, tmp_path, read
         read(spark, write_lines(tmp_path / "lines", [line])).count()
 
 
+def test_a_key_value_file_can_be_profiled_whatever_its_values(spark, tmp_path):
+    path = write_lines(tmp_path / "good", ["a\tx", "a\ty\tz", "\t1.5"])
+    assert_rows(key_profile(text.read_incidence(spark, path, item_as_text=True)), [(3, 2)])
+    without_value = text.read_incidence(spark, write_lines(tmp_path / "bad", ["a\t"]), True)
+    with pytest.raises(Exception, match="unreadable line"):
+        key_profile(without_value).collect()
+
+
 def test_loading_splits_a_file_into_table_and_quarantine(spark, tmp_path):
     path = write_lines(tmp_path / "links.txt", ["a\tx\t1\t2\t", "", "a\t1\t 1\t2", "a\t1\t1"])
     loaded = ingest.load_file(spark, path, LINKS, tmp_path / "tables")
     assert_rows(loaded, [(1, "a", None, 1, 2, None)])
     assert_rows(read_table(spark, tmp_path / "tables", "links"), [("a", None, 1, 2, None)])
     assert_rows(
-        spark.read.parquet(ingest.quarantine_path(tmp_path / "tables", LINKS)),
+        spark.read.parquet(quarantine_path(tmp_path / "tables", "links")),
         [(2, "blank", ""), (3, "bad_integer", "a\t1\t 1\t2"), (4, "short", "a\t1\t1")],
     )
     with pytest.raises(Exception, match="unreadable line"):
