@@ -92,9 +92,9 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     rows = spark.read.schema(SCHEMAS[args.table]).parquet(args.path)
     delivery = args.delivery or args.path.rstrip("/")
     if args.table == "incidence":
-        is_new = pair_table.merge_incidence(rows, args.store, delivery)
+        is_new = pair_table.merge_incidence(rows, args.store, delivery, args.fan_in)
     else:
-        is_new = history.merge_fetches(rows, args.table, args.store, delivery)
+        is_new = history.merge_fetches(rows, args.table, args.store, delivery, args.fan_in)
     print("merged" if is_new else "already merged", delivery)
 
 
@@ -183,6 +183,7 @@ def _parser() -> argparse.ArgumentParser:
     merge.add_argument("path")
     merge.add_argument("store")
     merge.add_argument("--delivery", help="the delivery's unique name; by default its path")
+    merge.add_argument("--fan-in", type=int, help="fold this many deliveries at a time, not each")
 
     stream = command("stream", _stream)
     stream.add_argument("job", choices=STREAMS)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from crawlmill.graph.adjacency import Adjacency, out_degrees, with_end_values
 from crawlmill.relational import splittable_join
-from crawlmill.workspace import checkpoint, measured, partitions_for
+from crawlmill.workspace import checkpoint, materialize, measured, partitions_for
 
 
 def triangle_counts(edges: DataFrame) -> DataFrame:
@@ -15,7 +15,7 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
     nothing, no list exceeds the square root of the table's row count, and each triangle is found
     once, by intersecting the lists at the two ends of its lowest edge.
     """
-    degrees = checkpoint(out_degrees(edges))
+    degrees = materialize(out_degrees(edges))
     upward = F.array("src_value", "src") < F.array("dst_value", "dst")
     lists, work = measured(
         checkpoint,

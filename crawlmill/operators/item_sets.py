@@ -5,10 +5,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crawlmill.operators.projection import BLOCK_SIZE, pair_up, shared_key_counts
+from crawlmill.operators.projection import shared_key_counts
 from crawlmill.operators.similarity import with_item_counts
 from crawlmill.relational import splittable_join, with_group_size
-from crawlmill.workspace import checkpoint
+from crawlmill.tiles import BLOCK_SIZE, Tiling
+from crawlmill.workspace import checkpoint, materialize
 
 
 def frequent_item_sets(
@@ -24,7 +25,7 @@ def frequent_item_sets(
         .where(F.col("n_keys") >= min_keys)
         .select("group_key", "item")
     )
-    pairs = checkpoint(_rarer_item_first(shared_key_counts(held, min_keys), held))
+    pairs = materialize(_rarer_item_first(shared_key_counts(held, min_keys), held))
     steps = checkpoint(_keys_holding(pairs.drop("n_keys"), held, block_size))
 
     items = F.array("item", "next").alias("items")
@@ -37,7 +38,7 @@ def frequent_item_sets(
             F.col("next").alias("item"),
         )
         counts = grown.groupBy("items").agg(F.count("*").alias("n_keys"))
-        levels.append(checkpoint(counts.where(F.col("n_keys") >= min_keys)))
+        levels.append(materialize(counts.where(F.col("n_keys") >= min_keys)))
         held_sets = splittable_join(grown, levels[-1], "items", "left_semi")
     return reduce(DataFrame.union, levels).select(
         F.array_join(F.sort_array("items").cast("array<string>"), ",").alias("item_set"),
@@ -66,7 +67,8 @@ def _keys_holding(pairs: DataFrame, held: DataFrame, block_size: int) -> DataFra
     """
     sized = checkpoint(with_group_size(held, "group_key", "size"))
     is_small = F.col("size") <= block_size
-    own_pairs = pair_up(sized.where(is_small).withColumn("active", F.lit(True)), block_size).select(
+    small = Tiling(sized.where(is_small).withColumn("active", F.lit(True)), block_size)
+    own_pairs = small.pairs().select(
         "group_key", F.col("a.item").alias("item_a"), F.col("b.item").alias("item_b")
     )
     large = sized.where(~is_small).select("group_key", "item")

@@ -7,7 +7,7 @@ A key with n items stands for n²/2 pairs, so a plain self-join is ruined by its
 measures keep the projection exact without that cost:
 
 * `project` does not build the pairs of a large key that cannot reach the support.
-* `pair_up` cuts the pairs that remain into tiles of bounded size and spreads them over all tasks.
+* `Tiling` cuts the pairs that remain into tiles of bounded size and spreads them over all tasks.
 """
 
 from functools import reduce
@@ -16,12 +16,12 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crawlmill.functions.numbers import every_bucket, hash_bucket
 from crawlmill.relational import splittable_join, top_per_group
-from crawlmill.workspace import checkpoint, measured, partitions_for
+from crawlmill.tiles import BLOCK_SIZE, Tiling
+from crawlmill.workspace import checkpoint, materialize
 
-# A key with more items is *large*. A tile pairs two blocks of about this many items.
-BLOCK_SIZE = 256
+# Deferring takes two more passes, which pay off once the large keys would fill this many tiles.
+MIN_TILES_TO_DEFER = 64
 
 # Bounds the list of keys that travels with an item. Its further large keys are paired in tiles.
 MAX_DEFERRED_KEYS = 8
@@ -62,33 +62,30 @@ def project(held: DataFrame, min_support: int, block_size: int = BLOCK_SIZE) ->
     off the two items' lists of deferred keys. At support 2, the largest key thus builds only pairs
     that are in the result.
     """
-    n_deferred = min(min_support - 1, MAX_DEFERRED_KEYS)
+    tiling = Tiling(held.withColumn("active", F.lit(True)), block_size)
     weight = F.sum(F.col("a.n") * F.col("b.n"))
-    if n_deferred > 0:
-        entries = _defer_large_keys(held, n_deferred, block_size)
+    n_deferred = min(min_support - 1, MAX_DEFERRED_KEYS)
+    if n_deferred > 0 and tiling.n_pairs_of_large_keys > MIN_TILES_TO_DEFER * block_size**2:
+        tiling = Tiling(_defer_large_keys(held, tiling.large_keys, n_deferred), block_size)
         weight += F.max(_n_common(F.col("a.deferred"), F.col("b.deferred"), n_deferred))
-    else:
-        entries = held.withColumn("active", F.lit(True))
     return (
-        pair_up(entries, block_size)
+        tiling.pairs()
         .groupBy(F.col("a.item").alias("item_a"), F.col("b.item").alias("item_b"))
         .agg(weight.alias("weight"))
         .where(F.col("weight") >= min_support)
     )
 
 
-def _defer_large_keys(held: DataFrame, n_deferred: int, block_size: int) -> DataFrame:
-    large = held.groupBy("group_key").count().where(F.col("count") > block_size)
-    deferrable = splittable_join(held.where(F.col("n") == 1), large, "group_key")
-    deferred = (
-        top_per_group(deferrable, "item", [F.desc("count"), "group_key"], n_deferred)
+def _defer_large_keys(held: DataFrame, large_keys: DataFrame, n_deferred: int) -> DataFrame:
+    """Add the item's ``deferred`` keys, and make the entries under those keys passive."""
+    deferrable = splittable_join(held.where(F.col("n") == 1), large_keys, "group_key")
+    deferred = materialize(
+        top_per_group(deferrable, "item", [F.desc("n_active"), "group_key"], n_deferred)
         .groupBy("item")
         .agg(F.collect_list("group_key").alias("deferred"))
     )
     is_deferred = F.coalesce(F.array_contains("deferred", F.col("group_key")), F.lit(False))
-    return splittable_join(held, checkpoint(deferred), "item", "left").withColumn(
-        "active", ~is_deferred
-    )
+    return splittable_join(held, deferred, "item", "left").withColumn("active", ~is_deferred)
 
 
 def _n_common(left: Column, right: Column, max_length: int) -> Column:
@@ -100,68 +97,6 @@ def _n_common(left: Column, right: Column, max_length: int) -> Column:
     return reduce(add, hits)
 
 
-def pair_up(entries: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Join the entries of a key that have ``a.item < b.item`` and of which at least one is active.
-
-    ``entries`` has one row per ``group_key`` and ``item``, with a boolean ``active``. The result
-    holds their columns under the aliases ``a`` and ``b``.
-
-    A large key's active and passive entries are hashed into separate blocks. Every two blocks, of
-    which one is active, meet in their own *tile*, and tiles rather than keys are the unit that is
-    joined and shuffled. The number of tasks follows the number of pairs, which adaptive execution
-    cannot see from the size of the input.
-    """
-    n_active, n_passive = F.col("n_active"), F.col("n_passive")
-    is_large = n_active + n_passive > block_size
-    sizes, totals = measured(
-        checkpoint,
-        entries.groupBy("group_key").agg(
-            F.count_if("active").alias("n_active"), F.count_if(~F.col("active")).alias("n_passive")
-        ),
-        n_large=F.count_if(is_large),
-        n_pairs=F.sum((n_active + 1) * (n_active / 2 + n_passive)),
-    )
-    tile = ["group_key"]
-    belongs_here = F.lit(True)
-    if totals["n_large"]:
-        entries = _copy_to_tiles(entries, sizes.where(is_large), block_size)
-        tile += ["low_block", "high_block"]
-        # Worded alike for both sides, so that they read the same columns from a single shuffle.
-        block_sum = F.col("low_block") + F.col("high_block")
-        belongs_here = F.col("a.block") + F.col("b.block") == block_sum
-    n_tasks = partitions_for(entries.sparkSession, totals["n_pairs"] or 0)
-    tiles = entries.repartition(n_tasks, *tile)
-    return (
-        tiles.alias("a")
-        .join(tiles.alias("b").hint("merge"), tile)
-        .where(belongs_here & (F.col("a.item") < F.col("b.item")))
-        .where(F.col("a.active") | F.col("b.active"))
-    )
-
-
-def _copy_to_tiles(entries: DataFrame, large_keys: DataFrame, block_size: int) -> DataFrame:
-    """One copy of an entry for each block it has to meet. A small key is a single block."""
-    blocks = large_keys.select(
-        "group_key",
-        F.ceil(F.col("n_active") / block_size).alias("active_blocks"),
-        F.ceil(F.col("n_passive") / block_size).alias("passive_blocks"),
-    )
-    active_blocks = F.coalesce("active_blocks", F.lit(1))
-    passive_blocks = F.coalesce("passive_blocks", F.lit(0))
-    set_apart = ~F.col("active") & (passive_blocks > 0)
-    block = F.when(set_apart, active_blocks + hash_bucket("item", passive_blocks)).otherwise(
-        hash_bucket("item", active_blocks)
-    )
-    n_meetings = F.when(set_apart, active_blocks).otherwise(active_blocks + passive_blocks)
-    return (
-        splittable_join(entries, blocks, "group_key", "left")
-        .where(n_meetings > 0)
-        .select(*entries.columns, block.alias("block"), every_bucket(n_meetings).alias("other"))
-        .withColumn("low_block", F.least("block", "other"))
-        .withColumn("high_block", F.greatest("block", "other"))
-    )
-
-
 def added_weights(held: DataFrame, added: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """``(item_a, item_b, weight)`` by which pairs grow when `holdings` ``added`` join ``held``.
 
@@ -178,7 +113,8 @@ def added_weights(held: DataFrame, added: DataFrame, block_size: int = BLOCK_SIZ
     )
     growth = F.col("a.n") * F.col("b.n") - F.col("a.n_before") * F.col("b.n_before")
     return (
-        pair_up(checkpoint(entries), block_size)
+        Tiling(checkpoint(entries), block_size)
+        .pairs()
         .groupBy(F.col("a.item").alias("item_a"), F.col("b.item").alias("item_b"))
         .agg(F.sum(growth).alias("weight"))
     )

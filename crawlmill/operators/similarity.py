@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlmill.functions.numbers import hash_bucket, truncated_ratio
-from crawlmill.operators.projection import holdings, pair_up, shared_key_counts
+from crawlmill.operators.projection import holdings, shared_key_counts
 from crawlmill.relational import running_totals, splittable_join, with_group_size
+from crawlmill.tiles import Tiling
 from crawlmill.workspace import checkpoint
 
 
@@ -121,7 +122,8 @@ def _candidates(
     overlap = at_least(share_of_total, total_size)
     a_is_smaller = F.col("a.size") <= F.col("b.size")
     return (
-        pair_up(checkpoint(entries))
+        Tiling(checkpoint(entries))
+        .pairs()
         .where(F.least("a.size", "b.size") >= overlap)
         .where(can_witness(F.least("a.n_after", "b.n_after"), overlap))
         .groupBy(

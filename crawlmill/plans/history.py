@@ -22,14 +22,17 @@ STATUS_HISTORY = Table(
 )
 
 
-def merge_fetches(rows: DataFrame, origin: str, folder: str, delivery: str) -> bool:
+def merge_fetches(
+    rows: DataFrame, origin: str, folder: str, delivery: str, fan_in: int | None = None
+) -> bool:
     """Update known URLs and insert new ones; False if this ``delivery`` was merged before.
 
     ``origin`` is ``"urlinfos"`` for the crawl, which starts the table, or ``"refetches"``.
     Deliveries may come in any order and may overlap: an older record never replaces a newer one.
+    For those that are small beside the table, a ``fan_in`` spares the rewrite; see `Store`.
     """
     changes = {FETCH_STATE: newest_records(fetch_records(rows, origin))}
-    return Store(rows.sparkSession, folder).merge(changes, f"{origin}/{delivery}")
+    return Store(rows.sparkSession, folder, fan_in).merge(changes, f"{origin}/{delivery}")
 
 
 def fetch_state(spark: SparkSession, folder: str) -> DataFrame:

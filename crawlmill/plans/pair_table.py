@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from crawlmill.operators.projection import added_weights, holdings
 from crawlmill.sources.store import Store, Table
 from crawlmill.sources.tables import read_tables
-from crawlmill.workspace import checkpoint, materialize, new_folder
+from crawlmill.workspace import materialize, new_folder
 
 HOLDINGS = Table(
     "holdings",
@@ -27,13 +27,18 @@ PAIRS = Table(
 
 def pair_changes(incidence: DataFrame, store: Store) -> dict[Table, DataFrame]:
     """What new key/item rows add to the holdings and to the pair weights of ``store``."""
-    added = checkpoint(holdings(incidence))
+    added = materialize(holdings(incidence))
     return {HOLDINGS: added, PAIRS: added_weights(store.read_parts(HOLDINGS), added)}
 
 
-def merge_incidence(incidence: DataFrame, folder: str, delivery: str) -> bool:
-    """Raise known pairs and insert new ones; False if this ``delivery`` was merged before."""
-    store = Store(incidence.sparkSession, folder)
+def merge_incidence(
+    incidence: DataFrame, folder: str, delivery: str, fan_in: int | None = None
+) -> bool:
+    """Raise known pairs and insert new ones; False if this ``delivery`` was merged before.
+
+    For deliveries that are small beside the table, a ``fan_in`` spares the rewrite; see `Store`.
+    """
+    store = Store(incidence.sparkSession, folder, fan_in)
     return not store.has_applied(delivery) and store.merge(pair_changes(incidence, store), delivery)
 
 

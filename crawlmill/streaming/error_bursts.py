@@ -16,7 +16,7 @@ from crawlmill.operators.pages import page_hosts
 from crawlmill.relational import splittable_join
 from crawlmill.sources.store import Store, Table
 from crawlmill.streaming.runner import keep_current
-from crawlmill.workspace import checkpoint
+from crawlmill.workspace import checkpoint, materialize
 
 MAX_GAP_MINUTES = 30
 
@@ -43,7 +43,7 @@ def start_host_error_bursts(
     refetches: DataFrame, urlids: DataFrame, folder: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the bursts current. A late error extends a past burst, or bridges two."""
-    hosts = checkpoint(page_hosts(urlids))
+    hosts = materialize(page_hosts(urlids))
 
     def changes_of(batch: DataFrame, store: Store) -> dict[Table, DataFrame]:
         failures = batch.where(is_server_error() & F.col("crawl_mark").isNotNull())
@@ -64,7 +64,7 @@ def _burst_changes(new_errors: DataFrame, all_errors: DataFrame, bursts: DataFra
     new_spans = new_errors.groupBy("host", _slot("crawl_mark").alias("slot")).agg(
         F.min("crawl_mark").alias("start_mark"), F.max("crawl_mark").alias("end_mark")
     )
-    touched = checkpoint(_touched_spans(bursts.unionByName(new_spans, allowMissingColumns=True)))
+    touched = materialize(_touched_spans(bursts.unionByName(new_spans, allowMissingColumns=True)))
     slots = F.sequence(_slot("burst_start"), _slot("burst_end"), F.lit(MAX_GAP_MINUTES))
     burst_slots = (
         touched.select("host", "burst_start", "burst_end")

@@ -12,7 +12,7 @@ from crawlmill.relational import splittable_join
 from crawlmill.sources.layouts import URLINFOS
 from crawlmill.sources.store import Store, Table
 from crawlmill.streaming.runner import append_rows, appended_rows, keep_current
-from crawlmill.workspace import checkpoint
+from crawlmill.workspace import materialize
 
 UNKNOWN_HOUR = -1
 LATE_AFTER_MINUTES = 60
@@ -89,7 +89,7 @@ def start_dir_latency(
     refetches: DataFrame, urlids: DataFrame, folder: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep each directory's delay totals current. Fetches of unlisted ids count as ``unknown``."""
-    lookup = checkpoint(pages(urlids, "first_dir"))
+    lookup = materialize(pages(urlids, "first_dir"))
 
     def changes_of(batch: DataFrame, _: Store) -> dict[Table, DataFrame]:
         single_fetches = splittable_join(page_delays(batch), lookup, "url_id", "left").select(

@@ -10,7 +10,7 @@ from crawlmill.operators.pages import links_to_others, pages
 from crawlmill.relational import splittable_join
 from crawlmill.sources.store import Store, Table
 from crawlmill.streaming.runner import keep_current
-from crawlmill.workspace import checkpoint, measured
+from crawlmill.workspace import materialize, measured
 
 LINK_MATRIX = Table("link_matrix", "src_dir string, dst_dir string, n_links bigint", sum_links)
 
@@ -19,7 +19,7 @@ def start_dir_outbound_links(
     links: DataFrame, urlids: DataFrame, folder: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the directory link matrix current by adding the matrix of each batch to it."""
-    lookup = checkpoint(pages(urlids, "first_dir"))
+    lookup = materialize(pages(urlids, "first_dir"))
     return keep_current(
         links, lambda batch, _: {LINK_MATRIX: link_matrix(batch, lookup)}, folder, interval
     )
@@ -54,7 +54,7 @@ def _alert_changes(batch: DataFrame, store: Store) -> dict[Table, DataFrame]:
     new_links = batch.where(is_link).drop("http_code")
     known_failures = store.read(FAILURES)
     new_failures, found = measured(
-        checkpoint,
+        materialize,
         batch.where(~is_link).drop("src_id").distinct().subtract(known_failures),
         n_failures=F.count("*"),
     )

@@ -4,6 +4,7 @@ Everything is kept in the shared folder named by ``spark.checkpoint.dir``.
 """
 
 import atexit
+import math
 import shutil
 import tempfile
 import uuid
@@ -19,6 +20,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from crawlmill.sources.files import join_path
 
+MAX_ROWS_PER_TASK = 50_000_000
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -56,8 +59,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a reliable checkpoint.
 
-    This has less fixed cost than `materialize` but inherits the plan's size estimate. A loop that
-    joins its state with itself would square that estimate at every step and must not use it.
+    This has less fixed cost than `materialize` but inherits the plan's size estimate. It does not
+    suit a lookup table that may be small enough to broadcast, nor a loop that joins its state with
+    itself and would square the estimate at every step.
     """
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
@@ -94,6 +98,9 @@ def once(make: Callable[[], Any]) -> Callable[[], Any]:
 
 
 def partitions_for(spark: SparkSession, n_rows: float, rows_per_task: int = 50_000) -> int:
-    """How many tasks ``n_rows`` can keep busy, at most the session's shuffle width."""
+    """How many tasks ``n_rows`` can keep busy.
+
+    The session's shuffle width is exceeded only to keep tasks within `MAX_ROWS_PER_TASK`.
+    """
     width = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(width, int(n_rows // rows_per_task) + 1))
+    return math.ceil(max(min(width, n_rows / rows_per_task), n_rows / MAX_ROWS_PER_TASK, 1))

@@ -27,12 +27,12 @@ def reverse(edges):
     return [(dst, src) for src, dst in edges]
 
 
-def hop_counts(sources, following):
+def hop_counts(sources, following, avoid=()):
     hops = dict.fromkeys(sources, 0)
     queue = list(hops)
     for node in queue:
         for successor in following[node]:
-            if successor not in hops:
+            if successor not in hops and successor not in avoid:
                 hops[successor] = hops[node] + 1
                 queue.append(successor)
     return hops
@@ -43,7 +43,8 @@ def strong_components(nodes, edges):
     forward, backward, found = successors(edges), successors(reverse(edges)), {}
     for node in nodes:
         if node not in found:
-            members = hop_counts([node], forward).keys() & hop_counts([node], backward).keys()
+            reached, reaching = (hop_counts([node], way, found) for way in (forward, backward))
+            members = reached.keys() & reaching.keys()
             found.update(dict.fromkeys(members, (min(members), len(members))))
     return found
 

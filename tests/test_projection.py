@@ -14,6 +14,7 @@ from crawlmill.operators.projection_sizing import key_profile
 from crawlmill.operators.similarity import similar_sets
 from crawlmill.plans.pair_files import ITEM_PAIR_COUNT_SQL, ITEM_PAIRS_SQL
 from crawlmill.sources.tables import read_table
+from crawlmill.tiles import Tiling
 from crawlmill.workspace import checkpoint
 from tests import brute_force
 from tests.support import assert_matches_sql, assert_rows, table
@@ -44,7 +45,8 @@ def test_repeats_multiply_and_items_compare_as_numbers(spark):
 
 
 @pytest.mark.parametrize("min_support", [1, 2, 3, 5, 12])
-def test_tiles_and_deferred_keys_keep_every_weight_exact(spark, min_support):
+def test_tiles_and_deferred_keys_keep_every_weight_exact(spark, monkeypatch, min_support):
+    monkeypatch.setattr(projection, "MIN_TILES_TO_DEFER", 0)
     rows = mixed_keys(min_support)
     pairs = projection.project(projection.holdings(log(spark, rows)), min_support, block_size=4)
     assert_rows(pairs, brute_force.item_pairs(rows, min_support))
@@ -60,7 +62,7 @@ def test_a_key_with_five_billion_pairs_builds_only_those_that_matter(spark):
 
 def test_pairs_of_one_key_are_spread_over_all_tasks(spark):
     entries = spark.range(1500).selectExpr("'hot' AS group_key", "id AS item", "true AS active")
-    per_task = projection.pair_up(checkpoint(entries), 64).groupBy(F.spark_partition_id()).count()
+    per_task = Tiling(checkpoint(entries), 64).pairs().groupBy(F.spark_partition_id()).count()
     n_pairs = [row["count"] for row in per_task.collect()]
     assert sum(n_pairs) == 1500 * 1499 // 2
     assert max(n_pairs) < sum(n_pairs) / 5
