@@ -3,12 +3,13 @@
 import argparse
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import SparkSession
 
 from crawlmill.plans import crawl_reports, history, ingest, pair_files, pair_table
 from crawlmill.plans.catalog import ANALYSES, STORED
 from crawlmill.session import build_session
-from crawlmill.sources.files import publish
+from crawlmill.sources.files import exists, publish
 from crawlmill.sources.layouts import LAYOUTS
 from crawlmill.sources.tables import SCHEMAS, read_tables, table_path
 from crawlmill.sources.text import write_tsv
@@ -44,7 +45,11 @@ RESULTS = {
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
-    args.run(build_session(args.master, dict(args.conf)), args)
+    spark = build_session(args.master, dict(args.conf))
+    try:
+        args.run(spark, args)
+    except (OSError, AnalysisException, SparkRuntimeException) as error:
+        raise SystemExit(f"crawlmill: {error}") from error
 
 
 def _reports(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -111,6 +116,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """write the current result of a merge or stream job as a plain folder"""
+    if not exists(spark, args.store):
+        raise FileNotFoundError(f"{args.store} does not exist")
     write = write_tsv if args.tsv else publish
     write(RESULTS[args.result](spark, args.store), args.out_dir)
 

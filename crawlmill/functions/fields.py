@@ -11,9 +11,9 @@ SEPARATOR = "\t"
 INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
 
 
-def split_fields(line: Column) -> Column:
+def split_fields(column: str) -> Column:
     """The fields of a line. Trailing empty fields are dropped, so a blank line has none."""
-    content = F.rtrim(line, F.lit(SEPARATOR))
+    line, content = F.col(column), F.expr(f"trim(TRAILING '{SEPARATOR}' FROM {column})")
     # Looking at the start first spares nearly every line a second trim.
     is_blank = (line == "") | (line.startswith(SEPARATOR) & (content == ""))
     return F.when(is_blank, F.array()).otherwise(F.split(content, SEPARATOR))

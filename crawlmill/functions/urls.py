@@ -64,7 +64,7 @@ def query_string(path: Column | str = "path") -> Column:
 
 def page_address(host: Column | str = "host", path: Column | str = "path") -> Column:
     """What all spellings of a page share: host and path without case, query or final slashes."""
-    trimmed = F.rtrim(bare_path(path), F.lit("/"))
+    trimmed = F.regexp_extract(bare_path(path), "(?s)^(.*[^/])", 1)
     return lower_case(F.concat(F.coalesce(host, F.lit("")), trimmed))
 
 

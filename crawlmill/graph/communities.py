@@ -51,7 +51,9 @@ def _move_nodes(edges: DataFrame, resolution: float, min_gain: float) -> tuple[D
     if not totals["weight"]:
         return best, 0.0
     history = []
-    with Adjacency(edges.where(F.col("src") != F.col("dst")), totals["n_nodes"]) as graph:
+    # A weightless loop makes staying put one of every node's options.
+    routes = edges.where("src <> dst").union(state.selectExpr("node", "node", "0"))
+    with Adjacency(routes, totals["n_nodes"]) as graph:
         while len(history) < 3 or max(history) - max(history[:-2]) >= min_gain:
             choices, step = measured(
                 materialize,
@@ -79,7 +81,6 @@ def _choices(graph: Adjacency, state: DataFrame, penalty: float, step_no: int) -
     ties = (
         graph.send(members.drop("strength"))
         .selectExpr("dst AS node", "community AS option", "total", "weight")
-        .union(members.selectExpr("node", "community", "total", "0"))
         .groupBy("node", "option", "total")
         .agg(F.sum("weight").alias("weight"))
     )

@@ -21,16 +21,19 @@ def page_rank(
     scores, totals = measured(
         checkpoint, start.withColumn("score", F.lit(1 / n_nodes)), dangling=dangling
     )
-    blank = scores.select("node", "degree", F.lit(0.0).alias("share"))
-    with Adjacency(edges, n_nodes) as graph:
+    # Each node also sends to itself. That keeps it, and its degree, in the state without a join.
+    routes = edges.selectExpr("src", "dst", "false AS is_own").union(
+        nodes.selectExpr("node", "node", "true")
+    )
+    degree = F.expr("max(if(is_own, degree, 0)) AS degree")
+    inflow = F.expr("sum(if(is_own, 0, score / degree))")
+    with Adjacency(routes, n_nodes) as graph:
         for _ in range(iterations):
             base = (1 - damping + damping * totals["dangling"]) / n_nodes
-            shares = scores.where("degree > 0").selectExpr("node", "score / degree AS share")
             updated = (
-                blank.union(graph.send(shares).selectExpr("dst", "0", "share"))
-                .groupBy("node")
-                .agg(F.max("degree").alias("degree"), F.sum("share").alias("inflow"))
-                .select("node", "degree", (base + damping * F.col("inflow")).alias("score"))
+                graph.send(scores)
+                .groupBy(F.col("dst").alias("node"))
+                .agg(degree, (base + damping * inflow).alias("score"))
             )
             scores, totals = measured(checkpoint, updated, dangling=dangling)
     return scores.select("node", "score")

@@ -9,6 +9,8 @@ SETTINGS = {
     # Joins on hot ids rely on adaptive execution to split oversized partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Past 2,000 partitions Spark would otherwise report average block sizes, which hide the skew.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Iterative jobs checkpoint every step; superseded steps need not outlive them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression slows plan building severalfold.

@@ -29,7 +29,7 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     file_system, origin = _locate(spark, source)
     _, destination = _locate(spark, target)
     if file_system.exists(destination):
-        raise FileExistsError(target)
+        raise FileExistsError(f"{target} already exists")
     file_system.mkdirs(destination.getParent())
     if not file_system.rename(origin, destination):
         raise OSError(f"could not move {source} to {target}")
@@ -48,7 +48,7 @@ def publish(rows: DataFrame, folder: str, file_format: str = "parquet") -> None:
     """
     spark = rows.sparkSession
     if exists(spark, folder):
-        raise FileExistsError(folder)
+        raise FileExistsError(f"{folder} already exists")
     draft = hidden_sibling(folder)
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
     writer.save(draft, format=file_format)

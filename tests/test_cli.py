@@ -30,6 +30,16 @@ def test_unknown_operation_is_a_usage_error(capsys):
     assert "unknown operation: 8" in capsys.readouterr().err
 
 
+def test_a_mistyped_store_is_not_exported_as_an_empty_result(tmp_path):
+    with pytest.raises(SystemExit, match="nowhere does not exist"):
+        run("export", "item_pairs", tmp_path / "nowhere", tmp_path / "out")
+
+
+def test_an_unreadable_line_ends_the_command_with_that_line(tmp_path):
+    with pytest.raises(SystemExit, match=r"unreadable line in incidence.txt \(short\): lonely"):
+        run("pairs", write_lines(tmp_path / "log", ["lonely"]))
+
+
 def test_pairs_prints_the_count_and_saves_on_request(tmp_path, capsys):
     path = write_lines(tmp_path / "log", LOG)
     run("pairs", path, "--support", 1)

@@ -126,6 +126,19 @@ def test_a_hub_of_a_huge_graph_is_spread_over_tasks(spark, hub_end, other_end):
     assert max(Counter(task for *_, task in sent).values()) < len(sent) / 3
 
 
+def test_losing_every_cached_block_midway_changes_nothing(spark, odd, monkeypatch):
+    send = Adjacency.send
+
+    def send_after_a_loss(*args):
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
+        return send(*args)
+
+    expected = rows_of(links.click_depth(spark, odd))
+    monkeypatch.setattr(Adjacency, "send", send_after_a_loss)
+    assert_rows(links.click_depth(spark, odd), expected)
+
+
 def test_page_rank_is_the_same_without_broadcasts(spark, odd):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert_rows(links.page_rank(spark, odd), brute_force.page_rank(*site(odd)))
