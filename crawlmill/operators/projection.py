@@ -95,26 +95,3 @@ def _n_common(left: Column, right: Column, max_length: int) -> Column:
         for position in range(max_length)
     ]
     return reduce(add, hits)
-
-
-def added_weights(held: DataFrame, added: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """``(item_a, item_b, weight)`` by which pairs grow when `holdings` ``added`` join ``held``.
-
-    Only pairs that involve an added row are built, so the cost follows the delivery and not the
-    history. ``held`` may spread a key and item over several rows.
-    """
-    touched = splittable_join(held, added.select("group_key").distinct(), "group_key", "left_semi")
-    entries = (
-        touched.withColumn("n_before", F.col("n"))
-        .unionByName(added.withColumn("n_before", F.lit(0)))
-        .groupBy("group_key", "item")
-        .agg(F.sum("n").alias("n"), F.sum("n_before").alias("n_before"))
-        .withColumn("active", F.col("n") > F.col("n_before"))
-    )
-    growth = F.col("a.n") * F.col("b.n") - F.col("a.n_before") * F.col("b.n_before")
-    return (
-        Tiling(checkpoint(entries), block_size)
-        .pairs()
-        .groupBy(F.col("a.item").alias("item_a"), F.col("b.item").alias("item_b"))
-        .agg(F.sum(growth).alias("weight"))
-    )

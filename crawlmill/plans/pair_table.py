@@ -1,13 +1,15 @@
 """A stored table of pair weights that each key/item delivery is merged into.
 
-The table keeps every positive weight, since any pair may reach a support later. The holdings that
-the weights came from are stored in the same commit, so the two can never disagree.
+The table keeps every positive weight, since any pair may reach a support later. Those that a key of
+thousands of items gives to all its pairs are kept as one note per item; see `added_weights`. The
+holdings that the weights came from are stored in the same commit, so the two can never disagree.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlmill.operators.projection import added_weights, holdings
+from crawlmill.operators.projection import holdings, shared_key_counts
+from crawlmill.operators.projection_updates import added_weights, with_deferred_weight
 from crawlmill.sources.store import Store, Table
 from crawlmill.sources.tables import read_tables
 from crawlmill.workspace import materialize, new_folder
@@ -25,10 +27,14 @@ PAIRS = Table(
 )
 
 
+DEFERRED = Table("deferred", "item bigint, group_key string")
+
+
 def pair_changes(incidence: DataFrame, store: Store) -> dict[Table, DataFrame]:
-    """What new key/item rows add to the holdings and to the pair weights of ``store``."""
+    """What new key/item rows add to the tables of ``store``."""
     added = materialize(holdings(incidence))
-    return {HOLDINGS: added, PAIRS: added_weights(store.read_parts(HOLDINGS), added)}
+    growth, deferred = added_weights(store.read_parts(HOLDINGS), added, store.read(DEFERRED))
+    return {HOLDINGS: added, PAIRS: growth, DEFERRED: deferred}
 
 
 def merge_incidence(
@@ -45,24 +51,35 @@ def merge_incidence(
 def merge_and_compare(incidence: DataFrame, folder: str, delivery: str) -> DataFrame:
     """Merge a delivery, and return ``(item_a, item_b, old_weight, new_weight)`` of what it raised.
 
-    A ``delivery`` that was merged before changes nothing and gives no rows.
+    A ``delivery`` that was merged before changes nothing and gives no rows. Pairs that reach only
+    weight 1, through a huge key, are not listed.
     """
     store = Store(incidence.sparkSession, folder)
-    before = store.read(PAIRS)
+    before, deferred_before = store.read_together(PAIRS, DEFERRED)
     growth = before.limit(0)
     if not store.has_applied(delivery):
         changes = pair_changes(incidence, store)
         growth = materialize(changes[PAIRS])
         store.merge({**changes, PAIRS: growth}, delivery)
-    pair, old_weight = ["item_a", "item_b"], F.coalesce("old_weight", F.lit(0))
-    return growth.join(before.withColumnRenamed("weight", "old_weight"), pair, "left").select(
-        *pair, old_weight.alias("old_weight"), (old_weight + F.col("weight")).alias("new_weight")
+    weights = (
+        before.withColumn("old_weight", F.col("weight"))
+        .union(growth.withColumn("old_weight", F.lit(0)))
+        .groupBy("item_a", "item_b")
+        .agg(F.sum("old_weight").alias("old_weight"), F.sum("weight").alias("new_weight"))
     )
-
-
-def stored_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    """The current weight of every pair that shares a key."""
-    return Store(spark, folder).read(PAIRS)
+    weights = with_deferred_weight(weights, deferred_before, "old_weight")
+    weights = with_deferred_weight(weights, store.read(DEFERRED), "new_weight")
+    return weights.where(F.col("new_weight") > F.col("old_weight"))
+
+
+def stored_pairs(spark: SparkSession, folder: str, min_support: int = 1) -> DataFrame:
+    """The current weight of every pair that reaches ``min_support``."""
+    pairs, deferred = Store(spark, folder).read_together(PAIRS, DEFERRED)
+    if min_support > 1:
+        return with_deferred_weight(pairs, deferred, "weight").where(F.col("weight") >= min_support)
+    if deferred.isEmpty():
+        return pairs
+    return PAIRS.combine(pairs.union(shared_key_counts(deferred, 1)))
 
 
 def item_pairs_merge(

@@ -54,9 +54,13 @@ class Store:
 
     def read(self, table: Table) -> DataFrame:
         """The table as it is now. Later commits do not change the returned DataFrame."""
+        return self.read_together(table)[0]
+
+    def read_together(self, *tables: Table) -> list[DataFrame]:
+        """Several tables as of one and the same commit."""
         folders = self._manifest().folders
-        rows = self._scan(table, folders)
-        return table.combine(rows) if len(folders) > 1 else rows
+        scans = {table: self._scan(table, folders) for table in tables}
+        return [table.combine(rows) if len(folders) > 1 else rows for table, rows in scans.items()]
 
     def read_parts(self, table: Table) -> DataFrame:
         """The table's rows before ``combine``, for callers that fold only a part of them."""

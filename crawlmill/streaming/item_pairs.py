@@ -1,7 +1,6 @@
 """The item projection over a key/item feed."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crawlmill.plans.pair_table import pair_changes, stored_pairs
@@ -17,4 +16,4 @@ def start_item_pairs(
 
 def item_pairs(spark: SparkSession, folder: str, min_support: int = 2) -> DataFrame:
     """The pairs that have reached ``min_support`` so far."""
-    return stored_pairs(spark, folder).where(F.col("weight") >= min_support)
+    return stored_pairs(spark, folder, min_support)

@@ -8,7 +8,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from crawlmill.operators import projection
+from crawlmill.operators import projection, projection_updates
 from crawlmill.operators.item_sets import frequent_item_sets
 from crawlmill.operators.projection_sizing import key_profile
 from crawlmill.operators.similarity import similar_sets
@@ -17,7 +17,7 @@ from crawlmill.sources.tables import read_table
 from crawlmill.tiles import Tiling
 from crawlmill.workspace import checkpoint
 from tests import brute_force
-from tests.support import assert_matches_sql, assert_rows, table
+from tests.support import assert_matches_sql, assert_rows, frame, table
 
 
 def log(spark, rows):
@@ -72,10 +72,9 @@ def test_added_weights_are_the_difference_of_two_projections(spark):
     old, new = mixed_keys(1), mixed_keys(2)[::7]
     held, added = (projection.holdings(log(spark, rows)) for rows in (old, new))
     growth = brute_force.pair_weights(old + new) - brute_force.pair_weights(old)
-    assert_rows(
-        projection.added_weights(held, added, block_size=4),
-        [(*pair, weight) for pair, weight in growth.items()],
-    )
+    none_deferred = frame(spark, "item bigint, group_key string", [])
+    found, _ = projection_updates.added_weights(held, added, none_deferred, block_size=4)
+    assert_rows(found, [(*pair, weight) for pair, weight in growth.items()])
 
 
 @pytest.mark.parametrize(

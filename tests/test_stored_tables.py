@@ -1,8 +1,13 @@
 """Versioned tables and the jobs that merge deliveries into them."""
 
+import random
+from functools import partial
+from itertools import pairwise
+
 import pytest
 from pyspark.sql import functions as F
 
+from crawlmill.operators.projection_updates import added_weights
 from crawlmill.plans import history, pages, pair_table
 from crawlmill.sources import files
 from crawlmill.sources.store import Store, Table
@@ -75,3 +80,29 @@ def test_pair_table_takes_a_delivery_wholly_and_once(spark, tmp_path, monkeypatc
     assert_rows(raised, [(1, 2, 1, 2), (1, 3, 0, 1), (2, 3, 1, 3), (7, 8, 0, 1)])
     assert_rows(pair_table.merge_and_compare(delivery, tmp_path, "2"), [])
     assert_rows(pair_table.stored_pairs(spark, tmp_path), brute_force.item_pairs(first + second, 1))
+
+
+def test_pair_table_stays_exact_while_huge_keys_defer_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(pair_table, "added_weights", partial(added_weights, block_size=4))
+    rng = random.Random(8)
+    keys = ["a"] * 200 + ["b"] * 120 + [f"small{n // 5}" for n in range(300)]
+    rows = [(key, rng.randrange(150)) for key in rng.sample(keys, len(keys))]
+    for start, end in pairwise([0, 60, 300, 618, 620]):
+        delivery = table(spark, "incidence", "group_key item", rows[start:end])
+        raised = pair_table.merge_and_compare(delivery, tmp_path, str(start))
+        old, new = brute_force.pair_weights(rows[:start]), brute_force.pair_weights(rows[:end])
+        expected = [(*pair, old[pair], new[pair]) for pair in new - old if new[pair] >= 2]
+        assert_rows(raised.where("new_weight >= 2"), expected)
+    assert Store(spark, tmp_path).read(pair_table.PAIRS).count() < len(new)
+    for min_support in (1, 2):
+        stored = pair_table.stored_pairs(spark, tmp_path, min_support)
+        assert_rows(stored, brute_force.item_pairs(rows, min_support))
+
+
+def test_a_huge_key_that_arrives_in_parts_takes_a_row_per_item(spark, tmp_path):
+    hot = spark.range(100_000).selectExpr("'hot' AS group_key", "id AS item")
+    small = table(spark, "incidence", "group_key item", [("a", 1), ("a", 99_999), ("a", -1)])
+    pair_table.merge_incidence(small.union(hot.where("item < 50000")), tmp_path, "first")
+    pair_table.merge_incidence(hot.where("item >= 50000"), tmp_path, "second")
+    assert Store(spark, tmp_path).read(pair_table.PAIRS).count() == 3
+    assert_rows(pair_table.stored_pairs(spark, tmp_path, min_support=2), [(1, 99_999, 2)])
