@@ -6,13 +6,14 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import SparkSession
 
+from crawlmill.operators.projection_sizing import key_profile
 from crawlmill.plans import crawl_reports, history, ingest, pair_files, pair_table
 from crawlmill.plans.catalog import ANALYSES, STORED
 from crawlmill.session import build_session
 from crawlmill.sources.files import exists, publish
 from crawlmill.sources.layouts import LAYOUTS
 from crawlmill.sources.tables import SCHEMAS, read_tables, table_path
-from crawlmill.sources.text import write_tsv
+from crawlmill.sources.text import read_incidence, write_tsv
 from crawlmill.streaming import error_bursts, fetches, item_pairs, links
 from crawlmill.streaming.runner import read_feed
 
@@ -70,6 +71,11 @@ def _pairs(spark: SparkSession, args: argparse.Namespace) -> None:
         pair_files.print_item_pair_count(spark, args.path, args.support)
 
 
+def _profile(spark: SparkSession, args: argparse.Namespace) -> None:
+    """print the number of lines and of distinct keys of a key/value file"""
+    print(*key_profile(read_incidence(spark, args.path, item_as_text=True)).first(), sep="\n")
+
+
 def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
     """count the sound and damaged lines of a folder of files, and store the damaged ones"""
     counts = ingest.validate_lines(ingest.read_delivery(spark, args.in_dir), args.out_dir)
@@ -164,6 +170,9 @@ def _parser() -> argparse.ArgumentParser:
     pairs.add_argument("out_dir", nargs="?")
     pairs.add_argument("--support", type=int, default=2, help="lowest weight kept (default 2)")
 
+    profile = command("profile", _profile)
+    profile.add_argument("path")
+
     validate = command("validate", _validate)
     validate.add_argument("in_dir")
     validate.add_argument("out_dir")

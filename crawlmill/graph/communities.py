@@ -77,12 +77,12 @@ def _choices(graph: Adjacency, state: DataFrame, penalty: float, step_no: int) -
     nodes can swap places.
     """
     totals = state.groupBy("community").agg(F.sum("strength").alias("total"))
-    members = splittable_join(state, totals, "community")
+    state = state.selectExpr("*", f"xxhash64({step_no}, community) AS place")
     ties = (
-        graph.send(members.drop("strength"))
-        .selectExpr("dst AS node", "community AS option", "total", "weight")
-        .groupBy("node", "option", "total")
-        .agg(F.sum("weight").alias("weight"))
+        graph.send(splittable_join(state.drop("strength"), totals, "community"))
+        .groupBy("dst", "community", "total", "place")
+        .sum("weight")
+        .toDF("node", "option", "total", "option_place", "weight")
     )
     options = splittable_join(ties, state, "node").selectExpr(
         "node",
@@ -90,7 +90,7 @@ def _choices(graph: Adjacency, state: DataFrame, penalty: float, step_no: int) -
         "option",
         "option = community AS stays",
         f"weight - {penalty}D * strength * (total - if(stays, strength, 0)) AS affinity",
-        f"xxhash64({step_no}, option) <= xxhash64({step_no}, community) AS allowed",
+        "option_place <= place AS allowed",
     )
     return (
         options.where("allowed")

@@ -12,28 +12,34 @@ def page_rank(
 ) -> DataFrame:
     """``(node, score)`` after a fixed number of power iterations; the scores sum to 1.
 
-    A node without outgoing edges spreads its score over all nodes. That total is measured while
-    the scores are saved, so each iteration is a single job.
+    A score is what flows in along edges plus a base that all nodes get. The base includes the
+    scores of the nodes without outgoing edges, which are measured while the inflows are saved, so
+    each iteration is a single job.
     """
-    n_nodes = max(nodes.count(), 1)
-    dangling = F.coalesce(F.sum(F.when(F.col("degree") == 0, F.col("score"))), F.lit(0.0))
-    start = nodes.join(out_degrees(edges), "node", "left").fillna({"degree": 0})
-    scores, totals = measured(
-        checkpoint, start.withColumn("score", F.lit(1 / n_nodes)), dangling=dangling
+    is_dangling = F.col("degree") == 0
+    state, size = measured(
+        checkpoint,
+        nodes.join(out_degrees(edges), "node", "left").fillna({"degree": 0}),
+        n_nodes=F.count("*"),
+        n_dangling=F.count_if(is_dangling),
     )
+    n_nodes = max(size["n_nodes"], 1)
+    scores = state.withColumn("score", F.lit(1 / n_nodes))
+    dangling_total = size["n_dangling"] / n_nodes
+
     # Each node also sends to itself. That keeps it, and its degree, in the state without a join.
     routes = edges.selectExpr("src", "dst", "false AS is_own").union(
         nodes.selectExpr("node", "node", "true")
     )
     degree = F.expr("max(if(is_own, degree, 0)) AS degree")
-    inflow = F.expr("sum(if(is_own, 0, score / degree))")
+    inflow = (damping * F.expr("sum(if(is_own, 0, score / degree))")).alias("inflow")
+    dangling_inflow = F.coalesce(F.sum(F.when(is_dangling, F.col("inflow"))), F.lit(0.0))
     with Adjacency(routes, n_nodes) as graph:
         for _ in range(iterations):
-            base = (1 - damping + damping * totals["dangling"]) / n_nodes
-            updated = (
-                graph.send(scores)
-                .groupBy(F.col("dst").alias("node"))
-                .agg(degree, (base + damping * inflow).alias("score"))
-            )
-            scores, totals = measured(checkpoint, updated, dangling=dangling)
+            received = graph.send(scores).groupBy(F.col("dst").alias("node")).agg(degree, inflow)
+            state, step = measured(checkpoint, received, dangling_inflow=dangling_inflow)
+            # The base is added afterwards: as a literal it would recompile the pass over the edges.
+            base = (1 - damping + damping * dangling_total) / n_nodes
+            scores = state.select("node", "degree", (base + F.col("inflow")).alias("score"))
+            dangling_total = size["n_dangling"] * base + step["dangling_inflow"]
     return scores.select("node", "score")

@@ -5,38 +5,49 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crawlmill.functions.fields import split_fields
 from crawlmill.functions.urls import NO_ID, is_good_url
 from crawlmill.sources.layouts import LAYOUTS, URLIDS, Layout
-from crawlmill.sources.text import fault, parse_lines
+from crawlmill.sources.text import essential_fault, typed_field
 
 OK = "ok"
 
 
 def line_verdicts(raw_lines: DataFrame) -> DataFrame:
-    """Give each ``(file_name, line_no, line)`` its first fault, or ``ok``, as ``verdict``."""
-    file_name = F.col("file_name")
-    columns = ["file_name", "line_no", "line"]
-    known = [
-        parse_lines(raw_lines.where(file_name == layout.file_name), layout).select(
-            *columns, _verdict(layout).alias("verdict")
-        )
-        for layout in LAYOUTS
-    ]
-    unknown = raw_lines.where(~file_name.isin([layout.file_name for layout in LAYOUTS]))
-    return reduce(DataFrame.union, [*known, unknown.select(*columns, F.lit("unknown_file"))])
+    """``(file_name, verdict, line_no, line, n_lines)`` from one pass over a raw delivery.
+
+    A damaged line has a row of its own, with its first fault as the verdict. The sound lines of a
+    file share one ``ok`` row, which has their lowest ``line_no`` and no text.
+    """
+    fields = F.col("fields")
+    verdict = F.coalesce(
+        *[
+            F.when(F.col("file_name") == layout.file_name, _verdict(fields, layout))
+            for layout in LAYOUTS
+        ],
+        F.lit("unknown_file"),
+    )
+    damage = F.when(F.col("verdict") != OK, F.struct("line_no", "line"))
+    return (
+        raw_lines.withColumn("fields", split_fields("line"))
+        .withColumn("verdict", verdict)
+        .groupBy("file_name", "verdict", damage.alias("damage"))
+        .agg(F.min("line_no").alias("line_no"), F.count("*").alias("n_lines"))
+        .select("file_name", "verdict", "line_no", "damage.line", "n_lines")
+    )
 
 
-def _verdict(layout: Layout) -> Column:
-    faults = [fault(layout, layout.essential)]
+def _verdict(fields: Column, layout: Layout) -> Column:
+    faults = [essential_fault(fields, layout)]
     if layout is URLIDS:
-        faults.append(F.when(~is_good_url(), "bad_path"))
+        faults.append(F.when(~typed_field(fields, layout, "path").startswith("/"), "bad_path"))
     return F.coalesce(*faults, F.lit(OK))
 
 
 def verdict_counts(verdicts: DataFrame) -> DataFrame:
     """Lines per file and verdict, with the first line of each kind."""
     return verdicts.groupBy("file_name", "verdict").agg(
-        F.count("*").alias("n_lines"), F.min("line_no").alias("first_line_no")
+        F.sum("n_lines").alias("n_lines"), F.min("line_no").alias("first_line_no")
     )
 
 

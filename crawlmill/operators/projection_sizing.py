@@ -107,6 +107,8 @@ def approx_item_pair_count(
 
 
 def _count_within_colours(held: DataFrame, supports: list[int], n_colours: int) -> Sequence[int]:
-    coloured = held.withColumn("group_key", F.struct("group_key", hash_bucket("item", n_colours)))
+    # Hashed twice, or the items of one colour could all fall into one block of a large key.
+    colour = hash_bucket(F.xxhash64("item"), n_colours).alias("colour")
+    coloured = held.withColumn("group_key", F.struct("group_key", colour))
     counts = [F.count_if(F.col("weight") >= support) for support in supports]
     return project(coloured, supports[0]).agg(*counts).first()

@@ -59,14 +59,11 @@ def read_delivery(spark: SparkSession, in_dir: str) -> DataFrame:
 
 def validate_lines(raw_lines: DataFrame, out_dir: str) -> DataFrame:
     """Write the lines that are not ok to table ``damaged_lines``, and count all by verdict."""
-    spark, verdicts = raw_lines.sparkSession, line_verdicts(raw_lines)
+    verdicts = checkpoint(line_verdicts(raw_lines))
     damaged = verdicts.where(F.col("verdict") != OK)
-    counts, _ = run_together(
-        spark,
-        partial(checkpoint, verdict_counts(verdicts)),
-        partial(files.publish, damaged, table_path(out_dir, "damaged_lines")),
-    )
-    return counts
+    path = table_path(out_dir, "damaged_lines")
+    files.publish(damaged.select("file_name", "line_no", "line", "verdict"), path)
+    return verdict_counts(verdicts)
 
 
 def _fields_sql(file_name: str) -> str:

@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Iterative jobs checkpoint every step; superseded steps need not outlive them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # An iterative job generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -52,7 +52,7 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     """Add ``n_fields`` and the layout's typed fields, null where missing or unreadable."""
     fields = F.col("fields")
-    typed = {name: _typed_field(fields, layout, name) for name in layout.fields}
+    typed = {name: typed_field(fields, layout, name) for name in layout.fields}
     return (
         lines.withColumn("fields", split_fields("line"))
         .withColumns({"n_fields": F.size(fields), **typed})
@@ -60,18 +60,28 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
-def _typed_field(fields: Column, layout: Layout, name: str) -> Column:
+def typed_field(fields: Column, layout: Layout, name: str) -> Column:
+    """One named field of a split line."""
     text, sql_type = F.get(fields, layout.position(name)), layout.fields[name]
     return text if sql_type == "string" else strict_integer(text, sql_type)
 
 
 def fault(layout: Layout, needed: Sequence[str]) -> Column:
     """Why a row of `parse_lines` cannot supply the ``needed`` fields; null if it can."""
-    n_fields = F.col("n_fields")
+    return _first_fault(layout, F.col("n_fields"), {name: F.col(name) for name in needed})
+
+
+def essential_fault(fields: Column, layout: Layout) -> Column:
+    """Why a split line is not sound; null if it is."""
+    values = {name: typed_field(fields, layout, name) for name in layout.essential}
+    return _first_fault(layout, F.size(fields), values)
+
+
+def _first_fault(layout: Layout, n_fields: Column, values: dict[str, Column]) -> Column:
     return (
         F.when(n_fields == 0, "blank")
-        .when(n_fields <= max(map(layout.position, needed)), "short")
-        .when(reduce(or_, [F.col(name).isNull() for name in needed]), "bad_integer")
+        .when(n_fields <= max(map(layout.position, values)), "short")
+        .when(reduce(or_, [value.isNull() for value in values.values()]), "bad_integer")
     )
 
 

@@ -16,7 +16,7 @@ from crawlmill.operators.pages import page_hosts
 from crawlmill.relational import splittable_join
 from crawlmill.sources.store import Store, Table
 from crawlmill.streaming.runner import keep_current
-from crawlmill.workspace import checkpoint, materialize
+from crawlmill.workspace import checkpoint, materialize, measured
 
 MAX_GAP_MINUTES = 30
 
@@ -48,9 +48,14 @@ def start_host_error_bursts(
     def changes_of(batch: DataFrame, store: Store) -> dict[Table, DataFrame]:
         failures = batch.where(is_server_error() & F.col("crawl_mark").isNotNull())
         located = splittable_join(failures, hosts, "url_id")
-        errors = checkpoint(located.select("host", "url_id", "crawl_mark").distinct())
+        errors, arrived = measured(
+            checkpoint,
+            located.select("host", "url_id", "crawl_mark").distinct(),
+            reach=F.min("crawl_mark") - MAX_GAP_MINUTES,
+        )
+        within_reach = store.read(BURSTS).where(F.col("end_mark") >= F.lit(arrived["reach"]))
         all_errors = store.read_parts(ERRORS).union(errors)
-        return {ERRORS: errors, BURSTS: _burst_changes(errors, all_errors, store.read(BURSTS))}
+        return {ERRORS: errors, BURSTS: _burst_changes(errors, all_errors, within_reach)}
 
     return keep_current(refetches, changes_of, folder, interval)
 
@@ -64,14 +69,17 @@ def _burst_changes(new_errors: DataFrame, all_errors: DataFrame, bursts: DataFra
     new_spans = new_errors.groupBy("host", _slot("crawl_mark").alias("slot")).agg(
         F.min("crawl_mark").alias("start_mark"), F.max("crawl_mark").alias("end_mark")
     )
-    touched = materialize(_touched_spans(bursts.unionByName(new_spans, allowMissingColumns=True)))
+    spans = bursts.unionByName(new_spans, allowMissingColumns=True)
+    touched, extent = measured(materialize, _touched_spans(spans), start=F.min("burst_start"))
     slots = F.sequence(_slot("burst_start"), _slot("burst_end"), F.lit(MAX_GAP_MINUTES))
     burst_slots = (
         touched.select("host", "burst_start", "burst_end")
         .distinct()
         .withColumn("slot", F.explode(slots))
     )
-    slotted_errors = all_errors.withColumn("slot", _slot("crawl_mark"))
+    # As a literal, the bound reaches the Parquet scan, which then skips the older history.
+    recent_errors = all_errors.where(F.col("crawl_mark") >= F.lit(extent["start"]))
+    slotted_errors = recent_errors.withColumn("slot", _slot("crawl_mark"))
     added = (
         splittable_join(slotted_errors, burst_slots, ["slot", "host"])
         .groupBy("host", "burst_start", "burst_end", "url_id")

@@ -19,7 +19,6 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.ui.showConsoleProgress": "false",
-            "spark.sql.codegen.cache.maxEntries": "2000",
             # No result may depend on the time zone; this one shifts its clocks during the crawl.
             "spark.sql.session.timeZone": "America/Los_Angeles",
         },

@@ -48,6 +48,11 @@ def test_pairs_prints_the_count_and_saves_on_request(tmp_path, capsys):
     assert lines_in(tmp_path / "out") == ["1\t2\t2"]
 
 
+def test_profile_prints_lines_and_keys(tmp_path, capsys):
+    run("profile", write_lines(tmp_path / "log", LOG))
+    assert capsys.readouterr().out == "5\n2\n"
+
+
 def test_from_a_raw_file_to_analyses_merges_and_streams(spark, tmp_path, capsys):
     # The last line is damaged on purpose.
     path, tables = write_lines(tmp_path / "incidence.txt", [*LOG, "a\tx"]), tmp_path / "tables"
