@@ -1,4 +1,4 @@
-"""An edge table laid out once for many steps of message passing."""
+"""Edge tables: their layout for many steps of message passing, and common joins on them."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -77,6 +77,13 @@ def in_and_out_degrees(edges: DataFrame) -> DataFrame:
     )
 
 
+def edges_among(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The edges with both ends in a one-column table of nodes."""
+    for end in ("src", "dst"):
+        edges = splittable_join(edges, nodes.toDF(end), end, "left_semi")
+    return edges
+
+
 def with_end_values(edges: DataFrame, values: DataFrame, how: str = "inner") -> DataFrame:
     """Add ``src_value`` and ``dst_value`` from a two-column table with one row per node."""
     for end in ("src", "dst"):

@@ -6,7 +6,13 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crawlmill.graph.adjacency import in_and_out_degrees, name_groups, reverse, with_end_values
+from crawlmill.graph.adjacency import (
+    edges_among,
+    in_and_out_degrees,
+    name_groups,
+    reverse,
+    with_end_values,
+)
 from crawlmill.graph.paths import follow_pointers, lowest_values, reachable
 from crawlmill.relational import splittable_join
 from crawlmill.workspace import checkpoint, materialize, measured, run_together
@@ -23,7 +29,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     labels = nodes.select("node", F.col("node").alias("label"))
     edges = _pointing_down(edges, F.col("src"), F.col("dst"))
     while True:
-        edges, remaining = measured(checkpoint, edges, n_edges=F.count("*"))
+        edges, remaining = measured(materialize, edges, n_edges=F.count("*"))
         if not remaining["n_edges"]:
             return name_groups(checkpoint(labels))
         roots = follow_pointers(edges.groupBy("src").agg(F.min("dst"))).select("node", "target")
@@ -125,10 +131,8 @@ def _trim(edges: DataFrame) -> tuple[DataFrame, int]:
     edges, after = measured(materialize, edges, n_edges=F.count("*"))
     while after["n_edges"]:
         before = after
-        entered, left = edges.select("dst").distinct(), edges.select("src").distinct()
-        edges = splittable_join(edges, left.toDF("dst"), "dst", "left_semi")
-        edges = splittable_join(edges, entered.toDF("src"), "src", "left_semi")
-        edges, after = measured(checkpoint, edges, n_edges=F.count("*"))
+        passable = in_and_out_degrees(edges).where("n_in > 0 AND n_out > 0").select("node")
+        edges, after = measured(materialize, edges_among(edges, passable), n_edges=F.count("*"))
         if 3 * after["n_edges"] > 2 * before["n_edges"]:
             break
     return edges, after["n_edges"]

@@ -50,7 +50,7 @@ def lowest_values(seeds: DataFrame, edges: DataFrame, edge_length: int = 0) -> D
         for end, condition in (("dst", is_final), ("src", has_sent)):
             closed = state.where(condition).select(F.col("node").alias(end))
             edges = splittable_join(edges, closed, end, "left_anti")
-        edges = checkpoint(edges.select("src", "dst", "length"))
+        edges = materialize(edges.select("src", "dst", "length"))
         finished.append(state.where(has_sent))
         state = state.where(~has_sent)
         if phase == 1:

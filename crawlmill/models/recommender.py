@@ -12,7 +12,7 @@ from crawlmill.operators.projection import both_directions, holdings, shared_key
 from crawlmill.operators.recommendations import best_new_items, neighbor_votes, strongest_neighbors
 from crawlmill.operators.similarity import with_item_counts
 from crawlmill.relational import running_totals, splittable_join
-from crawlmill.workspace import checkpoint
+from crawlmill.workspace import checkpoint, materialize
 
 # The vote of the most popular item: enough to break ties and fill lists, not to outvote neighbours.
 POPULARITY_VOTE = 0.01
@@ -28,7 +28,7 @@ def learned_key_recommendations(
     An item scores its cosine similarity to each of the key's items that it is a neighbour of,
     plus a little for its popularity.
     """
-    held = checkpoint(holdings(incidence))
+    held = materialize(holdings(incidence))
     cosine = F.col("n_keys") / (F.sqrt("n_a") * F.sqrt("n_b"))
     similar = with_item_counts(shared_key_counts(held, min_keys), held).select(
         "item_a", "item_b", cosine.alias("weight")

@@ -7,12 +7,12 @@ from crawlmill.graph.communities import louvain
 from crawlmill.graph.components import connected_components
 from crawlmill.graph.density import core_numbers, triangle_counts
 from crawlmill.operators.projection import both_directions, item_pairs
-from crawlmill.workspace import checkpoint
+from crawlmill.workspace import materialize
 
 
 def item_edges(incidence: DataFrame, min_support: int) -> DataFrame:
     """The projected graph as ``(src, dst, weight)`` in both directions, stored for repeated use."""
-    return both_directions(checkpoint(item_pairs(incidence, min_support)))
+    return both_directions(materialize(item_pairs(incidence, min_support)))
 
 
 def item_triangles(incidence: DataFrame, min_support: int = 2) -> DataFrame:

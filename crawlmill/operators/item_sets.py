@@ -9,7 +9,7 @@ from crawlmill.operators.projection import shared_key_counts
 from crawlmill.operators.similarity import with_item_counts
 from crawlmill.relational import splittable_join, with_group_size
 from crawlmill.tiles import BLOCK_SIZE, Tiling
-from crawlmill.workspace import checkpoint, materialize
+from crawlmill.workspace import materialize
 
 
 def frequent_item_sets(
@@ -20,13 +20,13 @@ def frequent_item_sets(
     Sets grow level by level, from their rarest item to their commonest. A key extends only sets
     that proved frequent, and only along frequent pairs, so a large key never lists its subsets.
     """
-    held = checkpoint(
+    held = materialize(
         with_group_size(incidence.select("group_key", "item").distinct(), "item", "n_keys")
         .where(F.col("n_keys") >= min_keys)
         .select("group_key", "item")
     )
     pairs = materialize(_rarer_item_first(shared_key_counts(held, min_keys), held))
-    steps = checkpoint(_keys_holding(pairs.drop("n_keys"), held, block_size))
+    steps = materialize(_keys_holding(pairs.drop("n_keys"), held, block_size))
 
     items = F.array("item", "next").alias("items")
     levels = [pairs.select(items, "n_keys")]
@@ -65,7 +65,7 @@ def _keys_holding(pairs: DataFrame, held: DataFrame, block_size: int) -> DataFra
     A small key looks its own few pairs up. A large key has far more pairs than are frequent, so
     it starts from the frequent partners of its items instead.
     """
-    sized = checkpoint(with_group_size(held, "group_key", "size"))
+    sized = materialize(with_group_size(held, "group_key", "size"))
     is_small = F.col("size") <= block_size
     small = Tiling(sized.where(is_small).withColumn("active", F.lit(True)), block_size)
     own_pairs = small.pairs().select(

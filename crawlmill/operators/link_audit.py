@@ -11,6 +11,7 @@ from crawlmill.operators.link_matrix import with_dir
 from crawlmill.operators.pages import last_fetches, links_to_others, page_edges, page_ids, pages
 from crawlmill.operators.projection import shared_key_counts
 from crawlmill.relational import splittable_join, top_per_group
+from crawlmill.workspace import materialize
 
 # The last stage of a sketch merge receives at most this many sketches.
 SKETCH_FAN_IN = 256
@@ -99,7 +100,8 @@ def cocited_pages(urlids: DataFrame, links: DataFrame, min_sources: int = 3) ->
     citations = page_edges(page_ids(urlids), links).select(
         F.col("src").alias("group_key"), F.col("dst").alias("item")
     )
-    return shared_key_counts(citations, min_sources).toDF("page_a", "page_b", "n_sources")
+    pairs = shared_key_counts(materialize(citations), min_sources)
+    return pairs.toDF("page_a", "page_b", "n_sources")
 
 
 def approx_heavy_link_targets(

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from crawlmill.functions.fetches import delay_ms
 from crawlmill.functions.tags import H1
 from crawlmill.functions.urls import NO_ID, UNKNOWN, first_dir, host_name, is_good_url
-from crawlmill.graph.adjacency import in_and_out_degrees
-from crawlmill.relational import latest_per_key, splittable_join
+from crawlmill.graph.adjacency import edges_among, in_and_out_degrees
+from crawlmill.relational import latest_per_key
 
 
 def first_dirs(urlids: DataFrame) -> DataFrame:
@@ -85,10 +85,7 @@ def links_to_others(links: DataFrame) -> DataFrame:
 
 def page_edges(ids: DataFrame, links: DataFrame) -> DataFrame:
     """The site graph: distinct ``(src, dst)`` between two different pages among ``ids``."""
-    edges = links_to_others(links).toDF("src", "dst")
-    for end in ("src", "dst"):
-        edges = splittable_join(edges, ids.toDF(end), end, "left_semi")
-    return edges.distinct()
+    return edges_among(links_to_others(links).toDF("src", "dst"), ids).distinct()
 
 
 def page_facts(

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from crawlmill.relational import splittable_join, top_per_group
 from crawlmill.tiles import BLOCK_SIZE, Tiling
-from crawlmill.workspace import checkpoint, materialize
+from crawlmill.workspace import materialize
 
 # Deferring takes two more passes, which pay off once the large keys would fill this many tiles.
 MIN_TILES_TO_DEFER = 64
@@ -34,7 +34,7 @@ def holdings(incidence: DataFrame) -> DataFrame:
 
 def item_pairs(incidence: DataFrame, min_support: int = 2) -> DataFrame:
     """``(item_a, item_b, weight)``, lower item first, for weights of at least ``min_support``."""
-    return project(checkpoint(holdings(incidence)), min_support)
+    return project(materialize(holdings(incidence)), min_support)
 
 
 def item_pair_count(incidence: DataFrame, min_support: int = 2) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from crawlmill.functions.numbers import WIDE_INTEGER, hash_bucket, truncated_ratio
 from crawlmill.operators.projection import both_directions, holdings, project
 from crawlmill.relational import running_totals, splittable_join
-from crawlmill.workspace import checkpoint
+from crawlmill.workspace import checkpoint, materialize
 
 
 def key_profile(rows: DataFrame, key: str = "group_key", value: str = "item") -> DataFrame:
@@ -46,9 +46,9 @@ def support_sweep(incidence: DataFrame) -> DataFrame:
     Pairs of weight 1, by far the most, are never built. Their number is the total weight less the
     weight of all heavier pairs.
     """
-    held = checkpoint(holdings(incidence))
+    held = materialize(holdings(incidence))
     pairing_keys = checkpoint(key_costs(held).where(F.col("n_row_pairs") > 0))
-    pairs = checkpoint(project(held, 2))
+    pairs = materialize(project(held, 2))
     paired_items = splittable_join(held, pairing_keys, "group_key", "left_semi")
     strongest = (
         both_directions(pairs)
@@ -87,7 +87,7 @@ def approx_item_pair_count(
     times their number is an unbiased estimate. Supports with too few pairs for the relative
     ``standard_error`` are counted again with fewer colours, in the end exactly.
     """
-    held = checkpoint(holdings(incidence))
+    held = materialize(holdings(incidence))
     n_needed = standard_error**-2
     total_weight = key_costs(held).agg(F.sum("n_row_pairs")).first()[0] or 0
     # Aim well above the need, so that the first pass tends to settle the higher supports too.

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from crawlmill.operators.projection import both_directions, holdings, item_pairs, project
 from crawlmill.relational import splittable_join, top_per_group
-from crawlmill.workspace import checkpoint
+from crawlmill.workspace import materialize
 
 
 def strongest_neighbors(edges: DataFrame, limit: int) -> DataFrame:
@@ -47,6 +47,6 @@ def key_recommendations(
     incidence: DataFrame, limit: int = 5, n_neighbors: int = 10, min_support: int = 2
 ) -> DataFrame:
     """New items for each key, scored by their weights on the neighbour lists of its items."""
-    held = checkpoint(holdings(incidence))
+    held = materialize(holdings(incidence))
     neighbors = strongest_neighbors(both_directions(project(held, min_support)), n_neighbors)
     return best_new_items(neighbor_votes(held, neighbors), held, limit)

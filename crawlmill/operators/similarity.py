@@ -10,12 +10,12 @@ from crawlmill.functions.numbers import hash_bucket, truncated_ratio
 from crawlmill.operators.projection import holdings, shared_key_counts
 from crawlmill.relational import running_totals, splittable_join, with_group_size
 from crawlmill.tiles import Tiling
-from crawlmill.workspace import checkpoint
+from crawlmill.workspace import materialize
 
 
 def item_pair_scores(incidence: DataFrame, min_keys: int = 2) -> DataFrame:
     """Jaccard overlap, lift and both confidences of item pairs that ``min_keys`` keys hold."""
-    held = checkpoint(holdings(incidence))
+    held = materialize(holdings(incidence))
     n_all = held.agg(F.count_distinct("group_key")).scalar()
     both, n_a, n_b = (F.col(name).cast("double") for name in ("n_keys", "n_a", "n_b"))
     return with_item_counts(shared_key_counts(held, min_keys), held).select(
@@ -64,7 +64,7 @@ def similar_sets(
     elements alone, and popular ones pair nothing. Each candidate is then counted in full.
     """
     min_size = max(min_size, min_shared)
-    members = checkpoint(
+    members = materialize(
         with_group_size(members.toDF("set_id", "element").distinct(), "set_id", "size").where(
             F.col("size") >= min_size
         )
@@ -90,7 +90,7 @@ def _in_rarity_order(members: DataFrame) -> DataFrame:
     """Add ``n_after``, the number of elements that follow in the set, rare elements first."""
     # Any order will do if all sets use it. Hashing within a frequency class keeps bands small.
     band = F.floor(4 * F.log2("frequency")) * 1024 + hash_bucket("element", 1024)
-    counted = checkpoint(with_group_size(members, "element", "frequency"))
+    counted = materialize(with_group_size(members, "element", "frequency"))
     ordered = running_totals(
         counted.withColumn("one", F.lit(1)), ["set_id"], band, ["element"], position="one"
     )
@@ -122,7 +122,7 @@ def _candidates(
     overlap = at_least(share_of_total, total_size)
     a_is_smaller = F.col("a.size") <= F.col("b.size")
     return (
-        Tiling(checkpoint(entries))
+        Tiling(materialize(entries))
         .pairs()
         .where(F.least("a.size", "b.size") >= overlap)
         .where(can_witness(F.least("a.n_after", "b.n_after"), overlap))
