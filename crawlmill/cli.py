@@ -16,6 +16,7 @@ from crawlmill.sources.tables import SCHEMAS, read_tables, table_path
 from crawlmill.sources.text import read_incidence, write_tsv
 from crawlmill.streaming import error_bursts, fetches, item_pairs, links
 from crawlmill.streaming.runner import read_feed
+from crawlmill.workspace import temporary_tables
 
 LAYOUT_OF_TABLE = {layout.table: layout for layout in LAYOUTS}
 
@@ -48,7 +49,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     spark = build_session(args.master, dict(args.conf))
     try:
-        args.run(spark, args)
+        with temporary_tables(spark):
+            args.run(spark, args)
     except (OSError, AnalysisException, SparkRuntimeException) as error:
         raise SystemExit(f"crawlmill: {error}") from error
 

@@ -26,7 +26,6 @@ PAIRS = Table(
     lambda rows: rows.groupBy("item_a", "item_b").agg(F.sum("weight").alias("weight")),
 )
 
-
 DEFERRED = Table("deferred", "item bigint, group_key string")
 
 

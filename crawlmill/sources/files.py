@@ -35,6 +35,12 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def remove(spark: SparkSession, folder: str) -> None:
+    """Delete a folder. Only for scratch folders that this run named and wrote itself."""
+    file_system, location = _locate(spark, folder)
+    file_system.delete(location, True)
+
+
 def hidden_sibling(folder: str) -> str:
     """An unused path beside ``folder`` that Spark skips when it reads their parent."""
     parent, slash, name = str(folder).rstrip("/").rpartition("/")

@@ -13,11 +13,12 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from crawlmill.sources.files import join_path
 from crawlmill.sources.store import Store, Table
 from crawlmill.sources.tables import SCHEMAS
+from crawlmill.workspace import temporary_tables
 
 # The changes of this many batches are folded into one folder, and so on upward.
 FAN_IN = 8
 
-# State without a watermark outgrows any heap, so it is kept on disk unless the session objects.
+# State without a watermark outgrows any heap, so by default it is kept on disk.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -52,7 +53,8 @@ def keep_current(
     def merge_batch(batch: DataFrame, batch_no: int) -> None:
         store = Store(batch.sparkSession, folder, FAN_IN)
         if not store.has_applied("stream", batch_no):
-            store.merge(changes_of(batch, store), "stream", batch_no)
+            with temporary_tables(batch.sparkSession):
+                store.merge(changes_of(batch, store), "stream", batch_no)
 
     return _start(stream.writeStream.foreachBatch(merge_batch), folder, interval)
 

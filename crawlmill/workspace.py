@@ -8,8 +8,10 @@ import math
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import cache
 from threading import Lock
 from typing import Any
@@ -18,10 +20,12 @@ from urllib.parse import urlparse
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from crawlmill.sources.files import join_path
+from crawlmill.sources.files import join_path, remove
 
 MAX_ROWS_PER_TASK = 50_000_000
 
+_own_tables: ContextVar[list[str]] = ContextVar("own_tables")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -53,9 +57,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = new_folder(spark, "table")
     rows.write.parquet(path)
+    _own_tables.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the tables that `materialize` wrote inside. Save results before then."""
+    written: list[str] = []
+    outer = _own_tables.set(written)
+    try:
+        yield
+    finally:
+        _own_tables.reset(outer)
+        for path in written:
+            remove(spark, path)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a reliable checkpoint.
 
@@ -82,7 +100,10 @@ def run_together(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
     A failure does not stop the other tasks; the first one is raised once all have ended.
     """
     with ThreadPoolExecutor(max(len(tasks), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(task))
+            for task in tasks
+        ]
     return [future.result() for future in futures]
 
 

@@ -10,6 +10,7 @@ from crawlmill.operators import link_matrix, reports
 from crawlmill.operators.pages import first_dirs, page_edges
 from crawlmill.plans import directories, links
 from crawlmill.plans.pages import CRAWL_TABLES
+from crawlmill.sources import files
 from crawlmill.sources.tables import read_tables
 from tests.support import assert_rows, frame, settings
 
@@ -83,6 +84,15 @@ def test_intermediate_results_go_to_the_configured_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_a_job_removes_its_own_intermediate_tables_and_no_others(spark):
+    earlier = workspace.materialize(spark.range(3))
+    with workspace.temporary_tables(spark):
+        [own] = workspace.run_together(spark, lambda: workspace.materialize(earlier))
+        assert files.exists(spark, own.inputFiles()[0])
+    assert not files.exists(spark, own.inputFiles()[0])
+    assert earlier.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
