@@ -81,9 +81,10 @@ def _with_shortcuts(edges: DataFrame) -> DataFrame:
         newest = levels[-1]
         n_paths = F.col("n_in").cast("double") * F.col("n_out")
         on_chain = in_and_out_degrees(newest).where(n_paths <= MAX_CHAIN_PATHS)
-        first_legs = splittable_join(newest.toDF("src", "node", "a"), on_chain, "node", "left_semi")
+        arriving = splittable_join(newest.toDF("src", "node", "a"), on_chain, "node", "left_semi")
+        leaving = splittable_join(newest.toDF("node", "dst", "b"), on_chain, "node", "left_semi")
         spans = (
-            splittable_join(newest.toDF("node", "dst", "b"), first_legs, "node")
+            arriving.join(leaving, "node")
             .where(F.col("src") != F.col("dst"))
             .groupBy("src", "dst")
             .agg(F.min(F.col("a") + F.col("b")).alias("length"))
