@@ -15,7 +15,7 @@ from crawlmill.graph.adjacency import (
 )
 from crawlmill.graph.paths import follow_pointers, lowest_values, reachable
 from crawlmill.relational import splittable_join
-from crawlmill.workspace import checkpoint, materialize, measured, run_together
+from crawlmill.workspace import checkpoint, materialize, measured, partitions_for, run_together
 
 CORE, IN, OUT, OTHER = "core", "in", "out", "other"
 
@@ -32,7 +32,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         edges, remaining = measured(materialize, edges, n_edges=F.count("*"))
         if not remaining["n_edges"]:
             return name_groups(checkpoint(labels))
-        roots = follow_pointers(edges.groupBy("src").agg(F.min("dst"))).select("node", "target")
+        n_tasks = partitions_for(edges.sparkSession, remaining["n_edges"])
+        hooks = edges.groupBy("src").agg(F.min("dst")).coalesce(n_tasks)
+        roots = follow_pointers(hooks).select("node", "target")
         labels = splittable_join(labels, roots.toDF("label", "root"), "label", "left").select(
             "node", F.coalesce("root", "label").alias("label")
         )
@@ -40,7 +42,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             with_end_values(edges, roots, "left"),
             F.coalesce("src_value", "src"),
             F.coalesce("dst_value", "dst"),
-        ).distinct()
+        )
+        edges = edges.distinct().coalesce(n_tasks)
 
 
 def _pointing_down(edges: DataFrame, one: Column, other: Column) -> DataFrame:

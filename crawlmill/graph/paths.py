@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from crawlmill.graph.adjacency import Adjacency, in_and_out_degrees
 from crawlmill.relational import splittable_join
-from crawlmill.workspace import checkpoint, materialize, measured
+from crawlmill.workspace import checkpoint, materialize, measured, partitions_for
 
 # After this many steps the finished part of the graph is set aside.
 STEPS_PER_PHASE = 8
@@ -108,6 +108,7 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     )
     n_open = F.count_if(~F.col("arrived"))
     walks, before = measured(materialize, walks, n_open=n_open)
+    n_tasks = partitions_for(walks.sparkSession, before["n_open"])
     while before["n_open"]:
         onward = walks.toDF("target", "next_target", "next_hops", "next_arrived")
         advanced = splittable_join(walks.where("NOT arrived"), onward, "target", "left").selectExpr(
@@ -116,7 +117,8 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
             "n_hops + coalesce(next_hops, 0)",
             "coalesce(next_arrived, true)",
         )
-        walks, after = measured(materialize, walks.where("arrived").union(advanced), n_open=n_open)
+        walks = walks.where("arrived").coalesce(n_tasks).union(advanced.coalesce(n_tasks))
+        walks, after = measured(materialize, walks, n_open=n_open)
         if after == before:
             break
         before = after
