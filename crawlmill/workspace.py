@@ -61,6 +61,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_bucketed(rows: DataFrame, key: str) -> DataFrame:
+    """Like `materialize`, but laid out so that a join or grouping on ``key`` need not shuffle it.
+
+    Only the catalog can describe buckets. The result keeps that description, so the entry is
+    dropped at once; the table is external and its files stay.
+    """
+    spark = rows.sparkSession
+    path, name = new_folder(spark, "table"), f"crawlmill_{uuid.uuid4().hex}"
+    rows.write.bucketBy(shuffle_width(spark), key).saveAsTable(name, format="parquet", path=path)
+    _own_tables.get([]).append(path)
+    try:
+        return spark.table(name).select("*")
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[None]:
     """On leaving, remove the tables that `materialize` wrote inside. Save results before then."""
@@ -123,5 +139,9 @@ def partitions_for(spark: SparkSession, n_rows: float, rows_per_task: int = 50_0
 
     The session's shuffle width is exceeded only to keep tasks within `MAX_ROWS_PER_TASK`.
     """
-    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return math.ceil(max(min(width, n_rows / rows_per_task), n_rows / MAX_ROWS_PER_TASK, 1))
+    busy = min(shuffle_width(spark), n_rows / rows_per_task)
+    return math.ceil(max(busy, n_rows / MAX_ROWS_PER_TASK, 1))
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
