@@ -67,3 +67,7 @@ def mix(values: np.ndarray) -> np.ndarray:
     values ^= values >> 27
     values *= np.uint64(0x94D049BB133111EB)
     return values ^ (values >> 31)
+
+
+def sigmoid(values: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(0.5 * values)

@@ -7,8 +7,8 @@
 5. A tile verifies its candidates on their full n-gram sets. A pair belongs to the first band in
    which it agrees, so it is verified once, and candidate pairs never become rows.
 
-No bucket is capped. A group of n different near copies costs n²/2 comparisons, as its links do, but
-they are spread over tiles of bounded size.
+No bucket is capped. A group of n different near copies costs n²/2 comparisons, as its links do,
+but they are spread over tiles of bounded size.
 
 Words are lower-cased and end at white space. A text of fewer than n words matches only its copies;
 null, empty and blank texts are copies of each other. Rows that repeat or lack an id are documents

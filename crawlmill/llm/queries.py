@@ -1,17 +1,26 @@
 """Each operator, with its production settings, over a whole table in a folder of tables."""
 
+import os
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crawlmill.llm import sentence_pieces
+from crawlmill.llm.chunks import TOKEN_ID
 from crawlmill.llm.identifiers import KINDS
 from crawlmill.llm.jaccard_join import JaccardJoin
+from crawlmill.llm.main_text import extract_main_text, train_labeller
 from crawlmill.llm.nearest_neighbours import build_index, nearest_neighbours
+from crawlmill.llm.packing import cut_pieces, pack
 from crawlmill.llm.personal_data import PersonalData
 from crawlmill.llm.top_k import build_lists, top_inner_products
+from crawlmill.llm.toxicity import ToxicityModel, train_toxicity
 from crawlmill.llm.url_filter import ALLOW, BLOCK, declared_aliases, filter_urls
 from crawlmill.sources.tables import table_path
 
+BYTE_BPE, PIECE_BPE = "byte_bpe_50k.json", "piece_bpe_32k.model"
+
 # The standing URL rules: action, host and start of the path.
 URL_RULES = [
     (ALLOW, "org", "/"),
@@ -26,6 +35,11 @@ def read_corpus_table(spark: SparkSession, tables_dir: str, name: str) -> DataFr
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def tokenizer_path(name: str, folder: str | None = None) -> str:
+    """A tokenizer's file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten nearest neighbours found for every embedding whose id is divisible by 100."""
     embeddings = read_corpus_table(spark, tables_dir, "embeddings")
@@ -67,3 +81,51 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = read_corpus_table(spark, tables_dir, "pages")
     rules = spark.createDataFrame(pa.table(list(zip(*URL_RULES)), ["action", "host", "path"]))
     return filter_urls(pages, rules, declared_aliases(pages))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page, by a labeller that is trained on the spot."""
+    pages = read_corpus_table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    texts = extract_main_text(pages, train_labeller(pages))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def sentence_piece_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its number of SentencePiece ids, and digests of them and of their decoding."""
+    docs, model = read_corpus_table(spark, tables_dir, "documents"), tokenizer_path(PIECE_BPE)
+    return sentence_pieces.encode(docs, model).select(
+        "doc_id",
+        (F.length("ids") / TOKEN_ID.itemsize).cast("bigint").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(sentence_pieces.decode(spark, "ids", model), 256).alias("decoded_sha256"),
+    )
+
+
+def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each piece of every document lies in the sequences of 1,024 tokens."""
+    return packing_manifest(read_corpus_table(spark, tables_dir, "documents"))
+
+
+def packing_manifest(docs: DataFrame) -> DataFrame:
+    """The packed pieces of ``docs``, each with a checksum in place of its ids."""
+    pieces = cut_pieces(docs, tokenizer_path(BYTE_BPE))
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's toxicity score and verdict, and whether its label was held out."""
+    docs = read_corpus_table(spark, tables_dir, "documents")
+    score = toxicity_model(docs, tables_dir).score("text")
+    scored = docs.select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def toxicity_model(docs: DataFrame, tables_dir: str) -> ToxicityModel:
+    """The model learned from those of ``docs`` whose label is not held out."""
+    labels = read_corpus_table(docs.sparkSession, tables_dir, "labels")
+    return train_toxicity(docs, labels.where(~is_held_out()))
+
+
+def is_held_out() -> Column:
+    """Whether ``doc_id`` is in the fifth of all ids whose labels are kept for evaluation."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0

@@ -86,13 +86,13 @@ def _address(url: Column) -> Column:
 
 def _host_and_path(address: Column) -> list[Column]:
     return [
-        F.regexp_extract(F.coalesce(address, F.lit("")), r"://([^/?#]*)([^?#]*)", part).alias(name)
+        F.regexp_extract(F.ifnull(address, F.lit("")), r"://([^/?#]*)([^?#]*)", part).alias(name)
         for part, name in enumerate(("host", "path"), 1)
     ]
 
 
 def _winning_rules(nodes: DataFrame, rules: DataFrame) -> DataFrame:
-    """``(node, rule, action)`` for the addresses that some rule fits, by a join on host suffixes."""
+    """``(node, rule, action)`` for the addresses that a rule fits, by a join on host suffixes."""
     rules = rules.select(
         "action",
         F.translate("host", string.ascii_uppercase, string.ascii_lowercase).alias("suffix"),

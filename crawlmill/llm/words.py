@@ -40,17 +40,23 @@ def split_words(texts: pa.Array, separators: Separators) -> Words:
     """Split whole texts. Every byte of a word enters its hash; a null text has no words."""
     lowered = pc.binary_join_element_wise(pc.utf8_lower(texts.cast(pa.string())), "", " ")
     data, offsets = to_buffers(pc.replace_substring_regex(lowered, separators.wide, " "))
-    spaced = data.tobytes().translate(separators.narrow) + b" " * 8
-    edges = np.flatnonzero(np.diff(np.frombuffer(spaced, np.uint8) != 32, prepend=False))
+    data = np.frombuffer(data.tobytes().translate(separators.narrow), np.uint8)
+    edges = np.flatnonzero(np.diff(data != ord(" "), prepend=False))
     starts, lengths = edges[::2].copy(), edges[1::2] - edges[::2]
-    eight_bytes_at = np.ndarray(len(data), "<u8", spaced, strides=(1,))
+    return Words(*hash_spans(data, starts, lengths), np.diff(np.searchsorted(starts, offsets)))
 
+
+def hash_spans(
+    data: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each span of bytes, taken eight bytes at a time, and its first eight bytes."""
+    eight_bytes_at = np.ndarray(len(data), "<u8", data.tobytes() + bytes(8), strides=(1,))
     heads = eight_bytes_at[starts] & LOW_BYTES[np.minimum(lengths, 8)]
     hashes = mix(heads + lengths.astype(np.uint64) * GOLDEN_RATIO)
     long = np.flatnonzero(lengths > 8)
     n_parts = (lengths[long] - 1) // 8
-    word, skipped = np.repeat(long, n_parts), 8 * places(n_parts) + 8
-    in_word = LOW_BYTES[np.minimum(lengths[word] - skipped, 8)]
-    parts = mix((eight_bytes_at[starts[word] + skipped] & in_word) + mix(skipped.astype(np.uint64)))
+    span, skipped = np.repeat(long, n_parts), 8 * places(n_parts) + 8
+    in_span = LOW_BYTES[np.minimum(lengths[span] - skipped, 8)]
+    parts = mix((eight_bytes_at[starts[span] + skipped] & in_span) + mix(skipped.astype(np.uint64)))
     hashes[long] += np.add.reduceat(parts, offsets_of(n_parts)[:-1])
-    return Words(hashes, heads, np.diff(np.searchsorted(starts, offsets)))
+    return hashes, heads
