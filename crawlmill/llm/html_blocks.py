@@ -78,8 +78,11 @@ def leaf_blocks(html: str | None) -> list[Block]:
     Markup may be broken or cut off anywhere, and nested to any depth.
     """
     parser = _BlockParser()
+    # The parser fails on a marked section that it does not know; browsers skip those as comments.
     parser.feed((html or "").replace("<![", "<!-["))
-    parser.close()
+    # Closing would turn a tag or comment that the end of the page cut off into text.
+    if not parser.rawdata.startswith("<"):
+        parser.close()
     return parser.blocks()
 
 
