@@ -52,6 +52,23 @@ def best_scoring_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_inner_products(build_lists(embeddings), embeddings.where("vec_id % 100 = 0"))
 
 
+BEST_SCORING_EMBEDDINGS_SQL = """
+WITH components AS (
+    SELECT vec_id, generate_subscripts(embedding, 1) AS place, unnest(embedding)::DOUBLE AS x
+    FROM embeddings),
+whole AS (
+    SELECT vec_id, place, try_cast(floor(1024 * x) AS BIGINT) AS x FROM components
+    QUALIFY bool_and(coalesce(isfinite(components.x), false)) OVER (PARTITION BY vec_id)),
+scores AS (
+    SELECT q.vec_id AS query_id, c.vec_id, sum(q.x * c.x)::BIGINT AS score
+    FROM whole q JOIN whole c USING (place)
+    WHERE q.vec_id % 100 = 0 AND q.vec_id <> c.vec_id GROUP BY 1, 2)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank,
+       vec_id, score
+FROM scores QUALIFY rank <= 10
+"""
+
+
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's class and number of links, at a similarity of 0.8 on five-word shingles."""
     return JaccardJoin(read_corpus_table(spark, tables_dir, "documents")).classes()

@@ -124,7 +124,7 @@ def _cut_blocks(
                 lambda data, spaces: data[spaces - 1] != ord(" "),
             )
             data, offsets = to_buffers(chunks)
-            shards = (hash_spans(data, offsets[:-1], np.diff(offsets))[0] % n_shards).astype("i4")
+            shards = (hash_spans(data, offsets[:-1], np.diff(offsets)) % n_shards).astype(np.int32)
             yield pa.record_batch(
                 {
                     "doc_ids": _one_list(batch["doc_id"][block]),

@@ -157,7 +157,7 @@ def _by_class(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.int32, pa.
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per word: the texts that hold it, and a 64-bit sketch of the words four places before it."""
     for label, texts in _by_class(batches):
-        hashes, _, counts = split_words(texts, NON_ALPHANUMERIC)
+        hashes, counts = split_words(texts, NON_ALPHANUMERIC)
         text, place = owners(counts), places(counts)
         earlier = hashes[np.arange(len(hashes)) - place + (place - 4) % counts[text]]
         words, word = np.unique(hashes, return_inverse=True)
@@ -179,7 +179,7 @@ def _count_ngrams(
 
 def _ngrams(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The n-gram at every word, with token 0 for all outside the vocabulary, and words per text."""
-    hashes, _, counts = split_words(texts, NON_ALPHANUMERIC)
+    hashes, counts = split_words(texts, NON_ALPHANUMERIC)
     return pack_ngrams((find(vocabulary, hashes) + 1) % (len(vocabulary) + 1), counts), counts
 
 

@@ -29,10 +29,9 @@ LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
 class Words(NamedTuple):
-    """For every word its hash and its first eight bytes, and for every text its number of words."""
+    """For every word its hash, and for every text its number of words."""
 
     hashes: np.ndarray
-    heads: np.ndarray
     counts: np.ndarray
 
 
@@ -43,13 +42,11 @@ def split_words(texts: pa.Array, separators: Separators) -> Words:
     data = np.frombuffer(data.tobytes().translate(separators.narrow), np.uint8)
     edges = np.flatnonzero(np.diff(data != ord(" "), prepend=False))
     starts, lengths = edges[::2].copy(), edges[1::2] - edges[::2]
-    return Words(*hash_spans(data, starts, lengths), np.diff(np.searchsorted(starts, offsets)))
+    return Words(hash_spans(data, starts, lengths), np.diff(np.searchsorted(starts, offsets)))
 
 
-def hash_spans(
-    data: np.ndarray, starts: np.ndarray, lengths: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of each span of bytes, taken eight bytes at a time, and its first eight bytes."""
+def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The hash of each span of bytes, taken eight bytes at a time."""
     eight_bytes_at = np.ndarray(len(data), "<u8", data.tobytes() + bytes(8), strides=(1,))
     heads = eight_bytes_at[starts] & LOW_BYTES[np.minimum(lengths, 8)]
     hashes = mix(heads + lengths.astype(np.uint64) * GOLDEN_RATIO)
@@ -59,4 +56,4 @@ def hash_spans(
     in_span = LOW_BYTES[np.minimum(lengths[span] - skipped, 8)]
     parts = mix((eight_bytes_at[starts[span] + skipped] & in_span) + mix(skipped.astype(np.uint64)))
     hashes[long] += np.add.reduceat(parts, offsets_of(n_parts)[:-1])
-    return hashes, heads
+    return hashes
