@@ -7,7 +7,7 @@ from crawlmill.operators.history import fetch_records, newest_records
 from crawlmill.plans.sql_terms import DELAY, FETCHES, SITE_PAGES
 from crawlmill.sources.store import Store, Table
 from crawlmill.sources.tables import read_tables
-from crawlmill.workspace import new_folder
+from crawlmill.workspace import results_folder
 
 FETCH_STATE = Table(
     "fetch_state",
@@ -55,13 +55,21 @@ QUALIFY row_number() OVER (
 
 
 def status_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store each URL's HTTP status as periods of validity; a rerun replaces the table."""
+    """Store each URL's HTTP status as periods of validity; a rerun replaces the table.
+
+    Later jobs use `stored_status_history`. Without ``out_dir`` it is in its `results_folder`.
+    """
     periods = history.status_history(*read_tables(spark, tables_dir, "urlinfos", "refetches"))
-    store = Store(spark, out_dir or new_folder(spark, "status_history"))
+    store = Store(spark, out_dir or results_folder(spark, "status_history", tables_dir))
     store.replace({STATUS_HISTORY: periods})
     return store.read(STATUS_HISTORY)
 
 
+def stored_status_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The table that `status_history` last stored in a folder."""
+    return Store(spark, folder).read(STATUS_HISTORY)
+
+
 STATUS_HISTORY_SQL = f"""
 WITH {_ALL_RECORDS},
 minutes AS (

@@ -6,7 +6,7 @@ from crawlmill.operators import content_audit, integrity, pages
 from crawlmill.plans.sql_terms import DELAY, FETCHES, GOOD_URLS, H1_IDS, SITE_PAGES
 from crawlmill.sources.store import Store, Table
 from crawlmill.sources.tables import read_table, read_tables
-from crawlmill.workspace import new_folder
+from crawlmill.workspace import results_folder
 
 CRAWL_TABLES = ("urlids", "urlinfos", "page_tags", "links")
 
@@ -36,13 +36,18 @@ H1_PAGES_SQL = f"WITH {H1_IDS} SELECT url_id FROM h1_ids"
 def page_facts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store one row per page for later analysis; a rerun replaces the table in one step.
 
-    Later jobs read it as ``Store(spark, out_dir).read(PAGE_FACTS)``.
+    Later jobs read it with `stored_page_facts`. Without ``out_dir`` it is in its `results_folder`.
     """
-    store = Store(spark, out_dir or new_folder(spark, "page_facts"))
+    store = Store(spark, out_dir or results_folder(spark, "page_facts", tables_dir))
     store.replace({PAGE_FACTS: pages.page_facts(*read_tables(spark, tables_dir, *CRAWL_TABLES))})
     return store.read(PAGE_FACTS)
 
 
+def stored_page_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """The table that `page_facts` last stored in a folder."""
+    return Store(spark, folder).read(PAGE_FACTS)
+
+
 PAGE_FACTS_SQL = f"""
 WITH {SITE_PAGES}, {FETCHES}, {H1_IDS}
 SELECT p.url_id, host, path, first_dir, http_code, depth, delay_ms,

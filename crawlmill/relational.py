@@ -1,8 +1,9 @@
 """Joins, top-k lists and running totals that stay parallel when one key holds most of the rows."""
 
+import warnings
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -19,12 +20,22 @@ def splittable_join(
 
     The result has the columns of ``rows``, then those that ``other`` adds.
     """
+    _warn_if_skew_is_hidden(rows.sparkSession)
     twins = {key: f"other_{key}" for key in ([on] if isinstance(on, str) else on)}
     equal = [f"greatest({key}, {key}) = greatest({twin}, {twin})" for key, twin in twins.items()]
     joined = rows.join(other.withColumnsRenamed(twins), F.expr(" AND ".join(equal)), how)
     return joined.drop(*twins.values())
 
 
+def _warn_if_skew_is_hidden(spark: SparkSession) -> None:
+    is_wide = int(spark.conf.get("spark.sql.shuffle.partitions")) > 2000
+    if is_wide and float(spark.conf.get("spark.shuffle.accurateBlockSkewedFactor", "-1")) <= 0:
+        warnings.warn(
+            "beyond 2,000 shuffle partitions, Spark may overlook hot keys unless "
+            "spark.shuffle.accurateBlockSkewedFactor is set; see crawlmill.session"
+        )
+
+
 def latest_per_key(
     rows: DataFrame, key: str, order: Sequence[Column | str], columns: Sequence[Column | str]
 ) -> DataFrame:

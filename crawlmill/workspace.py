@@ -4,11 +4,11 @@ Everything is kept in the shared folder named by ``spark.checkpoint.dir``.
 """
 
 import atexit
+import hashlib
 import math
 import shutil
-import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
@@ -30,8 +30,8 @@ _own_tables: ContextVar[list[str]] = ContextVar("own_tables")
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
-    Only a session on a single machine may leave the setting out. It gets a temporary folder that
-    lasts as long as the process.
+    Only a session on a single machine may leave the setting out. It gets a folder in its warehouse
+    that lasts as long as the process.
     """
     context = spark.sparkContext
     configured, in_use = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
@@ -39,11 +39,13 @@ def shared_folder(spark: SparkSession) -> str:
         if in_use is None or urlparse(configured).path not in in_use:
             context.setCheckpointDir(configured)
     elif in_use is None:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        temporary = tempfile.mkdtemp(prefix="crawlmill-")
-        atexit.register(shutil.rmtree, temporary, ignore_errors=True)
-        context.setCheckpointDir(temporary)
+        context.setCheckpointDir(join_path(spark.conf.get("spark.sql.warehouse.dir"), "_scratch"))
+        # Spark has just made a folder with a random name in there; only that one is removed.
+        own = context.getCheckpointDir()
+        if own.startswith("file:"):
+            atexit.register(shutil.rmtree, own.removeprefix("file:"), ignore_errors=True)
     return context.getCheckpointDir()
 
 
@@ -52,11 +54,21 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return join_path(shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def results_folder(spark: SparkSession, name: str, tables_dir: str) -> str:
+    """Where a stored analysis of ``tables_dir`` lives, from run to run, if no folder is named.
+
+    That is under ``spark.crawlmill.results.dir``, by default in the session's warehouse.
+    """
+    root = spark.conf.get("spark.crawlmill.results.dir", spark.conf.get("spark.sql.warehouse.dir"))
+    digest = hashlib.sha256(join_path(tables_dir).encode()).hexdigest()[:12]
+    return join_path(root, f"{name}-{digest}")
+
+
+def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute ``rows`` once into Parquet, so that later plans know its size and can prune it."""
     spark = rows.sparkSession
     path = new_folder(spark, "table")
-    rows.write.parquet(path)
+    rows.write.options(**options or {}).parquet(path)
     _own_tables.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 

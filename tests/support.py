@@ -16,6 +16,8 @@ from crawlmill.sources.tables import SCHEMAS
 
 
 def sample_tables(scale="sf0.01"):
+    if not os.environ.get("TEST_DATA_DIR"):
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"], scale))
 
 
@@ -106,6 +108,24 @@ def lines_in(folder):
     return sorted(text.split("\n")[:-1])
 
 
+def rows_scanned(result):
+    """How many rows the Parquet scans of a query hand on, before any filter."""
+
+    def below(node):
+        kind = node.getClass().getSimpleName()
+        if kind == "FileSourceScanExec":
+            return node.metrics().apply("numOutputRows").value()
+        if kind == "AdaptiveSparkPlanExec":
+            return below(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return below(node.plan())
+        return sum(below(node.children().apply(n)) for n in range(node.children().size()))
+
+    fresh = result.select("*")
+    fresh.collect()
+    return below(fresh._jdf.queryExecution().executedPlan())
+
+
 @contextmanager
 def settings(spark, values):
     before = {key: spark.conf.get(key, None) for key in values}

@@ -1,6 +1,8 @@
 """Properties of the plans that small data would never reveal through results."""
 
+import warnings
 from types import SimpleNamespace
+from unittest.mock import MagicMock
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +11,7 @@ from crawlmill import relational, workspace
 from crawlmill.operators import link_matrix, reports
 from crawlmill.operators.pages import first_dirs, page_edges
 from crawlmill.plans import directories, links
-from crawlmill.plans.pages import CRAWL_TABLES
+from crawlmill.plans.pages import CRAWL_TABLES, page_facts, stored_page_facts
 from crawlmill.sources import files
 from crawlmill.sources.tables import read_tables
 from tests.support import assert_rows, frame, settings
@@ -93,6 +95,22 @@ def test_a_job_removes_its_own_intermediate_tables_and_no_others(spark):
     assert earlier.count() == 3
 
 
+def test_a_stored_analysis_goes_to_the_configured_results_folder(spark, odd, tmp_path):
+    with settings(spark, {"spark.crawlmill.results.dir": str(tmp_path)}):
+        n_pages = page_facts(spark, odd).count()
+    [folder] = tmp_path.iterdir()
+    assert stored_page_facts(spark, folder).count() == n_pages > 0
+
+
+def test_a_wide_session_that_would_hide_hot_keys_gets_a_warning(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": "2001"}), warnings.catch_warnings():
+        warnings.simplefilter("error", UserWarning)
+        relational.splittable_join(spark.range(1), spark.range(1), "id")
+    foreign = MagicMock(sparkSession=SimpleNamespace(conf={"spark.sql.shuffle.partitions": "2001"}))
+    with pytest.warns(UserWarning, match="accurateBlockSkewedFactor"):
+        relational.splittable_join(foreign, foreign, "id")
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
