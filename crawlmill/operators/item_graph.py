@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from crawlmill.graph.communities import louvain
 from crawlmill.graph.components import connected_components
 from crawlmill.graph.density import core_numbers, triangle_counts
-from crawlmill.operators.projection import both_directions, item_pairs
+from crawlmill.operators.projection import both_directions, holdings, item_pairs, project
 from crawlmill.workspace import materialize
 
 
@@ -33,9 +33,13 @@ def item_core_numbers(incidence: DataFrame, min_support: int = 2) -> DataFrame:
 
 
 def item_components(incidence: DataFrame, min_support: int = 5) -> DataFrame:
-    """The connected family of every item, named by its lowest item."""
+    """The connected family of every item, named by its lowest item.
+
+    Whatever one key joins on its own, it also joins to its most repeated item.
+    """
     nodes = incidence.select(F.col("item").alias("node")).distinct()
-    edges = item_pairs(incidence, min_support).toDF("src", "dst", "weight")
+    pairs = project(materialize(holdings(incidence)), min_support, n_leaders=1)
+    edges = pairs.toDF("src", "dst", "weight")
     return connected_components(nodes, edges).toDF("item", "component_id", "component_size")
 
 

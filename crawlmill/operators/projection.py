@@ -10,10 +10,7 @@ measures keep the projection exact without that cost:
 * `Tiling` cuts the pairs that remain into tiles of bounded size and spreads them over all tasks.
 """
 
-from functools import reduce
-from operator import add
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crawlmill.relational import splittable_join, top_per_group
@@ -26,6 +23,9 @@ MIN_TILES_TO_DEFER = 64
 # Bounds the list of keys that travels with an item. Its further large keys are paired in tiles.
 MAX_DEFERRED_KEYS = 8
 
+# Counts up to this are told apart when a key decides whom to pair; higher ones may pair in vain.
+MAX_COUNT_CLASS = 8
+
 
 def holdings(incidence: DataFrame) -> DataFrame:
     """``(group_key, item, n)``: how many rows each key has of each of its items."""
@@ -53,21 +53,35 @@ def both_directions(pairs: DataFrame) -> DataFrame:
     return pairs.select(ends, *pairs.columns[2:])
 
 
-def project(held: DataFrame, min_support: int, block_size: int = BLOCK_SIZE) -> DataFrame:
+def project(
+    held: DataFrame, min_support: int, block_size: int = BLOCK_SIZE, n_leaders: int | None = None
+) -> DataFrame:
     """The pairs that reach ``min_support``, from stored `holdings`.
 
-    Each item *defers* up to ``min_support - 1`` of the largest keys that hold it once, and a key
-    does not pair two items that both defer it. Such keys add less than the support to any pair, so
-    every pair that matters still turns up under some other key; there its missing weight is read
-    off the two items' lists of deferred keys. At support 2, the largest key thus builds only pairs
-    that are in the result.
+    Each item *defers* its largest key, and further large ones while its *strength*, the sum of its
+    squared counts under them, stays below the support. The keys that two items both defer add at
+    most the root of the product of their strengths, and pair them only if that reaches the support.
+    Any other pair that matters turns up under some other key, where its missing weight is read off
+    the two items' lists of deferred keys. The largest key thus builds only pairs of the result.
+
+    With ``n_leaders``, a pair may be left out if all its weight comes from one key and neither item
+    is among that many first of the key, by falling count and then item. Each of the two is paired
+    at least as heavily with every one of those leaders.
     """
     tiling = Tiling(held.withColumn("active", F.lit(True)), block_size)
     weight = F.sum(F.col("a.n") * F.col("b.n"))
-    n_deferred = min(min_support - 1, MAX_DEFERRED_KEYS)
-    if n_deferred > 0 and tiling.n_pairs_of_large_keys > MIN_TILES_TO_DEFER * block_size**2:
-        tiling = Tiling(_defer_large_keys(held, tiling.large_keys, n_deferred), block_size)
-        weight += F.max(_n_common(F.col("a.deferred"), F.col("b.deferred"), n_deferred))
+    can_skip = min_support > 1 or n_leaders
+    if can_skip and tiling.n_pairs_of_large_keys > MIN_TILES_TO_DEFER * block_size**2:
+        n_deferred = min(max(min_support - 1, 1), MAX_DEFERRED_KEYS)
+        entries = _defer_large_keys(held, tiling.large_keys, min_support, n_deferred, n_leaders)
+        steps = [] if n_leaders else _strength_steps(min_support)
+        top = max(len(steps), 1)
+        level = sum((F.expr(f"int(strength >= {step})") for step in steps), F.lit(0))
+        is_deferred = F.map_contains_key("deferred", F.col("group_key"))
+        levelled = entries.withColumn("level", F.when(is_deferred, level).otherwise(top))
+        tiling = Tiling(levelled.withColumn("deferred_level", level), block_size, "level", top)
+        never_met = F.col("a.deferred_level") + F.col("b.deferred_level") < top
+        weight += F.max(F.when(never_met, _deferred_weight(n_deferred)).otherwise(0))
     return (
         tiling.pairs()
         .groupBy(F.col("a.item").alias("item_a"), F.col("b.item").alias("item_b"))
@@ -76,22 +90,39 @@ def project(held: DataFrame, min_support: int, block_size: int = BLOCK_SIZE) ->
     )
 
 
-def _defer_large_keys(held: DataFrame, large_keys: DataFrame, n_deferred: int) -> DataFrame:
-    """Add the item's ``deferred`` keys, and make the entries under those keys passive."""
-    deferrable = splittable_join(held.where(F.col("n") == 1), large_keys, "group_key")
+def _defer_large_keys(
+    held: DataFrame, large_keys: DataFrame, min_support: int, n_deferred: int, n_leaders: int | None
+) -> DataFrame:
+    """Add each item's ``strength``, and as ``deferred`` its count under each key that it defers."""
+    deferrable = splittable_join(held, large_keys, "group_key")
+    if n_leaders:
+        leaders = top_per_group(deferrable, "group_key", [F.desc("n"), "item"], n_leaders)
+        deferrable = deferrable.join(leaders, ["group_key", "item"], "left_anti")
+    strength = F.sum(F.pow("n", 2)).over(Window.partitionBy("item").orderBy("rank_no"))
     deferred = materialize(
-        top_per_group(deferrable, "item", [F.desc("n_active"), "group_key"], n_deferred)
+        top_per_group(deferrable, "item", [F.desc("n_entries"), "group_key"], n_deferred)
+        .withColumn("strength", strength)
+        .where((F.col("rank_no") == 1) | (F.col("strength") < min_support))
         .groupBy("item")
-        .agg(F.collect_list("group_key").alias("deferred"))
+        .agg(
+            F.max("strength").alias("strength"),
+            F.map_from_entries(F.collect_list(F.struct("group_key", "n"))).alias("deferred"),
+        )
     )
-    is_deferred = F.coalesce(F.array_contains("deferred", F.col("group_key")), F.lit(False))
-    return splittable_join(held, deferred, "item", "left").withColumn("active", ~is_deferred)
+    return splittable_join(held, deferred, "item", "left")
+
+
+def _strength_steps(min_support: int) -> list[int]:
+    """The strengths at which the level rises.
+
+    If two strengths multiply to the squared support, their levels add up to the number of steps.
+    """
+    weak = {min(n * n, min_support - 1) for n in range(1, MAX_COUNT_CLASS + 1)} | {min_support - 1}
+    return [step for bound in weak for step in (bound + 1, -(-(min_support**2) // bound))]
 
 
-def _n_common(left: Column, right: Column, max_length: int) -> Column:
-    """The size of the intersection of two short arrays, without building a hash set per row."""
-    hits = [
-        F.when(F.array_contains(right, F.get(left, position)), 1).otherwise(0)
-        for position in range(max_length)
-    ]
-    return reduce(add, hits)
+def _deferred_weight(n_deferred: int) -> Column:
+    """What the keys that both items of a pair defer add to its weight."""
+    key, count = "get(map_keys(a.deferred), {0})", "get(map_values(a.deferred), {0})"
+    share = f"coalesce({count} * try_element_at(b.deferred, {key}), 0)"
+    return F.expr(" + ".join(share.format(position) for position in range(n_deferred)))

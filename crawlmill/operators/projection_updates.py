@@ -1,87 +1,28 @@
 """How the item projection grows when rows are added to the log."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crawlmill.operators.projection import MIN_TILES_TO_DEFER
-from crawlmill.relational import splittable_join
 from crawlmill.tiles import BLOCK_SIZE, Tiling
-from crawlmill.workspace import checkpoint, materialize
+from crawlmill.workspace import checkpoint
 
 
-def added_weights(
-    held: DataFrame, added: DataFrame, deferred: DataFrame, block_size: int = BLOCK_SIZE
-) -> tuple[DataFrame, DataFrame]:
-    """The ``(item_a, item_b, weight)`` that new `holdings` add, and the rows that they defer.
+def added_weights(held: DataFrame, added: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """The ``(item_a, item_b, weight)`` that new `holdings` add.
 
-    Only keys with new rows are paired again, and in them only what changed. ``held`` may spread a
-    key and item over several rows.
-
-    Once in its life, an item may *defer* one row under a huge key, noted in ``deferred`` as
-    ``(item, group_key)``. Two rows deferred under one key are not paired: the notes stand for that
-    weight of 1, in n rows instead of n²/2. A pair that is never returned weighs no more than that.
+    Only entries with new rows are paired again, so ``held`` need not cover other keys than theirs.
+    It may spread a key and item over several rows.
     """
-    entries = _grown_keys(held, added)
-    tiling, min_pairs = Tiling(entries, block_size), MIN_TILES_TO_DEFER * block_size**2
-    if tiling.n_pairs_of_large_keys <= min_pairs:
-        return _sum_growth(tiling, _growth("n")), deferred.limit(0)
-
-    size = F.col("n_active") + F.col("n_passive")
-    huge_keys = tiling.large_keys.where(size / 2 * size > min_pairs)
-    newly_deferred = materialize(
-        splittable_join(entries.where(F.col("n_before") == 0), huge_keys, "group_key")
-        .groupBy("item")
-        .agg(F.max_by("group_key", size).alias("group_key"))
-        .join(deferred, "item", "left_anti")
-    )
-    marked = _mark_deferred(entries, deferred, newly_deferred)
-    growth = _sum_growth(Tiling(marked, block_size), _growth("n") - _growth("deferred"))
-    return growth, newly_deferred
-
-
-def with_deferred_weight(pairs: DataFrame, deferred: DataFrame, weight: str) -> DataFrame:
-    """Complete a ``weight`` column that sums results of `added_weights`."""
-    for end in "ab":
-        keys = deferred.toDF(f"item_{end}", f"key_{end}")
-        pairs = splittable_join(pairs, keys, f"item_{end}", "left")
-    completed = F.expr(f"{weight} + if(key_a = key_b, 1, 0)")
-    return pairs.withColumn(weight, completed).drop("key_a", "key_b")
-
-
-def _grown_keys(held: DataFrame, added: DataFrame) -> DataFrame:
-    """All entries of the keys with new rows, with their row counts now and before."""
-    touched = splittable_join(held, added.select("group_key").distinct(), "group_key", "left_semi")
-    return checkpoint(
-        touched.withColumn("n_before", F.col("n"))
+    entries = checkpoint(
+        held.withColumn("n_before", F.col("n"))
         .unionByName(added.withColumn("n_before", F.lit(0)))
         .groupBy("group_key", "item")
         .agg(F.sum("n").alias("n"), F.sum("n_before").alias("n_before"))
         .withColumn("active", F.col("n") > F.col("n_before"))
     )
-
-
-def _mark_deferred(entries: DataFrame, deferred: DataFrame, newly_deferred: DataFrame) -> DataFrame:
-    """Count each entry's deferred rows. A newly deferred row must meet just those that are not."""
-    marks = deferred.selectExpr("*", "1 AS deferred", "1 AS deferred_before").union(
-        newly_deferred.selectExpr("*", "1", "0")
-    )
-    deferring_keys = newly_deferred.select("group_key", F.lit(True).alias("defers")).distinct()
-    return checkpoint(
-        splittable_join(entries, deferring_keys, "group_key", "left")
-        .join(marks, ["item", "group_key"], "left")
-        .fillna({"deferred": 0, "deferred_before": 0})
-        .withColumn("active", F.expr("if(defers, n > deferred, active)"))
-    )
-
-
-def _growth(count: str) -> Column:
-    return F.expr(f"a.{count} * b.{count} - a.{count}_before * b.{count}_before")
-
-
-def _sum_growth(tiling: Tiling, growth: Column) -> DataFrame:
     return (
-        tiling.pairs()
-        .where(growth > 0)
+        Tiling(entries, block_size)
+        .pairs()
         .groupBy(F.col("a.item").alias("item_a"), F.col("b.item").alias("item_b"))
-        .agg(F.sum(growth).alias("weight"))
+        .agg(F.expr("sum(a.n * b.n - a.n_before * b.n_before) AS weight"))
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crawlmill.operators.projection import both_directions, holdings, item_pairs, project
+from crawlmill.operators.projection import both_directions, holdings, project
 from crawlmill.relational import splittable_join, top_per_group
 from crawlmill.workspace import materialize
 
@@ -17,7 +17,13 @@ def strongest_neighbors(edges: DataFrame, limit: int) -> DataFrame:
 
 def item_top_neighbors(incidence: DataFrame, limit: int = 10, min_support: int = 2) -> DataFrame:
     """Each item's strongest partners. The lists need not be symmetric."""
-    return strongest_neighbors(both_directions(item_pairs(incidence, min_support)), limit)
+    return _top_neighbors(materialize(holdings(incidence)), limit, min_support)
+
+
+def _top_neighbors(held: DataFrame, limit: int, min_support: int) -> DataFrame:
+    # One of a key's leaders may be the item itself.
+    pairs = project(held, min_support, n_leaders=limit + 1)
+    return strongest_neighbors(both_directions(pairs), limit)
 
 
 def neighbor_votes(held: DataFrame, neighbors: DataFrame) -> DataFrame:
@@ -48,5 +54,5 @@ def key_recommendations(
 ) -> DataFrame:
     """New items for each key, scored by their weights on the neighbour lists of its items."""
     held = materialize(holdings(incidence))
-    neighbors = strongest_neighbors(both_directions(project(held, min_support)), n_neighbors)
+    neighbors = _top_neighbors(held, n_neighbors, min_support)
     return best_new_items(neighbor_votes(held, neighbors), held, limit)

@@ -12,6 +12,9 @@ from crawlmill.relational import running_totals, splittable_join, with_group_siz
 from crawlmill.tiles import Tiling
 from crawlmill.workspace import materialize
 
+# A set takes the widest signatures of which it has at most `MAX_GROWTH` times its size.
+WIDEST_SIGNATURE, MAX_GROWTH, MAX_SIGNED_SIZE = 3, 2, 64
+
 
 def item_pair_scores(incidence: DataFrame, min_keys: int = 2) -> DataFrame:
     """Jaccard overlap, lift and both confidences of item pairs that ``min_keys`` keys hold."""
@@ -59,9 +62,10 @@ def similar_sets(
     """Exact Jaccard self-join of the sets in a two-column ``(set, element)`` table.
 
     Returns ``(set_a, set_b, n_shared, jaccard)``. With each set sorted from its rarest element to
-    its commonest, two sets that share t elements share two before either reaches its last t - 2
-    (extended prefix filter, Wang, Li and Feng 2012). Candidates are therefore found through rare
-    elements alone, and popular ones pair nothing. Each candidate is then counted in full.
+    its commonest, two sets that share t elements share w before either reaches its last t - w
+    (extended prefix filter, Wang, Li and Feng 2012). Long sets thus meet through their rare
+    elements. A short set may have none, and is joined on *signatures* of two or three elements at
+    once. Each candidate is then counted in full.
     """
     min_size = max(min_size, min_shared)
     members = materialize(
@@ -69,8 +73,7 @@ def similar_sets(
             F.col("size") >= min_size
         )
     )
-    n_witnesses = min(2, max(min_shared, math.ceil(min_jaccard * min_size)))
-    candidates = _candidates(_in_rarity_order(members), min_jaccard, min_shared, n_witnesses)
+    candidates = _candidates(_in_rarity_order(members), min_jaccard, min_shared, min_size)
     n_shared = F.col("n_shared")
     n_either = F.col("total_size") - n_shared
     reaches_jaccard = n_shared * min_jaccard.denominator >= n_either * min_jaccard.numerator
@@ -98,45 +101,92 @@ def _in_rarity_order(members: DataFrame) -> DataFrame:
 
 
 def _candidates(
-    ordered: DataFrame, min_jaccard: Fraction, min_shared: int, n_witnesses: int
+    ordered: DataFrame, min_jaccard: Fraction, min_shared: int, min_size: int
 ) -> DataFrame:
     def at_least(share: Fraction, count: Column) -> Column:
         scaled = count * share.numerator + (share.denominator - 1)
         return F.greatest(truncated_ratio(scaled, F.lit(share.denominator)), F.lit(min_shared))
 
-    def can_witness(n_after: Column, overlap: Column) -> Column:
-        return n_after + n_witnesses >= overlap
-
     # Two similar sets share this part of their summed sizes. That asks more of the smaller set
     # than its own size does, so only the first of its elements need to seek partners.
     share_of_total = min_jaccard / (1 + min_jaccard)
     size, n_after = F.col("size"), F.col("n_after")
-    entries = ordered.where(can_witness(n_after, at_least(min_jaccard, size))).select(
-        F.col("element").alias("group_key"),
-        F.col("set_id").alias("item"),
-        "size",
-        "n_after",
-        can_witness(n_after, at_least(share_of_total, 2 * size)).alias("active"),
+    n_witnesses = min(2, _least_overlap(min_size, min_jaccard, min_shared))
+    tiers, signed_up_to = _signature_tiers(min_jaccard, min_shared, min_size)
+    prefixes = materialize(
+        ordered.where(n_after + WIDEST_SIGNATURE >= at_least(min_jaccard, size)).selectExpr(
+            "set_id AS item", "size", "n_after", "xxhash64(element) AS group_key"
+        )
     )
+    entries = prefixes.where(
+        (size >= math.ceil(min_jaccard * (signed_up_to + 1)))
+        & (n_after + n_witnesses >= at_least(min_jaccard, size))
+    ).withColumns(
+        {"width": F.lit(1), "active": n_after + n_witnesses >= at_least(share_of_total, 2 * size)}
+    )
+
+    listed = F.sort_array(F.collect_list(F.struct("n_after", "group_key"))).alias("prefix")
+    short = prefixes.where(size <= signed_up_to).groupBy("item", "size").agg(listed)
+    for width, lowest, highest in tiers:
+        # A pair belongs to the tier of its larger set; smaller sets come as passive guests.
+        as_guest = at_least(share_of_total, size + lowest)
+        needed = F.when(size >= lowest, at_least(min_jaccard, size)).otherwise(as_guest)
+        usable = F.slice(F.reverse("prefix"), 1, (size - needed + width).cast("int"))
+        signed = _signatures(short.where(size.between(needed, highest)), usable, width)
+        entries = entries.union(signed.select("*", F.lit(width), size >= lowest))
+
     total_size = F.col("a.size") + F.col("b.size")
     overlap = at_least(share_of_total, total_size)
     a_is_smaller = F.col("a.size") <= F.col("b.size")
+    n_shown = F.greatest("a.width", F.lit(n_witnesses))
     return (
         Tiling(materialize(entries))
         .pairs()
         .where(F.least("a.size", "b.size") >= overlap)
-        .where(can_witness(F.least("a.n_after", "b.n_after"), overlap))
+        .where(F.least("a.n_after", "b.n_after") + n_shown >= overlap)
         .groupBy(
             F.when(a_is_smaller, F.col("a.item")).otherwise(F.col("b.item")).alias("smaller"),
             F.when(a_is_smaller, F.col("b.item")).otherwise(F.col("a.item")).alias("larger"),
             total_size.alias("total_size"),
         )
-        .count()
-        .where(F.col("count") >= n_witnesses)
-        .drop("count")
+        .agg(F.sum("a.width").alias("n_witnesses"))
+        .where(F.col("n_witnesses") >= n_witnesses)
+        .drop("n_witnesses")
     )
 
 
+def _least_overlap(size: int, min_jaccard: Fraction, min_shared: int) -> int:
+    return max(min_shared, math.ceil(min_jaccard * size))
+
+
+def _signature_tiers(
+    min_jaccard: Fraction, min_shared: int, min_size: int
+) -> tuple[list[tuple[int, int, int]], int]:
+    """``(width, lowest size, highest size)`` for each width in use, and the largest signed size."""
+    tiers, size = [], min_size
+    for width in range(WIDEST_SIGNATURE, 1, -1):
+        lowest = size
+        while size <= MAX_SIGNED_SIZE:
+            overlap = _least_overlap(size, min_jaccard, min_shared)
+            if overlap < width or math.comb(size - overlap + width, width) > MAX_GROWTH * size:
+                break
+            size += 1
+        tiers += [(width, lowest, size - 1)] * (size > lowest)
+    return tiers, size - 1
+
+
+def _signatures(sets: DataFrame, prefix: Column, width: int) -> DataFrame:
+    """Every ``width`` elements of each prefix, hashed into one, with ``n_after`` of the last."""
+    rows = sets.select("item", "size", prefix.alias("rest"), F.lit(width).alias("group_key"))
+    for _ in range(width):
+        rows = rows.select("*", F.posexplode("rest").alias("at", "next")).selectExpr(
+            *("item", "size", "next.n_after"),
+            "xxhash64(group_key, next.group_key) AS group_key",
+            "slice(rest, at + 2, size(rest)) AS rest",
+        )
+    return rows.drop("rest")
+
+
 def _count_shared(candidates: DataFrame, members: DataFrame) -> DataFrame:
     """Look up each element of the smaller set in the larger; no set is gathered into one row."""
     elements = splittable_join(members.toDF("smaller", "element"), candidates, "smaller")

@@ -1,84 +1,88 @@
 """A stored table of pair weights that each key/item delivery is merged into.
 
-The table keeps every positive weight, since any pair may reach a support later. Those that a key of
-thousands of items gives to all its pairs are kept as one note per item; see `added_weights`. The
-holdings that the weights came from are stored in the same commit, so the two can never disagree.
+Every pair of positive weight is a row with its true weight, since any may reach a support later. A
+merge writes the new weight of the pairs that it raises; older rows of a pair are lighter, and go
+when their folders are folded. The holdings that the weights came from are stored in the same
+commit, so the two can never disagree.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlmill.operators.projection import holdings, shared_key_counts
-from crawlmill.operators.projection_updates import added_weights, with_deferred_weight
+from crawlmill.operators.projection import holdings
+from crawlmill.operators.projection_updates import added_weights
 from crawlmill.sources.store import Store, Table
 from crawlmill.sources.tables import read_tables
 from crawlmill.workspace import materialize, new_folder
 
+# The rows of this many deliveries are folded into one folder, and so on upward; see `Store`.
+FAN_IN = 8
+
 HOLDINGS = Table(
     "holdings",
     "group_key string, item bigint, n bigint",
     lambda rows: rows.groupBy("group_key", "item").agg(F.sum("n").alias("n")),
+    key="group_key",
 )
 
 PAIRS = Table(
     "pairs",
     "item_a bigint, item_b bigint, weight bigint",
-    lambda rows: rows.groupBy("item_a", "item_b").agg(F.sum("weight").alias("weight")),
+    lambda rows: rows.groupBy("item_a", "item_b").agg(F.max("weight").alias("weight")),
+    key="item_a",
 )
 
-DEFERRED = Table("deferred", "item bigint, group_key string")
-
-
-def pair_changes(incidence: DataFrame, store: Store) -> dict[Table, DataFrame]:
-    """What new key/item rows add to the tables of ``store``."""
-    added = materialize(holdings(incidence))
-    growth, deferred = added_weights(store.read_parts(HOLDINGS), added, store.read(DEFERRED))
-    return {HOLDINGS: added, PAIRS: growth, DEFERRED: deferred}
-
 
 def merge_incidence(
-    incidence: DataFrame, folder: str, delivery: str, fan_in: int | None = None
+    incidence: DataFrame, folder: str, delivery: str, fan_in: int | None = FAN_IN
 ) -> bool:
-    """Raise known pairs and insert new ones; False if this ``delivery`` was merged before.
+    """Raise known pairs and insert new ones; False if this ``delivery`` was merged before."""
+    store = Store(incidence.sparkSession, folder, fan_in)
+    return not store.has_applied(delivery) and _commit(store, delivery, *_changes(store, incidence))
+
 
-    For deliveries that are small beside the table, a ``fan_in`` spares the rewrite; see `Store`.
+def merge_and_compare(
+    incidence: DataFrame, folder: str, delivery: str, fan_in: int | None = FAN_IN
+) -> DataFrame:
+    """Merge a delivery, and return ``(item_a, item_b, old_weight, new_weight)`` of all it raised.
+
+    A ``delivery`` that was merged before changes nothing and gives no rows. Only the holdings of
+    its keys and the pairs of their items are looked up.
     """
     store = Store(incidence.sparkSession, folder, fan_in)
-    return not store.has_applied(delivery) and store.merge(pair_changes(incidence, store), delivery)
+    if store.has_applied(delivery):
+        nothing = store.read_parts(PAIRS).limit(0)
+        return _raised(nothing, nothing)
+    added, raised = _changes(store, incidence)
+    raised = materialize(raised)
+    _commit(store, delivery, added, raised)
+    return raised
 
 
-def merge_and_compare(incidence: DataFrame, folder: str, delivery: str) -> DataFrame:
-    """Merge a delivery, and return ``(item_a, item_b, old_weight, new_weight)`` of what it raised.
+def _changes(store: Store, incidence: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The holdings that a delivery adds, and the pairs that it raises."""
+    added = materialize(holdings(incidence))
+    growth = materialize(added_weights(store.read_keys(HOLDINGS, added), added))
+    return added, _raised(store.read_keys(PAIRS, growth), growth)
 
-    A ``delivery`` that was merged before changes nothing and gives no rows. Pairs that reach only
-    weight 1, through a huge key, are not listed.
-    """
-    store = Store(incidence.sparkSession, folder)
-    before, deferred_before = store.read_together(PAIRS, DEFERRED)
-    growth = before.limit(0)
-    if not store.has_applied(delivery):
-        changes = pair_changes(incidence, store)
-        growth = materialize(changes[PAIRS])
-        store.merge({**changes, PAIRS: growth}, delivery)
-    weights = (
-        before.withColumn("old_weight", F.col("weight"))
-        .union(growth.withColumn("old_weight", F.lit(0)))
-        .groupBy("item_a", "item_b")
-        .agg(F.sum("old_weight").alias("old_weight"), F.sum("weight").alias("new_weight"))
+
+def _commit(store: Store, delivery: str, added: DataFrame, raised: DataFrame) -> bool:
+    weights = raised.selectExpr("item_a", "item_b", "new_weight AS weight")
+    return store.merge({HOLDINGS: added, PAIRS: weights}, delivery)
+
+
+def _raised(stored: DataFrame, growth: DataFrame) -> DataFrame:
+    old = PAIRS.combine(stored).withColumnRenamed("weight", "old_weight")
+    return (
+        growth.join(old, ["item_a", "item_b"], "left")
+        .fillna({"old_weight": 0})
+        .selectExpr("item_a", "item_b", "old_weight", "old_weight + weight AS new_weight")
     )
-    weights = with_deferred_weight(weights, deferred_before, "old_weight")
-    weights = with_deferred_weight(weights, store.read(DEFERRED), "new_weight")
-    return weights.where(F.col("new_weight") > F.col("old_weight"))
 
 
 def stored_pairs(spark: SparkSession, folder: str, min_support: int = 1) -> DataFrame:
     """The current weight of every pair that reaches ``min_support``."""
-    pairs, deferred = Store(spark, folder).read_together(PAIRS, DEFERRED)
-    if min_support > 1:
-        return with_deferred_weight(pairs, deferred, "weight").where(F.col("weight") >= min_support)
-    if deferred.isEmpty():
-        return pairs
-    return PAIRS.combine(pairs.union(shared_key_counts(deferred, 1)))
+    return Store(spark, folder).read(PAIRS).where(F.col("weight") >= min_support)
 
 
 def item_pairs_merge(

@@ -9,23 +9,28 @@ A store has one writer at a time.
 import json
 import uuid
 from collections.abc import Callable, Iterable, Mapping
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from crawlmill.sources import files
+from crawlmill.sources.clustered import SLOT, WRITE_OPTIONS, cluster, rows_with_keys
 from crawlmill.sources.files import join_path
 from crawlmill.workspace import run_together
 
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. ``combine`` folds old rows and changes, in any grouping, into new rows."""
+    """A stored table. ``combine`` folds old rows and changes, in any grouping, into new rows.
+
+    A table with a ``key`` is clustered on that column, for `Store.read_keys`.
+    """
 
     name: str
     schema: str
     combine: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    key: str | None = None
 
 
 @dataclass(frozen=True)
@@ -54,18 +59,20 @@ class Store:
 
     def read(self, table: Table) -> DataFrame:
         """The table as it is now. Later commits do not change the returned DataFrame."""
-        return self.read_together(table)[0]
-
-    def read_together(self, *tables: Table) -> list[DataFrame]:
-        """Several tables as of one and the same commit."""
         folders = self._manifest().folders
-        scans = {table: self._scan(table, folders) for table in tables}
-        return [table.combine(rows) if len(folders) > 1 else rows for table, rows in scans.items()]
+        rows = self._scan(table, folders)
+        return table.combine(rows) if len(folders) > 1 else rows
 
     def read_parts(self, table: Table) -> DataFrame:
         """The table's rows before ``combine``, for callers that fold only a part of them."""
         return self._scan(table, self._manifest().folders)
 
+    def read_keys(self, table: Table, batch: DataFrame) -> DataFrame:
+        """Those of `read_parts` whose key occurs in ``batch``, at a cost that follows the batch."""
+        folders = self._manifest().folders
+        slotted = self._scan(replace(table, schema=f"{table.schema}, {SLOT}"), folders)
+        return rows_with_keys(slotted, batch, table.key) if folders else slotted.drop("slot")
+
     def has_applied(self, delivery: str, batch_no: int = 0) -> bool:
         return self._manifest().applied.get(delivery, -1) >= batch_no
 
@@ -113,11 +120,13 @@ class Store:
 
     def _write(self, contents: Mapping[Table, DataFrame]) -> str:
         folder = uuid.uuid4().hex
-        writes = [
-            partial(rows.write.parquet, join_path(self.path, "data", folder, table.name))
-            for table, rows in contents.items()
-        ]
-        run_together(self.spark, *writes)
+
+        def write(table: Table, rows: DataFrame) -> None:
+            writer = cluster(rows, table.key).write if table.key else rows.write
+            path = join_path(self.path, "data", folder, table.name)
+            writer.options(**WRITE_OPTIONS if table.key else {}).parquet(path)
+
+        run_together(self.spark, *[partial(write, *entry) for entry in contents.items()])
         return folder
 
     def _commit(self, manifest: _Manifest) -> None:

@@ -14,6 +14,7 @@ from crawlmill.functions.fetches import is_server_error
 from crawlmill.functions.numbers import round_down
 from crawlmill.operators.pages import page_hosts
 from crawlmill.relational import splittable_join
+from crawlmill.sources.clustered import Lookup
 from crawlmill.sources.store import Store, Table
 from crawlmill.streaming.runner import keep_current
 from crawlmill.workspace import checkpoint, materialize, measured
@@ -43,11 +44,11 @@ def start_host_error_bursts(
     refetches: DataFrame, urlids: DataFrame, folder: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the bursts current. A late error extends a past burst, or bridges two."""
-    hosts = materialize(page_hosts(urlids))
+    hosts = Lookup(page_hosts(urlids), "url_id")
 
     def changes_of(batch: DataFrame, store: Store) -> dict[Table, DataFrame]:
         failures = batch.where(is_server_error() & F.col("crawl_mark").isNotNull())
-        located = splittable_join(failures, hosts, "url_id")
+        located = splittable_join(failures, hosts.covering(failures), "url_id")
         errors, arrived = measured(
             checkpoint,
             located.select("host", "url_id", "crawl_mark").distinct(),

@@ -9,10 +9,10 @@ from crawlmill.functions.numbers import round_down, truncated_ratio
 from crawlmill.functions.urls import UNKNOWN
 from crawlmill.operators.pages import page_delays, pages
 from crawlmill.relational import splittable_join
+from crawlmill.sources.clustered import Lookup
 from crawlmill.sources.layouts import URLINFOS
 from crawlmill.sources.store import Store, Table
 from crawlmill.streaming.runner import append_rows, appended_rows, keep_current
-from crawlmill.workspace import materialize
 
 UNKNOWN_HOUR = -1
 LATE_AFTER_MINUTES = 60
@@ -89,16 +89,17 @@ def start_dir_latency(
     refetches: DataFrame, urlids: DataFrame, folder: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep each directory's delay totals current. Fetches of unlisted ids count as ``unknown``."""
-    lookup = materialize(pages(urlids, "first_dir"))
+    lookup = Lookup(pages(urlids, "first_dir"), "url_id")
 
     def changes_of(batch: DataFrame, _: Store) -> dict[Table, DataFrame]:
-        single_fetches = splittable_join(page_delays(batch), lookup, "url_id", "left").select(
-            F.coalesce("first_dir", F.lit(UNKNOWN)).alias("first_dir"),
-            F.lit(1).alias("n_fetches"),
-            F.col("delay_ms").alias("total_ms"),
-            F.col("delay_ms").alias("max_delay_ms"),
+        per_id = page_delays(batch).groupBy("url_id")
+        sums = per_id.agg(
+            F.count("*").alias("n_fetches"),
+            F.sum("delay_ms").alias("total_ms"),
+            F.max("delay_ms").alias("max_delay_ms"),
         )
-        return {DIR_DELAYS: _sum_delays(single_fetches)}
+        located = splittable_join(sums, lookup.covering(batch), "url_id", "left")
+        return {DIR_DELAYS: _sum_delays(located.fillna({"first_dir": UNKNOWN}))}
 
     return keep_current(refetches, changes_of, folder, interval)
 

@@ -1,19 +1,44 @@
-"""The item projection over a key/item feed."""
+"""The item projection over a key/item feed.
+
+The job stores the holdings and the pairs of weight 2 or more. Pairs of weight 1, by far the most,
+are never stored, and those of a large key are not even built.
+"""
+
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from crawlmill.plans.pair_table import pair_changes, stored_pairs
+from crawlmill.operators.projection import holdings, project
+from crawlmill.plans.pair_table import HOLDINGS, PAIRS, stored_pairs
+from crawlmill.sources.store import Store, Table
 from crawlmill.streaming.runner import keep_current
+from crawlmill.workspace import materialize
+
+MIN_WEIGHT = 2
+
+HOLDERS = replace(HOLDINGS, name="holders", key="item")
 
 
 def start_item_pairs(
     incidence: DataFrame, folder: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep the pair table current. A key's rows pair up across batches."""
-    return keep_current(incidence, pair_changes, folder, interval)
+    """Keep the pairs current. A key's rows pair up across batches."""
+    return keep_current(incidence, _pair_changes, folder, interval)
 
 
-def item_pairs(spark: SparkSession, folder: str, min_support: int = 2) -> DataFrame:
+def item_pairs(spark: SparkSession, folder: str, min_support: int = MIN_WEIGHT) -> DataFrame:
     """The pairs that have reached ``min_support`` so far."""
+    if min_support < MIN_WEIGHT:
+        raise ValueError(f"the stream keeps no pairs below weight {MIN_WEIGHT}")
     return stored_pairs(spark, folder, min_support)
+
+
+def _pair_changes(batch: DataFrame, store: Store) -> dict[Table, DataFrame]:
+    """Only pairs among the items of the batch's keys can grow, so only those are projected anew."""
+    added = materialize(holdings(batch))
+    touched = store.read_keys(HOLDINGS, added).union(added)
+    held = materialize(HOLDINGS.combine(store.read_keys(HOLDERS, touched).union(added)))
+    pairs = materialize(project(held, MIN_WEIGHT))
+    grown = pairs.join(store.read_keys(PAIRS, pairs), pairs.columns, "left_anti")
+    return {HOLDINGS: added, HOLDERS: added, PAIRS: grown}

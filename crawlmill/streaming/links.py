@@ -8,9 +8,10 @@ from crawlmill.functions.fetches import is_failed
 from crawlmill.operators.link_matrix import link_matrix, sum_links
 from crawlmill.operators.pages import links_to_others, pages
 from crawlmill.relational import splittable_join
+from crawlmill.sources.clustered import Lookup
 from crawlmill.sources.store import Store, Table
 from crawlmill.streaming.runner import keep_current
-from crawlmill.workspace import materialize, measured
+from crawlmill.workspace import materialize
 
 LINK_MATRIX = Table("link_matrix", "src_dir string, dst_dir string, n_links bigint", sum_links)
 
@@ -19,10 +20,13 @@ def start_dir_outbound_links(
     links: DataFrame, urlids: DataFrame, folder: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the directory link matrix current by adding the matrix of each batch to it."""
-    lookup = materialize(pages(urlids, "first_dir"))
-    return keep_current(
-        links, lambda batch, _: {LINK_MATRIX: link_matrix(batch, lookup)}, folder, interval
-    )
+    lookup = Lookup(pages(urlids, "first_dir"), "url_id")
+
+    def changes_of(batch: DataFrame, _: Store) -> dict[Table, DataFrame]:
+        ends = batch.select(F.explode(F.array("src_id", "dst_id")).alias("url_id"))
+        return {LINK_MATRIX: link_matrix(batch, lookup.covering(ends))}
+
+    return keep_current(links, changes_of, folder, interval)
 
 
 def dir_outbound_links(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,9 +34,9 @@ def dir_outbound_links(spark: SparkSession, folder: str) -> DataFrame:
     return Store(spark, folder).read(LINK_MATRIX)
 
 
-SEEN_LINKS = Table("links", "src_id bigint, dst_id bigint")
-FAILURES = Table("failures", "dst_id bigint, http_code string")
-ALERTS = Table("alerts", "src_id bigint, dst_id bigint, http_code string")
+SEEN_LINKS = Table("links", "src_id bigint, dst_id bigint", lambda rows: rows.distinct(), "dst_id")
+FAILURES = Table("failures", "dst_id bigint, http_code string", key="dst_id")
+ALERTS = Table("alerts", "src_id bigint, dst_id bigint, http_code string", key="src_id")
 
 
 def start_broken_links(
@@ -41,8 +45,8 @@ def start_broken_links(
     """Append one alert per link and failing status of its target, whichever arrives first.
 
     Any link may yet turn out broken, so a stream-stream join would hold the whole crawl's links in
-    its state, those to one target in one task. Here they wait in a Parquet table, which is read
-    only when a batch brings a failure that was not known before.
+    its state, those to one target in one task. Here they wait in a Parquet table clustered by
+    target, of which a batch reads the parts that its new failures touch.
     """
     failures = urlinfos.where(is_failed()).select(F.col("url_id").alias("dst_id"), "http_code")
     both = links_to_others(links).unionByName(failures, allowMissingColumns=True)
@@ -50,21 +54,17 @@ def start_broken_links(
 
 
 def _alert_changes(batch: DataFrame, store: Store) -> dict[Table, DataFrame]:
-    is_link = F.col("http_code").isNull()
-    new_links = batch.where(is_link).drop("http_code")
-    known_failures = store.read(FAILURES)
-    new_failures, found = measured(
-        materialize,
-        batch.where(~is_link).drop("src_id").distinct().subtract(known_failures),
-        n_failures=F.count("*"),
-    )
-    matches = splittable_join(new_links, known_failures.union(new_failures), "dst_id")
-    if found["n_failures"]:
-        matches = matches.union(splittable_join(store.read(SEEN_LINKS), new_failures, "dst_id"))
-    raised = store.read(ALERTS)
-    alerts = matches.select(*raised.columns).distinct()
-    new_alerts = alerts.join(raised, raised.columns, "left_anti")
-    return {SEEN_LINKS: new_links, FAILURES: new_failures, ALERTS: new_alerts}
+    """An alert is new if its failure is, or else if it is not among those of its source."""
+    rows, is_link = materialize(batch.distinct()), F.col("http_code").isNull()
+    links = rows.where(is_link).drop("http_code")
+    known_failures = materialize(store.read_keys(FAILURES, rows))
+    new_failures = materialize(rows.where(~is_link).drop("src_id").subtract(known_failures))
+
+    waiting = store.read_keys(SEEN_LINKS, new_failures).union(links)
+    first_alerts = splittable_join(waiting, new_failures, "dst_id").distinct()
+    matches = materialize(splittable_join(links, known_failures, "dst_id"))
+    later_alerts = matches.join(store.read_keys(ALERTS, matches), matches.columns, "left_anti")
+    return {SEEN_LINKS: links, FAILURES: new_failures, ALERTS: first_alerts.union(later_alerts)}
 
 
 def broken_links(spark: SparkSession, folder: str) -> DataFrame:

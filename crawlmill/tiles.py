@@ -1,14 +1,17 @@
 """A self-join by key whose work stays evenly spread however large one key is.
 
-The join takes *entries*: one row per ``group_key`` and ``item``, with a boolean ``active``. Two
-entries of a key form a pair unless both are passive.
+The join takes *entries*: one row per ``group_key`` and ``item``, each with a level from 0 to a top
+level. Two entries of a key form a pair if their levels add up to the top level or more. By default
+the level is a boolean ``active``, and two entries pair up unless both are passive.
 
-A large key's active and passive entries are hashed into separate blocks. Every two blocks, of which
-one is active, meet in their own *tile*, and tiles rather than keys are what is shuffled and joined.
-The number of tasks follows the number of pairs, which adaptive execution cannot tell from the size
-of the input.
+A large key's entries are hashed into blocks, level by level. Every two blocks whose levels are high
+enough meet in their own *tile*, and tiles rather than keys are what is shuffled and joined. The
+number of tasks follows the number of pairs, which adaptive execution cannot tell from the size of
+the input.
 """
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,15 +26,27 @@ BLOCK_SIZE = 256
 class Tiling:
     """The pairs of stored entries: counted at once, and built only on request."""
 
-    def __init__(self, entries: DataFrame, block_size: int = BLOCK_SIZE):
-        self._entries, self._block_size = entries, block_size
-        active, n_active, n_passive = F.col("active"), F.col("n_active"), F.col("n_passive")
-        is_large = n_active + n_passive > block_size
-        n_pairs = n_active * ((n_active - 1) / 2 + n_passive)
+    def __init__(
+        self, entries: DataFrame, block_size: int = BLOCK_SIZE, level: str = "active", top: int = 1
+    ):
+        self._entries = entries.withColumn("level", F.col(level).cast("int"))
+        self._top, levels = top, range(top + 1)
+        n = [F.col(f"n_{at}") for at in levels]
+        n_pairs = sum(n[at] * ((n[at] - 1) / 2) for at in levels if 2 * at >= top) + sum(
+            n[a].cast("double") * n[b] for a, b in combinations(levels, 2) if a + b >= top
+        )
+        # Blocks are numbered from the top level down, so those that a level meets come first.
+        n_blocks = [F.ceil(n[at] / block_size) for at in reversed(levels)]
+        bounds = F.array(*[sum(n_blocks[:down], F.lit(0)) for down in range(top + 2)])
+        is_large = sum(n) > block_size
         self.large_keys, totals = measured(
-            lambda sizes: materialize(sizes.where(is_large)),
-            entries.groupBy("group_key").agg(
-                F.count_if(active).alias("n_active"), F.count_if(~active).alias("n_passive")
+            lambda sizes: materialize(
+                sizes.where(is_large).select(
+                    "group_key", sum(n).alias("n_entries"), bounds.alias("block_bounds")
+                )
+            ),
+            self._entries.groupBy("group_key").agg(
+                *[F.count_if(F.col("level") == at).alias(f"n_{at}") for at in levels]
             ),
             all_keys=F.sum(n_pairs),
             large_keys=F.sum(F.when(is_large, n_pairs)),
@@ -52,22 +67,23 @@ class Tiling:
         return (
             tiles.alias("a")
             .join(tiles.alias("b").hint("merge"), tile)
-            .where("a.side + b.side = 0 AND a.item < b.item AND (a.active OR b.active)")
+            .where(f"a.side + b.side = 0 AND a.item < b.item AND a.level + b.level >= {self._top}")
         )
 
     def _copy_to_tiles(self) -> DataFrame:
         """One copy of an entry for each block it has to meet. A small key is a single block."""
-        active_blocks = F.coalesce(F.ceil(F.col("n_active") / self._block_size), F.lit(1))
-        passive_blocks = F.coalesce(F.ceil(F.col("n_passive") / self._block_size), F.lit(0))
-        set_apart = ~F.col("active") & (passive_blocks > 0)
-        block = F.when(set_apart, active_blocks + hash_bucket("item", passive_blocks)).otherwise(
-            hash_bucket("item", active_blocks)
-        )
-        n_meetings = F.when(set_apart, active_blocks).otherwise(active_blocks + passive_blocks)
+        level, bounds = F.col("level"), F.col("block_bounds")
+        first, stop = bounds[self._top - level], bounds[self._top - level + 1]
+        block = F.coalesce(first + hash_bucket("item", stop - first), F.lit(0))
+        n_meetings = F.coalesce(bounds[level + 1], F.lit(1))
         return (
             splittable_join(self._entries, self.large_keys, "group_key", "left")
             .where(n_meetings > 0)
-            .select("*", block.alias("block"), every_bucket(n_meetings).alias("other"))
+            .select(
+                *self._entries.columns,
+                block.alias("block"),
+                every_bucket(n_meetings).alias("other"),
+            )
             .withColumns(
                 {"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")}
             )

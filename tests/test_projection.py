@@ -8,16 +8,17 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from crawlmill.operators import projection, projection_updates
+from crawlmill.operators import item_graph, projection, projection_updates, similarity
 from crawlmill.operators.item_sets import frequent_item_sets
 from crawlmill.operators.projection_sizing import key_profile
+from crawlmill.operators.recommendations import item_top_neighbors, strongest_neighbors
 from crawlmill.operators.similarity import similar_sets
 from crawlmill.plans.pair_files import ITEM_PAIR_COUNT_SQL, ITEM_PAIRS_SQL
 from crawlmill.sources.tables import read_table
 from crawlmill.tiles import Tiling
 from crawlmill.workspace import checkpoint
 from tests import brute_force
-from tests.support import assert_matches_sql, assert_rows, frame, table
+from tests.support import assert_matches_sql, assert_rows, rows_of, table
 
 
 def log(spark, rows):
@@ -60,6 +61,57 @@ def test_a_key_with_five_billion_pairs_builds_only_those_that_matter(spark):
     assert_rows(pairs, [(1, 2, 2), *with_seven])
 
 
+@pytest.fixture
+def built_pairs(monkeypatch):
+    """The number of pairs of each tiling that is joined."""
+    counts, pairs = [], Tiling.pairs
+    monkeypatch.setattr(Tiling, "pairs", lambda self: counts.append(self.n_pairs) or pairs(self))
+    return counts
+
+
+def test_a_huge_key_with_repeats_builds_a_near_linear_number_of_pairs(spark, built_pairs):
+    once, twice, thrice = (spark.range(0, 40_000, step) for step in (1, 25, 10_000))
+    incidence = once.union(twice).union(thrice).selectExpr("'hot' AS group_key", "id AS item")
+    assert projection.item_pairs(incidence, 5).count() == built_pairs[-1] == 4 * 1596 + 6
+    sizes = item_graph.item_components(incidence).groupBy("component_size").count()
+    assert_rows(sizes, [(1600, 1600), (1, 38_400)])
+    neighbors = item_top_neighbors(incidence, limit=5).where("item = 7").drop("item", "rank_no")
+    assert_rows(neighbors, [(0, 3), (10_000, 3), (20_000, 3), (30_000, 3), (25, 2)])
+    assert max(built_pairs) < 6 * 40_000
+
+
+@pytest.mark.parametrize("min_support", [1, 2, 5, 9])
+def test_pairing_large_keys_with_their_leaders_alone_loses_nothing(spark, monkeypatch, min_support):
+    monkeypatch.setattr(projection, "MIN_TILES_TO_DEFER", 0)
+    rng = random.Random(min_support)
+    rows = mixed_keys(0)[150:] + [(rng.choice("aab"), rng.randrange(120)) for _ in range(260)]
+    pairs = projection.project(projection.holdings(log(spark, rows)), min_support, 4, n_leaders=4)
+    found, exact = rows_of(pairs), brute_force.item_pairs(rows, min_support)
+    assert set(found) <= set(exact)
+
+    items = sorted({item for _, item in rows})
+    families = [brute_force.components(items, [p[:2] for p in own]) for own in (found, exact)]
+    assert sorted(families[0]) == sorted(families[1])
+    partners = brute_force.successors(
+        (item, (-weight, other)) for a, b, weight in exact for item, other in ((a, b), (b, a))
+    )
+    best = [
+        (item, rank_no, other, -weight)
+        for item in partners
+        for rank_no, (weight, other) in enumerate(sorted(partners[item])[:3], 1)
+    ]
+    assert_rows(strongest_neighbors(projection.both_directions(pairs), 3), best)
+
+
+def test_signatures_spare_keys_of_popular_items_most_candidates(spark, built_pairs, monkeypatch):
+    rng = random.Random(4)
+    incidence = log(spark, [(str(n // 6), rng.randrange(40)) for n in range(6 * 3000)])
+    with_signatures = rows_of(similarity.similar_keys(incidence))
+    monkeypatch.setattr(similarity, "MAX_SIGNED_SIZE", 0)
+    assert_rows(similarity.similar_keys(incidence), with_signatures)
+    assert with_signatures and 20 * built_pairs[0] < built_pairs[1]
+
+
 def test_pairs_of_one_key_are_spread_over_all_tasks(spark):
     entries = spark.range(1500).selectExpr("'hot' AS group_key", "id AS item", "true AS active")
     per_task = Tiling(checkpoint(entries), 64).pairs().groupBy(F.spark_partition_id()).count()
@@ -72,8 +124,7 @@ def test_added_weights_are_the_difference_of_two_projections(spark):
     old, new = mixed_keys(1), mixed_keys(2)[::7]
     held, added = (projection.holdings(log(spark, rows)) for rows in (old, new))
     growth = brute_force.pair_weights(old + new) - brute_force.pair_weights(old)
-    none_deferred = frame(spark, "item bigint, group_key string", [])
-    found, _ = projection_updates.added_weights(held, added, none_deferred, block_size=4)
+    found = projection_updates.added_weights(held, added, block_size=4)
     assert_rows(found, [(*pair, weight) for pair, weight in growth.items()])
 
 
@@ -83,9 +134,10 @@ def test_added_weights_are_the_difference_of_two_projections(spark):
 def test_prefix_filter_misses_no_similar_pair(spark, min_jaccard, min_shared):
     rng = random.Random(3)
     sets = {n: set(rng.sample(range(14), rng.randint(1, 13))) for n in range(80)}
-    members = log(spark, [(f"{n:02d}", element) for n in sets for element in sets[n]])
+    sets |= {80 + n: set(rng.sample(range(n // 2 + 12), n // 2 + 8)) for n in range(80)}
+    members = log(spark, [(f"{n:03d}", element) for n in sets for element in sets[n]])
     overlaps = (
-        (f"{a:02d}", f"{b:02d}", len(sets[a] & sets[b]), len(sets[a] | sets[b]))
+        (f"{a:03d}", f"{b:03d}", len(sets[a] & sets[b]), len(sets[a] | sets[b]))
         for a, b in combinations(sets, 2)
     )
     expected = [

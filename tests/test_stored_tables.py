@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from crawlmill.operators.projection_updates import added_weights
 from crawlmill.plans import history, pages, pair_table
-from crawlmill.sources import files
+from crawlmill.sources import clustered, files
 from crawlmill.sources.store import Store, Table
 from crawlmill.sources.tables import read_tables
 from tests import brute_force
-from tests.support import assert_matches_sql, assert_rows, frame, table
+from tests.support import assert_matches_sql, assert_rows, frame, rows_scanned, table
 
 TOTALS = Table(
     "totals", "key string, n bigint", lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n"))
@@ -82,27 +82,35 @@ def test_pair_table_takes_a_delivery_wholly_and_once(spark, tmp_path, monkeypatc
     assert_rows(pair_table.stored_pairs(spark, tmp_path), brute_force.item_pairs(first + second, 1))
 
 
-def test_pair_table_stays_exact_while_huge_keys_defer_rows(spark, tmp_path, monkeypatch):
+def test_pair_table_stays_exact_over_tiled_keys_and_folded_deliveries(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(pair_table, "added_weights", partial(added_weights, block_size=4))
     rng = random.Random(8)
     keys = ["a"] * 200 + ["b"] * 120 + [f"small{n // 5}" for n in range(300)]
     rows = [(key, rng.randrange(150)) for key in rng.sample(keys, len(keys))]
     for start, end in pairwise([0, 60, 300, 618, 620]):
         delivery = table(spark, "incidence", "group_key item", rows[start:end])
-        raised = pair_table.merge_and_compare(delivery, tmp_path, str(start))
+        raised = pair_table.merge_and_compare(delivery, tmp_path, str(start), fan_in=3)
         old, new = brute_force.pair_weights(rows[:start]), brute_force.pair_weights(rows[:end])
-        expected = [(*pair, old[pair], new[pair]) for pair in new - old if new[pair] >= 2]
-        assert_rows(raised.where("new_weight >= 2"), expected)
-    assert Store(spark, tmp_path).read(pair_table.PAIRS).count() < len(new)
+        assert_rows(raised, [(*pair, old[pair], new[pair]) for pair in new - old])
     for min_support in (1, 2):
         stored = pair_table.stored_pairs(spark, tmp_path, min_support)
         assert_rows(stored, brute_force.item_pairs(rows, min_support))
 
 
-def test_a_huge_key_that_arrives_in_parts_takes_a_row_per_item(spark, tmp_path):
-    hot = spark.range(100_000).selectExpr("'hot' AS group_key", "id AS item")
-    small = table(spark, "incidence", "group_key item", [("a", 1), ("a", 99_999), ("a", -1)])
-    pair_table.merge_incidence(small.union(hot.where("item < 50000")), tmp_path, "first")
-    pair_table.merge_incidence(hot.where("item >= 50000"), tmp_path, "second")
-    assert Store(spark, tmp_path).read(pair_table.PAIRS).count() == 3
-    assert_rows(pair_table.stored_pairs(spark, tmp_path, min_support=2), [(1, 99_999, 2)])
+@pytest.mark.parametrize("n_items", [2890, 2900])
+def test_every_pair_of_a_huge_key_is_a_row_with_its_true_weight(spark, tmp_path, n_items):
+    hot = spark.range(n_items).selectExpr("'hot' AS group_key", "id AS item")
+    small = table(spark, "incidence", "group_key item", [("a", 1), ("a", 2)])
+    raised = pair_table.merge_and_compare(hot.union(small), tmp_path, "first")
+    expected = [(1, n_items * (n_items - 1) // 2 - 1), (2, 1)]
+    assert_rows(raised.groupBy("new_weight").count(), expected)
+    assert_rows(spark.read.parquet(f"{tmp_path}/data/*/pairs").groupBy("weight").count(), expected)
+
+
+def test_a_lookup_is_cut_to_the_batch_however_many_keys_that_has(spark, monkeypatch):
+    monkeypatch.setattr(clustered, "MAX_BROADCAST_SLOTS", 1000)
+    lookup = clustered.Lookup(spark.range(150_000).selectExpr("id", "-id AS value"), "id")
+    for n_keys in (0, 3, 200, 201, 1001):
+        batch = spark.range(n_keys).selectExpr("int(7 * id) AS id")
+        assert_rows(lookup.covering(batch), [(7 * n, -7 * n) for n in range(n_keys)])
+    assert rows_scanned(lookup.covering(spark.range(3))) < 15_000

@@ -8,14 +8,23 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from crawlmill.plans.links import DIR_OUTBOUND_LINKS_SQL
+from crawlmill.plans.pair_table import PAIRS
 from crawlmill.plans.sql_terms import SITE_PAGES
 from crawlmill.sources import files
+from crawlmill.sources.store import Store
 from crawlmill.sources.tables import SCHEMAS, read_table
 from crawlmill.streaming import error_bursts, fetches, item_pairs, links
 from crawlmill.streaming.runner import STATE_SETTINGS, read_feed
 from tests import brute_force
 from tests.odd_crawl import odd_crawl
-from tests.support import assert_matches_sql, assert_rows, sql_rows, table, write_parquet
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    rows_scanned,
+    sql_rows,
+    table,
+    write_parquet,
+)
 
 CRAWL = odd_crawl()
 
@@ -47,6 +56,19 @@ def refetch(url_id, mark, code="503"):
     return (0, url_id, 0, mark, code, 0, 1, 1, 0, datetime(2000, 1, 1))
 
 
+def count_keyed_reads(monkeypatch):
+    """A list that gets the number of rows scanned by each `Store.read_keys` from now on."""
+    counts, read_keys = [], Store.read_keys
+
+    def counted(*args):
+        rows = read_keys(*args)
+        counts.append(rows_scanned(rows))
+        return rows
+
+    monkeypatch.setattr(Store, "read_keys", counted)
+    return counts
+
+
 def test_each_fetch_record_lands_once(spark, tmp_path):
     folder = run_with_a_stop(spark, tmp_path, fetches.start_fetch_dedup, ["refetches"])
     assert_rows(fetches.distinct_fetches(spark, folder), {row[1:-1] for row in CRAWL["refetches"]})
@@ -98,6 +120,40 @@ def test_rows_of_a_key_pair_up_across_batches(spark, tmp_path):
     assert_rows(item_pairs.item_pairs(spark, folder), brute_force.item_pairs(CRAWL["incidence"], 2))
 
 
+def test_a_small_batch_reads_little_of_a_long_history(spark, tmp_path, monkeypatch):
+    def link(src_id, dst_id):
+        return ("a", 1, src_id, dst_id, None)
+
+    feeds = [Feed(spark, tmp_path, name) for name in ("links", "urlinfos")]
+    for number in range(12):
+        feeds[0].deliver([link(-n - 1, n // 2) for n in range(number, 240_000, 12)])
+        feeds[1].deliver([refetch(number, 0)[:-1]])
+    links.start_broken_links(*[feed.stream for feed in feeds], tmp_path / "out").awaitTermination()
+
+    n_scanned = count_keyed_reads(monkeypatch)
+    feeds[0].deliver([link(-1, 0), link(77, 0)])
+    feeds[1].deliver([refetch(50_000, 0)[:-1]])
+    links.start_broken_links(*[feed.stream for feed in feeds], tmp_path / "out").awaitTermination()
+    expected = [(-n - 1, n // 2, "503") for n in (*range(24), 100_000, 100_001)]
+    assert_rows(links.broken_links(spark, tmp_path / "out"), [*expected, (77, 0, "503")])
+    assert 0 < sum(n_scanned) < 240_000 / 20
+
+
+def test_the_pair_stream_stores_no_light_pair_and_reads_only_touched_keys(
+    spark, tmp_path, monkeypatch
+):
+    feed, folder = Feed(spark, tmp_path, "incidence"), tmp_path / "out"
+    feed.deliver([("a", 1), ("a", 99_999), ("b", -1), *(("hot", n) for n in range(50_000))])
+    feed.deliver([("b", -2), *(("hot", n) for n in range(50_000, 100_000))])
+    item_pairs.start_item_pairs(feed.stream, folder).awaitTermination()
+
+    n_scanned = count_keyed_reads(monkeypatch)
+    feed.deliver([("c", -1), ("c", -2)])
+    item_pairs.start_item_pairs(feed.stream, folder).awaitTermination()
+    assert_rows(Store(spark, folder).read_parts(PAIRS), [(1, 99_999, 2), (-2, -1, 2)])
+    assert 0 < sum(n_scanned) < 100_000 / 10
+
+
 def test_a_late_error_bridges_two_bursts(spark, tmp_path):
     pages = [(1, "A.test", "/"), (2, "a.test", "/x"), (3, None, "/y")]
     urlids = table(spark, "urlids", "url_id host path", pages)
