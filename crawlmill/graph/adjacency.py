@@ -32,6 +32,8 @@ class Adjacency:
         if self._broadcasts:
             self._edges = edges.repartition(self._n_partitions, "dst")
         else:
+            # A task hashes its share of the state, which cannot spill.
+            self._n_partitions = max(self._n_partitions, -(-n_nodes // MAX_BROADCAST_NODES))
             shard_size = max(n_edges / self._n_partitions, edges_per_task) / 2
             shards = edges.groupBy("src").agg(F.ceil(F.count("*") / shard_size).alias("shards"))
             self._hubs = checkpoint(shards.where(F.col("shards") > 1))

@@ -1,5 +1,7 @@
 """Triangles and cores of an undirected graph, stored with every edge in both directions."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,6 +9,8 @@ from crawlmill.graph.adjacency import Adjacency, out_degrees, with_end_values
 from crawlmill.relational import splittable_join
 from crawlmill.workspace import checkpoint, materialize, measured, partitions_for
 
+WAVES_PER_PHASE = 8
+
 
 def triangle_counts(edges: DataFrame) -> DataFrame:
     """``(node, degree, n_triangles)`` for every node with an edge.
@@ -41,30 +45,49 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
 def core_numbers(edges: DataFrame) -> DataFrame:
     """``(node, degree, core_number)`` for every node with an edge.
 
-    Starting from its degree, each node repeatedly takes the h-index of its neighbours' values,
-    which falls to exactly the core number (Montresor, De Pellegrini and Miorandi 2013). The index
-    is read from a histogram of those values, so even a hub's window holds few rows.
+    Starting from its degree, each node repeatedly takes the h-index of its neighbours' bounds,
+    which falls to exactly the core number (Montresor, De Pellegrini and Miorandi 2013). A wave
+    recomputes only the nodes that a neighbour has just fallen below. No later change can leave the
+    range of the current ones, so between phases the nodes outside it are set aside.
     """
-    from_the_top = Window.partitionBy("dst").orderBy(F.desc("bound"))
-    supported = F.least("bound", F.sum("count").over(from_the_top)).alias("bound")
-    degrees, size = measured(
-        checkpoint, out_degrees(edges), n_nodes=F.count("*"), total=F.sum("degree")
+    degrees, size = measured(materialize, out_degrees(edges), n_nodes=F.count("*"))
+    state = degrees.selectExpr("node", "degree AS bound", f"bigint({size['n_nodes']}) AS before")
+    bound, before, settled = F.col("bound"), F.col("before"), []
+    fell = bound < before
+    extent = {"low": F.min(F.when(fell, bound)), "high": F.max(F.when(fell, before))}
+    while True:
+        with Adjacency(edges, size["n_nodes"]) as graph:
+            for _ in range(WAVES_PER_PHASE):
+                state, changes = measured(materialize, _lower_bounds(graph, state), **extent)
+                if changes["low"] is None:
+                    bounds = reduce(DataFrame.union, settled, state)
+                    return degrees.join(bounds.selectExpr("node", "int(bound) core_number"), "node")
+        is_open = bound.between(changes["low"] + 1, changes["high"])
+        senders = state.where(fell | is_open).selectExpr("node AS src")
+        edges = materialize(splittable_join(edges, senders, "src", "left_semi"))
+        ends = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+        settled.append(state.join(ends, "node", "left_anti"))
+        state, size = measured(materialize, state.join(ends, "node"), n_nodes=F.count("*"))
+
+
+def _lower_bounds(graph: Adjacency, state: DataFrame) -> DataFrame:
+    """One wave. The index is read from a histogram, so even a hub's window holds few rows."""
+    stirred = (
+        graph.send(state.where("bound < before"))
+        .groupBy(F.col("dst").alias("node"))
+        .agg(F.min("bound").alias("low"), F.max("before").alias("high"))
+    )
+    woken = state.join(stirred, "node").where("low < bound AND bound <= high")
+    asking = graph.send(woken.selectExpr("node", "bound AS own"))
+    from_the_top = Window.partitionBy("node").orderBy(F.desc("value"))
+    lowered = (
+        splittable_join(asking, state.selectExpr("node AS dst", "bound"), "dst")
+        .groupBy(F.col("src").alias("node"), F.least("own", "bound").alias("value"))
+        .count()
+        .select("node", F.least("value", F.sum("count").over(from_the_top)).alias("index"))
+        .groupBy("node")
+        .agg(F.max("index").alias("index"))
+    )
+    return state.join(lowered, "node", "left").selectExpr(
+        "node", "coalesce(index, bound) AS bound", "bound AS before"
     )
-    bounds, total = degrees.toDF("node", "bound"), size["total"]
-    with Adjacency(edges, size["n_nodes"]) as graph:
-        while total:
-            lowered = (
-                graph.send(bounds)
-                .groupBy("dst", "bound")
-                .count()
-                .select("dst", supported)
-                .groupBy("dst")
-                .max("bound")
-                .toDF("node", "bound")
-            )
-            bounds, step = measured(checkpoint, lowered, total=F.sum("bound"))
-            if step["total"] == total:
-                break
-            total = step["total"]
-    cores = bounds.select("node", F.col("bound").cast("int").alias("core_number"))
-    return degrees.join(cores, "node")

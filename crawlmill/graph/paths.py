@@ -1,20 +1,24 @@
 """Following edges to any depth, in far fewer steps than the longest path has edges."""
 
-from functools import reduce
-from itertools import count
+from collections.abc import Iterator
+from functools import partial, reduce
+from itertools import count, islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crawlmill.graph.adjacency import Adjacency, in_and_out_degrees
-from crawlmill.relational import splittable_join
+from crawlmill.graph.adjacency import Adjacency
+from crawlmill.relational import splittable_join, top_per_group
 from crawlmill.workspace import checkpoint, materialize, measured, partitions_for
 
 # After this many steps the finished part of the graph is set aside.
 STEPS_PER_PHASE = 8
 
-# A node lies on a chain if at most this many two-edge paths lead through it.
-MAX_CHAIN_PATHS = 64
+# Shortcuts through a node continue along so many of its edges, and a node keeps so many per level.
+MAX_ONWARD_EDGES, MAX_SHORTCUTS = 32, 4
+
+# Each further phase that a search needs brings this many levels of shortcuts, and a step for each.
+LEVELS_PER_PHASE = 7
 
 
 def hop_counts(sources: DataFrame, edges: DataFrame) -> DataFrame:
@@ -37,24 +41,28 @@ def lowest_values(seeds: DataFrame, edges: DataFrame, edge_length: int = 0) -> D
     edges = edges.select("src", "dst", F.lit(edge_length).cast("bigint").alias("length"))
     state = seeds.select("node", F.col("value").cast("bigint"), F.lit(True).alias("improved"))
     lowest_in_flight = F.min(F.when(F.col("improved"), F.col("value")))
-    finished = []
+    finished, shortcuts = [], ()
     for phase in count():
         n_nodes = state.select("node").union(edges.select("dst")).distinct().count()
         with Adjacency(edges, n_nodes) as graph:
-            for _ in range(STEPS_PER_PHASE):
+            for _ in range(STEPS_PER_PHASE + (LEVELS_PER_PHASE if shortcuts else 0)):
                 state, step = measured(checkpoint, _relax(graph, state), floor=lowest_in_flight)
                 if step["floor"] is None:
                     return reduce(DataFrame.union, [*finished, state]).select("node", "value")
         is_final = F.col("value") <= step["floor"]
         has_sent = is_final & ~F.col("improved")
-        for end, condition in (("dst", is_final), ("src", has_sent)):
-            closed = state.where(condition).select(F.col("node").alias(end))
-            edges = splittable_join(edges, closed, end, "left_anti")
-        edges = materialize(edges.select("src", "dst", "length"))
+        still_useful = partial(_without_ends, src=state.where(has_sent), dst=state.where(is_final))
+        if phase == 1:
+            shortcuts = _shortcut_levels(still_useful(edges))
+        edges = still_useful(reduce(DataFrame.union, islice(shortcuts, LEVELS_PER_PHASE), edges))
         finished.append(state.where(has_sent))
         state = state.where(~has_sent)
-        if phase == 1:
-            edges = _with_shortcuts(edges)
+
+
+def _without_ends(edges: DataFrame, **closed: DataFrame) -> DataFrame:
+    for end, nodes in closed.items():
+        edges = splittable_join(edges, nodes.select(F.col("node").alias(end)), end, "left_anti")
+    return materialize(edges.select("src", "dst", "length"))
 
 
 def _relax(graph: Adjacency, state: DataFrame) -> DataFrame:
@@ -70,31 +78,29 @@ def _relax(graph: Adjacency, state: DataFrame) -> DataFrame:
     )
 
 
-def _with_shortcuts(edges: DataFrame) -> DataFrame:
-    """Add edges that span 2, 4, 8, ... others along chains.
+def _shortcut_levels(edges: DataFrame) -> Iterator[DataFrame]:
+    """Tables of edges that span 2, 4, 8, ... others, with a few per node in each.
 
     A shortcut is as long as the path it stands for and the original edges stay, so shortcuts
-    change how fast a value arrives but never what arrives.
+    change how fast a value arrives but never what arrives. A node keeps those to which the fewest
+    paths lead, which along a list are the ones that reach farthest.
     """
-    levels = [edges]
-    for _ in range(edges.count().bit_length()):
-        newest = levels[-1]
-        n_paths = F.col("n_in").cast("double") * F.col("n_out")
-        on_chain = in_and_out_degrees(newest).where(n_paths <= MAX_CHAIN_PATHS)
-        arriving = splittable_join(newest.toDF("src", "node", "a"), on_chain, "node", "left_semi")
-        leaving = splittable_join(newest.toDF("node", "dst", "b"), on_chain, "node", "left_semi")
+    newest = edges
+    while True:
+        onward = top_per_group(newest, "src", [F.xxhash64("src", "dst")], MAX_ONWARD_EDGES)
+        leaving = onward.selectExpr("src AS node", "dst", "length AS b")
         spans = (
-            arriving.join(leaving, "node")
+            splittable_join(newest.toDF("src", "node", "a"), leaving, "node")
             .where(F.col("src") != F.col("dst"))
             .groupBy("src", "dst")
-            .agg(F.min(F.col("a") + F.col("b")).alias("length"))
+            .agg(F.min(F.col("a") + F.col("b")).alias("length"), F.count("*").alias("n_paths"))
             .join(newest, ["src", "dst"], "left_anti")
         )
-        spans, found = measured(materialize, spans, n_spans=F.count("*"))
-        if not found["n_spans"]:
-            break
-        levels.append(spans)
-    return reduce(DataFrame.union, levels)
+        kept = top_per_group(spans, "src", ["n_paths", F.xxhash64("src", "dst")], MAX_SHORTCUTS)
+        newest, found = measured(materialize, kept.select(*edges.columns), n=F.count("*"))
+        if not found["n"]:
+            return
+        yield newest
 
 
 def follow_pointers(pointers: DataFrame) -> DataFrame:

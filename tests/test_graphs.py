@@ -11,6 +11,7 @@ from crawlmill.graph import paths
 from crawlmill.graph.adjacency import MAX_BROADCAST_NODES, Adjacency
 from crawlmill.graph.communities import louvain
 from crawlmill.graph.components import bow_tie, connected_components
+from crawlmill.graph.density import core_numbers
 from crawlmill.plans import items, links
 from crawlmill.plans.pair_files import ITEM_PAIRS_SQL
 from crawlmill.plans.sql_terms import EDGES
@@ -83,16 +84,26 @@ def test_communities_recover_a_ring_of_cliques(spark):
     assert_rows(found, [(node, node - node % 8, 8) for node in range(40)])
 
 
-def test_a_long_paginated_list_takes_few_steps(spark, monkeypatch):
-    order = random.Random(1).sample(range(5000), 600)
-    chain = list(pairwise(order))
+@pytest.mark.parametrize("n_pages, reach", [(600, 1), (600, 5), (4800, 3)])
+def test_a_long_paginated_list_takes_few_steps(spark, monkeypatch, n_pages, reach):
+    order = random.Random(1).sample(range(5000), n_pages)
+    chain = [pair for ahead in range(1, reach + 1) for pair in zip(order, order[ahead:])]
     steps, send = [], Adjacency.send
     monkeypatch.setattr(Adjacency, "send", lambda *args: steps.append(1) or send(*args))
     hops = paths.hop_counts(*graph(spark, order[:1], chain + brute_force.reverse(chain)))
-    assert_rows(hops, [(node, position) for position, node in enumerate(order)])
+    assert_rows(hops, [(node, -(-position // reach)) for position, node in enumerate(order)])
     assert len(steps) < 40
 
 
+def test_core_waves_touch_only_the_surroundings_of_a_change(spark, monkeypatch):
+    pairs = [*combinations(range(60), 2), *pairwise(range(59, 75))]
+    n_sent, send = [], Adjacency.send
+    monkeypatch.setattr(Adjacency, "send", lambda *a: n_sent.append(send(*a).count()) or send(*a))
+    _, edges = graph(spark, [], pairs + brute_force.reverse(pairs))
+    assert_rows(core_numbers(edges), brute_force.core_numbers(pairs))
+    assert max(n_sent[2:]) < 100
+
+
 def test_pointers_arrive_after_any_number_of_hops_unless_they_loop(spark):
     looping = [(-1, -1), *cycle([-2, -3, -4]), (-5, -2)]
     _, pointers = graph(spark, [], [*pairwise(range(70)), *looping])
@@ -139,6 +150,17 @@ def test_losing_every_cached_block_midway_changes_nothing(spark, odd, monkeypatc
     assert_rows(links.click_depth(spark, odd), expected)
 
 
-def test_page_rank_is_the_same_without_broadcasts(spark, odd):
+@pytest.mark.parametrize(
+    "check",
+    [
+        test_page_rank,
+        test_click_depth,
+        test_link_components,
+        test_link_strong_components,
+        test_item_components,
+        test_item_core_numbers,
+    ],
+)
+def test_results_are_the_same_without_broadcasts(spark, odd, check):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert_rows(links.page_rank(spark, odd), brute_force.page_rank(*site(odd)))
+        check(spark, odd)
