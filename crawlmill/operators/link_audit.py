@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlmill.functions.fetches import OK_STATUS, is_failed
-from crawlmill.functions.urls import CANONICAL
+from crawlmill.functions.urls import CANONICAL, NO_ID
 from crawlmill.operators.link_matrix import with_dir
 from crawlmill.operators.pages import last_fetches, links_to_others, page_edges, page_ids, pages
 from crawlmill.operators.projection import shared_key_counts
@@ -34,20 +34,25 @@ def broken_link_targets(urlinfos: DataFrame, links: DataFrame) -> DataFrame:
 def canonical_audit(urlinfos: DataFrame, links: DataFrame) -> DataFrame:
     """Pages whose canonical link is of no use to a search engine, with the first issue found.
 
-    A page may name ``several`` targets, of which the lowest is shown. Its one target, if another
-    page, may be ``chained`` to a third, ``unfetched``, or ``not_ok`` by its status.
+    A page may name ``several`` targets, of which the lowest is shown. Its one target may be
+    ``external`` or, if another page, ``chained`` to a third, ``unfetched``, or ``not_ok`` by its
+    status. Outside targets are told apart by their ``canonical_url``.
     """
+    outside_url = F.when(F.col("dst_id") == NO_ID, F.col("external_url"))
+    target = F.struct(F.col("dst_id").alias("canonical_id"), outside_url.alias("canonical_url"))
     declared = (
         links.where(F.col("link_type") == CANONICAL)
         .groupBy(F.col("src_id").alias("url_id"))
-        .agg(F.min("dst_id").alias("canonical_id"), F.max("dst_id").alias("highest_id"))
+        .agg(F.min(target).alias("lowest"), (F.min(target) != F.max(target)).alias("several"))
+        .select("url_id", "lowest.*", "several")
     )
-    names_several = F.col("canonical_id") != F.col("highest_id")
+    names_several = F.col("several")
     names_itself = F.col("canonical_id") == F.col("url_id")
     onward = declared.select("url_id", (names_several | ~names_itself).alias("is_chained"))
     targets = last_fetches(urlinfos, "http_code").join(onward, "url_id", "full")
     issue = (
         F.when(names_several, "several")
+        .when(F.col("canonical_id") == NO_ID, "external")
         .when(names_itself, None)
         .when(F.col("is_chained"), "chained")
         .when(F.col("http_code").isNull(), "unfetched")
@@ -56,7 +61,7 @@ def canonical_audit(urlinfos: DataFrame, links: DataFrame) -> DataFrame:
     targets = targets.withColumnRenamed("url_id", "canonical_id")
     return (
         splittable_join(declared, targets, "canonical_id", "left")
-        .select("url_id", "canonical_id", "http_code", issue.alias("issue"))
+        .select("url_id", "canonical_id", "canonical_url", "http_code", issue.alias("issue"))
         .where(F.col("issue").isNotNull())
     )
 

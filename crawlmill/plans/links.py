@@ -103,16 +103,22 @@ FROM links JOIN fetches ON url_id = dst_id WHERE failed AND src_id <> dst_id GRO
 
 
 def canonical_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """List pages whose canonical link is ambiguous, chained or points to no working page."""
+    """List pages whose canonical link is ambiguous, external, chained or names no working page."""
     return link_audit.canonical_audit(*read_tables(spark, tables_dir, "urlinfos", "links"))
 
 
 CANONICAL_AUDIT_SQL = f"""
 WITH {FETCHES},
-canonicals AS (SELECT DISTINCT src_id, dst_id FROM links WHERE link_type = 'canonical'),
-declared AS (SELECT src_id, min(dst_id) AS canonical_id, count(*) AS n FROM canonicals GROUP BY 1)
-SELECT src_id AS url_id, canonical_id, http_code,
-       CASE WHEN n > 1 THEN 'several' WHEN canonical_id = src_id THEN NULL
+canonicals AS (
+    SELECT DISTINCT src_id, dst_id, CASE WHEN dst_id = -1 THEN external_url END AS canonical_url
+    FROM links WHERE link_type = 'canonical'),
+declared AS (
+    SELECT src_id, dst_id AS canonical_id, canonical_url, count(*) OVER (PARTITION BY src_id) AS n
+    FROM canonicals
+    QUALIFY row_number() OVER (PARTITION BY src_id ORDER BY dst_id, canonical_url NULLS FIRST) = 1)
+SELECT src_id AS url_id, canonical_id, canonical_url, http_code,
+       CASE WHEN n > 1 THEN 'several' WHEN canonical_id = -1 THEN 'external'
+            WHEN canonical_id = src_id THEN NULL
             WHEN canonical_id IN (SELECT src_id FROM canonicals WHERE dst_id <> src_id)
                 THEN 'chained'
             WHEN http_code IS NULL THEN 'unfetched' WHEN http_code <> '200' THEN 'not_ok'
@@ -199,9 +205,19 @@ def redirected_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 REDIRECTED_LINKS_SQL = f"""
-SELECT dst_id, final_id, n_hops, final_code, is_loop, count(*) AS n_links,
-       count(DISTINCT src_id) AS n_sources
-FROM links JOIN ({REDIRECT_CHAINS_SQL}) ON url_id = dst_id WHERE link_type = 'a' GROUP BY ALL
+WITH RECURSIVE {FETCHES},
+redirects AS (
+    SELECT src_id AS id, min(dst_id) AS next_id, min(external_url) FILTER (dst_id = -1) AS url
+    FROM links WHERE link_type = 'redirect' AND src_id <> -1 GROUP BY 1),
+arrivals AS (
+    SELECT id, next_id AS final_id, url AS final_url, 1 AS n_hops FROM redirects
+    WHERE next_id NOT IN (SELECT id FROM redirects)
+    UNION ALL
+    SELECT r.id, final_id, final_url, n_hops + 1 FROM redirects r JOIN arrivals a ON a.id = next_id)
+SELECT dst_id, final_id, n_hops, http_code AS final_code, final_id IS NULL AS is_loop, final_url,
+       count(*) AS n_links, count(DISTINCT src_id) AS n_sources
+FROM redirects LEFT JOIN arrivals USING (id) LEFT JOIN fetches f ON f.url_id = final_id
+JOIN links ON dst_id = id WHERE link_type = 'a' GROUP BY ALL
 """
 
 

@@ -24,7 +24,7 @@ def read_lines(spark: SparkSession, path: str, ordered: bool = False) -> DataFra
     columns = [F.col("value").alias("line")]
     if ordered:
         position = F.struct(
-            F.col("_metadata.file_path").alias("file"),
+            _sortable_path().alias("file"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("row"),
         )
@@ -32,6 +32,14 @@ def read_lines(spark: SparkSession, path: str, ordered: bool = False) -> DataFra
     return spark.read.text(str(path)).select(*columns)
 
 
+def _sortable_path() -> Column:
+    """A line's file, with a part number led by its length, so that part 100000 follows 99999."""
+    n_digits = F.length(F.regexp_extract("_metadata.file_name", "^part-([0-9]+)", 1))
+    name = F.col("_metadata.file_name")
+    sortable = F.when(n_digits > 0, F.concat(F.lit("part-"), F.char(ord("0") + n_digits), name))
+    return F.replace("_metadata.file_path", name, sortable.otherwise(name))
+
+
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """``(line_no, line)`` with the numbers that an editor would show, counted from 1.
 
