@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crawlmill.functions.numbers import WIDE_INTEGER, hash_bucket, truncated_ratio
+from crawlmill.functions.numbers import WIDE_INTEGER, truncated_ratio
 from crawlmill.operators.projection import both_directions, holdings, project
 from crawlmill.relational import running_totals, splittable_join
 from crawlmill.workspace import checkpoint, materialize
@@ -78,37 +78,43 @@ def support_sweep(incidence: DataFrame) -> DataFrame:
 
 
 def approx_item_pair_count(
-    incidence: DataFrame, supports: Sequence[int] = (1, 2, 5), standard_error: float = 0.02
+    incidence: DataFrame,
+    supports: Sequence[int] = (1, 2, 5),
+    standard_error: float = 0.02,
+    n_colours: int | None = None,
 ) -> DataFrame:
-    """Estimate how many pairs reach each support, at a fraction of the projection's cost.
+    """``(support, approx_pairs, n_colours)``: how many pairs reach each support, estimated cheaply.
 
     Items are hashed into c colours and only pairs of one colour are built (colourful sampling,
     Pagh and Tsourakakis 2012). Every row takes part and those pairs get their exact weight, so c
-    times their number is an unbiased estimate. Supports with too few pairs for the relative
-    ``standard_error`` are counted again with fewer colours, in the end exactly.
+    times their number is an unbiased estimate. Unless ``n_colours`` fixes c, supports with too few
+    pairs for the relative ``standard_error`` are counted again with fewer colours; one is exact.
     """
     held = materialize(holdings(incidence))
-    n_needed = standard_error**-2
-    total_weight = key_costs(held).agg(F.sum("n_row_pairs")).first()[0] or 0
-    # Aim well above the need, so that the first pass tends to settle the higher supports too.
-    n_colours = int(min(total_weight / (100 * n_needed), 2**20))
-    pending, estimates = sorted(supports), {}
+    n_needed = 0 if n_colours else standard_error**-2
+    if not n_colours:
+        total_weight = key_costs(held).agg(F.sum("n_row_pairs")).first()[0] or 0
+        # Aim well above the need, so that the first pass tends to settle the higher supports too.
+        n_colours = int(total_weight / (100 * n_needed))
+    pending, estimates, colours = sorted(set(supports)), {}, []
     while pending:
         n_colours = max(n_colours, 1)
         counts = _count_within_colours(held, pending, n_colours)
         for support, count in zip(pending, counts):
             if count >= n_needed or n_colours == 1:
                 estimates[support] = min([count * n_colours, *estimates.values()])
+                colours.append(n_colours)
         pending = [support for support in pending if support not in estimates]
         if pending:
             n_colours = int(n_colours * (counts[-len(pending)] + 1) / (2 * n_needed))
-    result = pa.table([list(estimates), list(estimates.values())], ["support", "approx_pairs"])
-    return incidence.sparkSession.createDataFrame(result, "support int, approx_pairs bigint")
+    result = {"support": [*estimates], "approx_pairs": [*estimates.values()], "n_colours": colours}
+    schema = "support int, approx_pairs bigint, n_colours bigint"
+    return incidence.sparkSession.createDataFrame(pa.table(result), schema)
 
 
 def _count_within_colours(held: DataFrame, supports: list[int], n_colours: int) -> Sequence[int]:
     # Hashed twice, or the items of one colour could all fall into one block of a large key.
-    colour = hash_bucket(F.xxhash64("item"), n_colours).alias("colour")
+    colour = F.pmod(F.xxhash64(F.xxhash64("item")), F.lit(n_colours)).alias("colour")
     coloured = held.withColumn("group_key", F.struct("group_key", colour))
     counts = [F.count_if(F.col("weight") >= support) for support in supports]
     return project(coloured, supports[0]).agg(*counts).first()

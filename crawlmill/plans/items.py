@@ -54,8 +54,11 @@ FROM supports
 
 
 def approx_item_pair_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimate the size of the projected graph at supports 1, 2 and 5."""
-    return projection_sizing.approx_item_pair_count(read_table(spark, tables_dir, "incidence"))
+    """Estimate the size of the projected graph at supports 1, 2 and 5; print how it was done."""
+    estimates = projection_sizing.approx_item_pair_count(read_table(spark, tables_dir, "incidence"))
+    for row in estimates.collect():
+        print(f"support {row.support}: counted one in {row.n_colours} of all pairs")
+    return estimates.drop("n_colours")
 
 
 def item_pair_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -82,4 +82,11 @@ def test_pair_counts(spark, tables_dir):
 
 def test_pair_counts_of_a_log_large_enough_to_be_sampled(spark):
     large = sample_tables("sf0.1")
-    assert_pair_counts(approx_item_pair_count(read_table(spark, large, "incidence")), large)
+    estimates = approx_item_pair_count(read_table(spark, large, "incidence"))
+    assert estimates.where("support = 1").first().n_colours > 1
+    assert_pair_counts(estimates.drop("n_colours"), large)
+
+
+def test_the_caller_may_fix_the_number_of_colours(spark, sample):
+    estimates = approx_item_pair_count(read_table(spark, sample, "incidence"), n_colours=3)
+    assert_pair_counts(estimates.where("n_colours = 3").drop("n_colours"), sample)
