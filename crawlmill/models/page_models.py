@@ -31,10 +31,17 @@ N_HASHED_FEATURES = 2**16
 # A feature needs about this many pages behind it before its weight is half believed.
 PRIOR_PAGES = 5
 
-MAX_ITERATIONS = 25
+# A regression has converged when a step lowers its loss by less than this share, and k-means when
+# no centre moves by more than this many standard deviations.
+LOSS_TOLERANCE, CENTRE_TOLERANCE = 1e-6, 1e-3
 
+# A fit that has not converged by then is an error, never a result.
+GIVE_UP_AFTER = 10_000
 
-def page_delay_model(urlids: DataFrame, urlinfos: DataFrame) -> DataFrame:
+
+def page_delay_model(
+    urlids: DataFrame, urlinfos: DataFrame, tolerance: float = LOSS_TOLERANCE
+) -> DataFrame:
     """Each page's log delay beside what a ridge regression expects from its URL, status and size.
 
     A page far above its prediction is slower than pages like it.
@@ -47,7 +54,8 @@ def page_delay_model(urlids: DataFrame, urlinfos: DataFrame) -> DataFrame:
     )
     examples, training, labels = _split(examples)
     if labels["varies"]:
-        model = LinearRegression(solver="l-bfgs", **_ridge(labels["n"])).fit(training)
+        model = LinearRegression(solver="l-bfgs", **_ridge(labels["n"], tolerance)).fit(training)
+        _require_convergence(model.summary.totalIterations)
         scored = model.transform(examples)
     else:
         scored = examples.withColumn("prediction", F.lit(labels["mean"] or 0.0))
@@ -60,7 +68,11 @@ def page_delay_model(urlids: DataFrame, urlinfos: DataFrame) -> DataFrame:
 
 
 def page_failure_risk(
-    urlids: DataFrame, urlinfos: DataFrame, refetches: DataFrame, model_dir: str | None = None
+    urlids: DataFrame,
+    urlinfos: DataFrame,
+    refetches: DataFrame,
+    model_dir: str | None = None,
+    tolerance: float = LOSS_TOLERANCE,
 ) -> DataFrame:
     """For each working page, a logistic regression's probability that its newest refetch fails.
 
@@ -78,10 +90,12 @@ def page_failure_risk(
     )
     examples, training, labels = _split(examples)
     if labels["varies"]:
+        model = LogisticRegression(**_ridge(labels["n"], tolerance)).fit(training)
+        _require_convergence(model.summary.totalIterations)
         # Score with the saved model. A fresh one would ship its training summary to the tasks,
         # and with it the session, which cannot be serialized once it has observed a query.
         path = model_dir or new_folder(examples.sparkSession, "model")
-        LogisticRegression(**_ridge(labels["n"])).fit(training).save(path)
+        model.save(path)
         scored = LogisticRegressionModel.load(path).transform(examples)
         risk = vector_to_array(F.col("probability"))[1]
     else:
@@ -91,7 +105,9 @@ def page_failure_risk(
     )
 
 
-def page_profile_clusters(urlinfos: DataFrame, links: DataFrame, n_clusters: int = 8) -> DataFrame:
+def page_profile_clusters(
+    urlinfos: DataFrame, links: DataFrame, n_clusters: int = 8, tolerance: float = CENTRE_TOLERANCE
+) -> DataFrame:
     """k-means page types over the standardized logarithms of size, delay and link counts."""
     measures = {
         "log_bytes": "byte_size",
@@ -104,6 +120,7 @@ def page_profile_clusters(urlinfos: DataFrame, links: DataFrame, n_clusters: int
         with_link_counts(last_fetches(urlinfos, "byte_size", "delay_ms"), links).select(
             "url_id", *[_log_size(source).alias(name) for name, source in measures.items()]
         ),
+        n_points=F.approx_count_distinct(F.xxhash64(*measures)),
         **{name: F.when(F.min(name) < F.max(name), F.stddev_pop(name)) for name in measures},
     )
     scaled = {f"scaled_{name}": F.col(name) / spread[name] for name in measures if spread[name]}
@@ -111,8 +128,16 @@ def page_profile_clusters(urlinfos: DataFrame, links: DataFrame, n_clusters: int
         return profiles.withColumn("cluster_id", F.lit(0))
     assembler = VectorAssembler(inputCols=list(scaled), outputCol="features")
     points = assembler.transform(profiles.withColumns(scaled))
-    learner = KMeans(k=n_clusters, maxIter=MAX_ITERATIONS, seed=1, predictionCol="cluster_id")
-    return learner.fit(points).transform(points).select(*profiles.columns, "cluster_id")
+    # Spark's k-means fails if it is asked for more clusters than there are different points.
+    k = max(min(n_clusters, spread["n_points"]), 2)
+    model = KMeans(k=k, tol=tolerance, maxIter=GIVE_UP_AFTER, seed=1).fit(points)
+    _require_convergence(model.summary.numIter)
+    return model.transform(points).selectExpr(*profiles.columns, "prediction AS cluster_id")
+
+
+def _require_convergence(n_iterations: int) -> None:
+    if n_iterations >= GIVE_UP_AFTER:
+        raise RuntimeError(f"the fit did not converge in {n_iterations} iterations")
 
 
 def _log_size(column: str) -> Column:
@@ -149,9 +174,10 @@ def _split(examples: DataFrame) -> tuple[DataFrame, DataFrame, dict]:
     return examples, examples.where(label.isNotNull()), labels
 
 
-def _ridge(n_examples: int) -> dict:
+def _ridge(n_examples: int, tolerance: float) -> dict:
     return {
         "regParam": PRIOR_PAGES / n_examples,
         "standardization": False,
-        "maxIter": MAX_ITERATIONS,
+        "tol": tolerance,
+        "maxIter": GIVE_UP_AFTER,
     }

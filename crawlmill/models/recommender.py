@@ -12,12 +12,12 @@ from crawlmill.operators.projection import both_directions, holdings, shared_key
 from crawlmill.operators.recommendations import best_new_items, neighbor_votes, strongest_neighbors
 from crawlmill.operators.similarity import with_item_counts
 from crawlmill.relational import running_totals, splittable_join
-from crawlmill.workspace import checkpoint, materialize
+from crawlmill.workspace import checkpoint, materialize, measured
 
 # The vote of the most popular item: enough to break ties and fill lists, not to outvote neighbours.
 POPULARITY_VOTE = 0.01
 
-RANKS_PER_ROW = 1024
+RANKS_PER_ROW, ITEMS_PER_BAND = 1024, 100_000
 
 
 def learned_key_recommendations(
@@ -40,23 +40,37 @@ def learned_key_recommendations(
 
 def _popularity_votes(held: DataFrame, limit: int) -> DataFrame:
     """Offer a key with n items the n + ``limit`` most popular ones, of which ``limit`` are new."""
-    band = hash_bucket("item", 64) - 64 * F.col("count")
-    counts = checkpoint(held.groupBy("item").count()).withColumn("one", F.lit(1))
-    chart = running_totals(counts, [], band, ["item"], rank="one").select("rank", "item")
+    needs = held.groupBy("group_key").agg((F.count("*") + limit).alias("last"))
+    needs, most = measured(checkpoint, needs, n=F.max("last"))
     # Ranks are listed in two steps, so that those of a huge key never sit in one row or task.
     first, last = F.col("first"), F.col("last")
     wanted = (
-        held.groupBy("group_key")
-        .agg((F.count("*") + limit).alias("last"))
-        .withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(RANKS_PER_ROW))))
+        needs.withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(RANKS_PER_ROW))))
         .repartition("group_key", "first")
         .withColumn("rank", F.explode(F.sequence(first, F.least(first + RANKS_PER_ROW - 1, last))))
     )
-    return splittable_join(wanted, chart, "rank").select(
+    return splittable_join(wanted, _chart(held, most["n"] or 0), "rank").select(
         "group_key", "item", (POPULARITY_VOTE / F.col("rank")).alias("score")
     )
 
 
+def _chart(held: DataFrame, n_ranks: int) -> DataFrame:
+    """``(rank, item)`` for at least the ``n_ranks`` most popular items, ties in an order by hash.
+
+    A histogram tells which counts reach the chart. Only their items are ranked, those of one count
+    in as many bands as they fill.
+    """
+    counts = materialize(held.groupBy("item").count())
+    histogram = materialize(counts.groupBy("count").agg(F.count("*").alias("n_items")))
+    by_count = -F.shiftright("count", 16)
+    reaching = running_totals(histogram, [], by_count, [F.desc("count")], n_through="n_items")
+    reaching = reaching.where(F.col("n_through") - F.col("n_items") < n_ranks)
+    contenders = checkpoint(splittable_join(counts, reaching, "count").withColumn("one", F.lit(1)))
+    band = hash_bucket("item", F.ceil(F.col("n_items") / ITEMS_PER_BAND))
+    ranked = running_totals(contenders, ["count"], band, ["item"], nth="one")
+    return ranked.selectExpr("n_through - n_items + nth AS rank", "item")
+
+
 def recommendation_hits(
     recommendations: DataFrame, incidence: DataFrame, later: DataFrame
 ) -> DataFrame:

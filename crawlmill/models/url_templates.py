@@ -1,85 +1,147 @@
-"""URL templates such as ``/blog/{n}/{n}/{name}.html``, learned from paths and tags."""
+"""URL templates such as ``/blog/{n}/{name}.html?page``, learned from paths and tags."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlmill.functions.fetches import is_failed, status_class
 from crawlmill.functions.numbers import truncated_mean
-from crawlmill.functions.tags import DESCRIPTION, H1, H2, TITLE
-from crawlmill.functions.urls import bare_path, file_extension, lower_case
+from crawlmill.functions.tags import DESCRIPTION, H1, H2, TITLE, words
+from crawlmill.functions.urls import bare_path, file_extension, lower_case, query_string
 from crawlmill.operators.pages import last_fetches, pages
 from crawlmill.relational import splittable_join
-from crawlmill.workspace import checkpoint
+from crawlmill.workspace import materialize
 
 TAG_FLAGS = {"has_title": TITLE, "has_h1": H1, "has_h2": H2, "has_description": DESCRIPTION}
 
-# Decimal or hexadecimal, with at least one digit so that "de" and "feed" remain words.
-NUMBER_PATTERN = r"\A[a-f]*[0-9][0-9a-f]*\z"
+# A word is frequent from this share of its slot on. A site has more sections than page types.
+MIN_SECTION_SHARE, MIN_WORD_SHARE = 0.002, 0.05
 
-# A word is fixed text if it fills this share of its slot.
-MIN_SLOT_SHARE = 0.8
+# A slot has few values if its frequent words fill this share of it.
+MIN_COVERAGE = 0.8
 
-# It is also fixed if the share of its pages with some tag is this far from that of the other words.
+# A word marks another kind of page if its share of pages with some tag is this far from the rest's.
 MIN_TAG_CONTRAST = 0.6
 
+# A slot holds hexadecimal numbers if this share of its values could be one.
+MIN_HEX_SHARE = 0.95
+
 
 def page_templates(urlids: DataFrame, page_tags: DataFrame, min_pages: int = 10) -> DataFrame:
     """``(url_id, path, template)`` and the `TAG_FLAGS` of every page.
 
-    A path's *shape* has ``{n}`` for each number and ``{name}`` for each other word; extensions
-    stay and the query is left out. A *slot* is one position in one shape, across all directories.
-    A word that ``min_pages`` pages have in a slot is put back as fixed text if it dominates the
-    slot, or if its pages carry other tags than the rest, which marks another kind of page.
+    Paths of one depth, extension and set of query parameters have one *shape*, and a *slot* is a
+    position in a shape; all first directories share one slot. A word that ``min_pages`` pages have
+    in a slot is fixed text if
+
+    * it is a frequent first directory, or all but fills its slot within one first directory,
+    * it is frequent in a slot with few values, unless its pages repeat it in their tags, as they do
+      with the topic that they are about, or
+    * its pages carry other tags than the rest.
+
+    Any other word becomes ``{hex}`` if the slot's values together look so, else ``{n}`` or
+    ``{name}``.
     """
     flags = page_tags.groupBy("url_id").agg(
         *[F.max((F.col("tag_type") == tag).cast("int")).alias(f) for f, tag in TAG_FLAGS.items()]
     )
-    tagged = checkpoint(
+    tagged = materialize(
         pages(urlids, "path").join(flags, "url_id", "left").fillna(0, list(TAG_FLAGS))
     )
-    path_words = F.split(lower_case(bare_path()), "/")
-    words = tagged.withColumn("shape", F.xxhash64(F.transform(path_words, _placeholder))).select(
-        "url_id", *TAG_FLAGS, "shape", F.posexplode(path_words).alias("position", "word")
+    parts = path_words = materialize(_path_words(tagged, page_tags))
+    slot, word = ["shape", "position"], F.col("word")
+    scopes = [("site", slot, _fixed_on_site), ("dir", [*slot, "dir"], _fixed_in_dir)]
+    for scope, key, rule in scopes:
+        per_word, per_slot = _tally(path_words, key)
+        hex_slots = per_slot.where("is_hex").select(*key, F.lit(True).alias(f"hex_in_{scope}"))
+        common = per_word.where((F.col("n") >= min_pages) & ~_is_decimal(word))
+        fixed = splittable_join(common, per_slot.where("NOT is_hex"), key)
+        fixed = rule(fixed).select(*key, "word", F.lit(True).alias(f"fixed_in_{scope}"))
+        parts = splittable_join(parts, hex_slots, key, "left")
+        parts = splittable_join(parts, fixed, [*key, "word"], "left")
+    part = (
+        F.when((word == "") | F.col("fixed_in_site") | F.col("fixed_in_dir"), word)
+        .when((F.col("hex_in_site") | F.col("hex_in_dir")) & _could_be_hex(word), "{hex}")
+        .when(_is_decimal(word), "{n}")
+        .otherwise("{name}")
     )
-    slot = ["shape", "position"]
-    fixed = _fixed_words(words, slot, min_pages).withColumn("is_fixed", F.lit(True))
-    part = F.when(F.col("is_fixed"), F.col("word")).otherwise(_placeholder(F.col("word")))
-    parts = F.sort_array(F.collect_list(F.struct("position", part.alias("part"))))
-    templates = (
-        splittable_join(words, fixed, [*slot, "word"], "left")
-        .groupBy("url_id")
-        .agg(F.array_join(parts["part"], "/").alias("template"))
-    )
-    return tagged.join(templates, "url_id")
+    in_order = F.sort_array(F.collect_list(F.struct("position", part.alias("part"))))
+    stems = parts.groupBy("url_id").agg(F.array_join(in_order["part"], "/").alias("stem"))
+    template = F.concat("stem", _ending()).alias("template")
+    return tagged.join(stems, "url_id").select(*tagged.columns, template)
+
 
+def _ending() -> Column:
+    """The extension and the sorted names of the query parameters."""
+    settings = F.split(lower_case(query_string()), "&")
+    names = F.array_remove(F.transform(settings, lambda s: F.substring_index(s, "=", 1)), "")
+    listed = F.array_join(F.array_sort(F.array_distinct(names)), "&")
+    return F.concat_ws("?", file_extension(), F.nullif(listed, F.lit("")))
 
-def _fixed_words(words: DataFrame, slot: list[str], min_pages: int) -> DataFrame:
-    per_word = words.groupBy(*slot, "word").agg(
-        F.count("*").alias("n"), *[F.sum(flag).alias(flag) for flag in TAG_FLAGS]
+
+def _path_words(tagged: DataFrame, page_tags: DataFrame) -> DataFrame:
+    """A row per page and position; ``echoed`` is 1 if the page's tags hold the word too."""
+    bare = bare_path()
+    segments = F.split(lower_case(F.left(bare, F.length(bare) - F.length(file_extension()))), "/")
+    placed = tagged.select("*", segments.alias("segments"), _ending().alias("ending")).select(
+        *("url_id", *TAG_FLAGS),
+        F.size("segments").alias("depth"),
+        F.xxhash64(F.size("segments"), "ending").alias("shape"),
+        F.xxhash64(F.get("segments", 1)).alias("dir"),
+        F.posexplode("segments").alias("position", "word"),
+    )
+    is_first_dir = (F.col("position") == 1) & (F.col("depth") > 2)
+    in_tags = page_tags.select("url_id", F.explode(words()).alias("word"), F.lit(1).alias("echoed"))
+    return (
+        placed.withColumn("shape", F.when(is_first_dir, 0).otherwise(F.col("shape")))
+        .join(in_tags.distinct(), ["url_id", "word"], "left")
+        .fillna({"echoed": 0})
     )
-    per_slot = per_word.groupBy(*slot).agg(
-        *[F.sum(name).alias(f"slot_{name}") for name in ("n", *TAG_FLAGS)]
+
+
+def _tally(path_words: DataFrame, slot: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Counts of pages per word of a slot, and per slot."""
+    per_word = materialize(
+        path_words.groupBy(*slot, "word").agg(
+            F.count("*").alias("n"), *[F.sum(name).alias(name) for name in ("echoed", *TAG_FLAGS)]
+        )
     )
-    n, n_others = F.col("n"), F.col("slot_n") - F.col("n")
-    contrast = F.greatest(
-        *[
-            F.abs(F.col(flag) / n - F.try_divide(F.col(f"slot_{flag}") - F.col(flag), n_others))
-            for flag in TAG_FLAGS
-        ]
+    word = F.col("word")
+    is_hex = (
+        (F.sum(F.col("n") * _could_be_hex(word).cast("int")) >= MIN_HEX_SHARE * F.sum("n"))
+        & F.bool_or(_could_be_hex(word) & word.rlike("[0-9]"))
+        & F.bool_or(_could_be_hex(word) & ~_is_decimal(word))
+        & (F.count("*") > 1)
     )
-    common = per_word.where((n >= min_pages) & ~F.col("word").rlike(NUMBER_PATTERN))
-    return (
-        splittable_join(common, per_slot, slot)
-        .where((n >= MIN_SLOT_SHARE * F.col("slot_n")) | (contrast >= MIN_TAG_CONTRAST))
-        .select(*slot, "word")
+    totals = [F.sum(name).alias(f"slot_{name}") for name in ("n", *TAG_FLAGS)]
+    return per_word, materialize(per_word.groupBy(*slot).agg(is_hex.alias("is_hex"), *totals))
+
+
+def _fixed_on_site(common: DataFrame) -> DataFrame:
+    n, share = F.col("n"), F.col("n") / F.col("slot_n")
+    frequent = common.where(share >= MIN_WORD_SHARE).groupBy("shape", "position")
+    coverage = frequent.agg(F.sum(share).alias("coverage"))
+    is_one_of_few = (share >= MIN_WORD_SHARE) & (F.col("coverage") >= MIN_COVERAGE)
+    contrasts = [
+        F.abs(F.col(flag) / n - F.expr(f"try_divide(slot_{flag} - {flag}, slot_n - n)"))
+        for flag in TAG_FLAGS
+    ]
+    return splittable_join(common, coverage, ["shape", "position"], "left").where(
+        (F.col("shape") == 0) & (share >= MIN_SECTION_SHARE)
+        | is_one_of_few & (2 * F.col("echoed") < n)
+        | (F.greatest(*contrasts) >= MIN_TAG_CONTRAST) & (share >= MIN_WORD_SHARE)
     )
 
 
-def _placeholder(word: Column) -> Column:
-    extension = file_extension(word)
-    stem = F.left(word, F.length(word) - F.length(extension))
-    kind = F.when(word == "", "").when(stem.rlike(NUMBER_PATTERN), "{n}").otherwise("{name}")
-    return F.concat(kind, extension)
+def _fixed_in_dir(common: DataFrame) -> DataFrame:
+    return common.where((F.col("position") > 1) & (F.col("n") >= MIN_COVERAGE * F.col("slot_n")))
+
+
+def _is_decimal(word: Column) -> Column:
+    return word.rlike(r"\A[0-9]+\z")
+
+
+def _could_be_hex(word: Column) -> Column:
+    return word.rlike(r"\A[0-9a-f]+\z")
 
 
 def url_template_discovery(

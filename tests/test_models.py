@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from itertools import permutations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from crawlmill.models import link_suggestions, page_models, recommender, url_templates
@@ -56,6 +57,33 @@ def test_failure_risk_covers_every_working_page(spark, odd):
     assert all(0 <= row.risk <= 1 for row in result.collect())
 
 
+def test_failure_risk_never_sees_held_out_outcomes(spark, odd):
+    urlids, urlinfos, refetches = read_tables(spark, odd, "urlids", "urlinfos", "refetches")
+    risks = []
+    for code in ("200", "404"):
+        altered = F.expr(f"if(url_id % 5 = 0, '{code}', http_code)")
+        outcomes = refetches.withColumn("http_code", altered)
+        risks.append(page_models.page_failure_risk(urlids, urlinfos, outcomes)["url_id", "risk"])
+    assert_rows(risks[0], rows_of(risks[1]))
+
+
+@pytest.mark.parametrize("name", ["page_delay_model", "page_failure_risk", "page_profile_clusters"])
+def test_a_fit_that_has_not_converged_is_an_error(spark, sample, monkeypatch, name):
+    monkeypatch.setattr(page_models, "GIVE_UP_AFTER", 2)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        getattr(learning, name)(spark, sample)
+
+
+def test_cluster_features_are_logarithms_of_the_last_fetch_and_of_link_rows(spark):
+    fetches = [(1, 5, 0, 0), (1, 99, 10, 29), (2, None, -9, 2), (3, -4, 2**31 - 1, 2**31 - 1)]
+    result = page_models.page_profile_clusters(
+        table(spark, "urlinfos", "url_id byte_size delay_a delay_b", fetches),
+        table(spark, "links", "src_id dst_id", [(1, 2), (1, 2), (1, 1), (9, 2), (2, -1)]),
+    )
+    plus_one = {1: (100, 20, 2, 4), 2: (1, 1, 4, 2), 3: (1, 2**31, 1, 1)}
+    assert_rows(result.drop("cluster_id"), [(n, *map(math.log, plus_one[n])) for n in plus_one])
+
+
 def test_failure_risk_is_zero_if_nothing_ever_failed(spark, odd):
     urlids, urlinfos, refetches = read_tables(spark, odd, "urlids", "urlinfos", "refetches")
     result = page_models.page_failure_risk(urlids, urlinfos, refetches.where("http_code = '200'"))
@@ -100,43 +128,58 @@ def test_a_key_that_lacks_few_items_is_offered_exactly_those(spark):
     assert_rows(result.select("group_key", "item"), [("most", 0), ("most", 1)])
 
 
-def test_templates_generalize_paths_but_keep_differently_tagged_folders_apart(spark):
+def test_planted_templates_are_recovered_exactly(spark):
+    hexes, topics = "0123456789abcdef" * 12, ["tea", "bikes", "maps"] * 12
     paths = {
-        "/blog/{n}/{name}.html": [f"/Blog/{2000 + n % 2}/post-{n}.html?x=/" for n in range(24)],
-        "/shop/{name}/{name}/": [f"/shop/{c}/item{n}/" for c in "abc" for n in range(12)],
+        "/blog/{n}/{name}.html": [f"/Blog/{2000 + n % 2}/post-{n}.html#?x" for n in range(24)],
+        "/news/{n}/{name}.html": [f"/news/{n}/story-{n}.html" for n in range(24)],
+        "/news/{n}/{name}.html?page&x": [f"/news/1/s-{n}.html?X=/&page={n}&x" for n in range(12)],
+        "/img/files/{hex}/{name}.png": [f"/img/files/{h}/p{n}.png" for n, h in enumerate(hexes)],
+        "/docs/files/{hex}/{name}.pdf": [f"/docs/files/{h}/p{n}.pdf" for n, h in enumerate(hexes)],
+        "/shop/{name}/{name}/": [f"/shop/{c}x/item{n}/" for n, c in enumerate(hexes[:48])],
         "/shop/search/{name}/": [f"/shop/search/term{n}/" for n in range(12)],
+        "/user/{n}/edit": [f"/user/{n}/edit" for n in range(12)],
+        "/user/{n}/view": [f"/user/{n}/view" for n in range(12)],
+        "/tag/{name}/{n}.htm": [f"/tag/{topic}/{n}.htm" for n, topic in enumerate(topics)],
         "/{name}.pdf": ["/terms.pdf", "/prices.PDF"],
         "/": ["/"],
         "//{name}": ["//x"],
     }
     listed = list(enumerate(path for group in paths.values() for path in group))
-    headings = [(url_id, 2) for url_id, path in listed if "search" not in path]
+    headings = [
+        (url_id, 2, f"On {path.upper()}" if "/tag/" in path else "Welcome")
+        for url_id, path in listed
+        if "search" not in path
+    ]
     result = url_templates.url_template_discovery(
-        table(spark, "urlids", "url_id path", [*listed, (None, "/x"), (999, "")]),
+        table(spark, "urlids", "url_id path", [*listed, (None, "/x"), (9999, "")]),
         table(spark, "urlinfos", "url_id http_code delay_a delay_b", [(0, "404", 10, 30)]),
-        table(spark, "page_tags", "url_id tag_type", headings),
+        table(spark, "page_tags", "url_id tag_type text", headings),
     )
     assert_rows(result.select("template", "n_pages"), [(t, len(p)) for t, p in paths.items()])
     fetched = result.where("n_fetched > 0").select("template", "n_failed", "avg_delay_ms")
     assert_rows(fetched, [("/blog/{n}/{name}.html", 1, 20)])
 
 
-def test_few_templates_cover_most_of_a_real_site(spark, sample):
-    sizes = sorted(row.n_pages for row in learning.url_template_discovery(spark, sample).collect())
-    assert [(sum(sizes),)] == sql_rows(sample, f"WITH {SITE_PAGES} SELECT count(*) FROM site_pages")
-    assert sum(sizes[-50:]) > 0.8 * sum(sizes)
+def test_few_templates_cover_a_real_site_and_keep_its_sections_apart(spark, sample):
+    sizes = dict(rows_of(learning.url_template_discovery(spark, sample)["template", "n_pages"]))
+    [(n_pages,)] = sql_rows(sample, f"WITH {SITE_PAGES} SELECT count(*) FROM site_pages")
+    assert sum(sizes.values()) == n_pages
+    assert sum(sorted(sizes.values())[-100:]) > 0.8 * n_pages
+    assert sum(n for template, n in sizes.items() if template.startswith("/{")) < 0.15 * n_pages
 
 
 def test_orphan_is_linked_from_pages_on_its_topic(spark):
     topics = {"tea": [1, 2, 3, 4], "bikes": [5, 6, 7, 8]}
     within = [pair for ids in topics.values() for pair in permutations(ids, 2)]
-    with_home = [pair for n in range(1, 9) for pair in [(0, n), (n, 0)]]
+    from_start = [(0, n) for n in range(1, 9)]
     titles = [(n, 1, f"All about {topic}") for topic, ids in topics.items() for n in ids]
-    odd_titles = [(9, 2, "About TEA"), (10, 1, None), (None, 1, "tea"), (77, 1, "tea")]
+    odd_tags = [(9, 4, "About TEA"), (10, 1, None), (None, 1, "tea"), (77, 1, "tea")]
     result = link_suggestions.internal_link_suggestions(
         table(spark, "urlids", "url_id path", [(n, f"/p/{n}") for n in range(11)]),
-        table(spark, "links", "src_id dst_id", [*within, *with_home, (9, 9), (77, 9), (9, 10)]),
-        table(spark, "page_tags", "url_id tag_type text", titles + odd_titles),
+        table(spark, "urlinfos", "url_id depth", [(0, 0), (9, 1)]),
+        table(spark, "links", "src_id dst_id", [*within, *from_start, (9, 9), (77, 9), (9, 10)]),
+        table(spark, "page_tags", "url_id tag_type text", titles + odd_tags),
     ).collect()
     reasons = Counter((row.dst_id, row.reason) for row in result)
     assert reasons == {(9, "orphan"): 3, (10, "unreachable"): 3}
@@ -144,15 +187,17 @@ def test_orphan_is_linked_from_pages_on_its_topic(spark):
         assert row.dst_id != 9 or (row.src_id in topics["tea"] and row.shared_trait == "word:tea")
 
 
-def test_suggestions_point_to_where_hidden_links_came_from(spark, sample):
-    urlids, links, page_tags = read_tables(spark, sample, "urlids", "links", "page_tags")
-    hidden = "dst_id % 10 = 7 AND dst_id > 200"
+def test_suggestions_are_spread_and_recover_hidden_links(spark, sample):
+    tables = read_tables(spark, sample, "urlids", "urlinfos", "links", "page_tags")
+    is_hidden = "dst_id % 5 = 2 AND dst_id > 200"
+    tables[2] = tables[2].where(f"NOT ({is_hidden})")
+    suggested = rows_of(link_suggestions.internal_link_suggestions(*tables)["src_id", "dst_id"])
+    assert max(Counter(src_id for src_id, _ in suggested).values()) <= 2 * 20
+
     directory = dict(sql_rows(sample, f"WITH {EDGES} SELECT url_id, first_dir FROM site_pages"))
-    true_dirs = brute_force.successors(
-        sql_rows(sample, f"WITH {EDGES} SELECT dst_id, src_dir FROM edges WHERE {hidden}")
-    )
-    result = link_suggestions.internal_link_suggestions(
-        urlids, links.where(f"NOT ({hidden})"), page_tags
-    )
-    best = dict(rows_of(result.where("rank_no = 1").select("dst_id", "src_id")))
-    assert np.mean([directory[best[page]] in dirs for page, dirs in true_dirs.items()]) > 0.75
+    hidden = sql_rows(sample, f"WITH {EDGES} SELECT src_id, dst_id FROM edges WHERE {is_hidden}")
+    assert {dst_id for _, dst_id in hidden} <= {dst_id for _, dst_id in suggested}
+    sizes = Counter(directory.values())
+    within_dirs = [directory[src] for src, dst in hidden if directory[src] == directory[dst]]
+    by_directory_alone = sum(min(3 / (sizes[name] - 1), 1) for name in within_dirs)
+    assert len(set(suggested) & set(hidden)) > by_directory_alone
