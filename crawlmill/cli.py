@@ -7,7 +7,15 @@ from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import SparkSession
 
 from crawlmill.operators.projection_sizing import key_profile
-from crawlmill.plans import crawl_reports, history, ingest, pair_files, pair_table
+from crawlmill.plans import (
+    crawl_reports,
+    history,
+    ingest,
+    pages,
+    pair_files,
+    pair_table,
+    publishing,
+)
 from crawlmill.plans.catalog import ANALYSES, STORED
 from crawlmill.session import build_session
 from crawlmill.sources.files import exists, publish
@@ -31,8 +39,13 @@ STREAMS = {
     "item_pairs": (item_pairs.start_item_pairs, ["incidence"], []),
 }
 
-# What `merge` and `stream` keep current, and how to read it from their folders.
+# What `analyze`, `merge` and `stream` keep in a store, and how to read it from its folder.
 RESULTS = {
+    "page_facts": pages.stored_page_facts,
+    "status_history": history.stored_status_history,
+    "gone_page_redirects": publishing.stored_redirect_map,
+    "recrawl_schedule": publishing.stored_schedule,
+    "page_term_index": publishing.stored_term_index,
     "fetch_state": history.fetch_state,
     "pair_table": pair_table.stored_pairs,
     "fetch_dedup": fetches.distinct_fetches,
@@ -123,11 +136,22 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
-    """write the current result of a merge or stream job as a plain folder"""
-    if not exists(spark, args.store):
-        raise FileNotFoundError(f"{args.store} does not exist")
+    """write the current content of a store as a plain folder"""
     write = write_tsv if args.tsv else publish
-    write(RESULTS[args.result](spark, args.store), args.out_dir)
+    write(RESULTS[args.result](spark, _existing(spark, args.store)), args.out_dir)
+
+
+def _search(spark: SparkSession, args: argparse.Namespace) -> None:
+    """print the pages of a stored term index that score highest for some terms"""
+    best = publishing.search_pages(spark, _existing(spark, args.store), args.terms, args.limit)
+    for url_id, score in best.collect():
+        print(f"{url_id}\t{score:.3f}")
+
+
+def _existing(spark: SparkSession, folder: str) -> str:
+    if not exists(spark, folder):
+        raise FileNotFoundError(f"{folder} does not exist")
+    return folder
 
 
 def _operation(text: str) -> int | str:
@@ -201,7 +225,9 @@ def _parser() -> argparse.ArgumentParser:
     merge.add_argument("path")
     merge.add_argument("store")
     merge.add_argument("--delivery", help="the delivery's unique name; by default its path")
-    merge.add_argument("--fan-in", type=int, help="fold this many deliveries at a time, not each")
+    merge.add_argument(
+        "--fan-in", type=int, default=pair_table.FAN_IN, help="deliveries to fold at a time"
+    )
 
     stream = command("stream", _stream)
     stream.add_argument("job", choices=STREAMS)
@@ -215,4 +241,9 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("store")
     export.add_argument("out_dir")
     export.add_argument("--tsv", action="store_true", help="write text lines instead of Parquet")
+
+    search = command("search", _search)
+    search.add_argument("store")
+    search.add_argument("terms", nargs="+")
+    search.add_argument("--limit", type=int, default=10)
     return parser

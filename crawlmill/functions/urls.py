@@ -11,6 +11,8 @@ EXTERNAL = "external"
 # The crawler's names for link types.
 ANCHOR, REDIRECT, CANONICAL = "a", "redirect", "canonical"
 
+WEB_PROTOCOLS = ("http", "https")
+
 # A leading slash, then everything up to and including the next slash.
 FIRST_DIR_PATTERN = "^(/[^/]*/?)"
 AUTHORITY_PATTERN = "(?i)^https?://([^/?#]*)"
@@ -68,6 +70,15 @@ def page_address(host: Column | str = "host", path: Column | str = "path") -> Co
     return lower_case(F.concat(F.coalesce(host, F.lit("")), trimmed))
 
 
+def percent_encoded(url: Column | str) -> Column:
+    """A URL with all that may not stand in one as UTF-8 escapes. Existing escapes stay."""
+    # Form encoding writes a space as a plus and escapes these marks too. The percent sign is last.
+    encoded = F.replace(F.url_encode(url), F.lit("+"), F.lit("%20"))
+    for mark in "~:/?@!$&'()+,;=%":
+        encoded = F.replace(encoded, F.lit(f"%{ord(mark):02X}"), F.lit(mark))
+    return encoded
+
+
 def url_host(url: Column | str) -> Column:
     """The lower-cased host of an http(s) URL, without user and port; empty for any other text."""
     authority = F.regexp_extract(url, AUTHORITY_PATTERN, 1)

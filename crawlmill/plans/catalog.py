@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crawlmill.plans import directories, history, items, learning, links, pages
+from crawlmill.plans import directories, history, items, learning, links, pages, publishing
 
 ANALYSES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     analysis.__name__: analysis
@@ -71,8 +71,19 @@ ANALYSES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         learning.url_template_discovery,
         learning.internal_link_suggestions,
         learning.learned_key_recommendations,
+        publishing.sitemap_export,
+        publishing.gone_page_redirects,
+        publishing.recrawl_schedule,
+        publishing.page_term_index,
     )
 }
 
-# These keep their result in a store of their own, which a rerun replaces.
-STORED = (pages.page_facts, history.status_history)
+# These write their output themselves: sitemap files, or a store whose content a rerun replaces.
+STORED = (
+    pages.page_facts,
+    history.status_history,
+    publishing.sitemap_export,
+    publishing.gone_page_redirects,
+    publishing.recrawl_schedule,
+    publishing.page_term_index,
+)
