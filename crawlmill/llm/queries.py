@@ -110,11 +110,11 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sentence_piece_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: its number of SentencePiece ids, and digests of them and of their decoding."""
     docs, model = read_corpus_table(spark, tables_dir, "documents"), tokenizer_path(PIECE_BPE)
-    return sentence_pieces.encode(docs, model).select(
+    return sentence_pieces.encode(docs, model, round_trip=True).select(
         "doc_id",
         (F.length("ids") / TOKEN_ID.itemsize).cast("bigint").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(sentence_pieces.decode(spark, "ids", model), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -10,7 +10,7 @@ markers and the word after it, therefore gets the same ids wherever it stands.
 """
 
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from pathlib import Path
 
@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from crawlmill.llm.arrays import byte_runs, from_buffers, offsets_of, to_buffers
+from crawlmill.llm.arrays import byte_runs, from_buffers, offsets_of, runs, to_buffers
 from crawlmill.llm.chunks import BLOCK_BYTES, TOKEN_ID, cut_into_chunks, join_by_position
 from crawlmill.llm.words import hash_spans
 from crawlmill.workspace import materialize_bucketed, shuffle_width
@@ -36,6 +36,8 @@ MAX_TABLE_CHUNKS = 1_000_000
 # What stands between the chunks of a parcel is no UTF-8; what ends their ids is no id.
 _BETWEEN_CHUNKS, _END_OF_CHUNK = b"\xff", 2**32 - 1
 
+_CHUNKS_PER_RUN = 100_000
+
 _BLOCK = (
     "doc_ids array<bigint>, bounds binary, positions binary, shards binary, "
     "parcels array<struct<shard: int, chunks: binary>>"
@@ -47,6 +49,7 @@ def encode(
     model_path: str,
     add_bos: bool = True,
     add_eos: bool = True,
+    round_trip: bool = False,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """``(doc_id, ids)`` for every row of ``(doc_id, text)``, exactly as the library encodes it.
@@ -54,6 +57,8 @@ def encode(
     ``ids`` is binary; see `crawlmill.llm.chunks`. A null or empty text gets only the begin and end
     ids, and no text is too long. Rows that repeat or lack an id are each encoded. Other columns are
     ignored, and an empty table gives no rows. A model whose pieces cross markers is refused.
+
+    ``round_trip`` adds what `decode` makes of the ids as ``decoded``, without a second worker.
     """
     spark = docs.sparkSession
     model = spark.sparkContext.broadcast(Path(model_path).read_bytes())
@@ -72,17 +77,22 @@ def encode(
         .repartition(shuffle_width(spark), "shard")
         .mapInArrow(partial(_answer, model=model), "asker bigint, shard int, ids binary")
     )
-    encoded = (
-        blocks.drop("parcels")
-        .groupBy("block")
-        .cogroup(answers.groupBy("asker"))
-        .applyInArrow(_join_back, "doc_id bigint, ids binary")
-    )
     begin, end = (
-        F.lit(np.array([number] * (wanted and number >= 0), TOKEN_ID).tobytes())
+        np.array([number] * (wanted and number >= 0), TOKEN_ID).tobytes()
         for wanted, number in ((add_bos, processor.bos_id()), (add_eos, processor.eos_id()))
     )
-    return encoded.select("doc_id", F.concat(begin, "ids", end).alias("ids"))
+
+    def finish(block: pa.Table, own_answers: pa.Table) -> pa.Table:
+        joined = _join_back(block, own_answers)
+        ids = [pc.binary_join_element_wise(begin, run, end, b"") for run in joined]
+        rows = pa.table({"doc_id": block["doc_ids"][0].values, "ids": pa.chunked_array(ids)})
+        if not round_trip:
+            return rows
+        return rows.append_column("decoded", pa.chunked_array(_decode(ids, model)))
+
+    together = blocks.drop("parcels").groupBy("block").cogroup(answers.groupBy("asker"))
+    schema = "doc_id bigint, ids binary" + ", decoded string" * round_trip
+    return together.applyInArrow(finish, schema)
 
 
 def decode(spark: SparkSession, ids: Column | str, model_path: str) -> Column:
@@ -90,16 +100,20 @@ def decode(spark: SparkSession, ids: Column | str, model_path: str) -> Column:
     model = spark.sparkContext.broadcast(Path(model_path).read_bytes())
 
     def decode_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        processor = _load(model)
+        return _decode(batches, model)
 
-        def text_of(ids: pa.BinaryScalar) -> str:
-            return processor.decode(np.frombuffer(ids.as_py(), TOKEN_ID).tolist())
+    return F.arrow_udf(decode_all, "string")(ids)
 
-        for batch in batches:
-            texts = (text_of(ids) if ids.is_valid else None for ids in batch)
-            yield pa.array(texts, pa.string(), size=len(batch))
 
-    return F.arrow_udf(decode_all, "string")(ids)
+def _decode(batches: Iterable[pa.Array], model: Broadcast) -> Iterator[pa.Array]:
+    processor = _load(model)
+
+    def text_of(ids: pa.BinaryScalar) -> str:
+        return processor.decode(np.frombuffer(ids.as_py(), TOKEN_ID).tolist())
+
+    for batch in batches:
+        texts = (text_of(ids) if ids.is_valid else None for ids in batch)
+        yield pa.array(texts, pa.string(), size=len(batch))
 
 
 def _load(model: Broadcast) -> SentencePieceProcessor:
@@ -165,15 +179,17 @@ def _answer(batches: Iterator[pa.RecordBatch], model: Broadcast) -> Iterator[pa.
         yield batch.drop_columns("chunks").append_column("ids", answers)
 
 
-def _join_back(block: pa.Table, answers: pa.Table) -> pa.Table:
+def _join_back(block: pa.Table, answers: pa.Table) -> Iterator[pa.BinaryArray]:
+    """The ids of the block's documents, in short runs."""
     parcels = answers.sort_by("shard")["ids"].to_pylist()
     answered = np.frombuffer(b"".join(map(zstandard.decompress, parcels)), np.uint32)
     is_end = answered == _END_OF_CHUNK
     n_ids = np.diff(np.flatnonzero(is_end), prepend=-1) - 1
     by_shard = from_buffers(answered[~is_end].astype(TOKEN_ID), offsets_of(n_ids))
     ids = by_shard.take(np.argsort(np.argsort(_expand(block["shards"]), kind="stable")))
-    joined = join_by_position(ids, _expand(block["positions"]), _expand(block["bounds"]))
-    return pa.table({"doc_id": block["doc_ids"][0].values, "ids": joined})
+    positions, bounds = _expand(block["positions"]), _expand(block["bounds"])
+    for run in runs(np.diff(bounds), _CHUNKS_PER_RUN):
+        yield join_by_position(ids, positions, bounds[run.start : run.stop + 1])
 
 
 def _one_list(values: pa.Array) -> pa.ListArray:

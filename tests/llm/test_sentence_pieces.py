@@ -40,7 +40,8 @@ def test_odd_rows_over_many_blocks(spark, model, monkeypatch, with_ends, table_s
     rng = random.Random(6)
     jumbles = ("".join(rng.choices("    \u2581\n\tthe1é漢", k=n % 40)) for n in range(1500))
     rows = ODD_ROWS + list(enumerate(jumbles, 100))
-    encoded = sentence_pieces.encode(documents(spark, rows), model, with_ends, with_ends, 4000)
+    docs = documents(spark, rows)
+    encoded = sentence_pieces.encode(docs, model, with_ends, with_ends, block_bytes=4000)
     result = encoded.select("*", sentence_pieces.decode(spark, "ids", model))
     assert_rows(result, by_the_library(model, rows, with_ends))
 
