@@ -16,7 +16,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crawlmill.functions.urls import CANONICAL, REDIRECT
+from crawlmill.graph.adjacency import with_end_values
 from crawlmill.graph.components import connected_components
+from crawlmill.operators.pages import pages as crawled_pages
 from crawlmill.relational import splittable_join
 from crawlmill.workspace import materialize
 
@@ -39,13 +42,22 @@ def declared_aliases(pages: DataFrame) -> DataFrame:
     return pages.select("url", tags.alias("tags")).mapInArrow(_resolve, "src string, dst string")
 
 
+def crawled_aliases(urlids: DataFrame, links: DataFrame) -> DataFrame:
+    """``(src, dst)`` for the redirects and canonical links in a crawl's own tables."""
+    urls = crawled_pages(urlids, F.concat("protocol", F.lit("://"), "host", "path").alias("url"))
+    edges = links.where(F.col("link_type").isin(REDIRECT, CANONICAL))
+    edges = edges.selectExpr("src_id AS src", "dst_id AS dst", "external_url")
+    named = with_end_values(edges, urls, "left")
+    return named.selectExpr("src_value AS src", "coalesce(external_url, dst_value) AS dst").dropna()
+
+
 def filter_urls(pages: DataFrame, rules: DataFrame, aliases: DataFrame) -> DataFrame:
     """``(page_id, host, path, rule, verdict, blocked_alias)`` for every row of ``(page_id, url)``.
 
     ``rules`` has ``(action, host, path)``. A rule fits its host and all subdomains where the path
     starts with the rule's. The longest wins, and of equally long ones an allow; a rule with a null
-    is ignored. ``aliases`` has ``(src, dst)`` URLs, from `declared_aliases`, a crawler's redirect
-    log or both. Direction, loops and repeats do not matter, nor do fragments or the case of a host.
+    is ignored. ``aliases`` has ``(src, dst)`` URLs, from `declared_aliases`, `crawled_aliases`
+    or both. Direction, loops and repeats do not matter, nor do fragments or the case of a host.
     ``blocked_alias`` is the URL from which a page without a rule inherits its block.
 
     A URL that is null or lacks ``://`` has an empty host and path, no rule and no aliases. Repeated

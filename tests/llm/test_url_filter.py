@@ -6,7 +6,8 @@ from itertools import pairwise
 import pytest
 
 from crawlmill.llm.queries import URL_RULES, url_verdicts
-from crawlmill.llm.url_filter import declared_aliases, filter_urls
+from crawlmill.llm.url_filter import crawled_aliases, declared_aliases, filter_urls
+from tests import support
 from tests.llm.corpus import pages, stored_rows
 from tests.support import assert_rows, frame
 
@@ -54,6 +55,16 @@ def test_pages_declare_aliases_in_canonical_links_and_refreshes(spark):
     assert_rows(declared_aliases(table), zip(["http://a.test/0", "http://a.test/1"], targets))
 
 
+def test_a_crawl_supplies_aliases_from_its_redirects_and_canonical_links(spark):
+    urls = [(1, "http", "a.test", "/old"), (2, "https", "a.test", "/new")]
+    links = [("redirect", 1, 2, None), ("canonical", 2, -1, "http://b.test/"), ("a", 2, 1, None)]
+    found = crawled_aliases(
+        support.table(spark, "urlids", "url_id protocol host path", urls),
+        support.table(spark, "links", "link_type src_id dst_id external_url", links),
+    )
+    assert_rows(found, pairwise(["http://a.test/old", "https://a.test/new", "http://b.test/"]))
+
+
 def test_a_block_reaches_every_alias_except_an_explicit_allow(spark):
     rules = [("block", "bad.test", "/"), ("allow", "bad.test", "/ok"), ("block", None, "/")]
     rules += [("block", "tie.test", "/"), ("allow", "TIE.test", "/")]
