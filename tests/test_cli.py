@@ -3,13 +3,16 @@
 import pytest
 
 from crawlmill.cli import main
+from crawlmill.plans.history import STATUS_HISTORY_SQL
+from crawlmill.plans.pages import PAGE_FACTS_SQL
 from crawlmill.plans.pair_table import stored_pairs
-from tests.support import assert_rows, lines_in, write_lines
+from tests.support import assert_matches_sql, assert_rows, lines_in, write_lines
 from tests.test_crawl_reports import EXPECTED, deliver
 
 pytestmark = pytest.mark.usefixtures("spark")
 
 LOG = ["a\t1\tmore", "a\t+2", "\t1", "\t02", "\t3"]
+STORED_SQL = {"page_facts": PAGE_FACTS_SQL, "status_history": STATUS_HISTORY_SQL}
 
 
 def run(*args):
@@ -53,6 +56,14 @@ def test_profile_prints_lines_and_keys(tmp_path, capsys):
     assert capsys.readouterr().out == "5\n2\n"
 
 
+@pytest.mark.parametrize("name", STORED_SQL)
+def test_a_table_stored_twice_is_exported_with_each_row_once(spark, odd, tmp_path, name):
+    for _ in range(2):
+        run("analyze", name, odd, tmp_path / "store")
+    run("export", name, tmp_path / "store", tmp_path / "plain")
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "plain")), odd, STORED_SQL[name])
+
+
 def test_from_a_raw_file_to_analyses_merges_and_streams(spark, tmp_path, capsys):
     # The last line is damaged on purpose.
     path, tables = write_lines(tmp_path / "incidence.txt", [*LOG, "a\tx"]), tmp_path / "tables"
