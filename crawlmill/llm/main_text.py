@@ -22,13 +22,17 @@ from crawlmill.llm.words import NON_ALPHANUMERIC, split_words
 
 WORD_BUCKETS = 128
 
+# The network sees each step of a path, and each family of steps, so that rare ones share lessons.
+CONTENT = path_of("article main .content")
+PATH_INPUTS = np.array([*map(path_of, STEPS), CONTENT, HEADERS, BOILERPLATE & ~HEADERS])
+
 
 def train_labeller(
     pages: DataFrame,
     sample_pages: int = 400,
     sample_blocks: int = 64,
-    practice_pages: int = 900,
-    epochs: int = 8,
+    practice_pages: int = 1200,
+    epochs: int = 12,
 ) -> Weights:
     """Fit the labeller on a bounded sample of the rows of ``(page_id, url, html)``.
 
@@ -84,7 +88,7 @@ def block_vectors(blocks: Sequence[Block]) -> np.ndarray:
     cells = owners(words.counts) * WORD_BUCKETS + (words.hashes % WORD_BUCKETS).astype(np.int64)
     hashed = np.bincount(cells, minlength=len(blocks) * WORD_BUCKETS).reshape(-1, WORD_BUCKETS)
     columns = [
-        np.array(paths, np.int64)[:, None] >> np.arange(len(STEPS)) & 1,
+        np.array(paths, np.int64)[:, None] & PATH_INPUTS > 0,
         np.log1p([len(text) for text in texts]) / 2 - 2,
         [text[-1] in ".!?。" for text in texts],
         link_shares,
@@ -100,7 +104,7 @@ def labels_from_markup(blocks: Sequence[Block]) -> np.ndarray:
     """1 for main text, 0 for the rest, and `UNLABELLED` where the markup does not tell."""
     paths = np.array([block.path for block in blocks], np.int64)
     in_article = paths & path_of("article") > 0
-    is_title = (paths & path_of("h1") > 0) & (paths & path_of("article main .content") > 0)
+    is_title = (paths & path_of("h1") > 0) & (paths & CONTENT > 0)
     possible = paths & np.where(is_title, BOILERPLATE & ~HEADERS, BOILERPLATE) == 0
     for marked in (in_article, paths & path_of("main") > 0, paths & path_of(".content") > 0):
         if (marked & possible).any():

@@ -38,6 +38,13 @@ ARTICLE_BLOCKS = ["<p>{}</p>"] * 14 + [
     "<table><tr><th>{}</th></tr></table>",
 ]
 
+# Ways to mark up a list of links: the whole, and each entry.
+LINK_LISTS = [("<ul>{}</ul>", "<li><a href=#>{}</a></li>")] * 2 + [
+    ("{}", "<a href=#>{}</a> | "),
+    ("{}", "<div><a href=#>{}</a></div>"),
+    ("{}", "<p><a href=#>{}</a></p>"),
+]
+
 
 class PracticePage:
     """The page with a given number: its ``html`` and the texts of its ``main`` blocks."""
@@ -46,6 +53,7 @@ class PracticePage:
         self._random = random.Random(number)
         self.style = ("semantic", "named", "bare")[number % 3]
         self.main: list[str] = []
+        self._in_tables = self._chance(0.1)
         body = self._fragment() if self._chance(0.06) else self._full_page()
         self.html = f"<div>{body}</div>" if self._chance(0.4) else body
 
@@ -66,10 +74,12 @@ class PracticePage:
         html = f"<h1>{self._main_text(2, 12)}</h1>" if self._chance(0.85) else ""
         if self.style != "bare" and self._chance(0.2):
             html = self._wrap("header", "entry-header", f"{html}<p>{self._text(2, 6)}</p>")
+        body, kinds = "", ["<div>{}</div>"] if self._chance(0.1) else ARTICLE_BLOCKS
         for _ in range(self._between(1, 16)):
-            html += self._random.choice(ARTICLE_BLOCKS).format(self._main_text(1, 160))
+            body += self._random.choice(kinds).format(self._main_text(1, 160))
             if self.style != "bare":
-                html += self._some("advert sidebar form notice menu", 0.02, always_marked=True)
+                body += self._some("advert sidebar form notice menu", 0.02, always_marked=True)
+        html += f"<div>{body}</div>" if self._chance(0.25) else body
         if self.style != "bare":
             html += self._some("footer comments", 0.15, always_marked=True)
         if self._chance(0.1):
@@ -84,25 +94,32 @@ class PracticePage:
         tag, name, phrases = PARTS[part]
         label = self._random.choice(["h1", "p"] if part == "header" else ["h2", "h3", "p", "div"])
         html = f"<{label}>{self._random.choice(phrases)}</{label}>" if self._chance(0.6) else ""
-        if part == "comments":
+        is_named = self.style != "bare" and (part == "comments" or self._chance(0.3))
+        if part == "comments" or part == "sidebar" and is_named:
             entry = self._random.choice(["div", "li", "article" if self.style != "bare" else "div"])
             for _ in range(self._between(1, 6)):
                 author = f"<div>{self._text(1, 3)}</div>" if self._chance(0.8) else ""
                 html += f"<{entry}>{author}<p>{self._text(3, 120)}</p></{entry}>"
         elif part == "menu" or part in ("sidebar", "footer", "header") and self._chance(0.6):
-            links = (self._text(1, 6) for _ in range(self._between(2, 9)))
-            html += f"<ul>{''.join(f'<li><a href=#>{text}</a></li>' for text in links)}</ul>"
+            whole, entry = self._random.choice(LINK_LISTS)
+            links = (entry.format(self._text(1, 6)) for _ in range(self._between(2, 9)))
+            html += whole.format("".join(links))
         else:
             html += self._random.choice(["{}", "<p>{}</p>"]).format(self._text(3, 60))
-        if self.style != "bare" and (part == "comments" or self._chance(0.3)):
-            return f'<div class="{name}">{html}</div>'
+        if is_named:
+            tag = self._random.choice(["div", "section", "ol"])
+            return f'<{tag} class="{name}">{html}</{tag}>'
         is_marked = always_marked or self.style != "semantic" or self._chance(0.85)
         return self._wrap(tag, name, html) if is_marked else f"<div>{html}</div>"
 
     def _wrap(self, tag: str, name: str, html: str) -> str:
+        html = f"<div>{html}</div>" if self._chance(0.15) else html
         if self.style == "semantic":
             return f"<{tag}>{html}</{tag}>"
-        return f'<div class="{name if self.style == "named" else ""}">{html}</div>'
+        named = f'class="{name if self.style == "named" else ""}"'
+        if self._in_tables:
+            return f"<table><tr><td {named}>{html}</td></tr></table>"
+        return f"<div {named}>{html}</div>"
 
     def _main_text(self, fewest: int, most: int) -> str:
         self.main.append(self._text(fewest if self._chance(0.4) else most // 6, most))
