@@ -43,7 +43,8 @@ def byte_runs(values: pa.Array, limit: int = RUN_BYTES) -> Iterator[slice]:
 
 def to_buffers(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string or binary column and the offsets of its values. Null is empty."""
-    values = values.cast(pa.binary()).fill_null(b"")
+    values = values.cast(pa.binary())
+    values = values.fill_null(b"") if values.null_count else values
     _, offsets, data = values.buffers()
     offsets = np.frombuffer(offsets, np.int32, len(values) + 1, 4 * values.offset)
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
@@ -51,7 +52,9 @@ def to_buffers(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def from_buffers(data: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     """A binary column over ``data``, cut at ``offsets``, which count its elements."""
-    ends = pa.array(offsets.astype(np.int64) * data.itemsize).cast(pa.int32()).buffers()[1]
+    if data.nbytes >= 2**31:
+        raise OverflowError("a binary column holds less than 2 GiB per batch")
+    ends = pa.py_buffer(offsets.astype(np.int32, copy=False) * data.itemsize)
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, ends, pa.py_buffer(data)])
 
 

@@ -10,13 +10,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from crawlmill.llm.arrays import from_buffers, to_buffers
+from crawlmill.llm.arrays import RUN_BYTES, from_buffers, runs, to_buffers
 
 TOKEN_ID = np.dtype("<u4")
 
-# Text that a task cuts into chunks at one time. The more it is, the more often a chunk repeats.
-BLOCK_BYTES = 1 << 25
-
 
 class Chunked(NamedTuple):
     """Text ``i`` is made of ``distinct[positions[bounds[i] : bounds[i + 1]]]``."""
@@ -31,11 +28,17 @@ def cut_into_chunks(
 ) -> Chunked:
     """Cut before the spaces that ``starts_chunk`` picks, given all bytes and where spaces are."""
     data, offsets = to_buffers(texts)
-    is_cut = np.append(data == ord(" "), False)
-    is_cut[is_cut] = starts_chunk(data, np.flatnonzero(is_cut))
-    is_cut[offsets] = True
-    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    parts = []
+    for run in runs(np.diff(offsets), RUN_BYTES):
+        start, stop = offsets[run.start], offsets[run.stop]
+        is_cut = np.append(data[start:stop] == ord(" "), False)
+        is_cut[is_cut] = starts_chunk(data, start + np.flatnonzero(is_cut))
+        is_cut[offsets[run] - start] = True
+        parts.append(start + np.flatnonzero(is_cut[:-1]).astype(np.int32))
+    cuts = np.concatenate([*parts, offsets[-1:]])
     chunks = from_buffers(data, cuts).dictionary_encode()
+    # Workers outlive their tasks, and Arrow would keep the hash table's memory for itself.
+    pa.default_memory_pool().release_unused()
     return Chunked(chunks.dictionary, chunks.indices.to_numpy(), np.searchsorted(cuts, offsets))
 
 

@@ -24,12 +24,15 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from crawlmill.llm.arrays import byte_runs, from_buffers, offsets_of, runs, to_buffers
-from crawlmill.llm.chunks import BLOCK_BYTES, TOKEN_ID, cut_into_chunks, join_by_position
+from crawlmill.llm.chunks import TOKEN_ID, cut_into_chunks, join_by_position
 from crawlmill.llm.words import hash_spans
 from crawlmill.workspace import materialize_bucketed, shuffle_width
 
 MARKER = "\N{LOWER ONE EIGHTH BLOCK}"
 
+# Text in one block. The more it is, the fewer chunks are shuffled.
+BLOCK_BYTES = 1 << 25
+
 # A shard that has seen more distinct chunks starts a new table, which costs time but no accuracy.
 MAX_TABLE_CHUNKS = 1_000_000
 

@@ -13,7 +13,10 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from crawlmill.llm.arrays import byte_runs, from_buffers, offsets_of, to_buffers
-from crawlmill.llm.chunks import BLOCK_BYTES, TOKEN_ID, cut_into_chunks, join_by_position
+from crawlmill.llm.chunks import TOKEN_ID, cut_into_chunks, join_by_position
+
+# Text whose words are encoded together. More would save time, but cost a worker memory.
+BLOCK_BYTES = 1 << 24
 
 # The bytes that begin no white space character in UTF-8.
 _BEGINS_NO_SPACE = np.array([byte > 32 and byte not in b"\xc2\xe1\xe2\xe3" for byte in range(256)])
