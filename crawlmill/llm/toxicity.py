@@ -93,7 +93,8 @@ def train_toxicity(
     valid = labels.selectExpr("doc_id", "int(toxic) AS label").where("label IN (0, 1)")
     known = valid.groupBy("doc_id").agg(F.max("label").alias("label"))
     known, size = measured(materialize, known, n=F.count("*"))
-    labelled = lookup_join(docs.select("doc_id", "text"), known, size["n"], "doc_id").drop("doc_id")
+    labelled = lookup_join(docs.select("doc_id", "text"), known, size["n"], "doc_id")
+    labelled = materialize(labelled.drop("doc_id"))
 
     vocabulary = _telling_words(labelled, min_lift, min_share)
     grams = labelled.mapInArrow(
