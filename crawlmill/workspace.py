@@ -24,6 +24,9 @@ from crawlmill.sources.files import join_path, remove
 
 MAX_ROWS_PER_TASK = 50_000_000
 
+# For tables whose rows are megabytes each; Parquet would gather a hundred before it checks sizes.
+HUGE_ROWS = {"parquet.page.size.row.check.min": "1"}
+
 _own_tables: ContextVar[list[str]] = ContextVar("own_tables")
 
 
@@ -73,7 +76,9 @@ def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> Da
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_bucketed(rows: DataFrame, key: str) -> DataFrame:
+def materialize_bucketed(
+    rows: DataFrame, key: str, options: Mapping[str, str] | None = None
+) -> DataFrame:
     """Like `materialize`, but laid out so that a join or grouping on ``key`` need not shuffle it.
 
     Only the catalog can describe buckets. The result keeps that description, so the entry is
@@ -81,7 +86,9 @@ def materialize_bucketed(rows: DataFrame, key: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path, name = new_folder(spark, "table"), f"crawlmill_{uuid.uuid4().hex}"
-    rows.write.bucketBy(shuffle_width(spark), key).saveAsTable(name, format="parquet", path=path)
+    most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    writer = rows.write.options(**options or {}).bucketBy(min(shuffle_width(spark), most), key)
+    writer.saveAsTable(name, format="parquet", path=path)
     _own_tables.get([]).append(path)
     try:
         return spark.table(name).select("*")
