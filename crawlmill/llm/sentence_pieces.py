@@ -26,7 +26,7 @@ from sentencepiece import SentencePieceProcessor
 from crawlmill.llm.arrays import byte_runs, from_buffers, offsets_of, runs, to_buffers
 from crawlmill.llm.chunks import TOKEN_ID, cut_into_chunks, join_by_position
 from crawlmill.llm.words import hash_spans
-from crawlmill.workspace import materialize_bucketed, shuffle_width
+from crawlmill.workspace import HUGE_ROWS, materialize_bucketed, shuffle_width
 
 MARKER = "\N{LOWER ONE EIGHTH BLOCK}"
 
@@ -72,9 +72,8 @@ def encode(
 
     cut = partial(_cut_blocks, model=model, n_shards=shuffle_width(spark), block_bytes=block_bytes)
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-    blocks = materialize_bucketed(
-        texts.mapInArrow(cut, _BLOCK).withColumn("block", F.monotonically_increasing_id()), "block"
-    )
+    blocks = texts.mapInArrow(cut, _BLOCK).withColumn("block", F.monotonically_increasing_id())
+    blocks = materialize_bucketed(blocks, "block", HUGE_ROWS)
     answers = (
         blocks.select(F.col("block").alias("asker"), F.inline("parcels"))
         .repartition(shuffle_width(spark), "shard")

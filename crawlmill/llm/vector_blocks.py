@@ -2,7 +2,7 @@
 
 Both sides are hashed into blocks of bounded size, each stored as one row of numpy arrays. Every
 block of queries meets every block of the index in a tile of its own, which passes on only its best
-rows per query. Nothing is broadcast, and no vector reaches the driver.
+rows per query. No vector is broadcast or collected.
 """
 
 import io
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from crawlmill.functions.numbers import every_bucket, hash_bucket
 from crawlmill.relational import top_per_group
-from crawlmill.workspace import materialize
+from crawlmill.workspace import HUGE_ROWS, materialize
 
 # Components in one block: 8,192 vectors of 64 dimensions, or 4 MB.
 BLOCK_VALUES = 1 << 19
@@ -48,7 +48,7 @@ def index_blocks(
 ) -> Blocks:
     """Store the distinct rows, each block with the arrays that ``describe`` makes of its matrix."""
     table, n_blocks = _pack(vectors.distinct(), _count_blocks(vectors, block_values), describe)
-    return Blocks(materialize(table), n_blocks)
+    return Blocks(materialize(table, HUGE_ROWS), n_blocks)
 
 
 def search_blocks(
