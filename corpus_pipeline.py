@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from crawlmill.llm.jaccard_join import JaccardJoin
 from crawlmill.llm.personal_data import PersonalData
 from crawlmill.llm.queries import packing_manifest, read_corpus_table, toxicity_model
-from crawlmill.workspace import materialize
+from crawlmill.workspace import new_folder, temporary_tables
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,6 +44,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet and read again."""
     rows = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        rows = materialize(stage(spark, rows, sf_dir))
+    for name, stage in STAGES:
+        folder = new_folder(spark, name)
+        with temporary_tables(spark):
+            stage(spark, rows, sf_dir).write.parquet(folder)
+        rows = spark.read.parquet(folder)
     return rows
