@@ -3,12 +3,16 @@
 1. Documents with the same words in the same order collapse into one *text*.
 2. Texts are shuffled on their band hashes. The lowest text of a bucket is its *anchor*.
 3. Buckets with the same anchor form a group, so two texts that agree in twenty bands travel once.
-4. A large group is cut into blocks, and every two blocks meet in a tile of their own.
-5. A tile verifies its candidates on their full n-gram sets. A pair belongs to the first band in
+4. Large groups are thinned out by what their texts share with any candidate at all. A text that
+   shares too little, such as a licence, can have no link. *Twins* share the same n-grams and have
+   equally many of their own, like copies that differ in a date; they have the same links, and one
+   stands for all.
+5. What remains is cut into blocks, and every two blocks of a group meet in a tile of their own.
+6. A tile verifies its candidates on their full n-gram sets. A pair belongs to the first band in
    which it agrees, so it is verified once, and candidate pairs never become rows.
 
-No bucket is capped. A group of n different near copies costs n²/2 comparisons, as its links do,
-but they are spread over tiles of bounded size.
+No bucket is capped. A group of n near copies that are no twins costs n²/2 comparisons, as its links
+do, but they are spread over tiles of bounded size.
 
 Words are lower-cased and end at white space. A text of fewer than n words matches only its copies;
 null, empty and blank texts are copies of each other. Rows that repeat or lack an id are documents
@@ -28,7 +32,8 @@ from crawlmill.functions.numbers import every_bucket, hash_bucket
 from crawlmill.graph.components import connected_components
 from crawlmill.llm.arrays import byte_runs, offsets_of
 from crawlmill.llm.minhash import Banding, band_hashes, choose_banding, ngrams, similarities
-from crawlmill.llm.rows import ROW_KEY, fits_broadcast, row_key
+from crawlmill.llm.rows import ROW_KEY, lookup_join, row_key
+from crawlmill.llm.shared_ngrams import shared_parts
 from crawlmill.relational import splittable_join
 from crawlmill.workspace import materialize, measured
 
@@ -61,7 +66,7 @@ class JaccardJoin:
                 f"{ROW_KEY}, content binary, n_grams bigint, buckets array<bigint>",
             )
         )
-        self._texts = materialize(
+        texts = materialize(
             self._rows.groupBy("content")
             .agg(
                 F.min("row").alias("row"),
@@ -71,9 +76,19 @@ class JaccardJoin:
             )
             .withColumn("node", F.monotonically_increasing_id())
         )
+        candidates = _with_text(_sharing_buckets(texts, self.banding.bands), docs)
+        self._texts, self._candidates = _thin_out(texts, candidates, n, threshold, block_texts)
+
+    def representatives(self) -> DataFrame:
+        """``(doc_id, representative_id)`` for every row: the lowest of its copies and twins.
+
+        Rows with one representative are linked to each other and to the same other rows.
+        """
+        lowest = self._texts.select("content", F.col("row.doc_id").alias("representative_id"))
+        return splittable_join(self._rows, lowest, "content")["row.doc_id", "representative_id"]
 
     def pairs(self) -> DataFrame:
-        """``(doc_a, doc_b, similarity)`` for linked texts, each named by its lowest ``doc_id``."""
+        """``(doc_a, doc_b, similarity)`` for the links between `representatives`."""
         verify = self._verify
 
         def list_pairs(tile: pa.Table) -> pa.Table:
@@ -113,7 +128,7 @@ class JaccardJoin:
         partners = linked.groupBy(F.col("src").alias("node")).agg(F.sum("n").alias("n"))
         components = connected_components(partners, linked.select("src", "dst"))
         texts = self._texts.select("node", "content", "row", "copies")
-        members = materialize(texts.join(components, "node").join(partners, "node"))
+        members = materialize(splittable_join(texts, components.join(partners, "node"), "node"))
         firsts = members.groupBy("group_id").agg(F.min("row").alias("first"))
         classes = splittable_join(members, firsts, "group_id").select("content", "n", "first")
         return texts.join(classes, "content", "left").selectExpr(
@@ -121,17 +136,12 @@ class JaccardJoin:
         )
 
     def _tiles(self) -> GroupedData:
-        candidates, size = measured(materialize, self._candidates(), n=F.count("*"))
-        seats = candidates.withColumn("anchor", F.explode("groups")).drop("groups")
+        seats = self._candidates.select("node", "n_grams", F.explode("groups").alias("anchor"))
         load = F.greatest(F.count("*") / self._block_texts, F.sum("n_grams") / BLOCK_GRAMS)
         sizes = seats.groupBy("anchor").agg(F.ceil(load).alias("n_blocks"))
-
-        texts = self._docs.select(row_key(), "text")
-        if fits_broadcast(candidates, size["n"]):
-            texts = texts.join(F.broadcast(candidates.select("row")), "row", "left_semi")
         return (
             splittable_join(seats, sizes, "anchor")
-            .join(texts.dropDuplicates(["row"]), "row")
+            .join(self._candidates, "node")
             .select(
                 *("anchor", "node", "row.doc_id", "copies", "anchors", "text"),
                 hash_bucket("node", F.col("n_blocks")).alias("block"),
@@ -141,25 +151,71 @@ class JaccardJoin:
             .groupBy("anchor", "low", "high")
         )
 
-    def _candidates(self) -> DataFrame:
-        """The texts that share a bucket, with their anchor in every band and their groups."""
-        entries = self._texts.select("node", F.posexplode("buckets").alias("band", "bucket"))
-        shared = (
-            entries.groupBy("bucket")
-            .agg(F.min("node").alias("anchor"), F.count("*").alias("n_texts"))
-            .where("n_texts > 1")
-        )
-        by_band = F.map_from_entries(F.collect_list(F.struct("band", "anchor"))).alias("by_band")
-        anchored = splittable_join(entries, shared, "bucket").groupBy("node").agg(by_band)
-        anchors = F.transform(
-            F.sequence(F.lit(0), F.lit(self.banding.bands - 1)),
-            lambda band: F.coalesce(F.try_element_at("by_band", band), "node"),
-        )
-        return self._texts.join(anchored, "node").select(
-            *("node", "row", "copies", "n_grams"),
-            anchors.alias("anchors"),
-            F.array_distinct(F.map_values("by_band")).alias("groups"),
-        )
+
+def _sharing_buckets(texts: DataFrame, n_bands: int) -> DataFrame:
+    """The texts that share a bucket, with their anchor in every band and their groups."""
+    entries = texts.select("node", F.posexplode("buckets").alias("band", "bucket"))
+    shared = (
+        entries.groupBy("bucket")
+        .agg(F.min("node").alias("anchor"), F.count("*").alias("n_texts"))
+        .where("n_texts > 1")
+    )
+    by_band = F.map_from_entries(F.collect_list(F.struct("band", "anchor"))).alias("by_band")
+    anchored = splittable_join(entries, shared, "bucket").groupBy("node").agg(by_band)
+    anchors = F.transform(
+        F.sequence(F.lit(0), F.lit(n_bands - 1)),
+        lambda band: F.coalesce(F.try_element_at("by_band", band), "node"),
+    )
+    return texts.join(anchored, "node").select(
+        *("node", "row", "copies", "n_grams"),
+        anchors.alias("anchors"),
+        F.array_distinct(F.map_values("by_band")).alias("groups"),
+    )
+
+
+def _with_text(candidates: DataFrame, docs: DataFrame) -> DataFrame:
+    candidates, size = measured(materialize, candidates, n=F.count("*"))
+    texts = lookup_join(docs.select(row_key(), "text"), candidates["row", "node"], size["n"], "row")
+    return materialize(candidates.join(texts.drop("row").dropDuplicates(["node"]), "node"))
+
+
+def _thin_out(
+    texts: DataFrame, candidates: DataFrame, n: int, threshold: float, block_texts: int
+) -> tuple[DataFrame, DataFrame]:
+    """Both tables with the twins of large groups as one node, and without their hopeless texts."""
+    seats = candidates.select("node", F.explode("groups").alias("anchor"))
+
+    def seated_with(others: DataFrame, on: str, column: str) -> DataFrame:
+        return splittable_join(seats, others, on, "left_semi").select(column).distinct()
+
+    large = seats.groupBy("anchor").count().where(F.col("count") > block_texts)
+    crowd, size = measured(materialize, seated_with(large, "anchor", "node"), n=F.count("*"))
+    if not size["n"]:
+        return texts, candidates
+    partners = seated_with(seated_with(crowd, "node", "anchor"), "anchor", "node")
+    compared = candidates.join(partners, "node").select("node", "n_grams", "text")
+    compared, size = measured(materialize, compared, n_grams=F.sum("n_grams"))
+    members = materialize(
+        shared_parts(compared, n, size["n_grams"])
+        .join(crowd, "node")
+        .join(candidates.select("node", "row", "copies"), "node")
+    )
+
+    n_shared, n_private = F.col("n_shared"), F.col("n_private")
+    hopeless = members.where(n_shared / (n_shared + n_private) < threshold).select("node")
+    twins = members.where(n_shared / (n_shared + 2 * n_private) >= threshold)
+    merged = {"node": F.min_by("node", "row"), "row": F.min("row"), "copies": F.sum("copies")}
+    family = F.struct(*[value.alias(name) for name, value in merged.items()]).alias("family")
+    families = twins.groupBy("shared", "n_private").agg(family)
+    stand_ins = splittable_join(twins, families, ["shared", "n_private"]).select("node", "family")
+    stand_ins = materialize(stand_ins)
+
+    as_family = {name: F.coalesce(f"family.{name}", name) for name in merged}
+    left = candidates.join(hopeless, "node", "left_anti").join(stand_ins, "node", "left")
+    return (
+        texts.join(stand_ins, "node", "left").withColumns(as_family),
+        left.where("family IS NULL OR family.node = node").withColumns(as_family),
+    )
 
 
 def _sign(batches: Iterator[pa.RecordBatch], n: int, banding: Banding) -> Iterator[pa.RecordBatch]:

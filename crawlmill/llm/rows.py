@@ -20,15 +20,11 @@ def row_key() -> Column:
 ROW_KEY = "row struct<anonymous: boolean, doc_id: bigint, hash: bigint>"
 
 
-def fits_broadcast(table: DataFrame, n_entries: int) -> bool:
-    allowed = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
-    return allowed and n_entries <= MAX_BROADCAST_ENTRIES
-
-
 def lookup_join(
     rows: DataFrame, table: DataFrame, n_entries: int, on: str, how: str = "inner"
 ) -> DataFrame:
     """Join wide rows to a counted, narrow table: in place if it is small, else by a shuffle."""
-    if fits_broadcast(table, n_entries):
+    may_broadcast = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
+    if may_broadcast and n_entries <= MAX_BROADCAST_ENTRIES:
         return rows.join(F.broadcast(table), on, how)
     return splittable_join(rows, table, on, how)

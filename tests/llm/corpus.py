@@ -10,6 +10,8 @@ from tests.support import frame
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 # Names that the operators give to columns of their own.
 CLASHING = "row doc spans score label ids block node length piece rank host dim n n_tokens".split()
 

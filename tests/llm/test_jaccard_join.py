@@ -15,8 +15,8 @@ from crawlmill.llm.minhash import Banding, band_hashes, choose_banding, ngrams
 from crawlmill.llm.queries import near_duplicate_classes
 from crawlmill.llm.words import NON_ALPHANUMERIC, WHITE_SPACE, split_words
 from tests import brute_force
-from tests.llm.corpus import ODD_ROWS, ODD_TEXTS, documents, prose, stored_rows
-from tests.support import assert_rows
+from tests.llm.corpus import NO_BROADCASTS, ODD_ROWS, ODD_TEXTS, documents, prose, stored_rows
+from tests.support import assert_rows, rows_of
 from tests.support import settings as spark_settings
 
 
@@ -61,10 +61,23 @@ def test_a_large_group_in_tiles_loses_no_link_and_counts_none_twice(spark):
     for _ in range(25):
         texts.append(edited(texts[-1], 2, rng))
     rows = list(enumerate(texts + texts[:3] * 20))
-    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with spark_settings(spark, NO_BROADCASTS):
         join = JaccardJoin(documents(spark, rows), block_texts=16)
-        assert_rows(join.pairs(), links(texts))
         assert_rows(join.classes(), classes(rows))
+        stand_in = dict(rows_of(join.representatives()))
+        between = {(*sorted([stand_in[a], stand_in[b]]), j) for a, b, j in links(texts)}
+        assert_rows(join.pairs(), [(a, b, j) for a, b, j in between if a != b])
+
+
+def test_stamped_copies_and_a_common_passage_cost_no_comparisons_of_all_pairs(spark):
+    stamped = [f"{prose(1, 60)} {n} {prose(2, 60)}" for n in range(6000)]
+    quoting = [f"{prose(3, 70)} {prose(n, 25)}" for n in range(100, 6100)]
+    texts = [*stamped, *quoting, stamped[7] + " more", quoting[7] + " more"]
+    join = JaccardJoin(documents(spark, enumerate(texts)))
+    assert join._candidates.count() < 1000
+    expected = {n: (0, 6000) if n < 6000 else (n, 0) for n in range(12_000)}
+    expected |= {12_000: (0, 6000), 6007: (6007, 1), 12_001: (6007, 1)}
+    assert_rows(join.classes(), [(doc_id, *found) for doc_id, found in expected.items()])
 
 
 def test_odd_rows_and_a_pair_exactly_at_the_threshold(spark):
@@ -75,7 +88,8 @@ def test_odd_rows_and_a_pair_exactly_at_the_threshold(spark):
     assert {(101, 100, 1), (103, 103, 0), (3, 0, 4)} <= set(expected)
     join = JaccardJoin(docs)
     assert_rows(join.classes(), expected)
-    kept = join.deduplicated()
+    with spark_settings(spark, NO_BROADCASTS):
+        kept = join.deduplicated()
     assert kept.columns == docs.columns
     firsts = {row for row, (doc_id, class_id, _) in zip(rows, expected) if doc_id == class_id}
     assert_rows(kept.select("doc_id", "text"), firsts)

@@ -14,8 +14,9 @@ from hypothesis import strategies as st
 from crawlmill.llm.identifiers import KINDS, known_spans, mask, mentions
 from crawlmill.llm.personal_data import PersonalData
 from crawlmill.llm.queries import personal_data_spans
-from tests.llm.corpus import ODD_ROWS, documents, stored_rows
+from tests.llm.corpus import NO_BROADCASTS, ODD_ROWS, documents, stored_rows
 from tests.support import assert_rows, rows_of
+from tests.support import settings as spark_settings
 
 CARD = "4111 1111-1111 1111"
 
@@ -97,7 +98,8 @@ def test_odd_rows_are_each_answered_and_only_spans_change(spark):
     found = PersonalData(docs)
     expected = [(doc_id, len(plainly(text))) for doc_id, text in ODD_ROWS + private]
     assert_rows(found.spans().selectExpr("doc_id", "size(spans)"), expected)
-    assert_rows(found.redacted(), rows_of(documents(spark, ODD_ROWS + masked)))
+    with spark_settings(spark, NO_BROADCASTS):
+        assert_rows(found.redacted(), rows_of(documents(spark, ODD_ROWS + masked)))
 
 
 def test_masking_leaves_nothing_that_overlap_or_adjacency_hid():
