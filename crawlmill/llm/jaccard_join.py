@@ -113,9 +113,21 @@ class JaccardJoin:
 
     def deduplicated(self) -> DataFrame:
         """The input, with all its columns, cut to the row with the lowest id of each class."""
+        judged = splittable_join(self._rows.select("row", "content"), self._classes(), "content")
+        verdicts = judged.groupBy("row", F.expr("row = first AS stays")).count()
+        exceptions, size = measured(
+            materialize,
+            verdicts.where("NOT stays OR count > 1"),
+            n=F.count("*"),
+            n_repeated=F.count_if("stays"),
+        )
         rows = self._docs.select(row_key(), F.struct("*").alias("doc"))
-        staying = self._classes().select(F.col("first").alias("row")).distinct()
-        return rows.dropDuplicates(["row"]).join(staying, "row", "left_semi").select("doc.*")
+        kept = lookup_join(rows, exceptions.select("row"), size["n"], "row", "left_anti")
+        if size["n_repeated"]:
+            repeated = exceptions.where("stays").select("row")
+            repeats = lookup_join(rows, repeated, size["n_repeated"], "row", "left_semi")
+            kept = kept.union(repeats.dropDuplicates(["row"]))
+        return kept.select("doc.*")
 
     def _classes(self) -> DataFrame:
         """``(content, n_links, first)``, where ``first`` is the lowest row of the text's class."""
