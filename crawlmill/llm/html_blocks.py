@@ -58,6 +58,7 @@ BOILERPLATE = HEADERS | path_of(
 )
 
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,};?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -78,8 +79,8 @@ def leaf_blocks(html: str | None) -> list[Block]:
     Markup may be broken or cut off anywhere, and nested to any depth.
     """
     parser = _BlockParser()
-    # The parser fails on a marked section that it does not know; browsers skip those as comments.
-    parser.feed((html or "").replace("<![", "<!-["))
+    # The parser fails on unknown marked sections, which browsers skip, and on endless numbers.
+    parser.feed(_ENDLESS_NUMBER.sub("\ufffd", html or "").replace("<![", "<!-["))
     # Closing would turn a tag or comment that the end of the page cut off into text.
     if not parser.rawdata.startswith("<"):
         parser.close()

@@ -89,6 +89,17 @@ def test_blocks_are_decoded_collapsed_and_free_of_what_is_not_shown():
     assert texts == ["a&lt;b inline é on", "x", "y", "1", "2", "3 < 4"]
 
 
+def test_any_jumble_of_markup_gives_clean_blocks():
+    parts = "<p> </p> <div </div> <li> <td> <tr> <a> </a> <b> </b> <h1> <br/>".split()
+    parts += ["<svg/>", "<!--", "-->", "<![", "<?", "<", ">", "&", "&#" + "9" * 5000]
+    parts += [" class=ad ", "<title>", " ", "x", "\0"]
+    rng = np.random.default_rng(10)
+    for _ in range(3000):
+        for block in leaf_blocks("".join(parts[n] for n in rng.integers(len(parts), size=25))):
+            assert block.text == " ".join(block.text.split()) != ""
+            assert 0 < block.parent_share <= 1
+
+
 def test_gradients_agree_with_finite_differences():
     rng = np.random.default_rng(8)
     weights = {name: 8 * w.astype(float) for name, w in lstm.initial_weights(4, 3, rng).items()}
