@@ -57,7 +57,8 @@ def approx_item_pair_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimate the size of the projected graph at supports 1, 2 and 5; print how it was done."""
     estimates = projection_sizing.approx_item_pair_count(read_table(spark, tables_dir, "incidence"))
     for row in estimates.collect():
-        print(f"support {row.support}: counted one in {row.n_colours} of all pairs")
+        how = "counted exactly" if row.n_colours == 1 else f"estimated with {row.n_colours} colours"
+        print(f"support {row.support}: {how}")
     return estimates.drop("n_colours")
 
 
