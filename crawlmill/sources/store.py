@@ -67,6 +67,11 @@ class Store:
         """The table's rows before ``combine``, for callers that fold only a part of them."""
         return self._scan(table, self._manifest().folders)
 
+    def read_together(self, *tables: Table) -> list[DataFrame]:
+        """`read_parts` of several tables as of one commit, even while a writer is at work."""
+        folders = self._manifest().folders
+        return [self._scan(table, folders) for table in tables]
+
     def read_keys(self, table: Table, batch: DataFrame) -> DataFrame:
         """Those of `read_parts` whose key occurs in ``batch``, at a cost that follows the batch."""
         folders = self._manifest().folders

@@ -1,44 +1,102 @@
 """The item projection over a key/item feed.
 
 The job stores the holdings and the pairs of weight 2 or more. Pairs of weight 1, by far the most,
-are never stored, and those of a large key are not even built.
+are left out, and those of a large key are not even built. A batch therefore projects the items of
+its keys anew, from all their holders.
+
+That would reread much of the history for the popular items that nearly every batch touches. These
+become *hubs*, whose holders are never read again. The weights among hubs, which are few, are kept
+as running sums, and the weight of a hub and another item follows from that item's holders.
 """
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crawlmill.operators.projection import holdings, project
-from crawlmill.plans.pair_table import HOLDINGS, PAIRS, stored_pairs
+from crawlmill.operators.projection_updates import added_weights
+from crawlmill.plans.pair_table import HOLDINGS, PAIRS
+from crawlmill.relational import splittable_join
 from crawlmill.sources.store import Store, Table
 from crawlmill.streaming.runner import keep_current
-from crawlmill.workspace import materialize
+from crawlmill.workspace import materialize, run_together
 
 MIN_WEIGHT = 2
 
 HOLDERS = replace(HOLDINGS, name="holders", key="item")
 
+HUBS = Table("hubs", "item bigint")
+HUB_HOLDINGS = replace(HOLDINGS, name="hub_holdings")
+HUB_PAIRS = Table(
+    "hub_pairs",
+    PAIRS.schema,
+    lambda rows: rows.groupBy("item_a", "item_b").agg(F.sum("weight").alias("weight")),
+)
+
 
 def start_item_pairs(
-    incidence: DataFrame, folder: str, interval: str | None = None
+    incidence: DataFrame,
+    folder: str,
+    interval: str | None = None,
+    hub_keys: int = 1000,
+    max_hubs: int = 1000,
 ) -> StreamingQuery:
-    """Keep the pairs current. A key's rows pair up across batches."""
-    return keep_current(incidence, _pair_changes, folder, interval)
+    """Keep the pairs current. A key's rows pair up across batches.
+
+    The first ``max_hubs`` items to reach ``hub_keys`` keys become hubs. Both settings change only
+    the cost of a batch, never the result, and may differ from one start to the next.
+    """
+    changes_of = partial(_pair_changes, hub_keys=hub_keys, max_hubs=max_hubs)
+    return keep_current(incidence, changes_of, folder, interval)
 
 
 def item_pairs(spark: SparkSession, folder: str, min_support: int = MIN_WEIGHT) -> DataFrame:
     """The pairs that have reached ``min_support`` so far."""
     if min_support < MIN_WEIGHT:
         raise ValueError(f"the stream keeps no pairs below weight {MIN_WEIGHT}")
-    return stored_pairs(spark, folder, min_support)
+    pairs, hub_pairs = Store(spark, folder).read_together(PAIRS, HUB_PAIRS)
+    lower_first = pairs.selectExpr("least(item_a, item_b)", "greatest(item_a, item_b)", "weight")
+    weights = HUB_PAIRS.combine(hub_pairs).union(lower_first)
+    return PAIRS.combine(weights.where(F.col("weight") >= min_support))
 
 
-def _pair_changes(batch: DataFrame, store: Store) -> dict[Table, DataFrame]:
-    """Only pairs among the items of the batch's keys can grow, so only those are projected anew."""
+def _pair_changes(
+    batch: DataFrame, store: Store, hub_keys: int, max_hubs: int
+) -> dict[Table, DataFrame]:
+    """Only pairs among the items of the batch's keys can grow, so only those are looked at."""
+    hubs = [row.item for row in store.read(HUBS).collect()]
+    is_hub = F.col("item").isin(hubs)
     added = materialize(holdings(batch))
-    touched = store.read_keys(HOLDINGS, added).union(added)
-    held = materialize(HOLDINGS.combine(store.read_keys(HOLDERS, touched).union(added)))
-    pairs = materialize(project(held, MIN_WEIGHT))
-    grown = pairs.join(store.read_keys(PAIRS, pairs), pairs.columns, "left_anti")
-    return {HOLDINGS: added, HOLDERS: added, PAIRS: grown}
+    touched = store.read_keys(HOLDINGS, added).union(added).where(~is_hub)
+    holders = store.read_keys(HOLDERS, touched).union(added.where(~is_hub))
+    holders = materialize(HOLDINGS.combine(holders))
+    hubs_held = materialize(store.read_keys(HUB_HOLDINGS, holders.union(added)))
+
+    def among_hubs() -> dict[Table, DataFrame]:
+        popular = holders.groupBy("item").count().where(F.col("count") >= hub_keys)
+        promoted = popular.orderBy(F.desc("count"), "item").limit(max(max_hubs - len(hubs), 0))
+        promoted = materialize(promoted.select("item"))
+        # To the running sums, all that a new hub has ever had arrives with this batch.
+        new = added.where(is_hub).union(splittable_join(holders, promoted, "item", "left_semi"))
+        return {HUBS: promoted, HUB_HOLDINGS: new, HUB_PAIRS: added_weights(hubs_held, new)}
+
+    held = HOLDINGS.combine(hubs_held.union(added.where(is_hub))).union(holders)
+    hub_changes, grown = run_together(
+        store.spark, among_hubs, partial(_grown_pairs, store, held, hubs)
+    )
+    return {HOLDINGS: added, HOLDERS: added.where(~is_hub), PAIRS: grown, **hub_changes}
+
+
+def _grown_pairs(store: Store, held: DataFrame, hubs: list[int]) -> DataFrame:
+    """The changed pairs with at most one hub. It stands second, as pairs are read by the first."""
+    hub_first, hub_second = (F.col(end).isin(hubs) for end in ("item_a", "item_b"))
+    pairs = project(materialize(held), MIN_WEIGHT).where(~(hub_first & hub_second))
+    turned = {
+        end: F.when(hub_first, F.col(other)).otherwise(F.col(end))
+        for end, other in (("item_a", "item_b"), ("item_b", "item_a"))
+    }
+    pairs = materialize(pairs.withColumns(turned))
+    return pairs.join(store.read_keys(PAIRS, pairs), pairs.columns, "left_anti")

@@ -154,6 +154,34 @@ def test_the_pair_stream_stores_no_light_pair_and_reads_only_touched_keys(
     assert 0 < sum(n_scanned) < 100_000 / 10
 
 
+def test_a_batch_with_popular_items_reads_few_of_their_holders(spark, tmp_path, monkeypatch):
+    feed, folder = Feed(spark, tmp_path, "incidence"), tmp_path / "out"
+    history = [(f"key {n}", item) for n in range(60_000) for item in (1, 2, 10 + n // 2)]
+    feed.deliver(history)
+    item_pairs.start_item_pairs(feed.stream, folder).awaitTermination()
+
+    n_scanned = count_keyed_reads(monkeypatch)
+    late = [("new", 1), ("new", 2), ("new", 10), ("key 7", 1)]
+    feed.deliver(late)
+    item_pairs.start_item_pairs(feed.stream, folder).awaitTermination()
+    assert_rows(item_pairs.item_pairs(spark, folder), brute_force.item_pairs(history + late, 2))
+    assert 0 < sum(n_scanned) < len(history) / 20
+
+
+def test_items_become_hubs_at_any_time_without_changing_a_weight(spark, tmp_path):
+    feed, folder = Feed(spark, tmp_path, "incidence"), tmp_path / "out"
+    rng, rows, n_hubs = random.Random(5), [], []
+    for n_rows, max_hubs in ((60, 2), (80, 5), (120, 12), (3, 4)):
+        batch = [(f"key {rng.randrange(40)}", int(rng.gauss(0, 6))) for _ in range(n_rows)]
+        feed.deliver(batch)
+        rows += batch
+        job = item_pairs.start_item_pairs(feed.stream, folder, hub_keys=4, max_hubs=max_hubs)
+        job.awaitTermination()
+        assert_rows(item_pairs.item_pairs(spark, folder), brute_force.item_pairs(rows, 2))
+        n_hubs.append(Store(spark, folder).read(item_pairs.HUBS).count())
+    assert n_hubs == [2, 5, 12, 12]
+
+
 def test_a_late_error_bridges_two_bursts(spark, tmp_path):
     pages = [(1, "A.test", "/"), (2, "a.test", "/x"), (3, None, "/y")]
     urlids = table(spark, "urlids", "url_id host path", pages)
