@@ -11,8 +11,9 @@
 6. A tile verifies its candidates on their full n-gram sets. A pair belongs to the first band in
    which it agrees, so it is verified once, and candidate pairs never become rows.
 
-No bucket is capped. A group of n near copies that are no twins costs n²/2 comparisons, as its links
-do, but they are spread over tiles of bounded size.
+No bucket is capped. To list or count the links among n near copies that are no twins takes n²/2
+comparisons, spread over tiles of bounded size. To keep one of them takes a number linear in n,
+because texts that are already known to share a class need not meet.
 
 Words are lower-cased and end at white space. A text of fewer than n words matches only its copies;
 null, empty and blank texts are copies of each other. Rows that repeat or lack an id are documents
@@ -25,7 +26,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from crawlmill.functions.numbers import every_bucket, hash_bucket
@@ -34,12 +35,15 @@ from crawlmill.llm.arrays import byte_runs, offsets_of
 from crawlmill.llm.minhash import Banding, band_hashes, choose_banding, ngrams, similarities
 from crawlmill.llm.rows import ROW_KEY, lookup_join, row_key
 from crawlmill.llm.shared_ngrams import shared_parts
-from crawlmill.relational import splittable_join
+from crawlmill.relational import splittable_join, with_group_size
 from crawlmill.workspace import materialize, measured
 
 # A block is cut smaller than its number of texts allows if it would hold more n-grams than this.
 BLOCK_GRAMS = 400_000
 
+# The pivots of a large group fill about this share of a block.
+PIVOT_SHARE = 1 / 8
+
 
 class JaccardJoin:
     """The links among the rows of ``(doc_id, text)`` whose similarity is ``threshold`` or more.
@@ -97,7 +101,7 @@ class JaccardJoin:
             return pa.table({"a": ids.take(a), "b": ids.take(b), "similarity": similarity})
 
         return (
-            self._tiles()
+            self._tiles(_seats(self._candidates), F.lit(True))
             .applyInArrow(list_pairs, "a bigint, b bigint, similarity double")
             .selectExpr("least(a, b) AS doc_a", "greatest(a, b) AS doc_b", "similarity")
         )
@@ -108,12 +112,12 @@ class JaccardJoin:
         A class holds all that is connected by links, and is named by its lowest ``doc_id``.
         ``n_links`` counts the other rows that this one is similar to, its copies included.
         """
-        rows = splittable_join(self._rows.select("row", "content"), self._classes(), "content")
+        rows = self._classes(self._links(_seats(self._candidates), F.lit(True)))
         return rows.select("row.doc_id", F.col("first.doc_id").alias("class_id"), "n_links")
 
     def deduplicated(self) -> DataFrame:
         """The input, with all its columns, cut to the row with the lowest id of each class."""
-        judged = splittable_join(self._rows.select("row", "content"), self._classes(), "content")
+        judged = self._classes(self._connecting_links())
         verdicts = judged.groupBy("row", F.expr("row = first AS stays")).count()
         exceptions, size = measured(
             materialize,
@@ -129,41 +133,87 @@ class JaccardJoin:
             kept = kept.union(repeats.dropDuplicates(["row"]))
         return kept.select("doc.*")
 
-    def _classes(self) -> DataFrame:
-        """``(content, n_links, first)``, where ``first`` is the lowest row of the text's class."""
-        verify = self._verify
-        linked = materialize(
-            self._tiles().applyInArrow(
-                lambda tile: _summarise(tile, *verify(tile)[:2]), "src bigint, dst bigint, n bigint"
-            )
-        )
-        partners = linked.groupBy(F.col("src").alias("node")).agg(F.sum("n").alias("n"))
-        components = connected_components(partners, linked.select("src", "dst"))
+    def _classes(self, linked: DataFrame) -> DataFrame:
+        """Each ``row`` with its ``n_links`` among those given and its class's ``first`` row."""
         texts = self._texts.select("node", "content", "row", "copies")
-        members = materialize(splittable_join(texts, components.join(partners, "node"), "node"))
+        members = materialize(splittable_join(texts, _components(linked), "node"))
         firsts = members.groupBy("group_id").agg(F.min("row").alias("first"))
         classes = splittable_join(members, firsts, "group_id").select("content", "n", "first")
-        return texts.join(classes, "content", "left").selectExpr(
+        classes = texts.join(classes, "content", "left").selectExpr(
             "content", "copies - 1 + coalesce(n, 0) AS n_links", "coalesce(first, row) AS first"
         )
+        return splittable_join(self._rows.select("row", "content"), classes, "content")
+
+    def _connecting_links(self) -> DataFrame:
+        """Enough of the links to connect every class.
 
-    def _tiles(self) -> GroupedData:
-        seats = self._candidates.select("node", "n_grams", F.explode("groups").alias("anchor"))
-        load = F.greatest(F.count("*") / self._block_texts, F.sum("n_grams") / BLOCK_GRAMS)
-        sizes = seats.groupBy("anchor").agg(F.ceil(load).alias("n_blocks"))
+        In a large group, all texts first meet a few *pivots*. Those that this leaves outside the
+        group's commonest class then meet all others. No pair that could join two classes is missed.
+        """
+        is_large = F.col("n_seats") > self._block_texts
+        seats = with_group_size(_seats(self._candidates), "anchor", "n_seats")
+        seats, size = measured(materialize, seats, n_crowded=F.count_if(is_large))
+        is_pivot = hash_bucket("node", F.col("n_seats")) < PIVOT_SHARE * self._block_texts
+        linked = self._links(seats, ~is_large | is_pivot)
+        if not size["n_crowded"]:
+            return linked
+        crowd = materialize(seats.where(is_large).join(_components(linked), "node", "left"))
+        tallies = crowd.where("group_id IS NOT NULL").groupBy("anchor", "group_id").count()
+        commonest = tallies.groupBy("anchor").agg(
+            F.max_by("group_id", F.struct("count", "group_id")).alias("commonest")
+        )
+        crowd = splittable_join(crowd, commonest, "anchor", "left")
+        return linked.union(self._links(crowd, F.expr("(group_id = commonest) IS NOT TRUE")))
+
+    def _links(self, seats: DataFrame, is_active: Column) -> DataFrame:
+        """The verified links of `_tiles`, stored as `_summarise` leaves them."""
+        verify = self._verify
+        return materialize(
+            self._tiles(seats, is_active).applyInArrow(
+                lambda tile: _summarise(tile, *verify(tile)[:2]), "src bigint, dst bigint, n bigint"
+            )
+        )
+
+    def _tiles(self, seats: DataFrame, is_active: Column) -> GroupedData:
+        """Tiles in which every two ``seats`` of a group meet, if one of them is active."""
+        seats = seats.select("anchor", "node", "n_grams", is_active.alias("active"))
+        active, n_active, n_passive = map(F.col, ("active", "n_active", "n_passive"))
+
+        def n_blocks(which: Column) -> Column:
+            by_grams = F.sum(F.when(which, F.col("n_grams"))) / BLOCK_GRAMS
+            return F.ceil(F.greatest(F.count_if(which) / self._block_texts, by_grams))
+
+        sizes = seats.groupBy("anchor").agg(
+            n_blocks(active).alias("n_active"), n_blocks(~active).alias("n_passive")
+        )
+        # The active blocks of a group are numbered first.
+        first_block = F.when(active, 0).otherwise(n_active)
+        stop_block = F.when(active, n_active).otherwise(n_active + n_passive)
+        n_meetings = F.when(active, n_active + n_passive).otherwise(n_active)
         return (
-            splittable_join(seats, sizes, "anchor")
+            splittable_join(seats, sizes.where(n_active > 0), "anchor")
             .join(self._candidates, "node")
             .select(
                 *("anchor", "node", "row.doc_id", "copies", "anchors", "text"),
-                hash_bucket("node", F.col("n_blocks")).alias("block"),
-                every_bucket(F.col("n_blocks")).alias("other"),
+                (first_block + hash_bucket("node", stop_block - first_block)).alias("block"),
+                every_bucket(n_meetings).alias("other"),
             )
             .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
             .groupBy("anchor", "low", "high")
         )
 
 
+def _seats(candidates: DataFrame) -> DataFrame:
+    """One row for each text and each of its groups."""
+    return candidates.select("node", "n_grams", F.explode("groups").alias("anchor"))
+
+
+def _components(linked: DataFrame) -> DataFrame:
+    """Each linked ``node`` with the ``group_id`` of its class and its ``n`` partner rows."""
+    partners = linked.groupBy(F.col("src").alias("node")).agg(F.sum("n").alias("n"))
+    return connected_components(partners, linked.select("src", "dst")).join(partners, "node")
+
+
 def _sharing_buckets(texts: DataFrame, n_bands: int) -> DataFrame:
     """The texts that share a bucket, with their anchor in every band and their groups."""
     entries = texts.select("node", F.posexplode("buckets").alias("band", "bucket"))
@@ -195,7 +245,7 @@ def _thin_out(
     texts: DataFrame, candidates: DataFrame, n: int, threshold: float, block_texts: int
 ) -> tuple[DataFrame, DataFrame]:
     """Both tables with the twins of large groups as one node, and without their hopeless texts."""
-    seats = candidates.select("node", F.explode("groups").alias("anchor"))
+    seats = _seats(candidates)
 
     def seated_with(others: DataFrame, on: str, column: str) -> DataFrame:
         return splittable_join(seats, others, on, "left_semi").select(column).distinct()

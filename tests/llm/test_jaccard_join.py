@@ -80,6 +80,36 @@ def test_stamped_copies_and_a_common_passage_cost_no_comparisons_of_all_pairs(sp
     assert_rows(join.classes(), [(doc_id, *found) for doc_id, found in expected.items()])
 
 
+def test_deduplication_follows_chains_that_no_pivot_reaches(spark):
+    rng = random.Random(2)
+    texts = [edited(prose(1, 150), rng.randint(1, 5), rng) for _ in range(200)]
+    for start in range(8):
+        texts.append(edited(texts[start], 3, rng))
+        for _ in range(4):
+            texts.append(edited(texts[-1], 3, rng))
+    rows = list(zip(rng.sample(range(1000), len(texts)), texts))
+    with spark_settings(spark, NO_BROADCASTS):
+        kept = JaccardJoin(documents(spark, rows), block_texts=16).deduplicated()
+        assert_rows(kept.select("doc_id"), {(class_id,) for _, class_id, _ in classes(rows)})
+
+
+def test_deduplicating_a_huge_group_moves_each_text_to_few_tiles(spark, monkeypatch):
+    rng, original = random.Random(3), prose(1, 400)
+    texts = [edited(original, 3, rng) for _ in range(3000)]
+    join = JaccardJoin(documents(spark, enumerate([*texts, prose(2, 400)])), block_texts=64)
+    n_moved, tiles = [], JaccardJoin._tiles
+
+    def counted_tiles(*args):
+        n_moved.append(tiles(*args).count().groupBy().sum("count").first()[0] or 0)
+        return tiles(*args)
+
+    monkeypatch.setattr(JaccardJoin, "_tiles", counted_tiles)
+    assert_rows(join.deduplicated().select("doc_id"), [(0,), (3000,)])
+    join.pairs()
+    *to_connect, to_list_all = n_moved
+    assert 5 * sum(to_connect) < to_list_all
+
+
 def test_odd_rows_and_a_pair_exactly_at_the_threshold(spark):
     exact, below = prose(2, 14), prose(3, 13)
     rows = ODD_ROWS + [(-1, ODD_TEXTS[-1].upper() + " more"), (None, "lead")]
