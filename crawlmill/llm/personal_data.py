@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlmill.llm.arrays import byte_runs, to_buffers
-from crawlmill.llm.identifiers import KINDS, PLAIN, Mention, Span, mask, mentions
+from crawlmill.llm.identifiers import KINDS, PLAIN, Mention, Span, known_spans, mask, mentions
 from crawlmill.llm.rows import ROW_KEY, lookup_join, row_key
 from crawlmill.relational import splittable_join
 from crawlmill.workspace import materialize, measured, partitions_for
@@ -64,36 +64,35 @@ class PersonalData:
         Spans of a known format come first, by kind and then start. After them, as `DISCOVERED`,
         comes every occurrence of a discovery, whatever its context there.
         """
-        return self._spans().select("row.doc_id", "spans")
+        known = F.transform(
+            F.filter("mentions", lambda mention: mention.kind.isin(*KINDS)),
+            lambda mention: mention.dropFields("instance", "patterns"),
+        )
+        rows = self._scanned.select("row", known.alias("known"))
+        spans = F.concat("known", F.coalesce("added", F.array())).alias("spans")
+        return splittable_join(rows, self._added(), "row", "left").select("row.doc_id", spans)
 
     def redacted(self) -> DataFrame:
-        """The input, with all its columns, and a tag such as ``[EMAIL]`` in place of each span."""
-        marked, size = measured(
-            materialize,
-            self._spans().where(F.size("spans") > 0).distinct(),
-            n_spans=F.sum(F.size("spans")),
-        )
+        """The input, with all its columns, and a tag such as ``[EMAIL]`` in place of each span.
+
+        Known formats are found again where the text lies, so only discoveries are joined to it.
+        """
+        added, size = measured(materialize, self._added(), n_spans=F.sum(F.size("added")))
         rows = self._docs.select(row_key(), F.struct("*").alias("doc"))
-        rows = lookup_join(rows, marked, size["n_spans"] or 0, "row", "left")
-        to_mask = F.when(F.col("spans").isNotNull(), F.col("doc.text"))
-        text = F.coalesce(F.arrow_udf(_mask_all, "string")(to_mask, "spans"), "doc.text")
+        rows = lookup_join(rows, added, size["n_spans"] or 0, "row", "left")
+        to_mask = F.when(F.col("doc.text").rlike("[0-9@]"), F.col("doc.text"))
+        text = F.coalesce(F.arrow_udf(_mask_all, "string")(to_mask, "added"), "doc.text")
         return rows.select(F.col("doc").withField("text", text).alias("doc")).select("doc.*")
 
-    def _spans(self) -> DataFrame:
+    def _added(self) -> DataFrame:
+        """``(row, added)``: the spans of the discoveries, for the rows that have any."""
         unknown = self._scanned.select("row", F.inline("mentions")).where("kind IS NULL")
         span = F.struct(F.lit(DISCOVERED).alias("kind"), "start", "end")
-        added = (
+        return (
             splittable_join(unknown, self.discoveries.select("instance"), "instance", "left_semi")
             .groupBy("row")
             .agg(F.sort_array(F.collect_set(span)).alias("added"))
         )
-        known = F.transform(
-            F.filter("mentions", lambda mention: mention.kind.isin(*KINDS)),
-            lambda mention: mention.dropFields("instance", "patterns"),
-        )
-        rows = self._scanned.select("row", known.alias("known"))
-        spans = F.concat("known", F.coalesce("added", F.array())).alias("spans")
-        return splittable_join(rows, added, "row", "left").select("row", spans)
 
 
 def _bootstrap(
@@ -149,9 +148,12 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"row": batch["row"][run], "mentions": pa.array(found, kind)})
 
 
-def _mask_all(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    masked = [
-        text and mask(text, [Span(**span) for span in own])
-        for text, own in zip(texts.to_pylist(), spans.to_pylist())
-    ]
-    return pa.array(masked, pa.string())
+def _mask_all(texts: pa.Array, added: pa.Array) -> pa.Array:
+    """The masked texts; null for one without spans, which need not travel back."""
+
+    def masked(text: str | None, discovered: list[dict] | None) -> str | None:
+        spans = known_spans(text or "") + [Span(**span) for span in discovered or ()]
+        return mask(text, spans) if spans else None
+
+    each = (masked(text.as_py(), own.as_py()) for text, own in zip(texts, added))
+    return pa.array(each, pa.string(), size=len(texts))

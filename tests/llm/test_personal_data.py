@@ -102,6 +102,15 @@ def test_odd_rows_are_each_answered_and_only_spans_change(spark):
         assert_rows(found.redacted(), rows_of(documents(spark, ODD_ROWS + masked)))
 
 
+def test_masking_known_formats_shuffles_no_text_however_many_there_are(spark, monkeypatch):
+    monkeypatch.setattr("crawlmill.llm.rows.MAX_BROADCAST_ENTRIES", 10)
+    docs = documents(spark, [(n, f"write to user{n}@mail.test") for n in range(50)])
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        redacted = PersonalData(docs).redacted().select("text")
+        assert "Exchange hashpartitioning" not in redacted._jdf.queryExecution().simpleString()
+        assert_rows(redacted, [("write to [EMAIL]",)] * 50)
+
+
 def test_masking_leaves_nothing_that_overlap_or_adjacency_hid():
     text = f"u@10.0.0.1.test {CARD} 10.0.0.2"
     assert mask(text, known_spans(text)) == "[EMAIL] [CARD] [IP]"
