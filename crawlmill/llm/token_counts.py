@@ -10,10 +10,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from crawlmill.llm.chunks import TOKEN_ID
 from crawlmill.llm.tokenizer_file import TokenizerFile
 from crawlmill.sources.store import Store, Table
+from crawlmill.streaming.runner import FAN_IN, keep_current
 
 GROUP = ("source", "lang", "tokenizer")
 
@@ -64,6 +66,15 @@ _TOTALS = Table(
 )
 
 
+def _deltas(changes: DataFrame) -> dict[Table, DataFrame]:
+    signed = changes.select(
+        *GROUP,
+        F.col("sign").alias("n_documents"),
+        F.expr("sign * bigint(coalesce(n_tokens, 0)) AS n_tokens"),
+    )
+    return {_TOTALS: _add_up(signed)}
+
+
 class TokenLedger:
     """The totals in a folder. A batch is committed wholly or not at all, and only once.
 
@@ -73,16 +84,18 @@ class TokenLedger:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._store = Store(spark, path, fan_in=8)
+        self._store = Store(spark, path, FAN_IN)
 
     def commit(self, batch_id: str, changes: DataFrame) -> bool:
         """Apply a batch, which may be empty; return False if its id was committed before."""
-        deltas = changes.select(
-            *GROUP,
-            F.col("sign").alias("n_documents"),
-            F.expr("sign * bigint(coalesce(n_tokens, 0)) AS n_tokens"),
-        )
-        return self._store.merge({_TOTALS: _add_up(deltas)}, str(batch_id))
+        return self._store.merge(_deltas(changes), f"batch {batch_id}")
+
+    def follow(self, changes: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Commit each batch of one stream of changes; started again, carry on where it stopped.
+
+        Without an ``interval`` the query takes in what has arrived and then ends.
+        """
+        return keep_current(changes, lambda batch, _: _deltas(batch), self._store.path, interval)
 
     def totals(self) -> DataFrame:
         """``(source, lang, tokenizer, n_documents, n_tokens)`` as of the last commit."""

@@ -6,8 +6,8 @@ from tokenizers import Tokenizer
 from crawlmill.llm.queries import BYTE_BPE, tokenizer_path
 from crawlmill.llm.token_counts import TokenLedger, count_tokens, deleted, inserted, revised
 from crawlmill.sources import files
-from tests.llm.corpus import ODD_ROWS, documents, with_clashing_columns
-from tests.support import assert_rows, frame
+from tests.llm.corpus import DOCUMENTS, ODD_ROWS, documents, with_clashing_columns
+from tests.support import assert_rows, frame, write_parquet
 
 
 def counts(spark, rows):
@@ -53,6 +53,16 @@ def test_a_batch_cut_short_leaves_no_trace_and_can_be_sent_again(spark, tmp_path
     assert_rows(ledger.totals(), [("a", "en", "v1", 9, 27)])
 
 
+def test_a_stream_of_documents_counts_once_across_restarts_and_other_batches(spark, tmp_path):
+    ledger, feed = TokenLedger(spark, tmp_path / "ledger"), tmp_path / "feed"
+    ledger.commit("stream", inserted(counts(spark, [("book", "fr", "v1", 7)])))
+    for doc_id, text in enumerate(["one two", "three four five"]):
+        write_parquet(feed / f"{doc_id}.parquet", DOCUMENTS, [(doc_id, text, "en", "web", None)])
+        arriving = spark.readStream.schema(DOCUMENTS).parquet(str(feed))
+        ledger.follow(inserted(count_tokens(arriving, tokenizer_path(BYTE_BPE)))).awaitTermination()
+    assert_rows(ledger.totals().drop("tokenizer"), [("book", "fr", 1, 7), ("web", "en", 2, 5)])
+
+
 def test_an_empty_table(spark, tmp_path):
     ledger = TokenLedger(spark, tmp_path)
     nothing = count_tokens(documents(spark, []), tokenizer_path(BYTE_BPE))
