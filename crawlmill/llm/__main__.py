@@ -15,9 +15,13 @@ JOBS = {
     "url_verdicts": queries.url_verdicts,
     "toxicity_scores": queries.toxicity_scores,
     "near_duplicate_classes": queries.near_duplicate_classes,
+    "distinct_documents": queries.distinct_documents,
     "personal_data_spans": queries.personal_data_spans,
+    "masked_documents": queries.masked_documents,
+    "sentence_piece_ids": queries.sentence_piece_ids,
     "sentence_piece_digests": queries.sentence_piece_digests,
     "packed_pieces": queries.packed_pieces,
+    "training_sequences": queries.training_sequences,
     "nearest_embeddings": queries.nearest_embeddings,
     "best_scoring_embeddings": queries.best_scoring_embeddings,
 }

@@ -12,7 +12,7 @@ from crawlmill.llm.identifiers import KINDS
 from crawlmill.llm.jaccard_join import JaccardJoin
 from crawlmill.llm.main_text import extract_main_text, train_labeller
 from crawlmill.llm.nearest_neighbours import build_index, nearest_neighbours
-from crawlmill.llm.packing import cut_pieces, pack
+from crawlmill.llm.packing import assemble, cut_pieces, pack
 from crawlmill.llm.personal_data import PersonalData
 from crawlmill.llm.top_k import build_lists, top_inner_products
 from crawlmill.llm.toxicity import ToxicityModel, train_toxicity
@@ -74,6 +74,22 @@ def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return JaccardJoin(read_corpus_table(spark, tables_dir, "documents")).classes()
 
 
+def distinct_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents, cut to the one with the lowest id in each class of near duplicates."""
+    return JaccardJoin(read_corpus_table(spark, tables_dir, "documents")).deduplicated()
+
+
+def masked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents, with tags in place of personal data."""
+    return without_personal_data(read_corpus_table(spark, tables_dir, "documents"))
+
+
+def without_personal_data(docs: DataFrame) -> DataFrame:
+    """Every row of ``docs``, redacted. ``n_chars`` follows a text that is not null."""
+    n_chars = F.coalesce(F.length("text").cast("bigint"), "n_chars")
+    return PersonalData(docs).redacted().withColumn("n_chars", n_chars)
+
+
 def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: counts and a digest of its spans of known format, and all its spans as text."""
 
@@ -107,6 +123,12 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return texts.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
+def sentence_piece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's SentencePiece ids, between the begin and the end id."""
+    docs = read_corpus_table(spark, tables_dir, "documents")
+    return sentence_pieces.encode(docs, tokenizer_path(PIECE_BPE))
+
+
 def sentence_piece_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: its number of SentencePiece ids, and digests of them and of their decoding."""
     docs, model = read_corpus_table(spark, tables_dir, "documents"), tokenizer_path(PIECE_BPE)
@@ -129,6 +151,16 @@ def packing_manifest(docs: DataFrame) -> DataFrame:
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def training_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents as sequences of at most 1,024 token ids, and where each piece begins."""
+    return sequences_of(read_corpus_table(spark, tables_dir, "documents"))
+
+
+def sequences_of(docs: DataFrame) -> DataFrame:
+    """``(sequence_id, ids, doc_ids, offsets)`` for the packed pieces of ``docs``."""
+    return assemble(pack(cut_pieces(docs, tokenizer_path(BYTE_BPE))))
+
+
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's toxicity score and verdict, and whether its label was held out."""
     docs = read_corpus_table(spark, tables_dir, "documents")

@@ -1,8 +1,13 @@
 """The corpus jobs from the command line. The address is made up for the test."""
 
+import numpy as np
 import pytest
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 from crawlmill.llm.__main__ import main
+from crawlmill.llm.queries import BYTE_BPE, PIECE_BPE, tokenizer_path
+from tests.llm.corpus import DOCUMENTS
 from tests.support import assert_rows, write_parquet
 
 
@@ -17,6 +22,25 @@ def test_a_job_writes_a_new_folder_and_never_replaces_it(spark, tmp_path):
     assert_rows(written.select("doc_id", "spans"), [(1, "email:3:14"), (2, "")])
 
 
+def test_jobs_chain_from_raw_documents_to_token_ids(spark, tmp_path):
+    rows = [(doc_id, "to a@mail.test", "en", None, 14) for doc_id in (2, 1)]
+    write_parquet(tmp_path / "raw" / "documents.parquet", DOCUMENTS, rows)
+
+    def run(job, tables, out):
+        main([job, str(tmp_path / tables), str(tmp_path / out)])
+        return spark.read.parquet(str(tmp_path / out))
+
+    assert_rows(run("distinct_documents", "raw", "distinct/documents.parquet"), rows[1:])
+    masked = run("masked_documents", "distinct", "masked/documents.parquet")
+    assert_rows(masked, [(1, "to [EMAIL]", "en", None, 10)])
+
+    pieces = [1, *SentencePieceProcessor(tokenizer_path(PIECE_BPE)).encode("to [EMAIL]"), 2]
+    tokens = [*Tokenizer.from_file(tokenizer_path(BYTE_BPE)).encode("to [EMAIL]").ids, 2]
+    pieces, tokens = (np.array(ids, "<u4").tobytes() for ids in (pieces, tokens))
+    assert_rows(run("sentence_piece_ids", "masked", "ids"), [(1, pieces)])
+    assert_rows(run("training_sequences", "masked", "sequences").select("ids"), [(tokens,)])
+
+
 def test_a_missing_table_is_named_and_leaves_no_output(spark, tmp_path):
     with pytest.raises(SystemExit, match="pages.parquet"):
         main(["url_verdicts", str(tmp_path), str(tmp_path / "out")])
