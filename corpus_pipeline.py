@@ -1,16 +1,29 @@
 """From raw documents to packed training sequences, with the operators of `crawlmill.llm`.
 
 A stage takes a session, the documents that the stage before it kept, and the folder of tables.
+``python -m corpus_pipeline TABLES OUT`` keeps every stage's result and resumes after a stop.
 """
 
+import argparse
+from collections.abc import Callable, Sequence
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from crawlmill.llm.jaccard_join import JaccardJoin
-from crawlmill.llm.personal_data import PersonalData
-from crawlmill.llm.queries import packing_manifest, read_corpus_table, toxicity_model
+from crawlmill.llm.queries import (
+    packing_manifest,
+    read_corpus_table,
+    sequences_of,
+    toxicity_model,
+    without_personal_data,
+)
+from crawlmill.session import build_session
+from crawlmill.sources.files import is_finished, join_path, publish
 from crawlmill.workspace import new_folder, temporary_tables
 
+Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that score below 0.5, as null and empty texts do."""
@@ -24,8 +37,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every row, with tags in place of personal data. ``n_chars`` follows a non-null text."""
-    n_chars = F.coalesce(F.length("text").cast("bigint"), "n_chars")
-    return PersonalData(docs).redacted().withColumn("n_chars", n_chars)
+    return without_personal_data(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,6 +45,11 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return packing_manifest(docs)
 
 
+def fill_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Like `pack_sequences`, but a row per sequence with its token ids, ready to be trained on."""
+    return sequences_of(docs)
+
+
 STAGES = [
     ("toxicity", drop_toxic),
     ("near_duplicates", drop_near_duplicates),
@@ -43,10 +60,44 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet and read again."""
+    return apply_stages(spark, sf_dir, new_folder(spark, "pipeline"), STAGES)
+
+
+def apply_stages(
+    spark: SparkSession, sf_dir: str, out_dir: str, stages: Sequence[Stage]
+) -> DataFrame:
+    """Write each stage's result to a folder of its name under ``out_dir``, and return the last.
+
+    A folder appears only once it is whole, and a stage whose folder is there is not run again.
+    ``out_dir`` therefore belongs to one version of the tables.
+    """
+    folders = [join_path(out_dir, name) for name, _ in stages]
+    finished = [is_finished(spark, folder) for folder in folders]
+    if finished != sorted(finished, reverse=True):
+        raise FileExistsError(f"{out_dir} holds the result of a stage but not that of its input")
     rows = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        folder = new_folder(spark, name)
-        with temporary_tables(spark):
-            stage(spark, rows, sf_dir).write.parquet(folder)
+    for (_, stage), folder, is_done in zip(stages, folders, finished):
+        if not is_done:
+            with temporary_tables(spark):
+                publish(stage(spark, rows, sf_dir), folder)
         rows = spark.read.parquet(folder)
     return rows
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Clean the documents, write them as training sequences, and print each stage's rows."""
+    parser = argparse.ArgumentParser(prog="corpus_pipeline", description=main.__doc__)
+    parser.add_argument("tables_dir", help="holds documents.parquet and labels.parquet")
+    parser.add_argument("out_dir", help="gets a folder per stage; name it again to resume")
+    args = parser.parse_args(argv)
+    spark, stages = build_session(), [*STAGES[:-1], ("sequences", fill_sequences)]
+    try:
+        apply_stages(spark, args.tables_dir, args.out_dir, stages)
+    except (OSError, AnalysisException) as error:
+        raise SystemExit(f"corpus_pipeline: {error}") from error
+    for name, _ in stages:
+        print(name, spark.read.parquet(join_path(args.out_dir, name)).count(), sep="\t")
+
+
+if __name__ == "__main__":
+    main()
