@@ -3,10 +3,12 @@
 import zlib
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from crawlmill.llm.queries import BYTE_BPE, tokenizer_path
+from crawlmill.sources.files import publish
 from crawlmill.workspace import materialize
 from tests.llm.corpus import DOCUMENTS, documents, prose
 from tests.llm.test_toxicity import LABELS, labelled_texts
@@ -42,3 +44,44 @@ def test_empty_tables_pass_through_all_stages(spark, tmp_path):
     write_parquet(tmp_path / "documents.parquet", DOCUMENTS, [])
     write_parquet(tmp_path / "labels.parquet", LABELS, [])
     assert_rows(corpus_pipeline.run(spark, tmp_path), [])
+
+
+def test_a_stopped_run_resumes_at_the_stage_that_failed(spark, tmp_path, monkeypatch, capsys):
+    texts = {1: "to a@mail.test", 2: prose(1, 900), 3: "dropped"}
+    rows = [(*text, None, None, None) for text in texts.items()]
+    write_parquet(tmp_path / "documents.parquet", DOCUMENTS, rows)
+    command, masking = [str(tmp_path), str(tmp_path / "out")], corpus_pipeline.STAGES[2:]
+
+    def keep_two(spark, docs, sf_dir):
+        return docs.where("doc_id < 3")
+
+    def fail(spark, docs, sf_dir):
+        return docs.selectExpr("string(raise_error('stopped')) AS text")
+
+    first_try = [("two", keep_two), ("personal_data", fail), masking[-1]]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", first_try)
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.main(command)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("two", fail), *masking])
+    corpus_pipeline.main(command)
+
+    sequences = spark.read.parquet(f"{command[1]}/sequences").collect()
+    report = ["two\t2", "personal_data\t2", f"sequences\t{len(sequences)}"]
+    assert capsys.readouterr().out.splitlines() == report
+    pieces = [
+        (doc_id, piece.tolist())
+        for _, ids, doc_ids, offsets in sequences
+        for doc_id, piece in zip(doc_ids, np.split(np.frombuffer(ids, "<u4"), offsets[1:]))
+    ]
+    tokenizer = Tokenizer.from_file(tokenizer_path(BYTE_BPE))
+    for doc_id, text in ((1, "to [EMAIL]"), (2, texts[2])):
+        ids = np.array([*tokenizer.encode(text).ids, 2])
+        expected = np.split(ids, range(len(ids) % 1024, len(ids), 1024))
+        found = sorted(own for owner, own in pieces if owner == doc_id)
+        assert found == sorted(piece.tolist() for piece in expected)
+
+
+def test_a_result_whose_input_is_missing_is_not_trusted(spark, tmp_path):
+    publish(documents(spark, [(1, "stale")]), str(tmp_path / "personal_data"))
+    with pytest.raises(SystemExit, match="not that of its input"):
+        corpus_pipeline.main([str(tmp_path)] * 2)
