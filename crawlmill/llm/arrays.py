@@ -1,5 +1,7 @@
 """Ragged data inside a task: Arrow columns as flat numpy arrays, and back."""
 
+import ctypes
+import sys
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -58,6 +60,17 @@ def from_buffers(data: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, ends, pa.py_buffer(data)])
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system.
+
+    Workers outlive their tasks. Arrow and the GNU C library would each keep what they once needed,
+    so that a worker ends up holding the sum of the peaks of different stages.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
+
+
 def find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The index of each wanted value among sorted ``keys``, or ``len(keys)`` if it is absent."""
     at = np.searchsorted(keys, wanted)

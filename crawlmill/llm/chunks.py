@@ -10,7 +10,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from crawlmill.llm.arrays import RUN_BYTES, from_buffers, runs, to_buffers
+from crawlmill.llm.arrays import RUN_BYTES, from_buffers, release_memory, runs, to_buffers
 
 TOKEN_ID = np.dtype("<u4")
 
@@ -28,17 +28,18 @@ def cut_into_chunks(
 ) -> Chunked:
     """Cut before the spaces that ``starts_chunk`` picks, given all bytes and where spaces are."""
     data, offsets = to_buffers(texts)
-    parts = []
-    for run in runs(np.diff(offsets), RUN_BYTES):
+
+    def cuts_in(run: slice) -> np.ndarray:
         start, stop = offsets[run.start], offsets[run.stop]
         is_cut = np.append(data[start:stop] == ord(" "), False)
         is_cut[is_cut] = starts_chunk(data, start + np.flatnonzero(is_cut))
         is_cut[offsets[run] - start] = True
-        parts.append(start + np.flatnonzero(is_cut[:-1]).astype(np.int32))
-    cuts = np.concatenate([*parts, offsets[-1:]])
+        return start + np.flatnonzero(is_cut[:-1]).astype(np.int32)
+
+    cuts = np.concatenate([*map(cuts_in, runs(np.diff(offsets), RUN_BYTES)), offsets[-1:]])
+    release_memory()
     chunks = from_buffers(data, cuts).dictionary_encode()
-    # Workers outlive their tasks, and Arrow would keep the hash table's memory for itself.
-    pa.default_memory_pool().release_unused()
+    release_memory()
     return Chunked(chunks.dictionary, chunks.indices.to_numpy(), np.searchsorted(cuts, offsets))
 
 

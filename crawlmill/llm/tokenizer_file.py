@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from crawlmill.llm.arrays import byte_runs, from_buffers, offsets_of, to_buffers
+from crawlmill.llm.arrays import byte_runs, from_buffers, offsets_of, release_memory, to_buffers
 from crawlmill.llm.chunks import TOKEN_ID, cut_into_chunks, join_by_position
 
 # Text whose words are encoded together. More would save time, but cost a worker memory.
@@ -44,6 +44,12 @@ class TokenizerFile:
 
         A null text is empty. A byte-level tokenizer sees each distinct word of a block only once.
         """
+        yield from self._encode(batches)
+        release_memory()
+
+    def _encode(
+        self, batches: Iterable[pa.RecordBatch]
+    ) -> Iterator[tuple[pa.RecordBatch, pa.BinaryArray]]:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_buffer(self._definition.value)
         tokenizer.no_truncation()
