@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crawlmill.llm.arrays import byte_runs, find, owners, places, sigmoid
+from crawlmill.llm.arrays import byte_runs, find, owners, places, release_memory, runs, sigmoid
 from crawlmill.llm.kneser_ney import (
     CLASSES,
     TOKEN_BITS,
@@ -31,7 +31,7 @@ from crawlmill.llm.kneser_ney import (
     probabilities,
 )
 from crawlmill.llm.rows import lookup_join
-from crawlmill.llm.words import NON_ALPHANUMERIC, split_words
+from crawlmill.llm.words import NON_ALPHANUMERIC, Words, split_words
 from crawlmill.workspace import materialize, measured
 
 # Lengths are padded by this many words, so that one odd word cannot decide about a short text.
@@ -150,15 +150,18 @@ def _in(name: str, column: str) -> Column:
 
 def _by_class(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.int32, pa.Array]]:
     for batch in batches:
+        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
         for label in np.arange(len(CLASSES), dtype=np.int32):
-            texts = batch["text"].filter(pc.equal(batch["label"], label))
-            yield from ((label, texts[run]) for run in byte_runs(texts, COUNT_BYTES))
+            rows = np.flatnonzero(batch["label"].to_numpy() == label)
+            for run in runs(sizes[rows], COUNT_BYTES):
+                yield label, batch["text"].take(rows[run])
+                release_memory()
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per word: the texts that hold it, and a 64-bit sketch of the words four places before it."""
     for label, texts in _by_class(batches):
-        hashes, counts = split_words(texts, NON_ALPHANUMERIC)
+        hashes, counts = _words(texts)
         text, place = owners(counts), places(counts)
         earlier = hashes[np.arange(len(hashes)) - place + (place - 4) % counts[text]]
         words, word = np.unique(hashes, return_inverse=True)
@@ -180,10 +183,16 @@ def _count_ngrams(
 
 def _ngrams(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The n-gram at every word, with token 0 for all outside the vocabulary, and words per text."""
-    hashes, counts = split_words(texts, NON_ALPHANUMERIC)
+    hashes, counts = _words(texts)
     return pack_ngrams((find(vocabulary, hashes) + 1) % (len(vocabulary) + 1), counts), counts
 
 
+def _words(texts: pa.Array) -> Words:
+    """Split in short runs, because splitting needs many times the memory of its result."""
+    parts = [split_words(texts[run], NON_ALPHANUMERIC) for run in [*byte_runs(texts)] or [slice(0)]]
+    return Words(*map(np.concatenate, zip(*parts)))
+
+
 def _calibrate(margins: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Slope and intercept by Platt scaling of a histogram, with Newton steps until none helps."""
     n_toxic, n_ordinary = counts @ labels, counts @ (1 - labels)
