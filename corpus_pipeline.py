@@ -27,7 +27,7 @@ Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that score below 0.5, as null and empty texts do."""
-    return docs.where(toxicity_model(docs, sf_dir).score("text") < 0.5)
+    return toxicity_model(docs, sf_dir).below(docs, 0.5)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,89 +1,73 @@
 """Two interpolated Kneser-Ney trigram models that back off to one shared distribution.
 
-Spark counts all n-grams. The models list those that make up ``min_share`` of their order in either
-class, which is at most ``2 / min_share`` per order whatever the size of the corpus. The counts of
-rarer ones still enter the totals and the lower orders, and their mass goes to the backoff.
+The counts of all n-grams, however rare, stay in Spark tables and are looked up by joins.
 """
 
-from functools import reduce
 from typing import NamedTuple
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crawlmill.llm.arrays import find, places
 from crawlmill.relational import splittable_join
-from crawlmill.workspace import materialize
+from crawlmill.workspace import materialize, measured
 
 CLASSES = ("ordinary", "toxic")
 
-# An n-gram is one integer, with this many bits for each token and its last token lowest.
-ORDER, TOKEN_BITS = 3, 21
+# The columns that hold the tokens of an n-gram. Shorter n-grams have the last of them.
+GRAM = ("first", "second", "third")
 
 DISCOUNT = 0.75
 
 
-class Level(NamedTuple):
-    """One order: sorted n-grams with discounted probabilities, and contexts with backoff weights.
-
-    Both value arrays have a column per class and a last row for whatever is not listed.
-    """
-
-    grams: np.ndarray
-    discounted: np.ndarray
-    contexts: np.ndarray
-    backoff: np.ndarray
-
-
-def pack_ngrams(tokens: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The n-gram that ends at each token, of texts with ``counts`` tokens that follow token 0."""
-    grams, place = tokens.astype(np.int64), places(counts)
-    for back in range(1, ORDER):
-        grams |= np.roll(tokens, back) * (place >= back) << back * TOKEN_BITS
-    return grams
-
-
-def estimate(counts: DataFrame, n_tokens: int, min_share: float) -> tuple[np.ndarray, list[Level]]:
-    """The shared distribution and the levels, from one row of ``(gram, *CLASSES)`` per n-gram."""
-    orders = [materialize(counts).select(F.lit(ORDER).alias("n"), "gram", *CLASSES)]
-    for n in range(ORDER - 1, 0, -1):
-        suffix = F.col("gram").bitwiseAND((1 << n * TOKEN_BITS) - 1).alias("gram")
-        continuations = [F.count_if(F.col(name) > 0).alias(name) for name in CLASSES]
-        shorter = orders[-1].groupBy(suffix).agg(*continuations)
-        orders.append(shorter.select(F.lit(n), "gram", *CLASSES))
-    grams = reduce(DataFrame.union, orders).withColumn("context", F.shiftright("gram", TOKEN_BITS))
-
-    is_listed = F.lit(False)
-    for n, *totals in grams.groupBy("n").sum(*CLASSES).collect():
-        for name, total in zip(CLASSES, totals):
-            is_listed |= (F.col("n") == n) & (F.col(name) >= max(total * min_share, 1))
-    in_context = [F.sum(name).alias(f"all_{name}") for name in CLASSES]
-    contexts = grams.groupBy("n", "context").agg(*in_context)
-    listed = splittable_join(grams.where(is_listed), contexts, ["n", "context"]).toArrow()
-
-    listed = listed.sort_by("gram")
-    order, gram = listed["n"].to_numpy(), listed["gram"].to_numpy()
-    seen = np.column_stack([listed[name].to_numpy() for name in CLASSES])
-    totals = np.column_stack([listed[f"all_{name}"].to_numpy() for name in CLASSES])
-    discounted = np.maximum(seen - DISCOUNT, 0) / np.maximum(totals, 1)
-    pooled = 1 + np.bincount(gram[order == 1], seen[order == 1].sum(axis=1), n_tokens)
-    levels = [_level(gram[order == n], discounted[order == n]) for n in range(1, ORDER + 1)]
-    return pooled / pooled.sum(), levels
-
-
-def probabilities(shared: np.ndarray, levels: list[Level], grams: np.ndarray) -> np.ndarray:
-    """The probability of each n-gram's last token after the others, with a column per class."""
-    result = shared[grams & (1 << TOKEN_BITS) - 1, None]
-    for n, (listed, discounted, contexts, backoff) in enumerate(levels, 1):
-        suffixes = grams & (1 << n * TOKEN_BITS) - 1
-        weights = backoff[find(contexts, suffixes >> TOKEN_BITS)]
-        result = discounted[find(listed, suffixes)] + weights * result
-    return result
-
-
-def _level(grams: np.ndarray, discounted: np.ndarray) -> Level:
-    contexts, context_of = np.unique(grams >> TOKEN_BITS, return_inverse=True)
-    backoff = np.ones((len(contexts) + 1, len(CLASSES)))
-    np.subtract.at(backoff, context_of, discounted)
-    return Level(grams, np.vstack([discounted, np.zeros(len(CLASSES))]), contexts, backoff)
+class LanguageModels(NamedTuple):
+    """A table of counts per order, lowest first, the totals of the lowest, and the token count."""
+
+    orders: list[DataFrame]
+    totals: dict[str, int]
+    n_tokens: int
+
+    def probabilities(self, grams: DataFrame) -> DataFrame:
+        """``(*GRAM, *CLASSES)``: the probability of each n-gram's last token after the others."""
+        rows = grams.select(*GRAM)
+        for n, counts in enumerate(self.orders, 1):
+            seen = counts.withColumnsRenamed({name: f"seen_{name}" for name in CLASSES})
+            rows = splittable_join(rows, seen, GRAM[-n:], "left")
+            if context := GRAM[-n:-1]:
+                sums = [total.alias(name) for name, total in _totals().items()]
+                rows = splittable_join(rows, counts.groupBy(*context).agg(*sums), context, "left")
+            else:
+                pooled = self.n_tokens + sum(self.totals[f"all_{name}"] for name in CLASSES)
+                shared = (1 + sum(map(_seen, CLASSES))) / pooled
+                totals = {name: F.lit(total) for name, total in self.totals.items()}
+                rows = rows.withColumns(totals | dict.fromkeys(CLASSES, shared))
+            rows = rows.select(*GRAM, *map(_interpolated, CLASSES))
+        return rows
+
+
+def estimate(counts: DataFrame, n_tokens: int) -> LanguageModels:
+    """The two models, from one row of ``(*GRAM, *CLASSES)`` per n-gram."""
+    continuations = [F.count_if(F.col(name) > 0).alias(name) for name in CLASSES]
+    trigrams = materialize(counts)
+    bigrams = materialize(trigrams.groupBy(*GRAM[1:]).agg(*continuations))
+    unigrams = bigrams.groupBy(GRAM[-1]).agg(*continuations)
+    unigrams, totals = measured(materialize, unigrams, **_totals())
+    totals = {name: total or 0 for name, total in totals.items()}
+    return LanguageModels([unigrams, bigrams, trigrams], totals, n_tokens)
+
+
+def _totals() -> dict[str, Column]:
+    """Per class: how often a context occurs, and how many kinds of token follow it."""
+    kinds = {f"kinds_{name}": F.count_if(F.col(name) > 0) for name in CLASSES}
+    return {f"all_{name}": F.sum(name) for name in CLASSES} | kinds
+
+
+def _seen(name: str) -> Column:
+    return F.ifnull(F.col(f"seen_{name}"), F.lit(0))
+
+
+def _interpolated(name: str) -> Column:
+    """The class's probability one order up. An unseen context leaves it as it is."""
+    total = F.col(f"all_{name}")
+    own = F.try_divide(F.greatest(_seen(name) - DISCOUNT, F.lit(0.0)), total)
+    backoff = F.try_divide(DISCOUNT * F.col(f"kinds_{name}"), total)
+    return (F.ifnull(own, F.lit(0.0)) + F.ifnull(backoff, F.lit(1.0)) * F.col(name)).alias(name)

@@ -164,8 +164,8 @@ def sequences_of(docs: DataFrame) -> DataFrame:
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's toxicity score and verdict, and whether its label was held out."""
     docs = read_corpus_table(spark, tables_dir, "documents")
-    score = toxicity_model(docs, tables_dir).score("text")
-    scored = docs.select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
+    scored = toxicity_model(docs, tables_dir).scored(docs)
+    scored = scored.select("doc_id", is_held_out().alias("held_out"), "score")
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 

@@ -4,6 +4,7 @@ The models have one vocabulary: the words that toxic texts use clearly more ofte
 are a single token, so their probabilities are shared between the classes and cancel, instead of
 burying a few insults under the noise of thousands of ordinary words. A text's score is the
 difference of its two length-normalised log-likelihoods, calibrated to a probability.
+The vocabulary and the counts are Spark tables that grow with the input; neither has a size limit.
 
 Words are lower-cased runs of letters and digits. Texts are read whole, and nothing but its text
 enters a score. A text without words, null included, scores 0. So does every text if no word tells
@@ -22,16 +23,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlmill.llm.arrays import byte_runs, find, owners, places, release_memory, runs, sigmoid
-from crawlmill.llm.kneser_ney import (
-    CLASSES,
-    TOKEN_BITS,
-    Level,
-    estimate,
-    pack_ngrams,
-    probabilities,
-)
-from crawlmill.llm.rows import lookup_join
+from crawlmill.llm.kneser_ney import CLASSES, GRAM, LanguageModels, estimate
+from crawlmill.llm.rows import MAX_BROADCAST_ENTRIES, lookup_join, row_key
 from crawlmill.llm.words import NON_ALPHANUMERIC, Words, split_words
+from crawlmill.relational import splittable_join
 from crawlmill.workspace import materialize, measured
 
 # Lengths are padded by this many words, so that one odd word cannot decide about a short text.
@@ -44,77 +39,96 @@ SOFT_MARGIN = 0.02
 COUNT_BYTES = 1 << 22
 
 
+class Vocabulary(NamedTuple):
+    """A table of word hashes, and its number of rows."""
+
+    words: DataFrame
+    size: int
+
+    def ngrams(self, texts: DataFrame) -> DataFrame:
+        """Replace the text of ``(row, text, ...)`` by ``(*GRAM, n, n_words)`` per distinct n-gram.
+
+        A small vocabulary goes to every task. Of a large one, a join brings each text its words.
+        """
+        kept = texts.drop("text").schema.toDDL()
+        schema = ", ".join([kept, *[f"{name} bigint" for name in (*GRAM, "n", "n_words")]])
+        if self.size <= MAX_BROADCAST_ENTRIES:
+            whole = np.sort(self.words.toArrow()["word"].to_numpy())
+            return texts.mapInArrow(partial(_count_ngrams, vocabulary=whole), schema)
+        texts = texts.withColumn("hash", F.col("row.hash"))
+        held = texts.select("hash", "text").mapInArrow(_list_words, "hash bigint, word bigint")
+        telling = splittable_join(held, self.words, "word", "left_semi")
+        own = telling.groupBy("hash").agg(F.collect_set("word").alias("words"))
+        texts = splittable_join(texts, own, "hash", "left").drop("hash")
+        return texts.mapInArrow(_count_ngrams, schema)
+
+
 class ToxicityModel(NamedTuple):
-    """The sorted word hashes of the vocabulary, the two language models, and their calibration."""
+    """The vocabulary, the two language models, and their calibration."""
 
-    vocabulary: np.ndarray
-    shared: np.ndarray
-    levels: list[Level]
+    vocabulary: Vocabulary
+    models: LanguageModels
     slope: float = 0.0
     intercept: float = -np.inf
 
-    def log_likelihoods(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The texts' length-normalised log-likelihoods, a row per class, and their lengths."""
-        grams, counts = _ngrams(texts, self.vocabulary)
-        distinct, which = np.unique(grams, return_inverse=True)
-        logs = np.log(probabilities(self.shared, self.levels, distinct))
-        sums = [np.bincount(owners(counts), own[which], len(counts)) for own in logs.T]
-        return np.array(sums) / (counts + LENGTH_PADDING), counts
+    def scored(self, docs: DataFrame) -> DataFrame:
+        """Every row of ``(doc_id, text, ...)``, with the probability of toxicity as ``score``."""
+        rows = splittable_join(_keyed(docs), self._scores(docs), "row", "left")
+        kept = [F.col("doc")[name].alias(name) for name in docs.columns if name != "score"]
+        return rows.select(*kept, F.ifnull(F.col("score"), F.lit(0.0)).alias("score"))
 
-    def margins(self, texts: pa.Array) -> np.ndarray:
-        """By how much each text is likelier as a toxic one; NaN if it has no words."""
-        margins = np.empty(len(texts))
-        for run in byte_runs(texts):
-            (ordinary, toxic), counts = self.log_likelihoods(texts[run])
-            margins[run] = np.where(counts, np.arcsinh((toxic - ordinary) / SOFT_MARGIN), np.nan)
-        return margins
+    def below(self, docs: DataFrame, threshold: float) -> DataFrame:
+        """The rows of ``(doc_id, text, ...)`` that score below a positive threshold, unchanged."""
+        toxic = self._scores(docs).where(F.col("score") >= threshold).select("row")
+        toxic, size = measured(materialize, toxic, n=F.count("*"))
+        return lookup_join(_keyed(docs), toxic, size["n"], "row", "left_anti").select("doc.*")
 
-    def score(self, text: Column | str) -> Column:
-        """The probability that a text is toxic."""
+    def _scores(self, docs: DataFrame) -> DataFrame:
+        """``(row, score)`` for the distinct documents that have words."""
+        grams = materialize(self.vocabulary.ngrams(docs.select(row_key(), "text")))
+        odds = self.slope * F.col("margin") + self.intercept
+        return _margins(self.models, grams).select("row", (1 / (1 + F.exp(-odds))).alias("score"))
 
-        def score_all(texts: pa.Array) -> pa.Array:
-            odds = self.slope * self.margins(texts) + self.intercept
-            return pa.array(np.nan_to_num(sigmoid(odds)))
 
-        return F.arrow_udf(score_all, "double")(text)
-
-
-def train_toxicity(
-    docs: DataFrame, labels: DataFrame, min_lift: float = 4.0, min_share: float = 2e-6
-) -> ToxicityModel:
+def train_toxicity(docs: DataFrame, labels: DataFrame, min_lift: float = 4.0) -> ToxicityModel:
     """Learn from every row of ``(doc_id, text)`` that has a 0 or 1 in ``(doc_id, toxic)``.
 
     An id with both labels is toxic. A vocabulary word is ``min_lift`` times as common in toxic
-    texts, beyond what chance explains, and makes up ``min_share`` of their words. That bounds the
-    vocabulary at ``1 / min_share`` words and the model at ``6 / min_share`` n-grams.
+    texts, beyond what chance explains, however small its share of the corpus.
     """
-    if min_share * 2**TOKEN_BITS <= 1:
-        raise ValueError(f"min_share must be above {2**-TOKEN_BITS}")
     valid = labels.selectExpr("doc_id", "int(toxic) AS label").where("label IN (0, 1)")
     known = valid.groupBy("doc_id").agg(F.max("label").alias("label"))
     known, size = measured(materialize, known, n=F.count("*"))
     labelled = lookup_join(docs.select("doc_id", "text"), known, size["n"], "doc_id")
-    labelled = materialize(labelled.drop("doc_id"))
+    labelled = materialize(labelled.select(row_key(), "label", "text"))
+
+    vocabulary = _telling_words(labelled.drop("row"), min_lift)
+    grams = materialize(vocabulary.ngrams(labelled))
+    counts = grams.groupBy(*GRAM).agg(*[F.sum(_in(name, "n")).alias(name) for name in CLASSES])
+    models = estimate(counts, vocabulary.size + 1)
+    if not vocabulary.size:
+        return ToxicityModel(vocabulary, models)
+
+    histogram = _margins(models, grams, "label").groupBy(F.round("margin", 2), "label").count()
+    line = _calibrate(*np.array(sorted(histogram.collect())).T)
+    return ToxicityModel(vocabulary, models, *line.tolist())
 
-    vocabulary = _telling_words(labelled, min_lift, min_share)
-    grams = labelled.mapInArrow(
-        partial(_count_ngrams, vocabulary=vocabulary), "gram bigint, n bigint, label int"
-    )
-    counts = grams.groupBy("gram").agg(*[F.sum(_in(name, "n")).alias(name) for name in CLASSES])
-    model = ToxicityModel(vocabulary, *estimate(counts, len(vocabulary) + 1, min_share))
-    if not len(vocabulary):
-        return model
 
-    def margins(texts: pa.Array) -> pa.Array:
-        return pa.array(model.margins(texts).round(2))
+def _keyed(docs: DataFrame) -> DataFrame:
+    return docs.select(row_key(), F.struct("*").alias("doc"))
 
-    histogram = labelled.select(F.arrow_udf(margins, "double")("text").alias("margin"), "label")
-    bins = np.array(histogram.groupBy("margin", "label").count().collect())
-    slope, intercept = _calibrate(*bins[~np.isnan(bins[:, 0])].T)
-    return model._replace(slope=slope, intercept=intercept)
 
+def _margins(models: LanguageModels, grams: DataFrame, *kept: str) -> DataFrame:
+    """``(row, *kept, margin)``: by how much each text is likelier as a toxic one."""
+    odds = models.probabilities(grams.select(*GRAM).distinct())
+    odds = materialize(odds.select(*GRAM, F.expr("ln(toxic / ordinary)").alias("odds")))
+    # A mean per word is the same however often a row is repeated.
+    mean, n_words = F.sum(F.col("n") * F.col("odds")) / F.sum("n"), F.max("n_words")
+    margin = F.asinh(mean * n_words / (n_words + LENGTH_PADDING) / SOFT_MARGIN)
+    return splittable_join(grams, odds, GRAM).groupBy("row", *kept).agg(margin.alias("margin"))
 
-def _telling_words(labelled: DataFrame, min_lift: float, min_share: float) -> np.ndarray:
+
+def _telling_words(labelled: DataFrame, min_lift: float) -> Vocabulary:
     """Test every word on the number of texts that hold it, with copies and quotes discounted."""
 
     def evidence(name: str) -> Column:
@@ -131,7 +145,7 @@ def _telling_words(labelled: DataFrame, min_lift: float, min_share: float) -> np
         **{name: F.sum(f"n_{name}") for name in CLASSES},
     )
     if not all(totals.values()):
-        return np.zeros(0, np.uint64)
+        return Vocabulary(tested.select("word").limit(0), 0)
     ordinary, toxic = (F.col(name) / totals[name] for name in CLASSES)
     pooled = (F.col("ordinary") + F.col("toxic")) / (totals["ordinary"] + totals["toxic"])
     log_likelihood_ratio = sum(
@@ -140,8 +154,9 @@ def _telling_words(labelled: DataFrame, min_lift: float, min_share: float) -> np
     )
     # The bar rises with the number of words tested, so that chance lets in about one of them.
     bar = NormalDist().inv_cdf(1 / (totals["n_tested"] + 20)) ** 2 / 2
-    telling = (toxic >= min_share) & (toxic >= min_lift * ordinary) & (log_likelihood_ratio >= bar)
-    return np.sort(tested.where(telling).toArrow()["word"].to_numpy().astype(np.uint64))
+    telling = tested.where((toxic >= min_lift * ordinary) & (log_likelihood_ratio >= bar))
+    words, size = measured(materialize, telling.select("word"), n=F.count("*"))
+    return Vocabulary(words, size["n"])
 
 
 def _in(name: str, column: str) -> Column:
@@ -173,18 +188,38 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(columns, ["word", "n", "settings", "label"])
 
 
-def _count_ngrams(
-    batches: Iterator[pa.RecordBatch], vocabulary: np.ndarray
-) -> Iterator[pa.RecordBatch]:
-    for label, texts in _by_class(batches):
-        grams, n = np.unique(_ngrams(texts, vocabulary)[0], return_counts=True)
-        yield pa.record_batch({"gram": grams, "n": n, "label": np.full(len(n), label)})
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from (batch[run] for run in byte_runs(batch["text"]))
+        release_memory()
 
 
-def _ngrams(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The n-gram at every word, with token 0 for all outside the vocabulary, and words per text."""
-    hashes, counts = _words(texts)
-    return pack_ngrams((find(vocabulary, hashes) + 1) % (len(vocabulary) + 1), counts), counts
+def _list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in _runs(batches):
+        hashes, counts = _words(rows["text"])
+        held = pa.table({"hash": rows["hash"].take(owners(counts)), "word": hashes.view("i8")})
+        yield from held.group_by(held.column_names, use_threads=False).aggregate([]).to_batches()
+
+
+def _count_ngrams(
+    batches: Iterator[pa.RecordBatch], vocabulary: np.ndarray | None = None
+) -> Iterator[pa.RecordBatch]:
+    """A word's token is its hash, or 0 outside the vocabulary. Token 0 also precedes a text."""
+    for rows in _runs(batches):
+        known = np.unique(rows["words"].flatten().to_numpy()) if vocabulary is None else vocabulary
+        hashes, counts = _words(rows["text"])
+        words, place = hashes.view("i8"), places(counts)
+        tokens = np.where(find(known, words) < len(known), words, 0)
+        grams = {name: np.roll(tokens, n) * (place >= n) for n, name in enumerate(reversed(GRAM))}
+        cells = pa.table({"owner": owners(counts), **grams})
+        cells = cells.group_by(cells.column_names, use_threads=False).aggregate([([], "count_all")])
+        owner = cells["owner"].to_numpy()
+        kept = [name for name in rows.column_names if name not in ("text", "words")]
+        yield pa.record_batch(
+            {name: rows[name].take(owner) for name in kept}
+            | {name: cells[name].to_numpy() for name in GRAM}
+            | {"n": cells["count_all"].to_numpy(), "n_words": counts[owner]}
+        )
 
 
 def _words(texts: pa.Array) -> Words:

@@ -6,12 +6,13 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from crawlmill.llm import kneser_ney
 from crawlmill.llm.queries import toxicity_scores
 from crawlmill.llm.toxicity import train_toxicity
-from tests.llm.corpus import DOCUMENTS, ODD_ROWS, documents, prose, stored_rows
-from tests.support import assert_rows, frame, rows_of, sample_tables, write_parquet
+from tests.llm.corpus import DOCUMENTS, NO_BROADCASTS, ODD_ROWS, documents, prose, stored_rows
+from tests.support import assert_rows, frame, rows_of, sample_tables, settings, write_parquet
 
 LABELS = "doc_id bigint, toxic int"
 
@@ -55,7 +56,7 @@ def test_odd_rows_and_labels_and_a_much_copied_toxic_text(spark):
     model = train_toxicity(docs, frame(spark, LABELS, labels + labels[:5] + [(1000, 0), (1002, 7)]))
     insult = prose(999, 40, 300) + " GROBNIK... snarf? you, grobnik"
     probes = [(-1, "the rare heron by the lake"), (-2, insult)]
-    scores = rows_of(documents(spark, ODD_ROWS + probes).select("doc_id", model.score("text")))
+    scores = rows_of(model.scored(documents(spark, ODD_ROWS + probes)).select("doc_id", "score"))
     assert len(scores) == len(ODD_ROWS) + 2
     assert [doc_id for doc_id, score in scores if score >= 0.5] == [-2]
     assert {doc_id for doc_id, score in scores if score == 0} == {0, 1, 2, 3, 9}
@@ -65,11 +66,34 @@ def test_odd_rows_and_labels_and_a_much_copied_toxic_text(spark):
 def test_without_both_classes_nothing_is_toxic(spark, n_rows, labels):
     docs = documents(spark, labelled_texts()[0][:n_rows])
     model = train_toxicity(docs, frame(spark, LABELS, labels))
-    assert_rows(docs.select(model.score("text")), [(0.0,)] * n_rows)
+    assert_rows(model.scored(docs).select("score"), [(0.0,)] * n_rows)
 
 
-@pytest.mark.parametrize("min_share", [1e-6, 0.02])
-def test_models_follow_the_formula_and_sum_to_one_even_when_pruned(spark, min_share):
+def test_a_rare_insult_counts_in_a_large_corpus(spark, tmp_path):
+    # The insults are made up for the test. "zorvak" is 12 of the 7 million words of toxic texts.
+    ids = [n for n in range(18_000) if zlib.crc32(str(n).encode()) % 5][:14_000]
+    insults = ["zorvak"] * 12 + ["grobnik"] * 6988 + [""] * 7000
+    starts = [(n, f"{prose(n, 4, 1000)} {insult}") for n, insult in zip(ids, insults)]
+    filler = F.lit("".join(f" f{n}" for n in range(1000)))
+    docs = documents(spark, starts).repartition(8).withColumn("text", F.concat("text", filler))
+    probes = documents(spark, [(-1, "f1 f2 zorvak f3 f4"), (-2, "f1 f2 heron f3 f4")])
+    docs.union(probes).write.parquet(str(tmp_path / "documents.parquet"))
+    labels = [(n, int(bool(insult))) for n, insult in zip(ids, insults)]
+    write_parquet(tmp_path / "labels.parquet", LABELS, labels)
+    found = toxicity_scores(spark, tmp_path).where("doc_id < 0")
+    assert_rows(found.select("doc_id", "predicted"), [(-1, 1), (-2, 0)])
+
+
+def test_a_vocabulary_too_large_to_broadcast_gives_the_same_scores(spark, monkeypatch):
+    texts, labels = labelled_texts()
+    docs, labels = documents(spark, texts + texts[:2] + ODD_ROWS), frame(spark, LABELS, labels)
+    expected = rows_of(train_toxicity(docs, labels).scored(docs).select("doc_id", "score"))
+    monkeypatch.setattr("crawlmill.llm.toxicity.MAX_BROADCAST_ENTRIES", 0)
+    with settings(spark, NO_BROADCASTS):
+        assert_rows(train_toxicity(docs, labels).scored(docs).select("doc_id", "score"), expected)
+
+
+def test_models_follow_the_formula_and_sum_to_one(spark):
     rng, n_tokens = random.Random(7), 6
     counts = [
         Counter(tuple(rng.choices(range(5), weights, k=3)) for _ in range(150))
@@ -90,11 +114,11 @@ def test_models_follow_the_formula_and_sum_to_one_even_when_pruned(spark, min_sh
         return kept / sum(after) if after else lower
 
     grams = list(np.ndindex(n_tokens, n_tokens, n_tokens))
-    packed = kneser_ney.pack_ngrams(np.ravel(grams), np.full(len(grams), 3))[2::3]
-    rows = [(key, counts[0][gram], counts[1][gram]) for key, gram in zip(packed.tolist(), grams)]
-    table = frame(spark, "gram bigint, ordinary bigint, toxic bigint", rows)
-    model = kneser_ney.estimate(table.where("ordinary + toxic > 0"), n_tokens, min_share)
-    found = kneser_ney.probabilities(*model, packed)
+    rows = [(*gram, counts[0][gram], counts[1][gram]) for gram in grams]
+    columns = (*kneser_ney.GRAM, *kneser_ney.CLASSES)
+    table = frame(spark, ", ".join(f"{name} bigint" for name in columns), rows)
+    models = kneser_ney.estimate(table.where("ordinary + toxic > 0"), n_tokens)
+    found = np.array(sorted(rows_of(models.probabilities(table))))[:, 3:]
     assert found.reshape(-1, n_tokens, 2).sum(axis=1) == pytest.approx(1)
     exact = np.array([[probability(own, gram) for own in counts] for gram in grams])
-    assert np.allclose(found, exact) == (min_share < 0.001)
+    assert np.allclose(found, exact)
