@@ -1,8 +1,9 @@
 """The learned analyses, scored on rows that they did not learn from."""
 
 import math
+import random
 from collections import Counter, defaultdict
-from itertools import permutations
+from itertools import permutations, product
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ from crawlmill.plans import learning
 from crawlmill.plans.sql_terms import EDGES, FAILED, FETCHES, SITE_PAGES
 from crawlmill.sources.tables import read_tables
 from tests import brute_force
-from tests.support import assert_rows, rows_of, sql_rows, table
+from tests.support import assert_rows, frame, rows_of, sql_rows, table
 
 
 def columns_of(result):
@@ -187,6 +188,41 @@ def test_orphan_is_linked_from_pages_on_its_topic(spark):
         assert row.dst_id != 9 or (row.src_id in topics["tea"] and row.shared_trait == "word:tea")
 
 
+@pytest.mark.parametrize("links_per_source, quota", [(30, 30), (1, 2)])
+def test_suggestions_equal_those_from_scoring_all_pairs(spark, links_per_source, quota):
+    rng, sources, targets = random.Random(3), range(45), range(45, 75)
+    edges = {(0, n) for n in sources[1:]}
+    edges |= {(a, b) for a in sources for b in rng.sample(sources, rng.randrange(9)) if a != b}
+    tags = [(n, " ".join(f"topic{k}" for k in rng.sample(range(40), 12))) for n in range(68)]
+    urlids = table(spark, "urlids", "url_id path", [(n, f"/d{n % 3}/{n}") for n in range(75)])
+    page_tags = table(spark, "page_tags", "url_id text", tags)
+    traits = link_suggestions.page_traits(urlids, page_tags)
+    rates = link_suggestions.link_rates(traits, frame(spark, "src bigint, dst bigint", edges))
+    rates, held, n_out = dict(rows_of(rates)), set(rows_of(traits)), Counter(a for a, _ in edges)
+
+    def score(dst, src):
+        shared = sum(rate for trait, rate in rates.items() if {(dst, trait), (src, trait)} <= held)
+        return float(np.float32(shared * math.sqrt((n_out[src] + 1) / (len(edges) / 75 + 1))))
+
+    pairs = frame(spark, "dst bigint, src bigint", product(targets, sources))
+    lots = rows_of(pairs.select("*", F.xxhash64("dst", "src")))
+    best_first = sorted(((score(dst, src), lot, dst, src) for dst, src, lot in lots), reverse=True)
+    expected, n_links = set(), Counter()
+    for most, (value, _, dst, src) in product((quota, math.inf), best_first):
+        if n_links[dst] < 3 and n_links[src] < most and (dst, src, value) not in expected:
+            expected.add((dst, src, value))
+            n_links.update((dst, src))
+
+    result = link_suggestions.internal_link_suggestions(
+        urlids,
+        table(spark, "urlinfos", "url_id depth", [(0, 0)]),
+        table(spark, "links", "src_id dst_id", edges),
+        page_tags,
+        links_per_source=links_per_source,
+    )
+    assert_rows(result.select("dst_id", "src_id", "score"), expected)
+
+
 def test_suggestions_are_spread_and_recover_hidden_links(spark, sample):
     tables = read_tables(spark, sample, "urlids", "urlinfos", "links", "page_tags")
     is_hidden = "dst_id % 5 = 2 AND dst_id > 200"
