@@ -16,8 +16,9 @@ from crawlmill.llm.packing import assemble, cut_pieces, pack
 from crawlmill.llm.personal_data import PersonalData
 from crawlmill.llm.top_k import build_lists, top_inner_products
 from crawlmill.llm.toxicity import ToxicityModel, train_toxicity
-from crawlmill.llm.url_filter import ALLOW, BLOCK, declared_aliases, filter_urls
-from crawlmill.sources.tables import table_path
+from crawlmill.llm.url_filter import ALLOW, BLOCK, crawled_aliases, declared_aliases, filter_urls
+from crawlmill.sources.files import exists
+from crawlmill.sources.tables import read_tables, table_path
 
 BYTE_BPE, PIECE_BPE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
@@ -110,10 +111,16 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every page judged by the standing rules and by the aliases that the pages declare."""
+    """Every page judged by the standing rules and by the aliases that the pages declare.
+
+    If the folder holds ``urlids`` and ``links``, their redirects and canonical links count too.
+    """
     pages = read_corpus_table(spark, tables_dir, "pages")
     rules = spark.createDataFrame(pa.table(list(zip(*URL_RULES)), ["action", "host", "path"]))
-    return filter_urls(pages, rules, declared_aliases(pages))
+    aliases, crawl = declared_aliases(pages), ("urlids", "links")
+    if all(exists(spark, table_path(tables_dir, name)) for name in crawl):
+        aliases = aliases.union(crawled_aliases(*read_tables(spark, tables_dir, *crawl)))
+    return filter_urls(pages, rules, aliases)
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -65,6 +65,22 @@ def test_a_crawl_supplies_aliases_from_its_redirects_and_canonical_links(spark):
     assert_rows(found, pairwise(["http://a.test/old", "https://a.test/new", "http://b.test/"]))
 
 
+def test_verdicts_follow_redirects_where_the_folder_holds_a_crawl(spark, tmp_path):
+    rows = [(1, "http://a.test/old", None), (2, "http://a.test/other", None)]
+    pages(spark, rows).write.parquet(str(tmp_path / "pages.parquet"))
+    assert_rows(url_verdicts(spark, tmp_path).select("verdict"), [("allow",)] * 2)
+
+    urls = [(1, "http", "a.test", "/old"), (2, "http", "example.org", "/es/new")]
+    urlids = support.table(spark, "urlids", "url_id protocol host path", urls)
+    links = support.table(spark, "links", "link_type src_id dst_id", [("redirect", 1, 2)])
+    urlids.write.parquet(str(tmp_path / "urlids.parquet"))
+    links.write.parquet(str(tmp_path / "links.parquet"))
+    assert_rows(
+        url_verdicts(spark, tmp_path).select("page_id", "verdict", "blocked_alias"),
+        [(1, "block", "http://example.org/es/new"), (2, "allow", None)],
+    )
+
+
 def test_a_block_reaches_every_alias_except_an_explicit_allow(spark):
     rules = [("block", "bad.test", "/"), ("allow", "bad.test", "/ok"), ("block", None, "/")]
     rules += [("block", "tie.test", "/"), ("allow", "TIE.test", "/")]
