@@ -1,45 +1,161 @@
-"""PageRank."""
+"""PageRank.
 
+Nodes are hashed into *blocks*, each stored once with the edges that leave it. In an iteration, a
+block sends every block one *message*: what flows to that block's nodes, summed per node and in an
+order fixed beforehand, so that neither edges nor ids are shuffled again.
+
+A *hub* has more outgoing edges than a block should hold. Those lie with their targets instead, and
+its score travels in the messages of its own block.
+"""
+
+import math
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crawlmill.graph.adjacency import Adjacency, out_degrees
-from crawlmill.workspace import checkpoint, measured
+from crawlmill.functions.numbers import hash_bucket
+from crawlmill.graph.adjacency import out_degrees
+from crawlmill.workspace import (
+    HUGE_ROWS,
+    checkpoint,
+    materialize_bucketed,
+    partitions_for,
+    shuffle_width,
+)
+
+# A block holds about this many nodes and edges at most.
+BLOCK_SIZE = 2_000_000
+
+# The loss of an executor costs at most this many iterations.
+ITERATIONS_PER_CHECKPOINT = 5
+
+# An edge leads from the node at a ``source`` position to a ``slot`` among the block's ``targets``.
+BLOCK = (
+    "block int, nodes array<bigint>, degrees array<bigint>, sources array<int>, slots array<int>, "
+    "bounds array<int>, hubs array<int>, hub_targets array<int>, targets array<array<bigint>>"
+)
+MESSAGE = "block int, sender int, flows array<double>, dangling double, hub_shares map<int,double>"
 
 
 def page_rank(
-    nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85
+    nodes: DataFrame,
+    edges: DataFrame,
+    iterations: int = 20,
+    damping: float = 0.85,
+    block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
     """``(node, score)`` after a fixed number of power iterations; the scores sum to 1.
 
-    A score is what flows in along edges plus a base that all nodes get. The base includes the
-    scores of the nodes without outgoing edges, which are measured while the inflows are saved, so
-    each iteration is a single job.
+    The stored ``edges`` join stored ``nodes``. A score is what flows in along edges plus a base
+    that all nodes get, which includes the scores of the nodes without outgoing edges.
     """
-    is_dangling = F.col("degree") == 0
-    state, size = measured(
-        checkpoint,
-        nodes.join(out_degrees(edges), "node", "left").fillna({"degree": 0}),
-        n_nodes=F.count("*"),
-        n_dangling=F.count_if(is_dangling),
-    )
-    n_nodes = max(size["n_nodes"], 1)
-    scores = state.withColumn("score", F.lit(1 / n_nodes))
-    dangling_total = size["n_dangling"] / n_nodes
+    spark, n_nodes = nodes.sparkSession, nodes.count()
+    if not n_nodes or iterations < 1:
+        return nodes.select("node", F.lit(1 / max(n_nodes, 1)).alias("score"))
+    size = n_nodes + edges.count()
+    n_busy = min(partitions_for(spark, size), spark.sparkContext.defaultParallelism)
+    n_blocks = max(math.ceil(size / block_size), n_busy)
+    # There are fewer hubs than blocks.
+    hubs = sorted(out_degrees(edges).where(F.col("degree") > block_size).collect())
+    hub_ids, hub_degrees = np.array(hubs, np.int64).reshape(-1, 2).T
+    blocks = _blocks(nodes, edges, n_blocks, hub_ids, hub_degrees)
+
+    def flat(table: pa.Table, name: str) -> np.ndarray:
+        return table[name].combine_chunks().flatten().to_numpy()
+
+    def scores(block: pa.Table, inbox: pa.Table) -> np.ndarray:
+        n = len(flat(block, "nodes"))
+        if not inbox.num_rows:
+            return np.full(n, 1 / n_nodes)
+        inbox = inbox.sort_by("sender")
+        announced = sorted(pair for pairs in inbox["hub_shares"].to_pylist() for pair in pairs)
+        from_hubs = np.array([share for _, share in announced])[flat(block, "hubs")]
+        inflow = np.bincount(flat(block, "receivers"), flat(inbox, "flows"), n)
+        inflow = inflow + np.bincount(flat(block, "hub_targets"), from_hubs, n)
+        dangling = inbox["dangling"].to_numpy().sum()
+        return (1 - damping + damping * dangling) / n_nodes + damping * inflow
+
+    def send(block: pa.Table, inbox: pa.Table) -> pa.Table:
+        own, degrees, score = flat(block, "nodes"), flat(block, "degrees"), scores(block, inbox)
+        shares = score / np.maximum(degrees, 1)
+        flows = np.bincount(flat(block, "slots"), shares[flat(block, "sources")]).astype(float)
+        is_hub = np.isin(own, hub_ids)
+        announced = list(zip(np.searchsorted(hub_ids, own[is_hub]), shares[is_hub]))
+        return pa.table(
+            {
+                "block": np.arange(n_blocks, dtype=np.int32),
+                "sender": pa.repeat(block["block"][0], n_blocks),
+                "flows": pa.ListArray.from_arrays(flat(block, "bounds"), flows),
+                "dangling": np.full(n_blocks, score[degrees == 0].sum()),
+                "hub_shares": pa.array([announced] * n_blocks, pa.map_(pa.int32(), pa.float64())),
+            }
+        )
 
-    # Each node also sends to itself. That keeps it, and its degree, in the state without a join.
-    routes = edges.selectExpr("src", "dst", "false AS is_own").union(
-        nodes.selectExpr("node", "node", "true")
+    def finish(block: pa.Table, inbox: pa.Table) -> pa.Table:
+        return pa.table({"node": flat(block, "nodes"), "score": scores(block, inbox)})
+
+    messages = blocks.select("block").limit(0)
+    for iteration in range(1, iterations + 1):
+        messages = per_block(blocks, messages, send, MESSAGE)
+        if iteration % ITERATIONS_PER_CHECKPOINT == 0 and iteration < iterations:
+            messages = checkpoint(messages)
+    return checkpoint(per_block(blocks, messages, finish, "node bigint, score double"))
+
+
+def _blocks(
+    nodes: DataFrame, edges: DataFrame, n_blocks: int, hub_ids: np.ndarray, hub_degrees: np.ndarray
+) -> DataFrame:
+    """One row per block, with the positions of the ``receivers`` of the flows that it is sent."""
+
+    def pack(members: pa.Table, held: pa.Table) -> pa.Table:
+        own = np.sort(members["node"].to_numpy())
+        src, dst, to = (held[name].to_numpy() for name in ("src", "dst", "dst_block"))
+        from_hub = np.isin(src, hub_ids)
+        positions = {
+            "hubs": np.searchsorted(hub_ids, src[from_hub]),
+            "hub_targets": np.searchsorted(own, dst[from_hub]),
+            "sources": np.searchsorted(own, src[~from_hub]),
+        }
+        targets, first, slots = np.unique(dst[~from_hub], return_index=True, return_inverse=True)
+        homes = to[~from_hub][first]
+        order = np.argsort(homes, kind="stable")
+        positions["slots"] = np.argsort(order)[slots]
+        positions["bounds"] = np.searchsorted(homes[order], np.arange(n_blocks + 1))
+        degrees = np.bincount(positions["sources"], minlength=len(own))
+        degrees[np.isin(own, hub_ids)] = hub_degrees[np.isin(hub_ids, own)]
+        lists = {name: values.astype(np.int32) for name, values in positions.items()}
+        lists["targets"] = pa.ListArray.from_arrays(lists["bounds"], targets[order])
+        lists.update(nodes=own, degrees=degrees)
+        row = {name: pa.ListArray.from_arrays([0, len(one)], one) for name, one in lists.items()}
+        return pa.table({"block": members["block"][:1], **row})
+
+    def locate(block: pa.Table, inbox: pa.Table) -> pa.Table:
+        targets = inbox.sort_by("sender")["targets"].combine_chunks().flatten().to_numpy()
+        found = np.searchsorted(block["nodes"][0].values.to_numpy(), targets).astype(np.int32)
+        receivers = pa.ListArray.from_arrays([0, len(found)], found)
+        return pa.table({"block": block["block"], "receivers": receivers})
+
+    node, src, dst = (F.col(name).cast("bigint") for name in ("node", "src", "dst"))
+    holder = F.when(src.isin(hub_ids.tolist()), dst).otherwise(src)
+    members = nodes.select(hash_bucket(node, n_blocks), node).toDF("block", "node")
+    held = edges.select(hash_bucket(holder, n_blocks), src, dst, hash_bucket(dst, n_blocks))
+    # A stated width keeps adaptive execution from packing many blocks into one task.
+    width = max(shuffle_width(nodes.sparkSession), n_blocks)
+    held = held.toDF("block", "src", "dst", "dst_block").repartition(width, "block")
+    packed = materialize_bucketed(per_block(members, held, pack, BLOCK), "block", HUGE_ROWS)
+    routes = packed.select("block", F.posexplode("targets")).toDF("sender", "block", "targets")
+    located = per_block(
+        packed.select("block", "nodes"), routes, locate, "block int, receivers array<int>"
     )
-    degree = F.expr("max(if(is_own, degree, 0)) AS degree")
-    inflow = (damping * F.expr("sum(if(is_own, 0, score / degree))")).alias("inflow")
-    dangling_inflow = F.coalesce(F.sum(F.when(is_dangling, F.col("inflow"))), F.lit(0.0))
-    with Adjacency(routes, n_nodes) as graph:
-        for _ in range(iterations):
-            received = graph.send(scores).groupBy(F.col("dst").alias("node")).agg(degree, inflow)
-            state, step = measured(checkpoint, received, dangling_inflow=dangling_inflow)
-            # The base is added afterwards: as a literal it would recompile the pass over the edges.
-            base = (1 - damping + damping * dangling_total) / n_nodes
-            scores = state.select("node", "degree", (base + F.col("inflow")).alias("score"))
-            dangling_total = size["n_dangling"] * base + step["dangling_inflow"]
-    return scores.select("node", "score")
+    receivers = materialize_bucketed(located, "block", HUGE_ROWS)
+    return packed.drop("targets").join(receivers.hint("merge"), "block")
+
+
+def per_block(left: DataFrame, right: DataFrame, apply: Callable, schema: str) -> DataFrame:
+    """``apply`` to the two Arrow tables of each ``block``."""
+    # Renaming tells the two sides apart where one derives from the other.
+    left, right = (side.toDF(*side.columns).groupBy("block") for side in (left, right))
+    return left.cogroup(right).applyInArrow(apply, schema)

@@ -2,6 +2,7 @@
 
 import math
 import os
+import uuid
 from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
@@ -126,6 +127,37 @@ def rows_scanned(result):
     return below(fresh._jdf.queryExecution().executedPlan())
 
 
+@contextmanager
+def stage_metrics(spark):
+    """On leaving, fills the yielded list with Spark's metrics of every stage that ran inside."""
+    context, group, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    ids = {n for job in tracker.getJobIdsForGroup(group) for n in tracker.getJobInfo(job).stageIds}
+    known = [store.lastStageAttempt(n) for n in sorted(ids) if tracker.getStageInfo(n)]
+    stages.extend(stage for stage in known if stage.numCompleteTasks())
+
+
+@contextmanager
+def executed_plans(spark):
+    """On leaving, fills the yielded list with the plan of every query that ran inside."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def last_id():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList().last().executionId() if store.executionsCount() else -1
+
+    first = last_id() + 1
+    yield plans
+    found = [store.execution(n) for n in range(first, last_id() + 1)]
+    plans.extend(one.get().physicalPlanDescription() for one in found if one.isDefined())
+
+
 @contextmanager
 def settings(spark, values):
     before = {key: spark.conf.get(key, None) for key in values}
