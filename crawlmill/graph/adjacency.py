@@ -4,19 +4,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlmill.functions.numbers import every_bucket, hash_bucket
-from crawlmill.relational import splittable_join
+from crawlmill.relational import hashed, splittable_join
 from crawlmill.workspace import checkpoint, partitions_for
 
 # The state of this many nodes, a few numbers each, makes a broadcast of some tens of megabytes.
 MAX_BROADCAST_NODES = 1_000_000
 
+# Every broadcast is gathered in one process, so a job that sends its whole state at each of
+# many steps broadcasts only a state of under a megabyte.
+MAX_REBROADCAST_NODES = 20_000
+
 
 class Adjacency:
     """Stored, distinct ``(src, dst, ...)`` edges, cached so that a step moves only node state.
 
     ``n_nodes`` bounds the rows of any state that will be sent, and decides the layout:
 
-    * Up to `MAX_BROADCAST_NODES`, state is broadcast and edges lie with their target, so messages
+    * Up to ``max_broadcast``, state is broadcast and edges lie with their target, so messages
       are combined where they arise. No target can then have more edges than that bound.
     * Beyond it, state is shuffled to edges that lie with their source. The edges of a *hub*, a
       source that would fill over half a partition, are salted into shards that each get its state.
@@ -24,10 +28,16 @@ class Adjacency:
     A lost executor takes only cached copies with it. Use as a context manager, which releases them.
     """
 
-    def __init__(self, edges: DataFrame, n_nodes: int, edges_per_task: int = 50_000):
+    def __init__(
+        self,
+        edges: DataFrame,
+        n_nodes: int,
+        edges_per_task: int = 50_000,
+        max_broadcast: int = MAX_BROADCAST_NODES,
+    ):
         spark, n_edges = edges.sparkSession, edges.count()
         may_broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
-        self._broadcasts = may_broadcast and n_nodes <= MAX_BROADCAST_NODES
+        self._broadcasts = may_broadcast and n_nodes <= max_broadcast
         self._n_partitions = partitions_for(spark, n_edges, edges_per_task)
         if self._broadcasts:
             self._edges = edges.repartition(self._n_partitions, "dst")
@@ -52,7 +62,11 @@ class Adjacency:
         if self._broadcasts:
             return self._edges.join(F.broadcast(sources), "src")
         placed = self._place(sources, every_bucket(F.col("shards")))
-        return self._edges.join(placed.hint("shuffle_hash"), ["src", "shard"])
+        return self._edges.join(hashed(placed), ["src", "shard"])
+
+    def lookup(self, state: DataFrame) -> DataFrame:
+        """Mark a table with at most one row per node to be joined the way that state is sent."""
+        return F.broadcast(state) if self._broadcasts else hashed(state)
 
     def _place(self, rows: DataFrame, shard: Column) -> DataFrame:
         # There are fewer than two hubs per partition, which bounds this broadcast.

@@ -2,11 +2,13 @@
 
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crawlmill.graph.adjacency import Adjacency, out_degrees, with_end_values
-from crawlmill.relational import splittable_join
+from crawlmill.graph.adjacency import MAX_REBROADCAST_NODES, Adjacency, out_degrees, with_end_values
+from crawlmill.graph.neighbourhoods import Neighbourhoods, suits_blocks
+from crawlmill.relational import hashed, splittable_join
 from crawlmill.workspace import checkpoint, materialize, measured, partitions_for
 
 WAVES_PER_PHASE = 8
@@ -50,26 +52,57 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     recomputes only the nodes that a neighbour has just fallen below. No later change can leave the
     range of the current ones, so between phases the nodes outside it are set aside.
     """
-    degrees, size = measured(materialize, out_degrees(edges), n_nodes=F.count("*"))
+    degrees, size = measured(
+        materialize, out_degrees(edges), n_nodes=F.count("*"), max_degree=F.max("degree")
+    )
+    if suits_blocks(**size):
+        return _cores_in_blocks(Neighbourhoods(edges), degrees)
     state = degrees.selectExpr("node", "degree AS bound", f"bigint({size['n_nodes']}) AS before")
     bound, before, settled = F.col("bound"), F.col("before"), []
     fell = bound < before
     extent = {"low": F.min(F.when(fell, bound)), "high": F.max(F.when(fell, before))}
     while True:
-        with Adjacency(edges, size["n_nodes"]) as graph:
+        with Adjacency(edges, size["n_nodes"], max_broadcast=MAX_REBROADCAST_NODES) as graph:
             for _ in range(WAVES_PER_PHASE):
                 state, changes = measured(materialize, _lower_bounds(graph, state), **extent)
                 if changes["low"] is None:
                     bounds = reduce(DataFrame.union, settled, state)
-                    return degrees.join(bounds.selectExpr("node", "int(bound) core_number"), "node")
+                    cores = bounds.selectExpr("node", "int(bound) core_number")
+                    return degrees.join(hashed(cores), "node")
         is_open = bound.between(changes["low"] + 1, changes["high"])
         senders = state.where(fell | is_open).selectExpr("node AS src")
-        edges = materialize(splittable_join(edges, senders, "src", "left_semi"))
+        edges = materialize(splittable_join(edges, graph.lookup(senders), "src", "left_semi"))
         ends = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+        ends = graph.lookup(materialize(ends))
         settled.append(state.join(ends, "node", "left_anti"))
         state, size = measured(materialize, state.join(ends, "node"), n_nodes=F.count("*"))
 
 
+def _cores_in_blocks(graph: Neighbourhoods, degrees: DataFrame) -> DataFrame:
+    """The same waves where the bounds are too many to broadcast, at one small shuffle each."""
+
+    def wave(own: dict, theirs: dict, owners: np.ndarray, _: np.ndarray) -> dict:
+        # Each node has a histogram of its neighbours' bounds, from its own bound down to 0.
+        bound, widths = own["bound"], own["bound"] + 1
+        lasts = np.cumsum(widths) - 1
+        firsts, n_bins = lasts - bound, widths.sum()
+        bins = lasts[owners] - np.minimum(theirs["bound"], bound[owners])
+        counts = np.bincount(bins, minlength=n_bins)
+        running = np.cumsum(counts)
+        at_least = running - np.repeat(running[firsts] - counts[firsts], widths)
+        values = np.repeat(lasts, widths) - np.arange(n_bins)
+        index = np.maximum.reduceat(np.minimum(values, at_least), firsts)
+        return {**own, "bound": index, "fall": bound - index}
+
+    state = degrees.selectExpr("node", "degree", "degree AS bound", "0L AS fall")
+    schema = state.schema.toDDL()
+    while True:
+        lowered = graph.apply(state, ["bound"], wave, schema, WAVES_PER_PHASE)
+        state, last_wave = measured(materialize, lowered, fall=F.max("fall"))
+        if not last_wave["fall"]:
+            return state.selectExpr("node", "degree", "int(bound) AS core_number")
+
+
 def _lower_bounds(graph: Adjacency, state: DataFrame) -> DataFrame:
     """One wave. The index is read from a histogram, so even a hub's window holds few rows."""
     stirred = (
@@ -77,17 +110,17 @@ def _lower_bounds(graph: Adjacency, state: DataFrame) -> DataFrame:
         .groupBy(F.col("dst").alias("node"))
         .agg(F.min("bound").alias("low"), F.max("before").alias("high"))
     )
-    woken = state.join(stirred, "node").where("low < bound AND bound <= high")
+    woken = state.join(graph.lookup(stirred), "node").where("low < bound AND bound <= high")
     asking = graph.send(woken.selectExpr("node", "bound AS own"))
     from_the_top = Window.partitionBy("node").orderBy(F.desc("value"))
     lowered = (
-        splittable_join(asking, state.selectExpr("node AS dst", "bound"), "dst")
+        splittable_join(asking, graph.lookup(state.selectExpr("node AS dst", "bound")), "dst")
         .groupBy(F.col("src").alias("node"), F.least("own", "bound").alias("value"))
         .count()
         .select("node", F.least("value", F.sum("count").over(from_the_top)).alias("index"))
         .groupBy("node")
         .agg(F.max("index").alias("index"))
     )
-    return state.join(lowered, "node", "left").selectExpr(
+    return state.join(graph.lookup(lowered), "node", "left").selectExpr(
         "node", "coalesce(index, bound) AS bound", "bound AS before"
     )

@@ -27,6 +27,15 @@ def splittable_join(
     return joined.drop(*twins.values())
 
 
+def hashed(lookup: DataFrame) -> DataFrame:
+    """Mark a table with about one row per key as the side of a join that tasks hold in memory.
+
+    The other side streams past it unsorted, so a task's memory follows its share of the keys, not
+    the far more rows that refer to them. Nothing is broadcast.
+    """
+    return lookup.hint("shuffle_hash")
+
+
 def _warn_if_skew_is_hidden(spark: SparkSession) -> None:
     is_wide = int(spark.conf.get("spark.sql.shuffle.partitions")) > 2000
     if is_wide and float(spark.conf.get("spark.shuffle.accurateBlockSkewedFactor", "-1")) <= 0:
