@@ -3,11 +3,15 @@
 Graphs are stored ``(src, dst, weight)`` tables with every edge in both directions.
 """
 
+from contextlib import nullcontext
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crawlmill.graph.adjacency import Adjacency, name_groups, with_end_values
-from crawlmill.relational import splittable_join
+from crawlmill.graph.adjacency import MAX_REBROADCAST_NODES, Adjacency, name_groups, with_end_values
+from crawlmill.graph.neighbourhoods import Neighbourhoods, suits_blocks
+from crawlmill.relational import hashed, splittable_join
 from crawlmill.workspace import checkpoint, materialize, measured
 
 
@@ -31,7 +35,7 @@ def louvain(edges: DataFrame, resolution: float = 1.0, min_gain: float = 0.005)
         if gain < min_gain:
             return name_groups(checkpoint(labels))
         edges = materialize(
-            with_end_values(edges, communities)
+            with_end_values(edges, hashed(communities))
             .groupBy(F.col("src_value").alias("src"), F.col("dst_value").alias("dst"))
             .agg(F.sum("weight").alias("weight"))
         )
@@ -42,9 +46,10 @@ def _move_nodes(edges: DataFrame, resolution: float, min_gain: float) -> tuple[D
     state, totals = measured(
         materialize,
         edges.groupBy(F.col("src").alias("node"))
-        .agg(F.sum("weight").alias("strength"))
+        .agg(F.sum("weight").alias("strength"), F.count("*").alias("degree"))
         .withColumn("community", F.col("node")),
         n_nodes=F.count("*"),
+        max_degree=F.max("degree"),
         weight=F.sum("strength"),
     )
     best = state.select("node", "community")
@@ -53,7 +58,13 @@ def _move_nodes(edges: DataFrame, resolution: float, min_gain: float) -> tuple[D
     history = []
     # A weightless loop makes staying put one of every node's options.
     routes = edges.where("src <> dst").union(state.selectExpr("node", "node", "0"))
-    with Adjacency(routes, totals["n_nodes"]) as graph:
+    # Blocks exchange whole numbers only.
+    if isinstance(totals["weight"], int) and suits_blocks(totals["n_nodes"], totals["max_degree"]):
+        layout = nullcontext(Neighbourhoods(routes))
+    else:
+        layout = Adjacency(routes, totals["n_nodes"], max_broadcast=MAX_REBROADCAST_NODES)
+    state = state.drop("degree")
+    with layout as graph:
         while len(history) < 3 or max(history) - max(history[:-2]) >= min_gain:
             choices, step = measured(
                 materialize,
@@ -68,7 +79,9 @@ def _move_nodes(edges: DataFrame, resolution: float, min_gain: float) -> tuple[D
     return best, max(history) - history[0]
 
 
-def _choices(graph: Adjacency, state: DataFrame, penalty: float, step_no: int) -> DataFrame:
+def _choices(
+    graph: Adjacency | Neighbourhoods, state: DataFrame, penalty: float, step_no: int
+) -> DataFrame:
     """Each node's ``affinity`` to its own community, and the community of its ``choice``.
 
     Affinity is the weight to the other members beyond what chance would give; summed over all
@@ -76,21 +89,13 @@ def _choices(graph: Adjacency, state: DataFrame, penalty: float, step_no: int) -
     communities in a new arbitrary order and allows moves in one direction only, so that no two
     nodes can swap places.
     """
-    totals = state.groupBy("community").agg(F.sum("strength").alias("total"))
-    state = state.selectExpr("*", f"xxhash64({step_no}, community) AS place")
-    ties = (
-        graph.send(splittable_join(state.drop("strength"), totals, "community"))
-        .groupBy("dst", "community", "total", "place")
-        .sum("weight")
-        .toDF("node", "option", "total", "option_place", "weight")
-    )
-    options = splittable_join(ties, state, "node").selectExpr(
+    options = _ties(graph, state).selectExpr(
         "node",
         "strength",
         "option",
         "option = community AS stays",
         f"weight - {penalty}D * strength * (total - if(stays, strength, 0)) AS affinity",
-        "option_place <= place AS allowed",
+        f"xxhash64({step_no}, option) <= xxhash64({step_no}, community) AS allowed",
     )
     return (
         options.where("allowed")
@@ -100,3 +105,36 @@ def _choices(graph: Adjacency, state: DataFrame, penalty: float, step_no: int) -
             F.expr("max_by(option, (affinity, stays, option)) AS choice"),
         )
     )
+
+
+def _ties(graph: Adjacency | Neighbourhoods, state: DataFrame) -> DataFrame:
+    """Each node's state and ``weight`` to each community ``option``, of strength ``total``."""
+
+    def add_up(own: dict, theirs: dict, owners: np.ndarray, weights: np.ndarray) -> dict:
+        options, codes = np.unique(theirs["community"], return_inverse=True)
+        pairs = owners.astype(np.int64) * len(options) + codes
+        order = np.argsort(pairs)
+        starts = np.flatnonzero(np.diff(pairs[order], prepend=-1))
+        first = order[starts]
+        return {
+            **{name: own[name][owners[first]] for name in ("node", "strength", "community")},
+            "option": theirs["community"][first],
+            "total": theirs["total"][first],
+            "weight": np.add.reduceat(weights[order], starts, dtype=np.int64),
+        }
+
+    totals = state.groupBy("community").agg(F.sum("strength").alias("total"))
+    if isinstance(graph, Neighbourhoods):
+        members = splittable_join(state, hashed(totals), "community")
+        names = ("node", "strength", "community", "option", "total", "weight")
+        schema = ", ".join(f"{name} bigint" for name in names)
+        ties = graph.apply(members, ["community", "total"], add_up, schema)
+        id_type = state.schema["node"].dataType
+        return ties.withColumns({n: ties[n].cast(id_type) for n in ("node", "community", "option")})
+    ties = (
+        graph.send(splittable_join(state.drop("strength"), graph.lookup(totals), "community"))
+        .groupBy("dst", "community", "total")
+        .sum("weight")
+        .toDF("node", "option", "total", "weight")
+    )
+    return splittable_join(ties, graph.lookup(state), "node")
