@@ -18,7 +18,7 @@ from crawlmill.relational import splittable_join
 from crawlmill.sources.files import join_path
 from crawlmill.sources.store import Store, Table
 from crawlmill.sources.tables import read_table, read_tables
-from crawlmill.workspace import materialize, results_folder
+from crawlmill.workspace import materialize, results_folder, shuffle_width
 
 SITEMAP_NAMESPACE = "http://www.sitemaps.org/schemas/sitemap/0.9"
 
@@ -58,9 +58,14 @@ def sitemap_export(
 
 
 def _write_xml(locs: DataFrame, root: str, row: str, folder: str) -> None:
-    """One file for each value of the columns after ``loc``."""
+    """One file for each value of the columns after ``loc``.
+
+    Creating a file costs far more than its few bytes suggest. The number of tasks is therefore
+    stated: adaptive execution would leave thousands of small files to a single one.
+    """
     file = locs.columns[1:]
-    writer = locs.repartition(*file).sortWithinPartitions(*file, "loc").write.partitionBy(*file)
+    dealt = locs.repartition(shuffle_width(locs.sparkSession), *file)
+    writer = dealt.sortWithinPartitions(*file, "loc").write.partitionBy(*file)
     writer.xml(folder, rowTag=row, rootTag=f'{root} xmlns="{SITEMAP_NAMESPACE}"')
 
 
