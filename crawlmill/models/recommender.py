@@ -11,8 +11,8 @@ from crawlmill.functions.numbers import hash_bucket
 from crawlmill.operators.projection import both_directions, holdings, shared_key_counts
 from crawlmill.operators.recommendations import best_new_items, neighbor_votes, strongest_neighbors
 from crawlmill.operators.similarity import with_item_counts
-from crawlmill.relational import running_totals, splittable_join
-from crawlmill.workspace import checkpoint, materialize, measured
+from crawlmill.relational import hashed, running_totals, splittable_join
+from crawlmill.workspace import checkpoint, materialize, measured, spread
 
 # The vote of the most popular item: enough to break ties and fill lists, not to outvote neighbours.
 POPULARITY_VOTE = 0.01
@@ -35,7 +35,7 @@ def learned_key_recommendations(
     )
     neighbors = strongest_neighbors(both_directions(similar), n_neighbors)
     votes = neighbor_votes(held, neighbors).union(_popularity_votes(held, limit))
-    return best_new_items(votes, held, limit)
+    return best_new_items(votes, held, limit, n_neighbors + 1)
 
 
 def _popularity_votes(held: DataFrame, limit: int) -> DataFrame:
@@ -79,10 +79,21 @@ def recommendation_hits(
     A test pair is a known key and a known item that it first takes up in ``later``.
     """
     pair = ["group_key", "item"]
-    test_pairs = later.select(*pair).distinct().join(holdings(incidence), pair, "left_anti")
+    rows = (
+        later.selectExpr(*pair, "'later' AS origin")
+        .union(incidence.selectExpr(*pair, "'held'"))
+        .union(recommendations.selectExpr(*pair, "'recommended'"))
+    )
+    test_pairs = (
+        spread(rows, rows.count(), *pair)
+        .groupBy(*pair)
+        .agg(
+            F.expr("any(origin = 'later') AND NOT any(origin = 'held') AS is_new"),
+            F.expr("any(origin = 'recommended') AS is_hit"),
+        )
+        .where("is_new")
+    )
     for column in pair:
-        known = incidence.select(column).distinct()
+        known = hashed(incidence.select(column).distinct())
         test_pairs = splittable_join(test_pairs, known, column, "left_semi")
-    return test_pairs.join(recommendations, pair, "left").agg(
-        F.count("*").alias("n_test_pairs"), F.count("rank_no").alias("n_hits")
-    )
+    return test_pairs.agg(F.count("*").alias("n_test_pairs"), F.count_if("is_hit").alias("n_hits"))

@@ -3,9 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crawlmill.functions.numbers import hash_bucket
 from crawlmill.operators.projection import both_directions, holdings, project
 from crawlmill.relational import splittable_join, top_per_group
-from crawlmill.workspace import materialize
+from crawlmill.workspace import materialize, measured, spread
+
+# A key with more votes is counted in several shards.
+VOTES_PER_SHARD = 100_000
 
 
 def strongest_neighbors(edges: DataFrame, limit: int) -> DataFrame:
@@ -33,15 +37,26 @@ def neighbor_votes(held: DataFrame, neighbors: DataFrame) -> DataFrame:
     )
 
 
-def best_new_items(votes: DataFrame, held: DataFrame, limit: int) -> DataFrame:
+def best_new_items(votes: DataFrame, held: DataFrame, limit: int, votes_per_item: int) -> DataFrame:
     """Per key, the items it does not hold that have the highest sum of votes.
 
-    Held items join the votes as vetoes, which saves an anti-join and its shuffle.
+    Held items join the votes as vetoes, which saves an anti-join and its shuffle. Tasks are sized
+    for about ``votes_per_item`` votes per held item. All but the largest keys are counted in one
+    task each, so only their best items are shuffled again.
     """
+    n_votes = F.col("n_votes")
+    large_keys, size = measured(
+        lambda keys: materialize(keys.where(n_votes > VOTES_PER_SHARD)),
+        held.groupBy("group_key").agg((F.count("*") * (votes_per_item + 1)).alias("n_votes")),
+        n_votes=F.sum(n_votes),
+    )
+    shard = F.coalesce(hash_bucket("item", F.ceil(n_votes / VOTES_PER_SHARD)), F.lit(0))
     vetoes = held.select("group_key", "item", F.lit(None).alias("score"))
+    ballots = splittable_join(votes.unionByName(vetoes), large_keys, "group_key", "left")
+    ballots = ballots.select(*votes.columns, shard.alias("shard"))
     scores = (
-        votes.unionByName(vetoes)
-        .groupBy("group_key", "item")
+        spread(ballots, size["n_votes"] or 0, "group_key", "shard")
+        .groupBy("group_key", "shard", "item")
         .agg(F.sum("score").alias("score"), F.bool_or(F.col("score").isNull()).alias("is_held"))
         .where(~F.col("is_held"))
     )
@@ -55,4 +70,4 @@ def key_recommendations(
     """New items for each key, scored by their weights on the neighbour lists of its items."""
     held = materialize(holdings(incidence))
     neighbors = _top_neighbors(held, n_neighbors, min_support)
-    return best_new_items(neighbor_votes(held, neighbors), held, limit)
+    return best_new_items(neighbor_votes(held, neighbors), held, limit, n_neighbors)

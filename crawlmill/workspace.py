@@ -24,6 +24,9 @@ from crawlmill.sources.files import join_path, remove
 
 MAX_ROWS_PER_TASK = 50_000_000
 
+# Grouping or sorting this many narrow rows takes a task a few hundred megabytes.
+MAX_HELD_ROWS = 1_000_000
+
 # For tables whose rows are megabytes each; Parquet would gather a hundred before it checks sizes.
 HUGE_ROWS = {"parquet.page.size.row.check.min": "1"}
 
@@ -162,5 +165,16 @@ def partitions_for(spark: SparkSession, n_rows: float, rows_per_task: int = 50_0
     return math.ceil(max(busy, n_rows / MAX_ROWS_PER_TASK, 1))
 
 
+def spread(rows: DataFrame, n_rows: float, *keys: str) -> DataFrame:
+    """Deal about ``n_rows`` rows by ``keys`` to enough tasks that each can hold its share.
+
+    Adaptive execution sizes tasks by compressed bytes, a small fraction of what narrow rows take
+    in a hash table or a sort.
+    """
+    spark = rows.sparkSession
+    busy = min(partitions_for(spark, n_rows), spark.sparkContext.defaultParallelism)
+    return rows.repartition(max(busy, math.ceil(n_rows / MAX_HELD_ROWS)), *keys)
+
+
 def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
