@@ -14,7 +14,7 @@ from crawlmill.graph.adjacency import (
     with_end_values,
 )
 from crawlmill.graph.paths import follow_pointers, lowest_values, reachable
-from crawlmill.relational import splittable_join
+from crawlmill.relational import hashed, splittable_join
 from crawlmill.workspace import checkpoint, materialize, measured, partitions_for, run_together
 
 CORE, IN, OUT, OTHER = "core", "in", "out", "other"
@@ -39,7 +39,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             "node", F.coalesce("root", "label").alias("label")
         )
         edges = _pointing_down(
-            with_end_values(edges, roots, "left"),
+            with_end_values(edges, hashed(roots), "left"),
             F.coalesce("src_value", "src"),
             F.coalesce("dst_value", "dst"),
         )

@@ -11,7 +11,8 @@ from crawlmill.functions.fetches import delay_ms
 from crawlmill.functions.tags import H1
 from crawlmill.functions.urls import NO_ID, UNKNOWN, first_dir, host_name, is_good_url
 from crawlmill.graph.adjacency import edges_among, in_and_out_degrees
-from crawlmill.relational import latest_per_key
+from crawlmill.relational import hashed, latest_per_key
+from crawlmill.workspace import spread
 
 
 def first_dirs(urlids: DataFrame) -> DataFrame:
@@ -85,7 +86,8 @@ def links_to_others(links: DataFrame) -> DataFrame:
 
 def page_edges(ids: DataFrame, links: DataFrame) -> DataFrame:
     """The site graph: distinct ``(src, dst)`` between two different pages among ``ids``."""
-    return edges_among(links_to_others(links).toDF("src", "dst"), ids).distinct()
+    edges = edges_among(links_to_others(links).toDF("src", "dst"), hashed(ids))
+    return spread(edges, links.count(), "src", "dst").distinct()
 
 
 def page_facts(
