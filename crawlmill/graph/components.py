@@ -126,7 +126,7 @@ def _nodes_on_cycles(edges: DataFrame) -> DataFrame:
 
 def _within_groups(edges: DataFrame, groups: DataFrame) -> DataFrame:
     same_group = F.col("src_value") == F.col("dst_value")
-    return with_end_values(edges, groups).where(same_group).select("src", "dst")
+    return with_end_values(edges, hashed(groups)).where(same_group).select("src", "dst")
 
 
 def _trim(edges: DataFrame) -> tuple[DataFrame, int]:
@@ -134,7 +134,7 @@ def _trim(edges: DataFrame) -> tuple[DataFrame, int]:
     edges, after = measured(materialize, edges, n_edges=F.count("*"))
     while after["n_edges"]:
         before = after
-        passable = in_and_out_degrees(edges).where("n_in > 0 AND n_out > 0").select("node")
+        passable = hashed(in_and_out_degrees(edges).where("n_in > 0 AND n_out > 0").select("node"))
         edges, after = measured(materialize, edges_among(edges, passable), n_edges=F.count("*"))
         if 3 * after["n_edges"] > 2 * before["n_edges"]:
             break

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlmill.graph.adjacency import Adjacency
-from crawlmill.relational import splittable_join, top_per_group
+from crawlmill.relational import hashed, splittable_join, top_per_group
 from crawlmill.workspace import checkpoint, materialize, measured, partitions_for
 
 # After this many steps the finished part of the graph is set aside.
@@ -61,7 +61,8 @@ def lowest_values(seeds: DataFrame, edges: DataFrame, edge_length: int = 0) -> D
 
 def _without_ends(edges: DataFrame, **closed: DataFrame) -> DataFrame:
     for end, nodes in closed.items():
-        edges = splittable_join(edges, nodes.select(F.col("node").alias(end)), end, "left_anti")
+        ends = hashed(nodes.select(F.col("node").alias(end)))
+        edges = splittable_join(edges, ends, end, "left_anti")
     return materialize(edges.select("src", "dst", "length"))
 
 
