@@ -10,6 +10,7 @@ from tests.support import executed_plans, settings
 QUERIES = [
     links.link_components,
     links.link_strong_components,
+    links.click_depth,
 ]
 
 
