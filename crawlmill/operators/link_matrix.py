@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from crawlmill.functions.urls import EXTERNAL, UNKNOWN, url_host
 from crawlmill.operators.pages import links_to_others, pages
-from crawlmill.relational import latest_per_key, splittable_join
+from crawlmill.relational import hashed, latest_per_key, splittable_join
 
 # 2^13 HyperLogLog registers give a standard error of about 1.2%.
 SKETCH_BITS = 13
@@ -38,11 +38,11 @@ def with_dir(rows: DataFrame, lookup: DataFrame, end: str, default: str | None =
 def link_matrix(links: DataFrame, lookup: DataFrame, unlisted_source: str = UNKNOWN) -> DataFrame:
     """``(src_dir, dst_dir, n_links)`` counting every link once; unlisted targets are external."""
     per_target = (
-        with_dir(links, lookup, "src", unlisted_source)
+        with_dir(links, hashed(lookup), "src", unlisted_source)
         .groupBy("src_dir", "dst_id")
         .agg(F.count("*").alias("n_links"))
     )
-    return sum_links(with_dir(per_target, lookup, "dst", EXTERNAL))
+    return sum_links(with_dir(per_target, hashed(lookup), "dst", EXTERNAL))
 
 
 def sum_links(cells: DataFrame) -> DataFrame:
