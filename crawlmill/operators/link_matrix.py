@@ -72,7 +72,7 @@ def dir_internal_links(links: DataFrame, dirs: DataFrame, as_map: bool = False)
     ``as_map`` gives one row per source directory with a ``targets`` map from directory to count.
     That row grows with the number of directories, so large sites should keep the long form.
     """
-    listings = (
+    listings = hashed(
         dirs.where(F.col("first_dir") != UNKNOWN)
         .groupBy("url_id", "first_dir")
         .agg(F.count("*").alias("n_rows"))
