@@ -2,15 +2,24 @@
 
 import pytest
 
-from crawlmill.plans import directories, links
+from crawlmill.operators.pages import first_dirs
+from crawlmill.plans import crawl_reports, directories, links
+from crawlmill.sources.tables import read_tables
 from tests.support import settings
 from tests.test_scaling import AS_IF_HUGE, final_plan
 
+
+def standard_link_report(spark, tables_dir):
+    urlids, edges = read_tables(spark, tables_dir, "urlids", "links")
+    return crawl_reports.find_report("fd_outbound").build(edges, first_dirs(urlids))
+
+
 QUERIES = [
     links.dir_inbound_links,
     links.dir_outbound_links,
     directories.dir_scorecard,
     links.dir_internal_links,
+    standard_link_report,
 ]
 
 
