@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlmill.tiles import BLOCK_SIZE, Tiling
-from crawlmill.workspace import checkpoint
+from crawlmill.workspace import checkpoint, spread
 
 
 def added_weights(held: DataFrame, added: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -20,9 +20,12 @@ def added_weights(held: DataFrame, added: DataFrame, block_size: int = BLOCK_SIZ
         .agg(F.sum("n").alias("n"), F.sum("n_before").alias("n_before"))
         .withColumn("active", F.col("n") > F.col("n_before"))
     )
+    tiling = Tiling(entries, block_size)
+    shares = tiling.pairs().selectExpr(
+        "a.item AS item_a", "b.item AS item_b", "a.n * b.n - a.n_before * b.n_before AS weight"
+    )
     return (
-        Tiling(entries, block_size)
-        .pairs()
-        .groupBy(F.col("a.item").alias("item_a"), F.col("b.item").alias("item_b"))
-        .agg(F.expr("sum(a.n * b.n - a.n_before * b.n_before) AS weight"))
+        spread(shares, tiling.n_pairs, "item_a", "item_b")
+        .groupBy("item_a", "item_b")
+        .agg(F.sum("weight").alias("weight"))
     )

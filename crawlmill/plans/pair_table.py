@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from crawlmill.operators.projection import holdings
 from crawlmill.operators.projection_updates import added_weights
+from crawlmill.relational import hashed
 from crawlmill.sources.store import Store, Table
 from crawlmill.sources.tables import read_tables
-from crawlmill.workspace import materialize, new_folder
+from crawlmill.workspace import materialize, new_folder, spread
 
 # The rows of this many deliveries are folded into one folder, and so on upward; see `Store`.
 FAN_IN = 8
@@ -72,11 +73,18 @@ def _commit(store: Store, delivery: str, added: DataFrame, raised: DataFrame) ->
 
 
 def _raised(stored: DataFrame, growth: DataFrame) -> DataFrame:
-    old = PAIRS.combine(stored).withColumnRenamed("weight", "old_weight")
+    """Stored pairs stream past the growing ones, of which a task holds a bounded share."""
+    pair = ["item_a", "item_b"]
+    if stored.isEmpty():
+        return growth.selectExpr(*pair, "0L AS old_weight", "weight AS new_weight")
+    n_pairs = growth.count()
+    old = spread(stored, n_pairs, *pair).withColumnRenamed("weight", "old_weight")
     return (
-        growth.join(old, ["item_a", "item_b"], "left")
-        .fillna({"old_weight": 0})
-        .selectExpr("item_a", "item_b", "old_weight", "old_weight + weight AS new_weight")
+        hashed(spread(growth, n_pairs, *pair).withColumnRenamed("weight", "added"))
+        .join(old, pair, "left")
+        .groupBy(*pair, "added")
+        .agg(F.expr("coalesce(max(old_weight), 0) AS old_weight"))
+        .selectExpr(*pair, "old_weight", "old_weight + added AS new_weight")
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlmill.functions.numbers import hash_bucket
-from crawlmill.relational import splittable_join
+from crawlmill.relational import hashed, splittable_join
 from crawlmill.workspace import materialize, measured
 
 SLOT = "slot int"
@@ -44,6 +44,8 @@ def rows_with_keys(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
         table = table.where(" OR ".join(wanted) or "false")
     elif size["n"] <= MAX_BROADCAST_SLOTS:
         table = table.join(F.broadcast(keys.select("slot")), "slot", "left_semi")
+    else:
+        keys = hashed(keys)
     return splittable_join(table.drop("slot"), keys.select(key), key, "left_semi")
 
 
