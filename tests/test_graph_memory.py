@@ -16,8 +16,8 @@ QUERIES = [
 
 def test_links_are_made_distinct_in_as_many_tasks_as_they_fill(spark, monkeypatch):
     monkeypatch.setattr(workspace, "MAX_HELD_ROWS", 100)
-    repeated = spark.range(2000).selectExpr("id % 1000 + 1 AS src_id", "0L AS dst_id")
-    edges = page_edges(spark.range(1001), repeated)
+    repeated = spark.range(2000).selectExpr("id % 1000 + 2 AS src_id", "id % 2 AS dst_id")
+    edges = page_edges(spark.range(1002), repeated)
     assert (edges.count(), edges.rdd.getNumPartitions()) == (1000, 20)
 
 
