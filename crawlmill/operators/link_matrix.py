@@ -1,8 +1,8 @@
 """The page graph contracted to first directories.
 
-The URL dictionary grows with the crawl, so it is joined rather than collected. Links are
-aggregated between the source lookup and the target lookup, which leaves a hot target such as the
-home page with one row per source directory.
+The URL dictionary grows with the crawl, so it is joined rather than collected. Links stream past
+the lookups of both ends and are counted only per pair of directories: a count per target would hold
+a row for about every second link. Adaptive execution splits a hot end such as the home page.
 """
 
 from pyspark.sql import DataFrame
@@ -37,12 +37,9 @@ def with_dir(rows: DataFrame, lookup: DataFrame, end: str, default: str | None =
 
 def link_matrix(links: DataFrame, lookup: DataFrame, unlisted_source: str = UNKNOWN) -> DataFrame:
     """``(src_dir, dst_dir, n_links)`` counting every link once; unlisted targets are external."""
-    per_target = (
-        with_dir(links, hashed(lookup), "src", unlisted_source)
-        .groupBy("src_dir", "dst_id")
-        .agg(F.count("*").alias("n_links"))
-    )
-    return sum_links(with_dir(per_target, hashed(lookup), "dst", EXTERNAL))
+    from_dirs = with_dir(links.select("src_id", "dst_id"), hashed(lookup), "src", unlisted_source)
+    resolved = with_dir(from_dirs, hashed(lookup), "dst", EXTERNAL)
+    return sum_links(resolved.withColumn("n_links", F.lit(1)))
 
 
 def sum_links(cells: DataFrame) -> DataFrame:
@@ -77,13 +74,9 @@ def dir_internal_links(links: DataFrame, dirs: DataFrame, as_map: bool = False)
         .groupBy("url_id", "first_dir")
         .agg(F.count("*").alias("n_rows"))
     )
-    per_target = (
-        with_dir(links, listings, "src")
-        .groupBy("src_dir", "dst_id")
-        .agg(F.sum("n_rows").alias("n_links"))
-    )
+    from_dirs = with_dir(links, listings, "src").selectExpr("src_dir", "dst_id", "n_rows n_links")
     combined = F.col("n_links") * F.col("n_rows")
-    matrix = sum_links(with_dir(per_target, listings, "dst").withColumn("n_links", combined))
+    matrix = sum_links(with_dir(from_dirs, listings, "dst").withColumn("n_links", combined))
     if not as_map:
         return matrix
     targets = F.map_from_entries(F.sort_array(F.collect_list(F.struct("dst_dir", "n_links"))))

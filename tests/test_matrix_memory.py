@@ -1,11 +1,14 @@
 """The directory reports hold pages in a task's memory, and let links stream past them."""
 
+import re
+
 import pytest
 
+from crawlmill.operators import link_matrix
 from crawlmill.operators.pages import first_dirs
 from crawlmill.plans import crawl_reports, directories, links
 from crawlmill.sources.tables import read_tables
-from tests.support import settings
+from tests.support import assert_rows, settings, stage_metrics
 from tests.test_scaling import AS_IF_HUGE, final_plan
 
 
@@ -28,3 +31,39 @@ def test_links_are_not_sorted_to_look_up_their_directories(spark, odd, capsys, q
     with settings(spark, AS_IF_HUGE):
         plan = final_plan(query(spark, odd), capsys)
     assert plan.count("ShuffledHashJoin") == 2 and "Sort [greatest(" not in plan
+
+
+def groups_by_link_end(plan):
+    return re.search(r"Aggregate\(keys?=\[[^\]]*\b(src|dst)_id#", plan) is not None
+
+
+def one_directory(spark, n_pages):
+    urlids = spark.range(n_pages).selectExpr("id AS line_no", "id AS url_id", "'/a/' AS path")
+    return first_dirs(urlids)
+
+
+@pytest.mark.parametrize(
+    "query", [links.dir_outbound_links, links.dir_inbound_links, links.dir_internal_links]
+)
+def test_a_link_matrix_keeps_no_count_per_page(spark, odd, capsys, query):
+    assert not groups_by_link_end(final_plan(query(spark, odd), capsys))
+
+
+def test_tasks_take_no_more_memory_for_more_links(spark):
+    def peak_memory(n_links):
+        edges = spark.range(n_links).selectExpr("id % 100 AS src_id", "id AS dst_id")
+        with settings(spark, {"spark.sql.shuffle.partitions": "1"}), stage_metrics(spark) as stages:
+            matrix = link_matrix.dir_outbound_links(edges, one_directory(spark, 100).coalesce(1))
+            assert_rows(matrix, [("/a/", "/a/", 100), ("/a/", "external", n_links - 100)])
+        return max(stage.peakExecutionMemory() for stage in stages)
+
+    assert peak_memory(1_500_000) < 1.5 * peak_memory(1_000)
+
+
+def test_a_target_with_a_third_of_all_links_is_split_over_tasks(spark, capsys):
+    skewed = spark.range(0, 90_000, 1, 8).selectExpr(
+        "id AS src_id", "if(id % 3 = 0, 1, id) AS dst_id"
+    )
+    dirs = spark.range(90_000).selectExpr("id AS url_id", "md5(string(id % 5000)) AS first_dir")
+    with settings(spark, AS_IF_HUGE):
+        assert "skew=true" in final_plan(link_matrix.dir_outbound_links(skewed, dirs), capsys)
