@@ -67,3 +67,7 @@ def test_a_target_with_a_third_of_all_links_is_split_over_tasks(spark, capsys):
     dirs = spark.range(90_000).selectExpr("id AS url_id", "md5(string(id % 5000)) AS first_dir")
     with settings(spark, AS_IF_HUGE):
         assert "skew=true" in final_plan(link_matrix.dir_outbound_links(skewed, dirs), capsys)
+
+
+def test_the_scorecard_keeps_no_link_count_per_page(spark, odd, capsys):
+    assert not groups_by_link_end(final_plan(directories.dir_scorecard(spark, odd), capsys))
