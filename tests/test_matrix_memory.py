@@ -71,3 +71,7 @@ def test_a_target_with_a_third_of_all_links_is_split_over_tasks(spark, capsys):
 
 def test_the_scorecard_keeps_no_link_count_per_page(spark, odd, capsys):
     assert not groups_by_link_end(final_plan(directories.dir_scorecard(spark, odd), capsys))
+
+
+def test_the_standard_link_report_keeps_no_count_per_page(spark, odd, capsys):
+    assert not groups_by_link_end(final_plan(standard_link_report(spark, odd), capsys))
