@@ -4,6 +4,8 @@ A *page* is an id with a good row in the URL dictionary; of several such rows, t
 A page's *fetch* is its last fetch record.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -66,10 +68,38 @@ def h1_pages(page_tags: DataFrame) -> DataFrame:
     return page_tags.where(is_h1).select("url_id").distinct()
 
 
-def with_h1(page_rows: DataFrame, page_tags: DataFrame) -> DataFrame:
-    """Add ``has_h1`` to a table with one row per page."""
+def with_h1(page_rows: DataFrame, page_tags: DataFrame, n_rows: int | None = None) -> DataFrame:
+    """Add ``has_h1`` to a table with one row per page.
+
+    Tasks are sized for ``n_rows`` in all, by default the number of tags.
+    """
     flags = h1_pages(page_tags).withColumn("has_h1", F.lit(True))
-    return page_rows.join(flags, "url_id", "left").fillna({"has_h1": False})
+    n_rows = page_tags.count() if n_rows is None else n_rows
+    return _with_page_values(page_rows, flags, n_rows).fillna({"has_h1": False})
+
+
+def _with_page_values(page_rows: DataFrame, values: DataFrame, n_rows: int) -> DataFrame:
+    """Left-join one row per id, without sorting, in tasks that each hold a bounded share."""
+    held = hashed(spread(values, n_rows, "url_id"))
+    return spread(page_rows, n_rows, "url_id").join(held, "url_id", "left")
+
+
+def pages_with_fetch_and_h1(
+    urlids: DataFrame,
+    urlinfos: DataFrame,
+    page_tags: DataFrame,
+    url_columns: Sequence[Column | str],
+    fetch_columns: Sequence[Column | str],
+) -> DataFrame:
+    """One row per page: ``url_id``, its ``url_columns``, its ``fetch_columns`` and ``has_h1``.
+
+    Each input is reduced to one row per id before it is spread, so no id can fill a task. The
+    inputs are counted at once: a larger crawl gets more tasks for the joins, not larger ones.
+    """
+    n_rows = urlids.select().union(urlinfos.select()).union(page_tags.select()).count()
+    fetches = last_fetches(urlinfos, *fetch_columns)
+    fetched = _with_page_values(pages(urlids, *url_columns), fetches, n_rows)
+    return with_h1(fetched, page_tags, n_rows)
 
 
 def with_link_counts(page_rows: DataFrame, links: DataFrame) -> DataFrame:
@@ -95,10 +125,8 @@ def page_facts(
 ) -> DataFrame:
     """One row per page with its address, fetch, H1 flag and link counts.
 
-    Every input is first reduced to one row per id, so the joins share those shuffles and cannot
-    be skewed.
+    Every input is first reduced to one row per id, so the joins cannot be skewed.
     """
-    fetched = pages(urlids, "host", "path", "first_dir").join(
-        last_fetches(urlinfos, "http_code", "depth", "delay_ms"), "url_id", "left"
-    )
-    return with_link_counts(with_h1(fetched, page_tags), links)
+    address, fetch = ["host", "path", "first_dir"], ["http_code", "depth", "delay_ms"]
+    page_rows = pages_with_fetch_and_h1(urlids, urlinfos, page_tags, address, fetch)
+    return with_link_counts(page_rows, links)

@@ -7,9 +7,9 @@ from crawlmill.functions.fetches import is_failed, status_class
 from crawlmill.functions.numbers import truncated_mean, truncated_ratio
 from crawlmill.functions.urls import host_name, parent_folder
 from crawlmill.operators.link_matrix import link_matrix
-from crawlmill.operators.pages import last_fetches, pages, with_h1
+from crawlmill.operators.pages import last_fetches, pages, pages_with_fetch_and_h1
 from crawlmill.relational import running_totals
-from crawlmill.workspace import checkpoint, measured
+from crawlmill.workspace import checkpoint, materialize, measured
 
 ALL = "*"
 UNKNOWN_DEPTH = -1
@@ -18,22 +18,30 @@ UNKNOWN_DEPTH = -1
 def dir_scorecard(
     urlids: DataFrame, urlinfos: DataFrame, page_tags: DataFrame, links: DataFrame
 ) -> DataFrame:
-    """Size, failures, speed, H1 coverage and link flow per directory, counting each page once."""
-    lookup = pages(urlids, "first_dir")
-    fetched = lookup.join(last_fetches(urlinfos, "http_code", "delay_ms"), "url_id", "left")
-    health = (
-        with_h1(fetched, page_tags)
+    """Size, failures, speed, H1 coverage and link flow per directory, counting each page once.
+
+    The pages are stored once, for their own totals and for the lookups of the links. Pages and
+    link flow are then added up in one grouping, because directories grow with the crawl too.
+    """
+    page_rows = materialize(
+        pages_with_fetch_and_h1(
+            urlids, urlinfos, page_tags, ["first_dir"], ["http_code", "delay_ms"]
+        )
+    )
+    flow = _link_flow(link_matrix(links, page_rows.select("url_id", "first_dir")))
+    return (
+        page_rows.unionByName(flow, allowMissingColumns=True)
         .groupBy("first_dir")
         .agg(
-            F.count("*").alias("n_pages"),
+            F.count("url_id").alias("n_pages"),
             F.count("http_code").alias("n_fetched"),
             F.count_if(is_failed()).alias("n_failed"),
             truncated_mean("delay_ms").alias("avg_delay_ms"),
-            (F.count_if("has_h1") / F.count("*")).alias("h1_ratio"),
+            F.try_divide(F.count_if("has_h1"), F.count("url_id")).alias("h1_ratio"),
+            *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in flow.columns[1:]],
         )
+        .where(F.col("n_pages") > 0)
     )
-    flow = _link_flow(link_matrix(links, lookup))
-    return health.join(flow, "first_dir", "left").fillna(0, flow.columns[1:])
 
 
 def _link_flow(matrix: DataFrame) -> DataFrame:
@@ -43,10 +51,11 @@ def _link_flow(matrix: DataFrame) -> DataFrame:
         "n_links",
     )
     at_source, within, n_links = F.col("end") == 0, F.col("within"), F.col("n_links")
-    return ends.groupBy("first_dir").agg(
-        F.sum(F.when(within & at_source, n_links)).alias("n_links_within"),
-        F.sum(F.when(~within & at_source, n_links)).alias("n_links_out"),
-        F.sum(F.when(~within & ~at_source, n_links)).alias("n_links_in"),
+    return ends.select(
+        "first_dir",
+        F.when(within & at_source, n_links).alias("n_links_within"),
+        F.when(~within & at_source, n_links).alias("n_links_out"),
+        F.when(~within & ~at_source, n_links).alias("n_links_in"),
     )
 
 
@@ -88,11 +97,9 @@ def path_tree_rollup(urlids: DataFrame, urlinfos: DataFrame, page_tags: DataFram
 
     Pages are totalled in their own folder first; only those totals are copied to the ancestors.
     """
-    fetched = pages(urlids, parent_folder().alias("leaf")).join(
-        last_fetches(urlinfos, "delay_ms"), "url_id", "left"
-    )
+    leaf = parent_folder().alias("leaf")
     leaves = (
-        with_h1(fetched, page_tags)
+        pages_with_fetch_and_h1(urlids, urlinfos, page_tags, [leaf], ["delay_ms"])
         .groupBy("leaf")
         .agg(
             F.count("*").alias("n_pages"),
