@@ -12,7 +12,7 @@ from crawlmill.functions.numbers import WIDE_INTEGER, truncated_ratio
 from crawlmill.functions.tags import H1
 from crawlmill.functions.urls import UNKNOWN
 from crawlmill.operators.pages import h1_pages, page_delays
-from crawlmill.relational import splittable_join
+from crawlmill.relational import hashed, splittable_join
 
 
 def status_counts(urlinfos: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ def dir_latency(urlinfos: DataFrame, dirs: DataFrame) -> DataFrame:
     )
     total, n = (F.sum(F.col(name).cast(WIDE_INTEGER)) for name in ("total", "n"))
     return (
-        splittable_join(dirs, per_url, "url_id")
+        splittable_join(dirs, hashed(per_url), "url_id")
         .groupBy("first_dir")
         .agg(truncated_ratio(total, n).alias("avg_delay_ms"))
     )
@@ -57,7 +57,7 @@ def dir_h1_coverage(
     ``legacy_sentinels`` serves consumers that expect the marker row ``("unknown", -1.0)`` whenever
     the crawl has both a bad URL row and a tag that is no page's H1.
     """
-    flags = h1_pages(page_tags).withColumn("has_h1", F.lit(True))
+    flags = hashed(h1_pages(page_tags).withColumn("has_h1", F.lit(True)))
     coverage = (
         splittable_join(dirs.where(F.col("first_dir") != UNKNOWN), flags, "url_id", "left")
         .groupBy("first_dir")

@@ -21,19 +21,31 @@ def read_lines(spark: SparkSession, path: str, ordered: bool = False) -> DataFra
     ``ordered`` adds a ``line_no`` that sorts like the lines but is no number. Unlike
     `read_numbered_lines` it needs no extra pass.
     """
-    columns = [F.col("value").alias("line")]
-    if ordered:
-        position = F.struct(
-            _sortable_path().alias("file"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("row"),
-        )
-        columns.insert(0, position.alias("line_no"))
-    return spark.read.text(str(path)).select(*columns)
+    lines = spark.read.text(str(path))
+    if not ordered:
+        return lines.select(F.col("value").alias("line"))
+    placed = lines.select(
+        "_metadata.file_path",
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("row"),
+        F.col("value").alias("line"),
+    ).join(F.broadcast(_file_numbers(spark, path)), "file_path", "left")
+    return placed.select(F.struct("file", "split", "row").alias("line_no"), "line")
+
+
+def _file_numbers(spark: SparkSession, path: str) -> DataFrame:
+    """``(file_path, file)``, numbering an input's files in order without reading their content.
+
+    A path in every line's position would outweigh the rest of the row wherever rows are sorted.
+    It also compresses to nothing, so Spark would not see that weight when it sizes tasks.
+    """
+    listing = spark.read.format("binaryFile").load(str(path))
+    named = listing.select("_metadata.file_path", _sortable_path().alias("sortable"))
+    return named.select("file_path", F.row_number().over(Window.orderBy("sortable")).alias("file"))
 
 
 def _sortable_path() -> Column:
-    """A line's file, with a part number led by its length, so that part 100000 follows 99999."""
+    """A file's path, with a part number led by its length, so that part 100000 follows 99999."""
     n_digits = F.length(F.regexp_extract("_metadata.file_name", "^part-([0-9]+)", 1))
     name = F.col("_metadata.file_name")
     sortable = F.when(n_digits > 0, F.concat(F.lit("part-"), F.char(ord("0") + n_digits), name))
